@@ -1,0 +1,76 @@
+"""Finds the leaves that a batch of rows reaches, without walking any tree.
+
+A leaf is a rule: one interval per slot. The forest's thresholds cut each input into a few bins,
+and for each bin a bit mask records which leaves admit it. AND-ing a row's nine masks leaves
+exactly one bit per tree. The idea is that of QuickScorer (Lucchese et al., SIGIR 2015).
+
+This is the only code that runs in Python on the executors. It is shipped by value and imports
+nothing from the package, so executors need NumPy and Arrow but no copy of the library.
+"""
+
+import sys
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+
+WORD_BITS = 32
+
+# A word has one cell per bit, and a last one that means "the row's leaf is in another word".
+CELLS_PER_WORD = WORD_BITS + 1
+
+# Rows are matched in slices of about this many words, so that the masks stay in the CPU cache.
+_WORDS_PER_SLICE = 32_768
+
+
+class LeafLookup:
+    """Bit masks of a forest's leaves. A tree takes as many words as its leaves need."""
+
+    def __init__(
+        self,
+        ranges: Sequence[tuple[float, float]],
+        thresholds: Sequence[np.ndarray],
+        masks: Sequence[np.ndarray],
+    ):
+        """Take a range and sorted thresholds per number, and a bins-by-words mask per input."""
+        self.ranges = ranges
+        self.thresholds = thresholds
+        self.masks = masks
+        self.word_count = masks[0].shape[1]
+
+    def totals(self, inputs: Sequence[pa.Array], cell_values: np.ndarray) -> np.ndarray:
+        """For each row, the sum of ``cell_values`` over the leaves that it reaches."""
+        totals = np.empty((len(inputs[0]), *cell_values.shape[1:]))
+        for rows, cells in self._reached_cells(inputs):
+            totals[rows] = cell_values.take(cells, axis=0).sum(axis=1)
+        return totals
+
+    def visits(self, inputs: Sequence[pa.Array]) -> np.ndarray:
+        """For each cell, the number of rows that reach it."""
+        visits = np.zeros(self.word_count * CELLS_PER_WORD, dtype=np.int64)
+        for _, cells in self._reached_cells(inputs):
+            visits += np.bincount(cells.ravel(), minlength=len(visits))
+        return visits
+
+    def _reached_cells(self, inputs: Sequence[pa.Array]) -> Iterator[tuple[slice, np.ndarray]]:
+        bins = self._bins(inputs)
+        first_cells = np.arange(self.word_count) * CELLS_PER_WORD
+        slice_rows = max(1, _WORDS_PER_SLICE // self.word_count)
+        for start in range(0, len(bins[0]), slice_rows):
+            rows = slice(start, start + slice_rows)
+            words = self.masks[0].take(bins[0][rows], axis=0)
+            for mask, row_bins in zip(self.masks[1:], bins[1:]):
+                words &= mask.take(row_bins[rows], axis=0)
+            # One less than a single bit has as many ones as that bit's position; 0 wraps to all.
+            yield rows, first_cells + np.bitwise_count(words - 1)
+
+    def _bins(self, inputs: Sequence[pa.Array]) -> list[np.ndarray]:
+        """A number's bin counts the thresholds below it. A category's index is its bin."""
+        bins = [column.to_numpy(zero_copy_only=False) for column in inputs]
+        for slot, ((low, high), thresholds) in enumerate(zip(self.ranges, self.thresholds)):
+            bins[slot] = np.searchsorted(thresholds, (bins[slot] - low) / ((high - low) or 1.0))
+        return bins
+
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
