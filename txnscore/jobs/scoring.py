@@ -11,6 +11,7 @@ from txnscore.model.scoring import score
 from txnscore.operators.messages import scorable_transactions
 from txnscore.operators.transactions import with_features
 from txnscore.sources.model_store import load_model
+from txnscore.sources.tables import read_history
 from txnscore.workspace import store, temporary_folder
 
 _MESSAGE_SCORES_SCHEMA = (
@@ -21,9 +22,8 @@ _MESSAGE_SCORES_SCHEMA = (
 
 def score_table(spark: SparkSession, table: str, model_location: str, output: str) -> DataFrame:
     """Score every complete row of a typed table, replace ``output`` and return the new table."""
-    filesystem.require_input(spark, table, "transaction table")
     filesystem.require_replaceable(spark, output, table, model_location)
-    scored = score(with_features(spark.read.parquet(table)), load_model(spark, model_location))
+    scored = score(with_features(read_history(spark, table)), load_model(spark, model_location))
     scores = scored.select(
         "row_id", day_no().alias("day_no"), "txn_type", "amount", "fraud_prediction", "fraud_probability"
     )

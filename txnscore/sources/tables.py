@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from txnscore import filesystem
 from txnscore.schema import LABELLED_FIELDS
 
 TABLE_SUFFIX = ".parquet"
@@ -46,3 +47,9 @@ def is_table(location: str) -> bool:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table by its known schema, which spares a job for inferring it."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def read_history(spark: SparkSession, location: str) -> DataFrame:
+    """Read any Parquet table that has the columns of ``txn_history``."""
+    filesystem.require_input(spark, location, "transaction table")
+    return spark.read.parquet(location)

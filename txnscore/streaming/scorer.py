@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from txnscore import filesystem
 from txnscore.functions.features import is_complete
 from txnscore.functions.metrics import is_alert
 from txnscore.model.scoring import score, score_messages
@@ -21,6 +20,7 @@ from txnscore.schema import FIELD_COLUMNS, MODEL_INPUTS
 from txnscore.sources.channels import open_channel
 from txnscore.sources.model_store import load_model
 from txnscore.sources.stream_tables import AppendTable, table_writer
+from txnscore.sources.tables import read_history
 from txnscore.streaming.feed import Feed
 from txnscore.workspace import cached, store
 
@@ -100,8 +100,7 @@ def start_alert_stream(
     The history is reduced to one row per receiver once, at the start, not in every batch.
     """
     model = load_model(spark, model_location)
-    filesystem.require_input(spark, history, "history table")
-    records = store(receiver_records(spark.read.parquet(history)))
+    records = store(receiver_records(read_history(spark, history)))
     details = ("msg_id", "logged_at", "txn_type", "amount", "name_orig", "name_dest", "fraud_probability")
     record = [F.zeroifnull(name).alias(name) for name in ("receiver_rows", "receiver_frauds")]
 
