@@ -1,12 +1,22 @@
-"""Helpers for the small, fixed-size frames that reports are made of."""
+"""Small DataFrame helpers that have nothing to do with fraud."""
 
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+def computed_once(value: Column) -> Column:
+    """A costly value, passed through a one-row generator.
+
+    The optimizer pushes filters through projections by copying the projected expression into each
+    of them. It does not push them through a generator.
+    """
+    return F.explode_outer(F.array(value))
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A frame of a few literal rows. Going through Arrow spares it a stage of Python tasks."""
     struct = StructType.fromDDL(schema)

@@ -27,9 +27,9 @@ def split_cells(line: Column) -> Column:
 
 
 def typed_cell(cell: Column, sql_type: str) -> Column:
-    """The cell as ``sql_type``; null if it does not spell a value of that type."""
+    """The cell as ``sql_type``; null if it is empty or does not spell a value of that type."""
     if sql_type == "string":
-        return cell
+        return F.when(cell != "", cell)
     return F.when(cell.rlike(_SPELLINGS[sql_type]), cell.try_cast(sql_type))
 
 

@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from txnscore.frames import computed_once
 from txnscore.operators.joins import lookup_join
 from txnscore.workspace import Stored, store
 
@@ -80,19 +81,17 @@ def unusual_transactions(transactions: DataFrame, normal: NormalTraffic) -> Data
 
 
 def _with_anomaly_score(rows: DataFrame, surprises: Stored) -> DataFrame:
-    by_trait = {
-        f"surprise_{name}": F.expr(f"coalesce(surprises[{_bin_key(name)}], unseen_surprise)")
-        for name in TRAITS
-    }
-    largest = F.array_position(F.array(*by_trait), F.greatest(*by_trait)) - 1
-    reason = F.coalesce(F.get(F.lit(list(TRAITS)), largest.cast("int")), F.lit("unknown_type"))
+    positions = range(len(TRAITS))
+    looked_up = (F.expr(f"coalesce(surprises[bins[{i}]], unseen_surprise)") for i in positions)
+    largest = F.expr("int(array_position(by_trait, array_max(by_trait))) - 1")
     return (
         lookup_join(rows.select("*", _type_key()), surprises, ["type_key"])
-        .withColumns(by_trait)
+        .withColumn("bins", computed_once(_bin_keys()))
+        .withColumn("by_trait", computed_once(F.array(*looked_up)))
         .select(
             *rows.columns,
-            F.expr(" + ".join(by_trait)).alias("anomaly_score"),
-            reason.alias("main_reason"),
+            F.expr(" + ".join(f"by_trait[{i}]" for i in positions)).alias("anomaly_score"),
+            F.coalesce(F.get(F.lit(list(TRAITS)), largest), F.lit("unknown_type")).alias("main_reason"),
         )
     )
 
@@ -102,10 +101,6 @@ def _type_key() -> Column:
     return F.expr("coalesce(concat('=', txn_type), '') AS type_key")
 
 
-def _bin_key(trait: str) -> str:
-    """SQL for one number that tells both the trait and its bin."""
-    return f"({TRAITS[trait]}) * {len(TRAITS)} + {list(TRAITS).index(trait)}"
-
-
 def _bin_keys() -> Column:
-    return F.array(*(F.expr(_bin_key(trait)) for trait in TRAITS))
+    """For each trait, one number that tells both the trait and its bin."""
+    return F.array(*(F.expr(sql) * len(TRAITS) + i for i, sql in enumerate(TRAITS.values())))

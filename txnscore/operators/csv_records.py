@@ -3,9 +3,13 @@
 The input has the columns of ``sources.line_files.read_csv_lines``.
 """
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txnscore.frames import computed_once
 from txnscore.functions.csv_text import TYPE_LADDER, narrowest_type, split_cells, typed_cell
 from txnscore.operators.joins import lookup_join
 from txnscore.schema import FIELDS, LABELLED_FIELDS
@@ -20,32 +24,25 @@ def parse_records(lines: DataFrame, scratch: str | None = None) -> DataFrame:
     is a hash of the record's place, for sampling. A file without a proper header fails the job.
     The headers are stored in the workspace, inside ``scratch`` if that is given.
     """
-    layouts = _headers(lines).selectExpr(
-        "file_name",
-        "size(names) AS width",
-        *(f"array_position(names, '{field.wire_name}') - 1 AS {field.column}" for field in LABELLED_FIELDS),
-    )
+    layouts = store(_layouts(lines), scratch)
+    has_header = F.least(*(f"{field.column}_pos" for field in FIELDS)) >= 0
     complaint = F.concat("file_name", F.lit(" has no header that names the transaction fields"))
-    has_header = F.least(*(field.column for field in FIELDS)) >= 0
     cells = F.when(has_header, split_cells(F.col("line_text"))).otherwise(F.raise_error(complaint))
-    texts = (
-        lookup_join(_record_lines(lines), store(layouts, scratch), ["file_name"])
-        .withColumn("cells", _computed_once(cells))
-        .selectExpr(
+    texts = {field: F.expr(f"get(cells, {field.column}_pos)") for field in LABELLED_FIELDS}
+    values = (typed_cell(text, field.sql_type).alias(field.column) for field, text in texts.items())
+    unreadable = (F.isnull(f"record.{field.column}") & (text != "") for field, text in texts.items())
+    damaged = reduce(or_, unreadable, F.size("cells") != F.col("width")).eqNullSafe(True)
+    return (
+        lookup_join(_record_lines(lines), layouts, ["file_name"])
+        .withColumn("cells", computed_once(cells))
+        .withColumn("record", computed_once(F.struct(*values)))
+        .select(
             "file_name",
-            "xxhash64(file_name, line_no) AS row_id",
-            "size(cells) != width AS ragged",
-            *(f"nullif(get(cells, {field.column}), '') AS {field.column}" for field in LABELLED_FIELDS),
+            F.xxhash64("file_name", "line_no").alias("row_id"),
+            "record.*",
+            damaged.alias("damaged"),
         )
     )
-    numbers = [field for field in LABELLED_FIELDS if field.sql_type != "string"]
-    filled = F.expr(" + ".join(f"int({field.column} IS NOT NULL)" for field in numbers))
-    return (
-        texts.withColumn("filled_cells", filled)
-        .withColumns({field.column: typed_cell(F.col(field.column), field.sql_type) for field in numbers})
-        .withColumn("damaged", F.col("ragged") | (filled < F.col("filled_cells")))
-        .drop("ragged", "filled_cells")
-    )
 
 
 def infer_column_types(lines: DataFrame) -> DataFrame:
@@ -80,10 +77,14 @@ def _headers(lines: DataFrame) -> DataFrame:
     return headers.select("file_name", split_cells(F.col("line_text")).alias("names"))
 
 
-def _record_lines(lines: DataFrame) -> DataFrame:
-    return lines.where("NOT is_header AND trim(line_text) != ''")
+def _layouts(lines: DataFrame) -> DataFrame:
+    """Per file, its number of columns and each field's position; -1 if the header lacks it."""
+    positions = (
+        f"int(array_position(names, '{field.wire_name}')) - 1 AS {field.column}_pos"
+        for field in LABELLED_FIELDS
+    )
+    return _headers(lines).selectExpr("file_name", "size(names) AS width", *positions)
 
 
-def _computed_once(value: Column) -> Column:
-    """Pass a value through a generator, so that pushed-down filters do not each recompute it."""
-    return F.explode_outer(F.array(value))
+def _record_lines(lines: DataFrame) -> DataFrame:
+    return lines.where("NOT is_header AND trim(line_text) != ''")

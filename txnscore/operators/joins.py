@@ -13,21 +13,28 @@ DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 # A key with at least this share of the rows is spread over _SALTS tasks.
 _HOT_SHARE = 0.001
 _SALTS = 512
+_SAMPLE_SHARE = 0.05
 
 
 def lookup_join(
-    rows: DataFrame, lookup: Stored, keys: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    lookup: Stored,
+    keys: Sequence[str],
+    how: str = "left",
+    keyed_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` ("left" or "inner") to a table that holds each key at most once.
 
     The table is broadcast if its measured size is within the limit. Otherwise both sides are
-    shuffled: rows of a frequent key are salted, and only those keys' table rows are copied.
+    shuffled: rows of a frequent key are salted, and only those keys' table rows are copied. The
+    frequent keys are sought in ``keyed_like`` if that is given, a frame with the same keys as
+    ``rows`` that is cheaper to read.
     """
     limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
     if lookup.byte_count <= int(limit):
         return rows.join(F.broadcast(lookup.frame), list(keys), how)
 
-    is_hot = F.xxhash64(*keys).isin(_frequent_key_hashes(rows, keys))
+    is_hot = F.xxhash64(*keys).isin(_frequent_key_hashes(keyed_like or rows, keys))
     # Salting by content sends a row to the same task on every attempt.
     salt = F.when(is_hot, F.pmod(F.hash(*rows.columns), F.lit(_SALTS))).otherwise(0)
     salts = F.explode(F.sequence(F.lit(0), F.when(is_hot, _SALTS - 1).otherwise(0)))
@@ -36,6 +43,9 @@ def lookup_join(
 
 
 def _frequent_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Every hot key and possibly some others, but never more than ``1 / _HOT_SHARE`` of them."""
-    hashes = rows.select(F.xxhash64(*keys).alias("key_hash"))
+    """The hot keys and possibly some others, but never more than ``1 / _HOT_SHARE`` of them.
+
+    They are found in a sample. That only decides which keys are salted, never which rows join.
+    """
+    hashes = rows.select(*keys).sample(_SAMPLE_SHARE, seed=0).select(F.xxhash64(*keys).alias("key_hash"))
     return hashes.freqItems(["key_hash"], _HOT_SHARE).first()[0]

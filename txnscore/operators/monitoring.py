@@ -19,6 +19,7 @@ MIN_BIN_SHARE = 0.0001
 # Score distributions are compared at this many decimals, so each has at most a million steps.
 DRIFT_DECIMALS = 6
 
+_EXACT_INPUTS = ("hour_of_day", *CATEGORY_INPUTS)
 _DECILES = [Fraction(k, 10) for k in range(1, 10)]
 _THRESHOLD_ACCURACY = 50_000
 
@@ -133,23 +134,29 @@ def alerted_senders(scored: DataFrame) -> DataFrame:
 
 
 def _bin_shares(rows: DataFrame, edges: Mapping[str, Sequence[float]], *keys: str) -> DataFrame:
-    """``count`` and ``share`` per feature and ``bin``: an array, so that null joins with null."""
-    bins = {name: _edges_below(name, edges[name]) for name in MONEY_INPUTS}
-    bins |= {name: F.col(name) for name in ("hour_of_day", *CATEGORY_INPUTS)}
+    """``count`` and ``share`` per feature and ``bin``: an array, so that null joins with null.
+
+    The rows are aggregated once, with a counter per money bin, and only the groups are unpivoted.
+    """
+    counters = [(name, name, "count(*)") for name in _EXACT_INPUTS]
+    for name in MONEY_INPUTS:
+        above = ["count(*)", *(f"count_if({name} > double('{edge}'))" for edge in edges[name]), "0"]
+        counters += [(name, i, f"{above[i]} - {above[i + 1]}") for i in range(len(above) - 1)]
+    bins = (
+        F.expr(f"struct('{name}' AS feature, array(string({value})) AS bin, {count} AS count)")
+        for name, value, count in counters
+    )
     share = F.col("count") / F.sum("count").over(Window.partitionBy(*keys, "feature"))
     return (
-        rows.select(*keys, *(value.cast("string").alias(name) for name, value in bins.items()))
-        .unpivot(list(keys), None, "feature", "bin")
+        rows.groupBy(*keys, *_EXACT_INPUTS)
+        .agg(F.array(*bins).alias("bins"))
+        .select(*keys, F.inline_outer("bins"))
         .groupBy(*keys, "feature", "bin")
-        .count()
-        .withColumns({"bin": F.array("bin"), "share": share})
+        .agg(*sums("count"))
+        .withColumn("share", share)
     )
 
 
-def _edges_below(name: str, edges: Sequence[float]) -> Column:
-    return F.expr(" + ".join(["0", *(f"int({name} > double('{edge!r}'))" for edge in edges)]))
-
-
 def _stability_term(share: Column, history_share: Column) -> Column:
     now, then = (F.greatest(value, F.lit(MIN_BIN_SHARE)) for value in (share, history_share))
     return (now - then) * F.ln(now / then)

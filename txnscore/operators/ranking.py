@@ -70,27 +70,25 @@ def exact_quantiles(
     if not row_count:
         return {name: [] for name in columns}
 
-    snapped = rows.select(*(_snap(name, bounds) for name, bounds in zip(columns, brackets)))
     counts = (
-        snapped.unpivot([], None, "name", "snapped")
-        .where("snapped IS NOT NULL")
-        .groupBy("name", "snapped.bracket_no", "snapped.value")
+        rows.select(F.posexplode(F.array(*map(_snapped, columns, brackets))))
+        .toDF("column_no", "value")
+        .where("value IS NOT NULL")
+        .groupBy("column_no", "value")
         .count()
     )
-    ranked = with_running_totals(counts, "name", "value", F.col("bracket_no"), {"rank": "count"})
-    reached = (F.col("rank") >= ceil(share * row_count) for share in shares)
-    values = F.array(*(F.min(F.when(condition, F.col("value"))) for condition in reached))
-    return dict(ranked.groupBy("name").agg(values).collect())
-
-
-def _snap(name: str, bounds: Sequence[float]) -> Column:
-    """The first bracket that ends at or above the value, and the value raised to its start."""
-    value = F.col(name)
-    choices = (
-        F.when(
-            value <= high,
-            F.struct(F.lit(number).alias("bracket_no"), F.greatest(value, F.lit(low)).alias("value")),
-        )
-        for number, (low, high) in enumerate(zip(bounds[::2], bounds[1::2]))
+    column_bounds = F.get(F.array(*map(F.lit, brackets)), F.col("column_no"))
+    bracket_no = F.size(F.filter(column_bounds, lambda bound: bound < F.col("value")))
+    ranked = with_running_totals(counts, "column_no", "value", bracket_no, {"rank": "count"})
+    values = (F.expr(f"min(value) FILTER (WHERE rank >= {ceil(share * row_count)})") for share in shares)
+    found = ranked.groupBy("column_no").agg(F.array(*values)).collect()
+    return {columns[column_no]: quantiles for column_no, quantiles in found}
+
+
+def _snapped(name: str, bounds: Sequence[float]) -> Column:
+    """The value, raised to the start of the first bracket that ends at or above it."""
+    cases = (
+        f"WHEN {name} <= double('{high}') THEN greatest({name}, double('{low}'))"
+        for low, high in zip(bounds[::2], bounds[1::2])
     )
-    return F.coalesce(*choices).alias(name)
+    return F.expr(f"CASE {' '.join(cases)} END")

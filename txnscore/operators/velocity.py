@@ -8,6 +8,7 @@ from txnscore.operators.joins import lookup_join
 from txnscore.workspace import store
 
 _SIDES = {"sender": "name_orig", "receiver": "name_dest"}
+_MEASURES = ("count", "amount")
 
 
 def account_velocity(history: DataFrame, hours: int = HOURS_PER_DAY) -> DataFrame:
@@ -17,20 +18,24 @@ def account_velocity(history: DataFrame, hours: int = HOURS_PER_DAY) -> DataFram
     """
     rows = history.select("row_id", "step", *_SIDES.values())
     for side, name in _SIDES.items():
-        rows = lookup_join(rows, store(_recent_activity(history, side, name, hours)), [name, "step"])
-    return rows.drop("step", *_SIDES.values())
+        activity = store(_recent_activity(history, name, hours))
+        placed = F.isnotnull(name) & F.isnotnull("step")
+        totals = {f"{side}_{measure}": F.when(placed, F.zeroifnull(measure)) for measure in _MEASURES}
+        rows = lookup_join(rows, activity, [name, "step"], keyed_like=history)
+        rows = rows.withColumns(totals).drop(name, *_MEASURES)
+    return rows.drop("step")
 
 
-def _recent_activity(history: DataFrame, side: str, name: str, hours: int) -> DataFrame:
-    """The window runs over hourly subtotals, so the busiest account has one row per hour in it."""
-    hourly = (
+def _recent_activity(history: DataFrame, name: str, hours: int) -> DataFrame:
+    """The totals before each hour in which an account was active, where there are any.
+
+    The window runs over hourly subtotals, so even the busiest account has one row per hour in it.
+    """
+    before = Window.partitionBy(name).orderBy(F.col("step").cast("bigint")).rangeBetween(-hours, -1)
+    return (
         history.dropna(subset=[name, "step"])
         .groupBy(name, "step")
         .agg(F.count("*").alias("count"), F.sum(known_amount()).alias("amount"))
+        .withColumns({measure: F.sum(measure).over(before) for measure in _MEASURES})
+        .where("count > 0")
     )
-    before = Window.partitionBy(name).orderBy(F.col("step").cast("bigint")).rangeBetween(-hours, -1)
-    totals = (
-        F.zeroifnull(F.sum(measure).over(before)).alias(f"{side}_{measure}")
-        for measure in ("count", "amount")
-    )
-    return hourly.select(name, "step", *totals)

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnscore.functions.features import is_complete
 from txnscore.jobs.publishing import publish_transactions
-from txnscore.model.scoring import score, score_side_by_side, score_with_each
+from txnscore.model.scoring import fraud_probability, score, score_with_each
 from txnscore.operators import monitoring
 from txnscore.operators.messages import decode_results
 from txnscore.operators.transactions import scorable
@@ -65,7 +66,7 @@ def training_serving_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     start_scorer(spark, feed, live_location(data_dir), scored, extra=["row_id"]).awaitTermination()
 
     streamed = decode_results(open_channel(scored).read(spark), row_id="bigint")
-    batched = score_side_by_side(rows, batch=live_model(spark, data_dir))
+    batched = F.when(is_complete(), fraud_probability(live_model(spark, data_dir)))
     by_batch, by_stream = F.isnotnull("batch_probability"), F.isnotnull("stream_probability")
     scored_by = (
         F.when(by_batch & by_stream, "both")
@@ -74,8 +75,7 @@ def training_serving_gap(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise("neither")
     )
     return (
-        rows.select("row_id", "is_fraud")
-        .join(batched.select("row_id", "batch_probability"), "row_id", "left")
+        rows.select("row_id", "is_fraud", batched.alias("batch_probability"))
         .join(streamed.selectExpr("row_id", "fraud_probability AS stream_probability"), "row_id", "left")
         .withColumn("scored_by", scored_by)
     )

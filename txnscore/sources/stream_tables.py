@@ -83,5 +83,27 @@ class KeyedTable:
         return versions.withColumn("age", age).where("age = 1").drop("age", "batch_id")
 
 
+@dataclass(frozen=True)
+class CarriedTable:
+    """Rows that each micro-batch hands on to the next.
+
+    Batches take turns with two folders, so a replayed batch still finds what it started from.
+    """
+
+    path: str
+
+    def left_for(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
+        """What the batch before this one carried; None for the first batch."""
+        return spark.read.parquet(self._folder(batch_id - 1)) if batch_id else None
+
+    def carry(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store this batch's rows and return them as stored."""
+        rows.write.mode("overwrite").parquet(self._folder(batch_id))
+        return rows.sparkSession.read.schema(rows.schema).parquet(self._folder(batch_id))
+
+    def _folder(self, batch_id: int) -> str:
+        return f"{self.path}/{'odd' if batch_id % 2 else 'even'}"
+
+
 def _batch_folder(path: str, batch_id: int) -> str:
     return f"{path}/batch_id={batch_id:012d}"

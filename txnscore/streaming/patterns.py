@@ -6,19 +6,20 @@ They expect messages in order of ``logged_at``. Order within a micro-batch never
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from txnscore.functions.metrics import is_alert
-from txnscore.model.forest import FraudModel
 from txnscore.model.scoring import score, score_messages
+from txnscore.operators.cashouts import cashout_legs, new_cashout_pairs
 from txnscore.operators.messages import scorable_transactions
 from txnscore.operators.transactions import with_features
 from txnscore.schema import FIELD_COLUMNS
 from txnscore.sources.model_store import load_model
-from txnscore.sources.stream_tables import AppendTable, table_writer
+from txnscore.sources.stream_tables import AppendTable, CarriedTable, table_writer
 from txnscore.streaming.feed import Feed
+from txnscore.workspace import temporary_folder
 
 BURST_GAP = timedelta(minutes=60)
 CASHOUT_REACH = timedelta(hours=6)
@@ -107,59 +108,30 @@ def start_cashout_pairs(
     output: str,
     reach: timedelta = CASHOUT_REACH,
     lateness: timedelta = LATENESS,
-    lanes: int = 2,
 ) -> StreamingQuery:
-    """Pair each transfer with the equal cash-outs that its receiver makes within ``reach``.
+    """Pair each transfer with the equal cash-outs that its receiver makes soon after.
 
-    The join key is account, amount and a period as long as ``reach``, so a busy account is spread
-    over its amounts and over time. Copies of one message are spread further: each side is dealt
-    into ``lanes`` and meets every lane of the other, at ``lanes`` times the state. Neither
-    ``reach`` nor ``lanes`` may change between the runs that share their progress.
+    The pairs go to an ``AppendTable``. A stream-stream join would pin each key to one task for the
+    life of the job, so the recent legs are carried from batch to batch as a table instead, and each
+    batch's join adapts to the keys that are busy then.
     """
-    model = load_model(spark, model_location)
-    period = F.floor(F.unix_seconds("logged_at") / reach.total_seconds())
-    own_lane = F.pmod(F.hash("msg_id"), F.lit(lanes))
-    every_lane = F.explode(F.lit(list(range(lanes))))
+    model, recent = load_model(spark, model_location), CarriedTable(f"{feed.progress}/recent-legs")
+
+    def pair(arrived: DataFrame, batch_id: int) -> None:
+        legs = arrived.withColumn("is_new", F.lit(True))
+        if earlier := recent.left_for(spark, batch_id):
+            newest = F.lit(earlier.agg(F.max(F.unix_micros("logged_at"))).first()[0]).cast("bigint")
+            in_reach = F.col("logged_at") >= F.timestamp_micros(newest) - F.lit(reach + lateness)
+            legs = legs.unionByName(earlier.where(in_reach).withColumn("is_new", F.lit(False)))
+        with temporary_folder(spark, "pairs") as scratch:
+            pairs = new_cashout_pairs(recent.carry(legs, batch_id), reach, scratch)
+            AppendTable(output).append(pairs, batch_id)
 
     def job(messages: DataFrame) -> DataStreamWriter:
-        timed = messages.withWatermark("logged_at", _duration(lateness))
-        transfers = (
-            _legs(timed, model, "TRANSFER", "name_dest")
-            .withColumn("period", F.explode(F.array(period, period + 1)))
-            .select("*", own_lane.alias("transfer_lane"), every_lane.alias("cashout_lane"))
-            .alias("transfer")
-        )
-        cashouts = (
-            _legs(timed, model, "CASH_OUT", "name_orig")
-            .withColumn("period", period)
-            .select("*", every_lane.alias("transfer_lane"), own_lane.alias("cashout_lane"))
-            .alias("cashout")
-        )
-        keys = "account_name", "amount", "period", "transfer_lane", "cashout_lane"
-        conditions = [
-            *(f"transfer.{key} = cashout.{key}" for key in keys),
-            "cashout.logged_at >= transfer.logged_at",
-            f"cashout.logged_at <= transfer.logged_at + INTERVAL {_duration(reach)}",
-        ]
-        pairs = transfers.join(cashouts, F.expr(" AND ".join(conditions))).selectExpr(
-            "transfer.msg_id AS transfer_msg_id",
-            "cashout.msg_id AS cashout_msg_id",
-            "transfer.account_name",
-            "transfer.amount",
-            "transfer.fraud_probability AS transfer_probability",
-            "cashout.fraud_probability AS cashout_probability",
-        )
-        return table_writer(pairs, output)
+        return cashout_legs(scorable_transactions(messages), model).writeStream.foreachBatch(pair)
 
     return feed.start(spark, job)
 
 
-def _legs(messages: DataFrame, model: FraudModel, txn_type: str, account: str) -> DataFrame:
-    legs = scorable_transactions(messages).where(F.col("txn_type") == txn_type)
-    return score(legs, model).selectExpr(
-        "msg_id", "logged_at", f"{account} AS account_name", "amount", "fraud_probability"
-    )
-
-
 def _duration(span: timedelta) -> str:
     return f"{int(span.total_seconds())} seconds"
