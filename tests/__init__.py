@@ -1,0 +1,5 @@
+"""Tests of the library. Every account, amount and model in them is made up."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.sql_comparison")

@@ -39,8 +39,11 @@ def _sorted_rows(table: pa.Table) -> list[tuple]:
     """Floats decide the order last and coarsely, so rounding cannot pair the wrong rows."""
 
     def order(row: tuple) -> tuple[list, list]:
-        others = [value for value in row if not isinstance(value, float)]
-        exact = [repr(value.timestamp() if isinstance(value, datetime) else value) for value in others]
+        exact = [
+            repr(value.timestamp() if isinstance(value, datetime) else value)
+            for value in row
+            if not isinstance(value, float)
+        ]
         return exact, [f"{value + 0.0:.9g}" for value in row if isinstance(value, float)]
 
     return sorted((tuple(row.values()) for row in table.to_pylist()), key=order)

@@ -103,7 +103,9 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command("load-csv", _load_csv, input=_EXPORTS, output="table to replace")
-    train = command("train", _train, input=_EXPORTS, model="model location", sample="folder to replace")
+    train = command(
+        "train", _train, input=_EXPORTS, model="model location", sample="folder to replace"
+    )
     train.add_argument("--trees", type=int, default=ForestSettings.tree_count)
     train.add_argument("--depth", type=int, default=ForestSettings.max_depth)
     train.add_argument("--seed", type=int, default=ForestSettings.seed)
@@ -112,7 +114,7 @@ def _parser() -> argparse.ArgumentParser:
     promote.add_argument("--first-test-step", type=int, required=True, help="earlier steps train")
     command("deploy", _deploy, model=_MODEL, to="model location")
     publish = command("publish", _publish, input="JSON-lines files", destination=_CHANNEL)
-    publish.add_argument("--rejects", metavar="LOCATION", help="table to replace with the skipped lines")
+    publish.add_argument("--rejects", metavar="LOCATION", help="table of skipped lines to replace")
     command("replay", _replay, history=_HISTORY, destination=_CHANNEL)
     command("score-table", _score_table, input=_HISTORY, model=_MODEL, output="table to replace")
     command("merge-scores", _merge_scores, source=_CHANNEL, model=_MODEL, table="score table")
@@ -129,14 +131,14 @@ def _parser() -> argparse.ArgumentParser:
 
     report = command("report", _report, data="folder that holds the tables")
     report.add_argument("name", choices=all_queries(), metavar="NAME", help="one of: %(choices)s")
-    report.add_argument("--output", metavar="LOCATION", help="new table; by default rows are shown")
+    report.add_argument("--output", metavar="LOCATION", help="new table; else rows are shown")
     return parser
 
 
 def _add_stream_options(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--progress", required=True, metavar="LOCATION", help="kept across restarts")
+    parser.add_argument("--progress", required=True, metavar="LOCATION", help="kept for restarts")
     parser.add_argument("--interval", default=Pace.interval, help="time between micro-batches")
-    parser.add_argument("--until-drained", action="store_true", help="stop at the input's present end")
+    parser.add_argument("--until-drained", action="store_true", help="stop once caught up")
     parser.add_argument("--batch-limit", type=int, help="most messages, or files, per micro-batch")
 
 
@@ -202,7 +204,7 @@ def _score_csv(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _run_message_job(spark: SparkSession, options: argparse.Namespace) -> None:
     start, required = _MESSAGE_JOBS[options.command]
-    settings = {name: value for name, value in vars(options).items() if name in (*required, "extra")}
+    settings = {name: getattr(options, name) for name in (*required, "extra") if name in options}
     feed = Feed(options.source, options.progress, options.first_start, _pace(options))
     start(spark, feed, **settings).awaitTermination()
 

@@ -1,6 +1,7 @@
 """Small DataFrame helpers that have nothing to do with fraud."""
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,11 +18,21 @@ def computed_once(value: Column) -> Column:
     return F.explode_outer(F.array(value))
 
 
+def before_filters(frame: DataFrame) -> DataFrame:
+    """The same rows, with every column ``computed_once`` ahead of any later filter."""
+    return frame.select(F.inline_outer(F.array(F.struct(*frame.columns))))
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of one or more frames that have the same columns."""
+    return reduce(lambda first, second: first.unionByName(second), frames)
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A frame of a few literal rows. Going through Arrow spares it a stage of Python tasks."""
     struct = StructType.fromDDL(schema)
-    columns = list(zip(*rows)) or [()] * len(struct)
-    return spark.createDataFrame(pa.table(list(map(list, columns)), names=struct.names), struct)
+    columns = [list(column) for column in zip(*rows)] or [[] for _ in struct]
+    return spark.createDataFrame(pa.table(columns, names=struct.names), struct)
 
 
 def settled(report: DataFrame) -> DataFrame:

@@ -7,8 +7,8 @@ empty cells. Exports differ in order and short lines count as damage, so lines a
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_CELL_AND_COMMA = r'("(?:[^"]++|"")*+"|[^,]*+),'
-_QUOTED = r'(?s)\A".*"\z'
+# A comma and the cell after it: group 1 is the inside of a quoted cell, group 2 any other cell.
+_COMMA_AND_CELL = r',(?:"((?:[^"]++|"")*+)"(?=,|\z)|([^,]*+))'
 _WHOLE_NUMBER = r"\A[+-]?\d++\z"
 _DECIMAL_NUMBER = r"\A(?:[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|NaN)\z"
 
@@ -20,25 +20,35 @@ TYPE_LADDER = (*_SPELLINGS, "string")
 
 
 def split_cells(line: Column) -> Column:
-    """The line's cells. Double quotes around a cell protect its commas and are removed."""
-    quoted_cells = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CELL_AND_COMMA))
-    with_quotes = F.transform(quoted_cells, _unquote)
-    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
+    """The line's cells. Double quotes around a cell protect its commas and are removed.
 
+    A line with quotes is first rewritten with a line break, which no cell holds, between its cells.
+    """
+    broken = F.regexp_replace(F.concat(F.lit(","), line), _COMMA_AND_CELL, "\n$1$2")
+    unescaped = F.replace(F.substr(broken, F.lit(2)), F.lit('""'), F.lit('"'))
+    return F.when(line.contains('"'), F.split(unescaped, "\n")).otherwise(F.split(line, ","))
 
-def typed_cell(cell: Column, sql_type: str) -> Column:
-    """The cell as ``sql_type``; null if it is empty or does not spell a value of that type."""
-    if sql_type == "string":
-        return F.when(cell != "", cell)
-    return F.when(cell.rlike(_SPELLINGS[sql_type]), cell.try_cast(sql_type))
-
-
-def narrowest_type(cell: Column) -> Column:
-    """The position in ``TYPE_LADDER`` of the first type that holds a filled cell."""
-    fits = (typed_cell(cell, sql_type).isNotNull() for sql_type in TYPE_LADDER)
-    return F.coalesce(*(F.when(fit, rung) for rung, fit in enumerate(fits)))
 
-
-def _unquote(cell: Column) -> Column:
-    inner = F.substring(cell, 2, F.length(cell) - 2)
-    return F.when(cell.rlike(_QUOTED), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
+def typed_cell(cell: str, sql_type: str) -> Column:
+    """The column ``cell`` as ``sql_type``; null if it is empty or spells no value of that type."""
+    if sql_type == "string":
+        return F.expr(f"nullif({cell}, '')")
+    return F.expr(f"if({_spells(cell, sql_type)}, try_cast({cell} AS {sql_type}), NULL)")
+
+
+def narrowest_type(cell: str) -> Column:
+    """The position in ``TYPE_LADDER`` of the first type that holds the filled column ``cell``."""
+    rung = TYPE_LADDER.index
+    return F.expr(
+        f"""CASE
+            WHEN NOT {_spells(cell, "bigint")}
+                THEN if({_spells(cell, "double")}, {rung("double")}, {rung("string")})
+            WHEN try_cast({cell} AS int) IS NOT NULL THEN {rung("int")}
+            WHEN try_cast({cell} AS bigint) IS NOT NULL THEN {rung("bigint")}
+            ELSE {rung("double")}
+        END"""
+    )
+
+
+def _spells(cell: str, sql_type: str) -> str:
+    return f"rlike({cell}, r'{_SPELLINGS[sql_type]}')"

@@ -11,7 +11,7 @@ SECONDS_PER_DAY = 86_400
 
 def party_kind(name: str) -> Column:
     """C for a customer, M for a merchant, else null. The letter may stand anywhere; C wins."""
-    return F.expr(f"CASE WHEN contains({name}, 'C') THEN 'C' WHEN contains({name}, 'M') THEN 'M' END")
+    return F.expr(f"if(contains({name}, 'C'), 'C', if(contains({name}, 'M'), 'M', NULL))")
 
 
 def party_pair() -> Column:

@@ -41,7 +41,7 @@ def is_json_object(line: Column) -> Column:
     nesting of the others, once a second pattern has ruled out the tokens that it is lenient about.
     """
     valid = line.rlike(_FLAT_OBJECT) | (line.rlike(_OBJECT_TOKENS) & _is_one_value(line))
-    return F.coalesce(valid, F.lit(False))
+    return F.coalesce(F.is_valid_utf8(line) & valid, F.lit(False))
 
 
 def _is_one_value(line: Column) -> Column:

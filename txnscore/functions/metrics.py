@@ -32,7 +32,7 @@ def is_alert() -> Column:
 
 
 def confusion_counts(weight: str = "1") -> list[Column]:
-    """Aggregates: ``tp``, ``fp``, ``tn`` and ``fn``. A ``weight`` column lets a row count as many."""
+    """Aggregates: ``tp``, ``fp``, ``tn`` and ``fn``. A row counts ``weight`` times."""
     return [
         F.expr(f"zeroifnull(sum(if({condition}, {weight}, 0))) AS {name}")
         for name, condition in _OUTCOMES.items()

@@ -7,9 +7,9 @@ from txnscore import filesystem
 from txnscore.frames import small_frame
 from txnscore.functions.features import day_no, log_date
 from txnscore.model.forest import FraudModel
-from txnscore.model.scoring import score
-from txnscore.operators.messages import scorable_transactions
+from txnscore.model.scoring import score, score_messages
 from txnscore.operators.transactions import with_features
+from txnscore.schema import SCORE_COLUMNS
 from txnscore.sources.model_store import load_model
 from txnscore.sources.tables import read_history
 from txnscore.workspace import store, temporary_folder
@@ -24,9 +24,7 @@ def score_table(spark: SparkSession, table: str, model_location: str, output: st
     """Score every complete row of a typed table, replace ``output`` and return the new table."""
     filesystem.require_replaceable(spark, output, table, model_location)
     scored = score(with_features(read_history(spark, table)), load_model(spark, model_location))
-    scores = scored.select(
-        "row_id", day_no().alias("day_no"), "txn_type", "amount", "fraud_prediction", "fraud_probability"
-    )
+    scores = scored.select("row_id", day_no().alias("day_no"), "txn_type", "amount", *SCORE_COLUMNS)
     scores.write.mode("overwrite").parquet(output)
     return spark.read.schema(scores.schema).parquet(output)
 
@@ -46,16 +44,19 @@ def merge_message_scores(messages: DataFrame, model: FraudModel, table: str) ->
     partitioned by the day a message was logged, and only days with a change are rewritten.
     """
     spark, key = messages.sparkSession, ["log_date", "msg_id"]
-    scores = score(scorable_transactions(messages), model).select(
-        log_date().alias("log_date"), "msg_id", "model_name", "fraud_prediction", "fraud_probability"
+    msg_id = F.coalesce("msg_id", F.raise_error("Scores cannot be merged without a msg_id"))
+    scores = score_messages(messages, model).select(
+        log_date().alias("log_date"), msg_id.alias("msg_id"), "model_name", *SCORE_COLUMNS
     )
     current = read_message_scores(spark, table)
     old = _on_days_of(current, messages.select(log_date().alias("log_date"))).selectExpr(
         *key, "model_name AS replaced_model", "fraud_probability AS replaced_probability"
     )
-    unchanged = F.expr("model_name <=> replaced_model AND fraud_probability <=> replaced_probability")
-    with temporary_folder(spark, "merge") as folder:
-        changes = store(scores.join(old, key, "left").where(~unchanged).select(current.columns), folder)
+    differing = scores.join(old, key, "left").where(
+        "NOT (model_name <=> replaced_model AND fraud_probability <=> replaced_probability)"
+    )
+    with temporary_folder(spark, "merge") as scratch:
+        changes = store(differing.select(current.columns), scratch)
         if changes.row_count:
             kept = _on_days_of(current, changes.frame).join(changes.frame, key, "anti")
             writer = changes.frame.unionByName(kept).write.partitionBy("log_date")

@@ -58,8 +58,13 @@ def train_from_exports(
             "count_if(split_name = 'test') AS test_rows",
         ).first()
         logger.info("After balancing: %d legit, %d fraud", sizes.kept_legit_rows, classes.fraud)
-        counts = {"input_rows": sum(classes), "legit_rows": classes.legit, "fraud_rows": classes.fraud}
-        known = (F.lit(n).cast("bigint").alias(name) for name, n in (counts | sizes.asDict()).items())
+        counts = {
+            "input_rows": sum(classes),
+            "legit_rows": classes.legit,
+            "fraud_rows": classes.fraud,
+            **sizes.asDict(),
+        }
+        known = (F.lit(count).cast("bigint").alias(name) for name, count in counts.items())
         confusion = score(kept.where("split_name = 'test'"), model).agg(*confusion_counts())
         return settled(confusion.select(*known, *OUTCOMES, *metrics("accuracy", "weighted_f1")))
 
@@ -83,7 +88,9 @@ def tune_forest(
         model = fit_model(balanced, "tuned", ForestSettings(best.tree_count, best.max_depth))
     save_model(spark, model, model_location)
     fraud_rows = F.lit(classes.fraud).cast("bigint").alias("fraud_rows")
-    return results.select("tree_count", "max_depth", fraud_rows, "mean_f1", "min_f1", "max_f1", "chosen")
+    return results.select(
+        "tree_count", "max_depth", fraud_rows, "mean_f1", "min_f1", "max_f1", "chosen"
+    )
 
 
 def promote_if_better(history: DataFrame, serving_location: str, first_test_step: int) -> DataFrame:

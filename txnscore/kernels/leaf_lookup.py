@@ -3,17 +3,12 @@
 A leaf is a rule: one interval per slot. The forest's thresholds cut each input into a few bins,
 and for each bin a bit mask records which leaves admit it. AND-ing a row's nine masks leaves
 exactly one bit per tree. The idea is that of QuickScorer (Lucchese et al., SIGIR 2015).
-
-This is the only code that runs in Python on the executors. It is shipped by value and imports
-nothing from the package, so executors need NumPy and Arrow but no copy of the library.
 """
 
-import sys
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 
 WORD_BITS = 32
 
@@ -71,6 +66,3 @@ class LeafLookup:
         for slot, ((low, high), thresholds) in enumerate(zip(self.ranges, self.thresholds)):
             bins[slot] = np.searchsorted(thresholds, (bins[slot] - low) / ((high - low) or 1.0))
         return bins
-
-
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

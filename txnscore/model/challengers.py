@@ -1,22 +1,23 @@
-"""Other kinds of model to hold the forest against, and a correction for its probabilities."""
+"""Other kinds of model to hold the forest against."""
 
 import math
 from typing import NamedTuple
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnscore.functions.draws import DEFAULT_SEED
-from txnscore.functions.features import is_fraud, is_legit, label
+from txnscore.functions.features import label
 from txnscore.model.encoding import Encoding, fit_encoding
 from txnscore.model.training import training_set
 from txnscore.operators.transactions import complete, usable
 from txnscore.schema import CATEGORY_INPUTS, NUMERIC_INPUTS
-from txnscore.workspace import store
+
+# Far more than the solver needs to converge on standardised terms.
+_MAX_ITERATIONS = 500
 
 
 class BoostedModel(NamedTuple):
@@ -27,9 +28,10 @@ class BoostedModel(NamedTuple):
 
     def score(self, rows: DataFrame) -> DataFrame:
         """The complete rows with their ``boosted_probability``."""
-        vectors = complete(rows).withColumn("features", array_to_vector(self.encoding.scaled_vector()))
+        features = array_to_vector(self.encoding.scaled_vector())
+        scored = self.trees.transform(complete(rows).withColumn("features", features))
         probability = vector_to_array("probability")[1].alias("boosted_probability")
-        return self.trees.transform(vectors).select(*rows.columns, probability)
+        return scored.select(*rows.columns, probability)
 
 
 class Term(NamedTuple):
@@ -45,8 +47,8 @@ def fit_boosted_model(
     rows: DataFrame, tree_count: int = 20, max_depth: int = 5, seed: int = DEFAULT_SEED
 ) -> BoostedModel:
     """Boost trees with logistic loss."""
-    with training_set(rows) as (encoding, _, vectors):
-        trees = GBTClassifier(maxIter=tree_count, maxDepth=max_depth, seed=seed).fit(vectors)
+    encoding, _, vectors = training_set(rows, trees_at_once=1)
+    trees = GBTClassifier(maxIter=tree_count, maxDepth=max_depth, seed=seed).fit(vectors)
     return BoostedModel(encoding, trees)
 
 
@@ -78,44 +80,9 @@ def fit_logistic_baseline(history: DataFrame, penalty: float = 0.005) -> list[Te
         return [Term("intercept", None, None, math.log(fraud_rate / (1 - fraud_rate)))]
 
     # MLlib halves its penalty and applies it to standardised weights, but reports them unscaled.
-    fitted = LogisticRegression(regParam=2 * penalty, tol=1e-9, maxIter=500).fit(vectors)
+    fitted = LogisticRegression(regParam=2 * penalty, maxIter=_MAX_ITERATIONS).fit(vectors)
     means, stddevs = summary.mean.toArray(), summary.std.toArray()
     slopes = fitted.coefficients.toArray()
     intercept = Term("intercept", None, None, float(fitted.intercept + slopes @ means))
-    return [*map(Term, terms, means.tolist(), stddevs.tolist(), (slopes * stddevs).tolist()), intercept]
-
-
-def recalibrate(scored: DataFrame) -> DataFrame:
-    """One row: the logistic curve that best maps scores to fraud rates (Platt, 1999), and its effect.
-
-    The fit runs on one weighted row per distinct score and class. If the classes' scores do not
-    overlap, no best curve exists and the columns that depend on it are null.
-    """
-    levels = store(scored.groupBy("fraud_probability", "is_fraud").count()).frame
-    before, rows = F.col("fraud_probability"), F.col("count")
-    fraud_scores, legit_scores = F.when(is_fraud(), before), F.when(is_legit(), before)
-    overlap = (F.min(fraud_scores) < F.max(legit_scores)) & (F.min(legit_scores) < F.max(fraud_scores))
-    curve = _fit_curve(levels) if levels.agg(overlap).first()[0] else (None, None)
-    intercept, slope = (F.lit(value).cast("double") for value in curve)
-    after = 1 / (1 + F.exp(-(intercept + slope * before)))
-    truth = F.col("is_fraud")
-    averaged = {
-        "fraud_rate": truth,
-        "mean_before": before,
-        "mean_after": after,
-        "brier_before": (before - truth) ** 2,
-        "brier_after": (after - truth) ** 2,
-    }
-    return levels.agg(
-        F.zeroifnull(F.sum(rows)).alias("row_count"),
-        intercept.alias("intercept"),
-        slope.alias("slope"),
-        *((F.sum(value * rows) / F.sum(rows)).alias(name) for name, value in averaged.items()),
-    )
-
-
-def _fit_curve(levels: DataFrame) -> tuple[float, float]:
-    features = array_to_vector(F.array("fraud_probability")).alias("features")
-    regression = GeneralizedLinearRegression(family="binomial", weightCol="count", tol=1e-7, maxIter=200)
-    fitted = regression.fit(levels.select(features, label().alias("label"), "count"))
-    return fitted.intercept, float(fitted.coefficients[0])
+    weights = slopes * stddevs
+    return [*map(Term, terms, means.tolist(), stddevs.tolist(), weights.tolist()), intercept]

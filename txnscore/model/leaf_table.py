@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnscore.errors import ModelError
+from txnscore.kernels.leaf_lookup import CELLS_PER_WORD, WORD_BITS, LeafLookup
 from txnscore.model.encoding import CONSTANT_SLOT_VALUE
 from txnscore.model.forest import FraudModel, LeafPath
-from txnscore.model.leaf_lookup import CELLS_PER_WORD, WORD_BITS, LeafLookup
 from txnscore.schema import CATEGORY_INPUTS, MODEL_INPUTS, NUMERIC_INPUTS
 
 # Every task receives the masks. Those of 100 trees of depth 5 take about 100 kB.
@@ -77,7 +77,7 @@ class LeafTable:
                     counts[name] += lookup.visits(inputs.columns)[cells]
             yield pa.record_batch(leaves | counts)
 
-        schema = ", ".join(["tree_id bigint", "node_pos int", *(f"{name} bigint" for name in names)])
+        schema = "tree_id bigint, node_pos int, " + ", ".join(f"{name} bigint" for name in names)
         return (
             rows.select(*self._inputs(), *conditions.values())
             .toDF(*MODEL_INPUTS, *names)
@@ -102,7 +102,7 @@ class LeafTable:
         thresholds = [np.unique([test[1] for test in tests[slot]]) for slot in range(len(ranges))]
         bin_count = sum(map(len, thresholds)) + len(tests) + len(CATEGORY_INPUTS)
         if bin_count * self._word_count * WORD_BITS // 8 > MAX_MASK_BYTES:
-            raise ModelError("The model has too many leaves and thresholds to be sent to every task")
+            raise ModelError("The model has too many leaves and thresholds to send to every task")
 
         masks = []
         for slot, (low, high) in enumerate(ranges):

@@ -13,26 +13,30 @@ from txnscore.model.forest import FraudModel, Node, Tree
 from txnscore.schema import FIELDS, NUMERIC_INPUTS
 from txnscore.workspace import temporary_folder
 
+# The part of MLlib's saved forest that a FraudModel needs.
+_SAVED_NODES = (
+    "treeID int, nodeData struct<id int, impurityStats array<double>, leftChild int,"
+    " rightChild int, split struct<featureIndex int, leftCategoriesOrThreshold array<double>,"
+    " numCategories int>>"
+)
+
 
 def forest_trees(spark: SparkSession, forest: RandomForestClassificationModel) -> tuple[Tree, ...]:
     """The forest's trees. PySpark exposes a node's class weights only in the saved form."""
     with temporary_folder(spark, "forest") as folder:
         forest.save(folder)
-        nodes = (
-            spark.read.parquet(f"{folder}/data")
-            .selectExpr(
-                "treeID",
-                "nodeData.id",
-                "nodeData.split.numCategories",
-                "nodeData.split.featureIndex",
-                "coalesce(get(nodeData.split.leftCategoriesOrThreshold, 0), 0)",
-                "nodeData.leftChild",
-                "nodeData.rightChild",
-                "nodeData.impurityStats[0]",
-                "nodeData.impurityStats[1]",
-            )
-            .collect()
-        )
+        saved = spark.read.schema(_SAVED_NODES).parquet(f"{folder}/data")
+        nodes = saved.selectExpr(
+            "treeID",
+            "nodeData.id",
+            "nodeData.split.numCategories",
+            "nodeData.split.featureIndex AS slot",
+            "coalesce(get(nodeData.split.leftCategoriesOrThreshold, 0), 0) AS threshold",
+            "nodeData.leftChild AS left_pos",
+            "nodeData.rightChild AS right_pos",
+            "nodeData.impurityStats[0] AS legit_weight",
+            "nodeData.impurityStats[1] AS fraud_weight",
+        ).collect()
     trees = defaultdict(list)
     for tree_id, _, categories, *node in sorted(nodes):
         if categories > 0:
@@ -60,7 +64,7 @@ def from_pipeline_model(spark: SparkSession, fitted: PipelineModel, name: str) -
     ranges = tuple(scaler.originalMin.tolist()), tuple(scaler.originalMax.tolist())
     encoding = Encoding(*labels, *ranges)
     columns = {field.wire_name: field.column for field in FIELDS}
-    assembled = tuple(columns.get(column, column) for column in only(VectorAssembler).getInputCols())
+    assembled = tuple(columns.get(wire, wire) for wire in only(VectorAssembler).getInputCols())
     fields_in_order = assembled[: len(NUMERIC_INPUTS) - 1] == NUMERIC_INPUTS[:-1]
     if not fields_in_order or forest.numFeatures != len(encoding.slot_inputs):
         raise ModelError(f"Expected a vector of {', '.join(NUMERIC_INPUTS)} and one slot per label")

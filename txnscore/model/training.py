@@ -1,9 +1,8 @@
 """Fits fraud models with MLlib's distributed random forest."""
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple, TypeVar
 
@@ -21,13 +20,17 @@ from txnscore.model.forest import FraudModel
 from txnscore.model.mllib import forest_trees
 from txnscore.operators.sampling import ClassCounts, count_classes
 from txnscore.schema import MODEL_INPUTS
-from txnscore.workspace import cached
+from txnscore.workspace import cached, checkpointed
 
-# Each task holds split statistics for every open node, so tasks should be few but not huge.
+# Each task holds split statistics for every open node, so tasks should be few but not huge. A task
+# is only worth starting if it has enough rows times trees to work on.
 _MIN_PARTITIONS = 8
-_MIN_ROWS_PER_PARTITION = 1_000
+_MIN_VISITS_PER_PARTITION = 100_000
 _MAX_ROWS_PER_PARTITION = 250_000
 
+# Tells MLlib that there are two classes, which it would otherwise spend a pass to find out.
+_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+
 _CONCURRENT_FITS = 4
 
 Item = TypeVar("Item")
@@ -53,9 +56,8 @@ class TrainingSet(NamedTuple):
     vectors: DataFrame
 
 
-@contextmanager
-def training_set(rows: DataFrame) -> Iterator[TrainingSet]:
-    """Fit an encoding on the labelled rows and hold their vectors for the block.
+def training_set(rows: DataFrame, trees_at_once: int) -> TrainingSet:
+    """Fit an encoding on the labelled rows and checkpoint the vectors of the complete ones.
 
     MLlib bootstraps by partition and position. The vectors are therefore partitioned and ordered by
     ``row_id``, so that neither the input's layout nor a recomputed task can change the model.
@@ -70,12 +72,14 @@ def training_set(rows: DataFrame) -> Iterator[TrainingSet]:
             )
         encoding = fit_encoding(labelled)
         vectors = (
-            complete.repartition(_partition_count(classes.labelled), "row_id")
+            complete.repartition(_partition_count(classes.labelled, trees_at_once), "row_id")
             .sortWithinPartitions("row_id")
-            .select(array_to_vector(encoding.scaled_vector()).alias("features"), label().alias("label"))
+            .select(
+                array_to_vector(encoding.scaled_vector()).alias("features"),
+                label().alias("label", metadata=_TWO_CLASSES),
+            )
         )
-        with cached(vectors):
-            yield TrainingSet(encoding, classes, vectors)
+        return TrainingSet(encoding, classes, checkpointed(vectors))
 
 
 def fit_model(
@@ -89,13 +93,12 @@ def fit_model(
         featureSubsetStrategy="sqrt",
         seed=settings.seed,
     )
-    with training_set(rows) as (encoding, classes, vectors):
-        if settings.weigh_classes_equally:
-            class_rows = F.when(F.col("label") == 1, classes.fraud).otherwise(classes.legit)
-            vectors = vectors.withColumn("weight", classes.labelled / 2 / class_rows)
-            classifier.setWeightCol("weight")
-        forest = classifier.fit(vectors)
-    return FraudModel(name, encoding, forest_trees(rows.sparkSession, forest))
+    encoding, classes, vectors = training_set(rows, settings.tree_count)
+    if settings.weigh_classes_equally:
+        class_rows = F.when(F.col("label") == 1, classes.fraud).otherwise(classes.legit)
+        vectors = vectors.withColumn("weight", classes.labelled / 2 / class_rows)
+        classifier.setWeightCol("weight")
+    return FraudModel(name, encoding, forest_trees(rows.sparkSession, classifier.fit(vectors)))
 
 
 def fit_concurrently(
@@ -107,6 +110,8 @@ def fit_concurrently(
         return [running.result() for running in fits]
 
 
-def _partition_count(row_count: int) -> int:
-    few = min(_MIN_PARTITIONS, math.ceil(row_count / _MIN_ROWS_PER_PARTITION))
-    return max(few, math.ceil(row_count / _MAX_ROWS_PER_PARTITION))
+def _partition_count(row_count: int, tree_count: int) -> int:
+    """Depends on the data alone, so that the same rows give the same model on any cluster."""
+    worthwhile = math.ceil(row_count * tree_count / _MIN_VISITS_PER_PARTITION)
+    waves = math.ceil(row_count / (_MIN_PARTITIONS * _MAX_ROWS_PER_PARTITION))
+    return min(worthwhile, waves * _MIN_PARTITIONS)

@@ -1,13 +1,12 @@
 """Experiments that fit several models and score rows that each of them has not seen."""
 
 from collections.abc import Sequence
-from functools import reduce
 from itertools import product
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnscore.frames import small_frame
+from txnscore.frames import small_frame, union_all
 from txnscore.functions.draws import DEFAULT_SEED, random_group
 from txnscore.functions.metrics import OUTCOMES, confusion_counts, metric
 from txnscore.model.scoring import score, score_with_each
@@ -39,7 +38,7 @@ def cross_validate(
         scored = score_with_each(rows.where(fold_no == fold), models)
         return scored.groupBy("model_name").agg(*confusion_counts())
 
-    counts = reduce(DataFrame.unionByName, fit_concurrently(spark, held_out_counts, range(folds)))
+    counts = union_all(fit_concurrently(spark, held_out_counts, range(folds)))
     settings = small_frame(
         spark,
         [(name, *setting) for name, setting in grid.items()],
@@ -47,7 +46,8 @@ def cross_validate(
     )
     f1 = metric("weighted_f1")
     # Summing in sorted order gives equal scores equal means, whichever fold arrives first.
-    mean = F.aggregate(F.array_sort(F.collect_list(f1)), F.lit(0.0), lambda a, b: a + b) / F.count(f1)
+    total = F.aggregate(F.array_sort(F.collect_list(f1)), F.lit(0.0), lambda a, b: a + b)
+    mean = total / F.count(f1)
     best_first = Window.orderBy(F.desc("mean_f1"), "tree_count", "max_depth")
     return (
         counts.join(settings, "model_name")
@@ -85,7 +85,7 @@ def backtest(rows: DataFrame, cutoff_steps: Sequence[int]) -> DataFrame:
         return scored.withColumn("cutoff_step", F.lit(cutoff)).select(no_scores.columns)
 
     periods = zip(cutoff_steps, [*cutoff_steps[1:], None])
-    return reduce(DataFrame.unionByName, fit_concurrently(spark, scored_period, periods), no_scores)
+    return union_all([no_scores, *fit_concurrently(spark, scored_period, periods)])
 
 
 def compare_sampling_ratios(train: DataFrame, test: DataFrame, ratios: Sequence[int]) -> DataFrame:
@@ -99,7 +99,9 @@ def compare_sampling_ratios(train: DataFrame, test: DataFrame, ratios: Sequence[
 
     models, sizes = zip(*fit_concurrently(spark, fit_with, ratios))
     errors = confusion_by_model(score_with_each(test, models), [model.name for model in models])
-    schema = "model_name string, legit_per_fraud int, train_legit_rows bigint, train_fraud_rows bigint"
+    schema = (
+        "model_name string, legit_per_fraud int, train_legit_rows bigint, train_fraud_rows bigint"
+    )
     return (
         small_frame(spark, sizes, schema)
         .join(errors, "model_name")

@@ -2,8 +2,8 @@
 
 The score is a histogram-based outlier score (Goldstein and Dengel, KI 2012), taken per transaction
 type. Each trait of a transaction falls in a bin, and the bin's *surprise* is the log of how much
-rarer it is in normal traffic than the trait's commonest bin. A row's score is the sum of its
-surprises. Learning is one aggregation, and the largest surprise names the reason.
+rarer it is in normal traffic than the trait's commonest bin. A row's score is the sum of these
+surprises and that of its type. Learning is one aggregation, and the largest surprise is the reason.
 """
 
 from typing import NamedTuple
@@ -11,11 +11,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from txnscore.errors import TrainingError
 from txnscore.frames import computed_once
 from txnscore.operators.joins import lookup_join
 from txnscore.workspace import Stored, store
 
-# A bin that normal traffic never filled is treated as if it held this many rows.
+# A bin or a type that normal traffic never had is treated as if it had this many rows.
 _UNSEEN_ROWS = 0.5
 
 
@@ -30,6 +31,7 @@ def _unexplained(side: str) -> str:
     return f"CASE WHEN {gap} > 0.005 THEN 1 WHEN {gap} < -0.005 THEN -1 ELSE 0 END"
 
 
+# Each trait's bin. Together they have a few hundred possible values, whatever the traffic.
 TRAITS = {
     "amount": _magnitude("amount"),
     "sender_balance": _magnitude("old_balance_orig"),
@@ -40,58 +42,69 @@ TRAITS = {
     "hour_of_day": "hour_of_day",
     "parties": "if(name_orig = name_dest, 0, find_in_set(from_to, 'CC,CM,MC,MM'))",
 }
+REASONS = (*TRAITS, "txn_type")
 
 
 class NormalTraffic(NamedTuple):
-    """One row of bin surprises per transaction type, and the score that counts as unusual."""
+    """The bin surprises of each type, and those of all traffic for types that are new."""
 
-    surprises: Stored
-    threshold: float | None
+    by_type: Stored
+    overall: dict[int, float]
+    row_count: int
 
 
-def learn_normal_traffic(normal: DataFrame, unusual_share: float = 0.005) -> NormalTraffic:
-    """Learn from scorable rows. About ``unusual_share`` of them lie above the threshold."""
+def learn_normal_traffic(normal: DataFrame) -> NormalTraffic:
+    """Count the bins of scorable rows that are taken to be normal."""
     bins = normal.select(_type_key(), F.explode(_bin_keys()).alias("bin"))
-    trait = Window.partitionBy("type_key", F.pmod("bin", F.lit(len(TRAITS))))
-    surprise = F.ln(F.max("count").over(trait) / F.col("count"))
-    # A type has a few hundred possible bins at most, so its map is small whatever the traffic.
-    types = (
-        bins.groupBy("type_key", "bin")
-        .count()
-        .withColumn("surprise", surprise)
-        .groupBy("type_key")
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct("bin", "surprise"))).alias("surprises"),
-            F.ln(F.max("count") / _UNSEEN_ROWS).alias("unseen_surprise"),
+    counts = store(bins.groupBy("type_key", "bin").count()).frame
+    overall = _surprises(counts.groupBy("bin").agg(F.sum("count").alias("count"))).first()
+    if not overall.type_rows:
+        raise TrainingError("There are no scorable rows to learn normal traffic from")
+    by_type = store(_surprises(counts, "type_key"))
+    return NormalTraffic(by_type, overall.surprises, overall.type_rows)
+
+
+def with_anomaly_score(transactions: DataFrame, normal: NormalTraffic) -> DataFrame:
+    """Add ``anomaly_score``, 0 or more, and the ``main_reason`` for it to scorable rows."""
+    overall = ", ".join(f"{key}, {surprise!r}D" for key, surprise in normal.overall.items())
+    unseen_bin = f"ln(coalesce(type_rows, {normal.row_count}) / {_UNSEEN_ROWS}D)"
+    surprises = [f"coalesce(surprises[bins[{i}]], {unseen_bin})" for i in range(len(TRAITS))]
+    surprises.append(f"ln({normal.row_count} / coalesce(type_rows, {_UNSEEN_ROWS}D))")
+    total = F.expr(" + ".join(f"by_reason[{i}]" for i in range(len(REASONS))))
+    largest = F.expr("int(array_position(by_reason, array_max(by_reason))) - 1")
+    return (
+        lookup_join(transactions.select("*", _type_key()), normal.by_type, ["type_key"])
+        .withColumn("surprises", F.expr(f"coalesce(surprises, map({overall}))"))
+        .withColumn("bins", computed_once(_bin_keys()))
+        .withColumn("by_reason", computed_once(F.array(*map(F.expr, surprises))))
+        .select(
+            *transactions.columns,
+            total.alias("anomaly_score"),
+            F.get(F.lit(list(REASONS)), largest).alias("main_reason"),
         )
     )
-    surprises = store(types)
-    cut = F.percentile_approx("anomaly_score", 1 - unusual_share)
-    return NormalTraffic(surprises, _with_anomaly_score(normal, surprises).agg(cut).first()[0])
 
 
-def unusual_transactions(transactions: DataFrame, normal: NormalTraffic) -> DataFrame:
-    """The scorable rows above the threshold, with ``anomaly_score`` and ``main_reason``.
-
-    A type that normal traffic never had is always unusual. It has no score, only that reason.
-    """
-    threshold = F.lit(normal.threshold).cast("double")
-    scored = _with_anomaly_score(transactions, normal.surprises).withColumn("threshold", threshold)
-    return scored.where("anomaly_score > threshold OR anomaly_score IS NULL")
+def unusual_transactions(
+    transactions: DataFrame, normal_rows: DataFrame, unusual_share: float = 0.005
+) -> DataFrame:
+    """The scored rows above the ``threshold`` that only ``unusual_share`` of normal rows pass."""
+    normal = learn_normal_traffic(normal_rows)
+    cut = F.percentile_approx("anomaly_score", 1 - unusual_share)
+    threshold = with_anomaly_score(normal_rows, normal).agg(cut).first()[0]
+    scored = with_anomaly_score(transactions, normal).withColumn("threshold", F.lit(threshold))
+    return scored.where("anomaly_score > threshold")
 
 
-def _with_anomaly_score(rows: DataFrame, surprises: Stored) -> DataFrame:
-    positions = range(len(TRAITS))
-    looked_up = (F.expr(f"coalesce(surprises[bins[{i}]], unseen_surprise)") for i in positions)
-    largest = F.expr("int(array_position(by_trait, array_max(by_trait))) - 1")
+def _surprises(counts: DataFrame, *keys: str) -> DataFrame:
+    """Per group, its number of ``type_rows`` and a map from each filled bin to its surprise."""
+    trait = Window.partitionBy(*keys, F.pmod("bin", F.lit(len(TRAITS))))
     return (
-        lookup_join(rows.select("*", _type_key()), surprises, ["type_key"])
-        .withColumn("bins", computed_once(_bin_keys()))
-        .withColumn("by_trait", computed_once(F.array(*looked_up)))
-        .select(
-            *rows.columns,
-            F.expr(" + ".join(f"by_trait[{i}]" for i in positions)).alias("anomaly_score"),
-            F.coalesce(F.get(F.lit(list(TRAITS)), largest), F.lit("unknown_type")).alias("main_reason"),
+        counts.withColumn("surprise", F.ln(F.max("count").over(trait) / F.col("count")))
+        .groupBy(*keys)
+        .agg(
+            F.expr(f"sum(count) DIV {len(TRAITS)} AS type_rows"),
+            F.map_from_entries(F.collect_list(F.struct("bin", "surprise"))).alias("surprises"),
         )
     )
 
@@ -103,4 +116,5 @@ def _type_key() -> Column:
 
 def _bin_keys() -> Column:
     """For each trait, one number that tells both the trait and its bin."""
-    return F.array(*(F.expr(sql) * len(TRAITS) + i for i, sql in enumerate(TRAITS.values())))
+    keys = (f"({sql}) * {len(TRAITS)} + {i}" for i, sql in enumerate(TRAITS.values()))
+    return F.array(*map(F.expr, keys))

@@ -47,7 +47,8 @@ def new_cashout_pairs(legs: DataFrame, reach: timedelta, scratch: str | None = N
     keys = placed.groupBy(*_KEYS).agg(*lanes, F.bool_or("is_new").alias("has_new"))
     keys = store(keys.where("has_new AND transfer_lanes > 0 AND cashout_lanes > 0"), scratch)
     matched = lookup_join(placed, keys, _KEYS, "inner")
-    transfers, cashouts = _in_lanes(matched, "transfer", "cashout"), _in_lanes(matched, "cashout", "transfer")
+    transfers = _in_lanes(matched, "transfer", other="cashout")
+    cashouts = _in_lanes(matched, "cashout", other="transfer")
     delay = F.unix_micros("cashout_logged_at") - F.unix_micros("transfer_logged_at")
     return (
         transfers.join(cashouts.hint("merge"), [*_KEYS, "transfer_lane", "cashout_lane"])

@@ -3,9 +3,6 @@
 The input has the columns of ``sources.line_files.read_csv_lines``.
 """
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,19 +25,22 @@ def parse_records(lines: DataFrame, scratch: str | None = None) -> DataFrame:
     has_header = F.least(*(f"{field.column}_pos" for field in FIELDS)) >= 0
     complaint = F.concat("file_name", F.lit(" has no header that names the transaction fields"))
     cells = F.when(has_header, split_cells(F.col("line_text"))).otherwise(F.raise_error(complaint))
-    texts = {field: F.expr(f"get(cells, {field.column}_pos)") for field in LABELLED_FIELDS}
-    values = (typed_cell(text, field.sql_type).alias(field.column) for field, text in texts.items())
-    unreadable = (F.isnull(f"record.{field.column}") & (text != "") for field, text in texts.items())
-    damaged = reduce(or_, unreadable, F.size("cells") != F.col("width")).eqNullSafe(True)
+
+    texts, values, damage = {}, {}, ["size(cells) != width"]
+    for name, _, sql_type in LABELLED_FIELDS:
+        texts[f"{name}_text"] = F.expr(f"get(cells, {name}_pos)")
+        values[name] = typed_cell(f"{name}_text", sql_type)
+        damage.append(f"({name} IS NULL AND {name}_text != '')")
     return (
         lookup_join(_record_lines(lines), layouts, ["file_name"])
         .withColumn("cells", computed_once(cells))
-        .withColumn("record", computed_once(F.struct(*values)))
-        .select(
+        .withColumns(texts)
+        .withColumns(values)
+        .selectExpr(
             "file_name",
-            F.xxhash64("file_name", "line_no").alias("row_id"),
-            "record.*",
-            damaged.alias("damaged"),
+            "xxhash64(file_name, line_no) AS row_id",
+            *values,
+            f"({' OR '.join(damage)}) IS TRUE AS damaged",
         )
     )
 
@@ -53,7 +53,7 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
         .select("file_name", cells)
         .where("cell != ''")
         .groupBy("file_name", "column_pos")
-        .agg(F.max(narrowest_type(F.col("cell"))).alias("rung"), F.count("*").alias("filled"))
+        .agg(F.max(narrowest_type("cell")).alias("rung"), F.count("*").alias("filled"))
     )
     names = F.posexplode("names").alias("column_pos", "column_name")
     inferred = F.coalesce(F.get(F.lit(list(TYPE_LADDER)), F.col("rung")), F.lit(TYPE_LADDER[-1]))

@@ -69,13 +69,14 @@ def ranking_areas(scored: DataFrame, model_names: Sequence[str]) -> DataFrame:
     )
     block = F.floor(F.col("level") / _LEVELS_PER_BLOCK)
     so_far = {"frauds_so_far": "fraud_rows", "legit_so_far": "legit_rows"}
+    precision = F.expr("frauds_so_far / (frauds_so_far + legit_so_far)")
     totals = (
         with_running_totals(levels, "model_name", "level", block, so_far)
         .groupBy("model_name")
         .agg(
             *sums("fraud_rows", "legit_rows"),
             F.expr("sum(legit_rows * (frauds_so_far - fraud_rows / 2)) AS ordered_pairs"),
-            F.expr("sum(frauds_so_far / (frauds_so_far + legit_so_far) * fraud_rows) AS precisions"),
+            F.sum(precision * F.col("fraud_rows")).alias("precisions"),
         )
     )
     totals = with_all_groups(totals, zip(model_names), "model_name string", list(so_far.values()))
@@ -144,7 +145,8 @@ def compare_with_flag(scored: DataFrame) -> DataFrame:
     combinations = product((False, True), repeat=2)
     measures = "row_count", "fraud_rows", "fraud_amount"
     cells = with_all_groups(cells, combinations, "flagged boolean, alerted boolean", measures)
-    return cells.selectExpr("*", "try_divide(fraud_rows, sum(fraud_rows) OVER ()) AS share_of_frauds")
+    share = F.expr("try_divide(fraud_rows, sum(fraud_rows) OVER ())")
+    return cells.withColumn("share_of_frauds", share)
 
 
 def changed_verdicts(compared: DataFrame) -> DataFrame:

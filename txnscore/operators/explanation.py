@@ -36,7 +36,8 @@ def explain_alerts(transactions: DataFrame, model: FraudModel) -> DataFrame:
     return (
         score(transactions, model)
         .where(is_alert())
-        .withColumns({"contributions": contributions, "base_probability": F.lit(model.base_probability)})
+        .withColumn("contributions", contributions)
+        .withColumn("base_probability", F.lit(model.base_probability))
         .select("*", F.explode(by_input).alias("feature", "contribution"))
         .drop("contributions")
     )
@@ -111,14 +112,15 @@ def importance_by_impurity(model: FraudModel) -> dict[str, float]:
 
 
 def observed_leaf_shares(history: DataFrame, model: FraudModel) -> DataFrame:
-    """For every leaf, its saved fraud share beside the share among the usable rows that reach it."""
+    """For every leaf, its saved fraud share beside that of the usable rows that reach it."""
     saved = [
         (tree.tree_id, position, node.share)
         for tree in model.trees
         for position, node in enumerate(tree.nodes)
         if node.is_leaf
     ]
-    visits = LeafTable(model).count_visits(usable(history), legit_rows=is_legit(), fraud_rows=is_fraud())
+    table = LeafTable(model)
+    visits = table.count_visits(usable(history), legit_rows=is_legit(), fraud_rows=is_fraud())
     return (
         small_frame(history.sparkSession, saved, "tree_id bigint, node_pos int, saved_share double")
         .join(visits, ["tree_id", "node_pos"], "left")
@@ -141,7 +143,8 @@ def _with_random_donor(rows: DataFrame, seed: int) -> DataFrame:
     block = Window.partitionBy(random_group("shuffle block", blocks, seed))
     block = block.orderBy(uniform_draw("shuffle order", seed), "row_id")
     inputs = F.struct(*MODEL_INPUTS)
-    return rows.withColumn("donor", F.coalesce(F.lead(inputs).over(block), F.first(inputs).over(block)))
+    next_in_circle = F.coalesce(F.lead(inputs).over(block), F.first(inputs).over(block))
+    return rows.withColumn("donor", next_in_circle)
 
 
 def _slot_owners(model: FraudModel) -> list[int]:

@@ -1,36 +1,23 @@
 """Follows the links between accounts, over chains of any length.
 
 Each pass writes its result to the workspace, so plans stay short and a lost executor costs at most
-part of one pass. Busy accounts are handled by partial aggregation and ``lookup_join``; no step
-gathers an account's neighbours in one place.
+part of one pass. Links are divided among tasks by size and not by account, and busy accounts are
+handled by partial aggregation and ``lookup_join``. No step gathers one account's links in a task.
 """
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txnscore.frames import union_all
 from txnscore.functions.features import is_fraud, known_amount
+from txnscore.kernels import shortcuts
 from txnscore.operators.joins import lookup_join
 from txnscore.workspace import Stored, store, temporary_folder
 
-
-def connected_components(links: DataFrame) -> Stored:
-    """Map each ``account`` in the links ``a``-``b`` to one account that stands for its ``component``.
-
-    An account that is only linked to itself is left out. The method is randomised contraction
-    (Boegeholz et al., ICDE 2020): every account merges into its neighbour of lowest random rank,
-    which shrinks even a long chain by a constant factor in each pass.
-    """
-    with temporary_folder(links.sparkSession, "components") as folder:
-        remaining = store(_simple_links(links), folder)
-        merges = []
-        while remaining.row_count or not merges:
-            merges.append(store(_merge_targets(remaining.frame, len(merges)), folder))
-            contracted = _renamed(_renamed(remaining.frame, "a", merges[-1]), "b", merges[-1])
-            remaining = store(_simple_links(contracted), folder)
-        components = merges.pop().frame
-        for earlier in reversed(merges):
-            components = _renamed(earlier.frame, "component", store(components, folder))
-        return store(components)
+# The findings of this many passes are merged into one table, which keeps the plan short.
+_MAX_UNMERGED_PASSES = 8
 
 
 def fraud_ring_members(history: DataFrame) -> DataFrame:
@@ -38,83 +25,123 @@ def fraud_ring_members(history: DataFrame) -> DataFrame:
     frauds = history.where(is_fraud()).dropna(subset=["name_orig", "name_dest"])
     components = connected_components(frauds.selectExpr("name_orig AS a", "name_dest AS b"))
     # A fraud is booked on its sender, and its receiver joins with nothing, so it counts once.
-    ends = F.posexplode(F.array("name_dest", "name_orig")).alias("sent", "account_name")
-    accounts = (
+    ends = F.posexplode(F.array("name_dest", "name_orig")).alias("sent", "account")
+    members = store(
         frauds.select(ends, known_amount().alias("amount"))
-        .groupBy("account_name")
+        .groupBy("account")
         .agg(F.expr("sum(sent) AS frauds"), F.expr("sum(if(sent = 1, amount, 0)) AS amount"))
-        .withColumn("component", F.col("account_name"))
-    )
-    members = store(_renamed(accounts, "component", components)).frame
+        .join(components, "account", "left")
+        .withColumn("component", F.coalesce("component", "account"))
+    ).frame
     rings = members.groupBy("component").agg(
-        F.min("account_name").alias("ring_name"),
+        F.min("account").alias("ring_name"),
         F.count("*").alias("ring_accounts"),
         F.sum("frauds").alias("ring_frauds"),
         F.sum("amount").alias("ring_amount"),
     )
-    members = members.select("component", "account_name")
-    return lookup_join(members, store(rings), ["component"]).drop("component")
+    names = members.selectExpr("component", "account AS account_name")
+    return lookup_join(names, store(rings), ["component"]).drop("component")
+
+
+def money_trail(history: DataFrame) -> DataFrame:
+    """When money from a known fraud could first have reached each account through transfers."""
+    rows = history.dropna(subset=["step", "name_dest"])
+    direct = store(
+        rows.where(is_fraud())
+        .groupBy(F.col("name_dest").alias("account"))
+        .agg(F.min("step").alias("first_step"), F.count("*").alias("direct_frauds"))
+    )
+    transfers = rows.where("txn_type = 'TRANSFER'").selectExpr(
+        "name_orig AS account", "name_dest AS receiver", "step"
+    )
+    return (
+        earliest_arrivals(direct.select("account", "first_step"), transfers)
+        .join(direct.frame.drop("first_step"), "account", "left")
+        .fillna(0, ["direct_frauds"])
+        .withColumnRenamed("account", "account_name")
+    )
+
 
+def connected_components(links: DataFrame) -> DataFrame:
+    """Map each ``account`` of the links ``a``-``b`` to the one that stands for its ``component``.
 
-def earliest_arrivals(starts: DataFrame, transfers: DataFrame) -> DataFrame:
+    An account that is only linked to itself is left out. The method is randomised contraction
+    (Boegeholz et al., ICDE 2020): every account merges into its contact of lowest random rank,
+    which shrinks even a long chain by a constant factor in each pass.
+    """
+    with temporary_folder(links.sparkSession, "links") as scratch:
+        remaining = store(_simple_links(links), scratch)
+        merges: list[Stored] = []
+        while remaining.row_count or not merges:
+            targets = store(_merge_targets(remaining, pass_no=len(merges)))
+            contracted = _renamed(_renamed(remaining.frame, "a", targets), "b", targets)
+            remaining = store(_simple_links(contracted), scratch)
+            merges.append(targets)
+    components = merges.pop()
+    for earlier in reversed(merges):
+        components = store(_renamed(earlier.frame, "component", components))
+    return components.frame
+
+
+def earliest_arrivals(starts: Stored, transfers: DataFrame) -> DataFrame:
     """The ``first_step`` at which each ``account`` can be reached.
 
     ``starts`` (``account``, ``first_step``) holds each account once. A transfer (``account``,
     ``receiver``, ``step``) reaches its receiver if its sender was reached no later than its step.
-    Each pass follows only the transfers of accounts whose first step has just improved.
+    Each pass sets out from the accounts whose first step has just improved. Chains run forward in
+    time, so the transfers are stored by step, which lets one task follow many hops of a chain.
     """
-    with temporary_folder(starts.sparkSession, "arrivals") as folder:
-        hops = store(transfers.where("account != receiver").distinct(), folder).frame
-        frontier = store(starts, folder)
-        found = frontier.frame
+    in_time_order = (
+        transfers.where("account != receiver")
+        .distinct()
+        .repartitionByRange("step", "account", "receiver")
+    )
+    frontier, found = starts, [starts.frame]
+    with temporary_folder(transfers.sparkSession, "transfers") as scratch:
+        hops = _in_chunks(store(in_time_order, scratch))
         while frontier.row_count:
-            offers = lookup_join(hops, frontier, ["account"], "inner").where("first_step <= step")
-            improved = (
-                offers.selectExpr("receiver AS account", "step AS offer")
-                .unionByName(found, allowMissingColumns=True)
+            frontier = store(
+                lookup_join(hops, frontier, ["account"])
+                .mapInArrow(shortcuts.onward_arrivals, "account string, offer int")
+                .unionByName(union_all(found), allowMissingColumns=True)
                 .groupBy("account")
                 .agg(F.min("offer").alias("offer"), F.min("first_step").alias("first_step"))
                 .where("first_step IS NULL OR offer < first_step")
                 .selectExpr("account", "offer AS first_step")
             )
-            frontier = store(improved, folder)
-            found = found.unionByName(frontier.frame)
-        return store(found.groupBy("account").agg(F.min("first_step").alias("first_step"))).frame
+            found.append(frontier.frame)
+            if len(found) > _MAX_UNMERGED_PASSES:
+                found = [store(_earliest(found)).frame]
+    return _earliest(found)
 
 
-def money_trail(history: DataFrame) -> DataFrame:
-    """When money from a known fraud could first have reached each account through transfers."""
-    rows = history.dropna(subset=["step", "name_dest"])
-    direct = (
-        rows.where(is_fraud())
-        .groupBy(F.col("name_dest").alias("account"))
-        .agg(F.min("step").alias("first_step"), F.count("*").alias("direct_frauds"))
-    )
-    transfers = rows.where("txn_type = 'TRANSFER'")
-    transfers = transfers.selectExpr("name_orig AS account", "name_dest AS receiver", "step")
-    return (
-        earliest_arrivals(direct.drop("direct_frauds"), transfers)
-        .join(direct.drop("first_step"), "account", "left")
-        .fillna(0, ["direct_frauds"])
-        .withColumnRenamed("account", "account_name")
-    )
+def _earliest(arrivals: list[DataFrame]) -> DataFrame:
+    return union_all(arrivals).groupBy("account").agg(F.min("first_step").alias("first_step"))
+
+
+def _in_chunks(links: Stored) -> DataFrame:
+    """Keep a table from being cut finer than a task's chunk, because finer cuts break chains."""
+    return links.frame.coalesce(max(1, ceil(links.byte_count / shortcuts.CHUNK_BYTES)))
 
 
 def _simple_links(links: DataFrame) -> DataFrame:
     return links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
-def _merge_targets(links: DataFrame, pass_no: int) -> DataFrame:
-    """Each account's neighbour, or itself, with the lowest rank. Ranks are new in every pass."""
-    ranked = [f"struct(xxhash64({pass_no}, {end}) AS rank, {end} AS name)" for end in "ab"]
+def _merge_targets(links: Stored, pass_no: int) -> DataFrame:
+    """Each account's known contact, or itself, with the lowest rank. Every pass ranks anew."""
+    ranks = (f"xxhash64({pass_no}, {end}) AS {end}_rank" for end in "ab")
     return (
-        links.selectExpr("explode(array(a, b)) AS account", f"least({', '.join(ranked)}) AS lower")
+        _in_chunks(links)
+        .selectExpr("a", "b", *ranks)
+        .mapInArrow(shortcuts.lowest_ranked_contacts, "account string, contact string, rank bigint")
         .groupBy("account")
-        .agg(F.min("lower")["name"].alias("component"))
+        .agg(F.min_by("contact", "rank").alias("component"))
     )
 
 
 def _renamed(rows: DataFrame, column: str, targets: Stored) -> DataFrame:
     """Replace the accounts in ``column`` by their components, where they have one."""
-    table = targets._replace(frame=targets.frame.selectExpr(f"account AS {column}", "component AS target"))
-    return lookup_join(rows, table, [column]).withColumn(column, F.coalesce("target", column)).drop("target")
+    table = targets.select(f"account AS {column}", "component AS target")
+    joined = lookup_join(rows, table, [column])
+    return joined.withColumn(column, F.coalesce("target", column)).drop("target")

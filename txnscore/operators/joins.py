@@ -5,47 +5,41 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnscore.workspace import Stored
+from txnscore.operators.skew import find_lanes
+from txnscore.workspace import Stored, store
 
 BROADCAST_LIMIT_SETTING = "spark.txnscore.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
-# A key with at least this share of the rows is spread over _SALTS tasks.
-_HOT_SHARE = 0.001
-_SALTS = 512
-_SAMPLE_SHARE = 0.05
-
 
 def lookup_join(
-    rows: DataFrame,
-    lookup: Stored,
-    keys: Sequence[str],
-    how: str = "left",
-    keyed_like: DataFrame | None = None,
+    rows: DataFrame, lookup: Stored, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
     """Join ``rows`` ("left" or "inner") to a table that holds each key at most once.
 
     The table is broadcast if its measured size is within the limit. Otherwise both sides are
-    shuffled: rows of a frequent key are salted, and only those keys' table rows are copied. The
-    frequent keys are sought in ``keyed_like`` if that is given, a frame with the same keys as
-    ``rows`` that is cheaper to read.
+    shuffled: the rows of a busy key are dealt into lanes, and its table row is copied to each.
     """
-    limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-    if lookup.byte_count <= int(limit):
+    if _fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup.frame), list(keys), how)
-
-    is_hot = F.xxhash64(*keys).isin(_frequent_key_hashes(keyed_like or rows, keys))
-    # Salting by content sends a row to the same task on every attempt.
-    salt = F.when(is_hot, F.pmod(F.hash(*rows.columns), F.lit(_SALTS))).otherwise(0)
-    salts = F.explode(F.sequence(F.lit(0), F.when(is_hot, _SALTS - 1).otherwise(0)))
-    table = lookup.frame.withColumn("salt", salts).hint("merge")
-    return rows.withColumn("salt", salt).join(table, [*keys, "salt"], how).drop("salt")
+    lanes = find_lanes(rows, keys)
+    table = lookup.frame.withColumn("lane", lanes.every()).hint("merge")
+    dealt = rows.withColumn("lane", lanes.one(*rows.columns))
+    return dealt.join(table, [*keys, "lane"], how).drop("lane")
 
 
-def _frequent_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The hot keys and possibly some others, but never more than ``1 / _HOT_SHARE`` of them.
+def narrowed_to(lookup: Stored, rows: DataFrame, keys: Sequence[str], scratch: str) -> Stored:
+    """The part of a large lookup table that comparatively few ``rows`` need.
 
-    They are found in a sample. That only decides which keys are salted, never which rows join.
+    The rows' keys go to the table, which is then scanned where it lies instead of being shuffled.
     """
-    hashes = rows.select(*keys).sample(_SAMPLE_SHARE, seed=0).select(F.xxhash64(*keys).alias("key_hash"))
-    return hashes.freqItems(["key_hash"], _HOT_SHARE).first()[0]
+    if _fits_broadcast(lookup):
+        return lookup
+    wanted = store(rows.select(*keys).distinct(), scratch)
+    return store(lookup_join(lookup.frame, wanted, keys, "inner"), scratch)
+
+
+def _fits_broadcast(table: Stored) -> bool:
+    settings = table.frame.sparkSession.conf
+    limit = settings.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
+    return table.byte_count <= int(limit)

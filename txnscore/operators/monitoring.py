@@ -1,7 +1,6 @@
 """Watches live traffic and live scores, for which no labels exist yet."""
 
 from collections.abc import Mapping, Sequence
-from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 from txnscore.functions.features import log_date
 from txnscore.functions.metrics import is_alert, probability_level, sums
 from txnscore.model.encoding import Encoding
-from txnscore.operators.ranking import exact_quantiles
+from txnscore.operators.quantiles import exact_quantiles
 from txnscore.schema import CATEGORY_INPUTS, MODEL_INPUTS, MONEY_INPUTS
 from txnscore.workspace import store
 
@@ -19,8 +18,7 @@ MIN_BIN_SHARE = 0.0001
 # Score distributions are compared at this many decimals, so each has at most a million steps.
 DRIFT_DECIMALS = 6
 
-_EXACT_INPUTS = ("hour_of_day", *CATEGORY_INPUTS)
-_DECILES = [Fraction(k, 10) for k in range(1, 10)]
+# A budget's threshold is off by at most one rank in this many.
 _THRESHOLD_ACCURACY = 50_000
 
 # A sketch keeps 2 ** 15 hashes: exact up to that many senders, then about 0.6% standard error.
@@ -34,25 +32,31 @@ def input_stability(history: DataFrame, messages: DataFrame) -> DataFrame:
     that a day lacks are never listed: the sum starts from a day on which every bin is empty, and
     each bin that the day does fill corrects its own term.
     """
-    edges = exact_quantiles(history, MONEY_INPUTS, _DECILES)
-    expected = store(_bin_shares(history, edges).select("feature", "bin", "share")).frame
-    expected = expected.withColumnRenamed("share", "history_share")
-    observed = _bin_shares(messages.withColumn("log_date", log_date()), edges, "log_date")
+    edges = exact_quantiles(history.select(*MONEY_INPUTS), parts=10)
+    counts = store(_bin_counts(_dated(history, messages, *MODEL_INPUTS), edges)).frame
+    totals = counts.groupBy("log_date", "feature").agg(F.sum("count").alias("total"))
+    in_history, on_a_day = "log_date IS NULL", "log_date IS NOT NULL"
+    expected = (
+        counts.where(in_history)
+        .join(totals.where(in_history), "feature")
+        .selectExpr("feature", "bin", "count / total AS history_share")
+    )
 
-    history_share, empty = F.col("history_share"), F.lit(None)
-    if_empty = _stability_term(empty, history_share)
+    history_share = F.col("history_share")
+    if_empty = _stability_term(F.lit(0), history_share)
+    correction = _stability_term(F.expr("count / total"), history_share) - if_empty
     baseline = expected.groupBy("feature").agg(F.sum(if_empty).alias("baseline"))
-    corrections = (
-        observed.join(expected, ["feature", "bin"], "left")
+    return (
+        counts.where(on_a_day)
+        .join(totals, ["log_date", "feature"])
+        .join(expected, ["feature", "bin"], "left")
         .groupBy("log_date", "feature")
-        .agg(
-            F.sum("count").alias("message_count"),
-            F.sum(_stability_term(F.col("share"), history_share) - if_empty).alias("correction"),
+        .agg(F.sum("count").alias("message_count"), F.sum(correction).alias("correction"))
+        .join(baseline, "feature", "left")
+        .selectExpr(
+            "log_date", "feature", "message_count", "abs(baseline + correction) AS stability_index"
         )
     )
-    return corrections.join(baseline, "feature", "left").selectExpr(
-        "log_date", "feature", "message_count", "abs(baseline + correction) AS stability_index"
-    )
 
 
 def score_stability(scored_history: DataFrame, scored_messages: DataFrame) -> DataFrame:
@@ -61,9 +65,8 @@ def score_stability(scored_history: DataFrame, scored_messages: DataFrame) -> Da
     A day's distribution is flat between its own scores, so the largest gap lies at or just below
     one of them. Only those points are compared, which avoids pairing days with history scores.
     """
-    history = _score_levels(scored_history.withColumn("log_date", F.lit(None).cast("date")))
-    days = _score_levels(scored_messages.withColumn("log_date", log_date()))
-    levels = store(history.unionByName(days)).frame
+    scores = _dated(scored_history, scored_messages, "fraud_prediction", "fraud_probability")
+    levels = store(_score_levels(scores)).frame
 
     in_history = levels.groupBy("level").agg(
         F.expr("sum(if(log_date IS NULL, row_count, 0)) AS row_count"),
@@ -133,27 +136,28 @@ def alerted_senders(scored: DataFrame) -> DataFrame:
     return days.withColumns({name: F.theta_sketch_estimate(name) for name in sketches})
 
 
-def _bin_shares(rows: DataFrame, edges: Mapping[str, Sequence[float]], *keys: str) -> DataFrame:
-    """``count`` and ``share`` per feature and ``bin``: an array, so that null joins with null.
+def _dated(history: DataFrame, messages: DataFrame, *columns: str) -> DataFrame:
+    """Both sides in one frame, in which a null ``log_date`` marks the history."""
+    days = messages.select(log_date().alias("log_date"), *columns)
+    return days.unionByName(history.select(*columns), allowMissingColumns=True)
 
-    The rows are aggregated once, with a counter per money bin, and only the groups are unpivoted.
+
+def _bin_counts(rows: DataFrame, edges: Mapping[str, Sequence[float]]) -> DataFrame:
+    """The ``count`` per ``log_date``, ``feature`` and ``bin``: a struct, so null joins with null.
+
+    A number falls in a numbered bin, and a category is the label of its own bin.
     """
-    counters = [(name, name, "count(*)") for name in _EXACT_INPUTS]
+    bins = {name: f"NULL AS number, {name} AS label" for name in CATEGORY_INPUTS}
+    bins["hour_of_day"] = "hour_of_day AS number, NULL AS label"
     for name in MONEY_INPUTS:
-        above = ["count(*)", *(f"count_if({name} > double('{edge}'))" for edge in edges[name]), "0"]
-        counters += [(name, i, f"{above[i]} - {above[i + 1]}") for i in range(len(above) - 1)]
-    bins = (
-        F.expr(f"struct('{name}' AS feature, array(string({value})) AS bin, {count} AS count)")
-        for name, value, count in counters
-    )
-    share = F.col("count") / F.sum("count").over(Window.partitionBy(*keys, "feature"))
+        edges_below = " + ".join(f"int({name} > double('{edge}'))" for edge in edges[name]) or "0"
+        bins[name] = f"{edges_below} AS number, NULL AS label"
+    entries = (F.expr(f"struct('{name}' AS feature, {fields})") for name, fields in bins.items())
     return (
-        rows.groupBy(*keys, *_EXACT_INPUTS)
-        .agg(F.array(*bins).alias("bins"))
-        .select(*keys, F.inline_outer("bins"))
-        .groupBy(*keys, "feature", "bin")
-        .agg(*sums("count"))
-        .withColumn("share", share)
+        rows.select("log_date", F.inline(F.array(*entries)))
+        .groupBy("log_date", "feature", "number", "label")
+        .count()
+        .selectExpr("log_date", "feature", "struct(number, label) AS bin", "count")
     )
 
 

@@ -1,8 +1,6 @@
-"""Exact ranks, running totals and quantiles without sorting a table in one task."""
+"""Exact ranks and running totals without sorting a table in one task."""
 
 from collections.abc import Mapping, Sequence
-from fractions import Fraction
-from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,10 +10,6 @@ from txnscore.workspace import store
 # monotonically_increasing_id keeps a row's position within its partition in this many low bits.
 _POSITION_BITS = 33
 
-_SKETCH_ACCURACY = 10_000
-# How far either side of a quantile its bracket reaches: several times the sketch's rank error.
-_BRACKET_MARGIN = 4 / _SKETCH_ACCURACY
-
 
 def with_global_rank(rows: DataFrame, order: Sequence[str | Column]) -> tuple[DataFrame, int]:
     """Add ``rank``, from 1, by an order without ties. Also returns the number of rows.
@@ -29,8 +23,8 @@ def with_global_rank(rows: DataFrame, order: Sequence[str | Column]) -> tuple[Da
     offsets = ranges.groupBy("range_no").count()
     offsets = offsets.select("range_no", F.zeroifnull(F.sum("count").over(earlier)).alias("offset"))
     rank = F.col("offset") + F.col("place") % 2**_POSITION_BITS + 1
-    ranked = ranges.join(F.broadcast(offsets), "range_no").select(*rows.columns, rank.alias("rank"))
-    return ranked, placed.row_count
+    ranked = ranges.join(F.broadcast(offsets), "range_no")
+    return ranked.select(*rows.columns, rank.alias("rank")), placed.row_count
 
 
 def with_running_totals(
@@ -53,42 +47,3 @@ def with_running_totals(
         name: F.zeroifnull(name) + F.sum(source).over(within) for name, source in totals.items()
     }
     return blocks.join(carried, [group, "block"]).withColumns(running).drop("block")
-
-
-def exact_quantiles(
-    rows: DataFrame, columns: Sequence[str], shares: Sequence[Fraction]
-) -> dict[str, list[float]]:
-    """Each column's values at the ranks ``ceil(share * n)``; empty lists if there are no rows.
-
-    The columns hold no null or NaN and the shares ascend. A sketch first brackets every quantile.
-    The second pass moves each value outside the brackets up to the start of the next one, which
-    changes no quantile, so only the few values inside a bracket are shuffled and counted exactly.
-    """
-    ends = [min(1.0, max(0.0, share + side * _BRACKET_MARGIN)) for share in shares for side in (-1, 1)]
-    sketches = (F.percentile_approx(name, ends, _SKETCH_ACCURACY) for name in columns)
-    row_count, *brackets = rows.agg(F.count("*"), *sketches).first()
-    if not row_count:
-        return {name: [] for name in columns}
-
-    counts = (
-        rows.select(F.posexplode(F.array(*map(_snapped, columns, brackets))))
-        .toDF("column_no", "value")
-        .where("value IS NOT NULL")
-        .groupBy("column_no", "value")
-        .count()
-    )
-    column_bounds = F.get(F.array(*map(F.lit, brackets)), F.col("column_no"))
-    bracket_no = F.size(F.filter(column_bounds, lambda bound: bound < F.col("value")))
-    ranked = with_running_totals(counts, "column_no", "value", bracket_no, {"rank": "count"})
-    values = (F.expr(f"min(value) FILTER (WHERE rank >= {ceil(share * row_count)})") for share in shares)
-    found = ranked.groupBy("column_no").agg(F.array(*values)).collect()
-    return {columns[column_no]: quantiles for column_no, quantiles in found}
-
-
-def _snapped(name: str, bounds: Sequence[float]) -> Column:
-    """The value, raised to the start of the first bracket that ends at or above it."""
-    cases = (
-        f"WHEN {name} <= double('{high}') THEN greatest({name}, double('{low}'))"
-        for low, high in zip(bounds[::2], bounds[1::2])
-    )
-    return F.expr(f"CASE {' '.join(cases)} END")

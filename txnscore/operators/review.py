@@ -16,11 +16,13 @@ def review_queue(scored: DataFrame, places: int) -> DataFrame:
     Spark applies the limit within each task before the shuffle, so a busy day sends no more than
     ``places`` rows per task.
     """
-    order = F.round("expected_loss", _LOSS_DECIMALS).desc(), "msg_id"
+    largest_first = F.round("expected_loss", _LOSS_DECIMALS).desc()
+    queue = Window.partitionBy("log_date").orderBy(largest_first, "msg_id")
     return (
         scored.where(is_alert())
-        .withColumns({"log_date": log_date(), "expected_loss": F.expr("fraud_probability * amount")})
-        .withColumn("queue_pos", F.row_number().over(Window.partitionBy("log_date").orderBy(*order)))
+        .withColumn("log_date", log_date())
+        .withColumn("expected_loss", F.expr("fraud_probability * amount"))
+        .withColumn("queue_pos", F.row_number().over(queue))
         .where(F.col("queue_pos") <= places)
     )
 

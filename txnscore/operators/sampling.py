@@ -32,7 +32,8 @@ class ClassCounts(NamedTuple):
 
 def count_classes(rows: DataFrame) -> ClassCounts:
     """Count both classes in one pass."""
-    legit, fraud, total = rows.agg(F.count_if(is_legit()), F.count_if(is_fraud()), F.count("*")).first()
+    counts = rows.agg(F.count_if(is_legit()), F.count_if(is_fraud()), F.count("*"))
+    legit, fraud, total = counts.first()
     return ClassCounts(legit, fraud, total - legit - fraud)
 
 

@@ -18,14 +18,14 @@ def index_categories(rows: DataFrame) -> DataFrame:
         [(0, name, None) for name in CATEGORY_INPUTS],
         "row_count bigint, feature string, category string",
     )
-    order = Window.partitionBy("feature").orderBy(F.isnull("category"), F.desc("row_count"), "category")
-    index = (F.row_number().over(order) - 1).alias("category_index")
+    order = F.isnull("category"), F.desc("row_count"), "category"
+    index = F.row_number().over(Window.partitionBy("feature").orderBy(*order)) - 1
     return (
         seen.unpivot("row_count", None, "feature", "category")
         .unionByName(unseen)
         .groupBy("feature", "category")
         .agg(*sums("row_count"))
-        .select("feature", index, "category", "row_count")
+        .select("feature", index.alias("category_index"), "category", "row_count")
     )
 
 

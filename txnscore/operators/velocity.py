@@ -1,14 +1,17 @@
-"""How active a transaction's accounts were just before it."""
+"""How active a transaction's accounts were just before it.
+
+A window over each account's rows does this with one shuffle per side, but would hand a busy account
+to a single task. A busy account's rows are therefore dealt into lanes, where they weigh nothing,
+and every lane gets a copy of the account's hourly subtotals to sum instead.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnscore.functions.features import HOURS_PER_DAY, known_amount
-from txnscore.operators.joins import lookup_join
-from txnscore.workspace import store
+from txnscore.operators.skew import Lanes, find_lanes
 
 _SIDES = {"sender": "name_orig", "receiver": "name_dest"}
-_MEASURES = ("count", "amount")
 
 
 def account_velocity(history: DataFrame, hours: int = HOURS_PER_DAY) -> DataFrame:
@@ -16,26 +19,37 @@ def account_velocity(history: DataFrame, hours: int = HOURS_PER_DAY) -> DataFram
 
     A side's columns are null if the row has no step or no name on that side.
     """
-    rows = history.select("row_id", "step", *_SIDES.values())
+    step = F.col("step").cast("bigint")
+    source = history.select("row_id", step, known_amount().alias("amount"), *_SIDES.values())
+    rows = source
     for side, name in _SIDES.items():
-        activity = store(_recent_activity(history, name, hours))
+        lanes = find_lanes(source, [name])
+        before = Window.partitionBy(name, "lane").orderBy("step").rangeBetween(-hours, -1)
         placed = F.isnotnull(name) & F.isnotnull("step")
-        totals = {f"{side}_{measure}": F.when(placed, F.zeroifnull(measure)) for measure in _MEASURES}
-        rows = lookup_join(rows, activity, [name, "step"], keyed_like=history)
-        rows = rows.withColumns(totals).drop(name, *_MEASURES)
-    return rows.drop("step")
-
-
-def _recent_activity(history: DataFrame, name: str, hours: int) -> DataFrame:
-    """The totals before each hour in which an account was active, where there are any.
-
-    The window runs over hourly subtotals, so even the busiest account has one row per hour in it.
-    """
-    before = Window.partitionBy(name).orderBy(F.col("step").cast("bigint")).rangeBetween(-hours, -1)
-    return (
-        history.dropna(subset=[name, "step"])
+        totals = {
+            f"{side}_count": F.when(placed, F.zeroifnull(F.sum("added_count").over(before))),
+            f"{side}_amount": F.when(placed, F.zeroifnull(F.sum("added_amount").over(before))),
+        }
+        rows = (
+            _in_lanes(rows, source, name, lanes)
+            .withColumns(totals)
+            .where("row_id IS NOT NULL")
+            .drop(name, "lane", "added_count", "added_amount")
+        )
+    return rows.drop("step", "amount")
+
+
+def _in_lanes(rows: DataFrame, source: DataFrame, name: str, lanes: Lanes) -> DataFrame:
+    """The rows, and the busy accounts' subtotals, each with a ``lane`` and what it adds to it."""
+    subtotals = (
+        source.where(lanes.is_busy)
         .groupBy(name, "step")
-        .agg(F.count("*").alias("count"), F.sum(known_amount()).alias("amount"))
-        .withColumns({measure: F.sum(measure).over(before) for measure in _MEASURES})
-        .where("count > 0")
+        .agg(F.count("*").alias("added_count"), F.sum("amount").alias("added_amount"))
+        .withColumn("lane", lanes.every())
     )
+    own = {
+        "lane": lanes.one("row_id"),
+        "added_count": F.when(~lanes.is_busy, 1),
+        "added_amount": F.when(~lanes.is_busy, F.col("amount")),
+    }
+    return rows.withColumns(own).unionByName(subtotals, allowMissingColumns=True)

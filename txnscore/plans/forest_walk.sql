@@ -7,8 +7,8 @@ vectors AS (
         list_transform(
             [step, amount, old_balance_orig, new_balance_orig, new_balance_dest, old_balance_dest,
              hour_of_day]::DOUBLE[]
-            || list_transform(type_labels, lambda known: (known IS NOT DISTINCT FROM txn_type)::DOUBLE)
-            || list_transform(pair_labels, lambda known: (known IS NOT DISTINCT FROM from_to)::DOUBLE),
+            || list_transform(type_labels, lambda l: (l IS NOT DISTINCT FROM txn_type)::DOUBLE)
+            || list_transform(pair_labels, lambda l: (l IS NOT DISTINCT FROM from_to)::DOUBLE),
             lambda x, i: if(
                 slot_max[i] = slot_min[i], 0.5, (x - slot_min[i]) / (slot_max[i] - slot_min[i])
             )

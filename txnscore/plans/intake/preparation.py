@@ -12,7 +12,8 @@ from txnscore.plans.inputs import history, live_traffic
 
 def history_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive the party pair, the hour of day and the numeric label of every transaction."""
-    return history(spark, data_dir).select("row_id", "from_to", "hour_of_day", label().alias("label"))
+    rows = history(spark, data_dir)
+    return rows.select("row_id", "from_to", "hour_of_day", label().alias("label"))
 
 
 def balance_gap_features(spark: SparkSession, data_dir: str) -> DataFrame:

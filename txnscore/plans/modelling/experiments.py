@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from txnscore.frames import small_frame
-from txnscore.model.challengers import fit_boosted_model, fit_logistic_baseline, recalibrate
+from txnscore.model.calibration import recalibrate
+from txnscore.model.challengers import fit_boosted_model, fit_logistic_baseline
 from txnscore.model.scoring import score, score_side_by_side
 from txnscore.model.training import ForestSettings, fit_model
 from txnscore.model.validation import backtest, compare_sampling_ratios
@@ -49,7 +50,8 @@ def undersampling_ratio_study(
 
 def trained_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the forest and rank its inputs by how much their splits purify the classes."""
-    importance = importance_by_impurity(fit_model(balance_classes(usable(history(spark, data_dir)))))
+    model = fit_model(balance_classes(usable(history(spark, data_dir))))
+    importance = importance_by_impurity(model)
     ranking = sorted(importance, key=lambda name: (-importance[name], name))
     rows = [(name, importance[name], rank) for rank, name in enumerate(ranking, start=1)]
     return small_frame(spark, rows, "feature string, importance double, importance_rank int")
@@ -67,8 +69,8 @@ def boosted_challenger(
 
 def logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a regularised logistic regression on all usable rows as a readable baseline."""
-    terms = fit_logistic_baseline(history(spark, data_dir))
-    return small_frame(spark, terms, "term string, term_mean double, term_stddev double, weight double")
+    schema = "term string, term_mean double, term_stddev double, weight double"
+    return small_frame(spark, fit_logistic_baseline(history(spark, data_dir)), schema)
 
 
 def probability_recalibration(spark: SparkSession, data_dir: str) -> DataFrame:

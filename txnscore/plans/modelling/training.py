@@ -9,6 +9,7 @@ from txnscore.model.training import fit_model
 from txnscore.operators.messages import decode_results
 from txnscore.operators.sampling import balance_classes, with_split
 from txnscore.plans.inputs import FIRST_TEST_STEP, history, live_model, replay
+from txnscore.schema import SCORE_COLUMNS
 from txnscore.sources.channels import open_channel
 from txnscore.sources.model_store import load_model, save_model
 from txnscore.sources.tables import table_path
@@ -38,7 +39,7 @@ def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Balance, split and train, then show each kept row's side and score for error analysis."""
     kept = with_split(balance_classes(history(spark, data_dir)))
     scored = score(kept, fit_model(kept.where("split_name = 'train'")))
-    return scored.select("row_id", "is_fraud", "split_name", "fraud_prediction", "fraud_probability")
+    return scored.select("row_id", "is_fraud", "split_name", *SCORE_COLUMNS)
 
 
 def model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:

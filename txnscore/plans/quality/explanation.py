@@ -11,7 +11,9 @@ _DEPENDENCE_GRID = {"amount": (10, 100, 1_000, 10_000, 100_000), "hour_of_day":
 def alert_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain every alert by how much each input raised or lowered its probability."""
     alerts = explanation.explain_alerts(live_traffic(spark, data_dir), live_model(spark, data_dir))
-    return alerts.select("msg_id", "feature", "contribution", "base_probability", "fraud_probability")
+    return alerts.select(
+        "msg_id", "feature", "contribution", "base_probability", "fraud_probability"
+    )
 
 
 def partial_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +24,8 @@ def partial_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the inputs by how much quality falls when each is shuffled across transactions."""
-    return explanation.importance_by_shuffling(history(spark, data_dir), live_model(spark, data_dir))
+    model = live_model(spark, data_dir)
+    return explanation.importance_by_shuffling(history(spark, data_dir), model)
 
 
 def leaf_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,7 +65,8 @@ def training_serving_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = replay(spark, published)
     start_scorer(spark, feed, live_location(data_dir), scored, extra=["row_id"]).awaitTermination()
 
-    streamed = decode_results(open_channel(scored).read(spark), row_id="bigint")
+    results = decode_results(open_channel(scored).read(spark), row_id="bigint")
+    streamed = results.selectExpr("row_id", "fraud_probability AS stream_probability")
     batched = F.when(is_complete(), fraud_probability(live_model(spark, data_dir)))
     by_batch, by_stream = F.isnotnull("batch_probability"), F.isnotnull("stream_probability")
     scored_by = (
@@ -76,6 +77,6 @@ def training_serving_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return (
         rows.select("row_id", "is_fraud", batched.alias("batch_probability"))
-        .join(streamed.selectExpr("row_id", "fraud_probability AS stream_probability"), "row_id", "left")
+        .join(streamed, "row_id", "left")
         .withColumn("scored_by", scored_by)
     )

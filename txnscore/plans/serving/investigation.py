@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txnscore.functions.metrics import is_alert
 from txnscore.model.scoring import score
-from txnscore.operators.anomalies import learn_normal_traffic, unusual_transactions
+from txnscore.operators.anomalies import unusual_transactions
 from txnscore.operators.graph import fraud_ring_members, money_trail
 from txnscore.operators.review import review_queue
 from txnscore.operators.transactions import scorable
@@ -41,7 +41,7 @@ def unlabelled_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     Normal traffic is the scorable history without its known frauds. Each row has its anomaly
     score, the threshold that it passed, the trait that stood out most and the live model's score.
     """
-    normal = learn_normal_traffic(scorable(history(spark, data_dir)).where("NOT is_fraud <=> 1"))
+    normal = scorable(history(spark, data_dir)).where("NOT is_fraud <=> 1")
     unusual = unusual_transactions(live_traffic(spark, data_dir), normal)
     overlooked = score(unusual, live_model(spark, data_dir)).where(~is_alert())
     return overlooked.select(

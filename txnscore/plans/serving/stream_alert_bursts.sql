@@ -9,7 +9,8 @@ WITH gaps AS (
 numbered AS (
     SELECT
         *,
-        count(*) FILTER (gap_us > 3600e6) OVER (PARTITION BY name_dest ORDER BY logged_at) AS burst_no
+        count(*) FILTER (gap_us > 3600e6) OVER (PARTITION BY name_dest ORDER BY logged_at)
+            AS burst_no
     FROM gaps
 )
 SELECT

@@ -87,7 +87,7 @@ def stream_alert_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_transfer_cashout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spot transfers that their receiver soon cashes out, which no single row's score shows."""
-    return spark.read.parquet(_run(patterns.start_cashout_pairs, spark, data_dir))
+    return AppendTable(_run(patterns.start_cashout_pairs, spark, data_dir)).read(spark)
 
 
 def _topic(spark: SparkSession, data_dir: str) -> Feed:

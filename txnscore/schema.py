@@ -36,6 +36,7 @@ RESULT_FIELDS = (
     Field("fraud_prediction", "fraud_prediction", "double"),
     Field("fraud_probability", "fraud_probability", "double"),
 )
+SCORE_COLUMNS = ("fraud_prediction", "fraud_probability")
 
 # Model inputs in slot order. Saved models expect the receiver's new balance before the old one.
 MONEY_INPUTS = (

@@ -150,13 +150,18 @@ class MessageTable(Channel):
         return messages.withColumn("payload", F.col("payload").cast("binary"))
 
 
+def is_topic(location: str) -> bool:
+    """Whether a location names a Kafka topic rather than a path."""
+    return location.startswith("kafka://")
+
+
 def open_channel(location: str) -> Channel:
     """The channel that a location names.
 
     ``kafka://host:9092,other:9092/topic`` is a topic, and a query string adds connector options.
     A path that ends in ``.parquet`` is a message table. Any other path is a folder of JSON lines.
     """
-    if location.startswith("kafka://"):
+    if is_topic(location):
         address = urlsplit(location)
         topic = address.path.strip("/")
         if not address.netloc or not topic:

@@ -6,9 +6,10 @@ model is thus atomic: a scorer that starts during a save, or after a failed one,
 """
 
 from collections import defaultdict
+from dataclasses import astuple
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from txnscore import filesystem
@@ -50,15 +51,10 @@ def save_model(spark: SparkSession, model: FraudModel, location: str) -> None:
     versions = _versions(spark, location)
     number = int(versions[-1].removeprefix(_VERSION_PREFIX)) + 1 if versions else 1
     folder = f"{location}/{_VERSION_PREFIX}{number:06d}"
-    encoding = model.encoding
-    tables = {
-        "fraud_models": [
-            (model.name, encoding.type_labels, encoding.pair_labels, encoding.slot_min, encoding.slot_max)
-        ],
-        "model_trees": [
-            (tree.tree_id, model.name, [node._asdict() for node in tree.nodes]) for tree in model.trees
-        ],
-    }
+    trees = [
+        (tree.tree_id, model.name, [node._asdict() for node in tree.nodes]) for tree in model.trees
+    ]
+    tables = {"fraud_models": [(model.name, *astuple(model.encoding))], "model_trees": trees}
     for name, rows in tables.items():
         table = small_frame(spark, rows, SCHEMAS[name]).coalesce(1)
         table.write.mode("overwrite").parquet(table_path(folder, name))
@@ -67,10 +63,11 @@ def save_model(spark: SparkSession, model: FraudModel, location: str) -> None:
 
 def read_catalog(spark: SparkSession, catalog: str, *names: str) -> list[FraudModel]:
     """The named models in that order, or all of them by name."""
+    node_fields = (f"nodes.{field}" for field in Node._fields)
+    saved_trees = _catalog_table(spark, catalog, "model_trees", names)
     trees = defaultdict(list)
-    for row in _bounded_rows(read_table(spark, catalog, "model_trees"), names):
-        nodes = tuple(Node(**node) for node in row["nodes"])
-        trees[row["model_name"]].append(Tree(row["tree_id"], nodes))
+    for name, tree_id, *fields in _rows(saved_trees.select("model_name", "tree_id", *node_fields)):
+        trees[name].append(Tree(tree_id, tuple(map(Node, *fields))))
     encodings = read_encodings(spark, catalog, *names)
     wanted = names or sorted(encodings)
     if missing := [name for name in wanted if name not in encodings or name not in trees]:
@@ -80,17 +77,24 @@ def read_catalog(spark: SparkSession, catalog: str, *names: str) -> list[FraudMo
 
 def read_encodings(spark: SparkSession, catalog: str, *names: str) -> dict[str, Encoding]:
     """The labels and ranges of the named models, or of all, without reading their trees."""
-    rows = _bounded_rows(read_table(spark, catalog, "fraud_models"), names)
-    return {name: Encoding(*map(tuple, parts)) for name, *parts in map(dict.values, rows)}
+    rows = _rows(_catalog_table(spark, catalog, "fraud_models", names))
+    return {name: Encoding(*map(tuple, parts)) for name, *parts in rows}
 
 
-def _bounded_rows(table: DataFrame, names: tuple[str, ...]) -> list[dict]:
-    if names:
-        table = table.where(F.col("model_name").isin(*names))
-    rows = table.limit(MAX_CATALOG_ROWS + 1).toArrow()
-    if rows.num_rows > MAX_CATALOG_ROWS:
+def _catalog_table(
+    spark: SparkSession, catalog: str, table: str, names: tuple[str, ...]
+) -> DataFrame:
+    if not filesystem.exists(spark, table_path(catalog, table)):
+        raise ModelError(f"No model catalog found at {catalog}")
+    rows = read_table(spark, catalog, table)
+    return rows.where(F.col("model_name").isin(*names)) if names else rows
+
+
+def _rows(table: DataFrame) -> list[Row]:
+    rows = table.take(MAX_CATALOG_ROWS + 1)
+    if len(rows) > MAX_CATALOG_ROWS:
         raise ModelError(f"More than {MAX_CATALOG_ROWS} trees or models were asked for at once")
-    return rows.to_pylist()
+    return rows
 
 
 def _versions(spark: SparkSession, location: str) -> list[str]:

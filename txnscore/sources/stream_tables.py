@@ -59,7 +59,8 @@ class KeyedTable:
         spark = changes.sparkSession
         if batch_id and batch_id % SNAPSHOT_EVERY == 0:
             earlier = self._batches(spark, range(batch_id - SNAPSHOT_EVERY, batch_id))
-            changes = self._newest(earlier.unionByName(changes.withColumn("batch_id", F.lit(batch_id))))
+            latest = changes.withColumn("batch_id", F.lit(batch_id))
+            changes = self._newest(earlier.unionByName(latest))
         folder = _batch_folder(self.path, batch_id)
         changes.write.mode("overwrite").parquet(folder)
         filesystem.commit_folder(spark, folder)

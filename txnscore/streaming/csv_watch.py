@@ -5,14 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from txnscore.frames import before_filters
 from txnscore.model.scoring import score
 from txnscore.operators.csv_records import parse_records
 from txnscore.operators.transactions import with_features
-from txnscore.schema import FIELD_COLUMNS
+from txnscore.schema import FIELD_COLUMNS, SCORE_COLUMNS
 from txnscore.sources.line_files import as_csv_lines, watch_lines
 from txnscore.sources.model_store import load_model
 from txnscore.sources.stream_tables import AppendTable
-from txnscore.streaming.feed import Pace
+from txnscore.streaming.feed import Pace, require_own_outputs
 from txnscore.workspace import temporary_folder
 
 
@@ -30,12 +31,13 @@ def start_csv_scorer(
     A file must appear whole, for instance by being renamed into the folder, and is scored once
     however often the job restarts. ``extra`` adds columns to the table.
     """
+    require_own_outputs(spark, progress, output)
     model = load_model(spark, model_location)
-    columns = "file_name", *FIELD_COLUMNS, "fraud_prediction", "fraud_probability", *extra
+    columns = "file_name", *FIELD_COLUMNS, *SCORE_COLUMNS, *extra
 
     def score_files(lines: DataFrame, batch_id: int) -> None:
         with temporary_folder(spark, "headers") as scratch:
-            records = with_features(parse_records(as_csv_lines(lines), scratch))
+            records = with_features(before_filters(parse_records(as_csv_lines(lines), scratch)))
             AppendTable(output).append(score(records, model).select(*columns), batch_id)
 
     lines = watch_lines(spark, folder, **pace.limit_as("maxFilesPerTrigger"))

@@ -9,7 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from txnscore import filesystem
-from txnscore.sources.channels import Topic, open_channel
+from txnscore.errors import SettingsError
+from txnscore.sources.channels import Topic, is_topic, open_channel
+
+Job = Callable[[DataFrame], DataStreamWriter]
 
 # Used unless the session sets them. State lives on disk rather than on the heap, a batch uploads
 # only its changes, and a busy key's sessions are merged within tasks before they are shuffled.
@@ -37,8 +40,10 @@ class Pace:
 
     def start(self, writer: DataStreamWriter, progress: str) -> StreamingQuery:
         """Start a writer at this pace, resuming from the progress recorded so far."""
-        trigger = {"availableNow": True} if self.until_drained else {"processingTime": self.interval}
-        return writer.option("checkpointLocation", progress).trigger(**trigger).start()
+        writer = writer.option("checkpointLocation", progress)
+        if self.until_drained:
+            return writer.trigger(availableNow=True).start()
+        return writer.trigger(processingTime=self.interval).start()
 
     def limit_as(self, option: str) -> dict[str, int]:
         """The batch limit as a source option, if there is one."""
@@ -61,10 +66,9 @@ class Feed:
     first_start: Literal["latest", "earliest"] = "latest"
     pace: Pace = Pace()
 
-    def start(
-        self, spark: SparkSession, job: Callable[[DataFrame], DataStreamWriter]
-    ) -> StreamingQuery:
-        """Start ``job``, which turns the stream of messages into a writer."""
+    def start(self, spark: SparkSession, job: Job, *outputs: str) -> StreamingQuery:
+        """Start ``job``, which turns the stream of messages into a writer for ``outputs``."""
+        require_own_outputs(spark, self.progress, *outputs)
         channel = open_channel(self.source)
         with _default_settings(spark, _STATE_SETTINGS):
             if isinstance(channel, Topic):
@@ -75,9 +79,7 @@ class Feed:
                 messages = channel.read_stream(spark, **self.pace.limit_as("maxFilesPerTrigger"))
             return self.pace.start(job(messages), self.progress)
 
-    def _record_first_position(
-        self, spark: SparkSession, job: Callable[[DataFrame], DataStreamWriter]
-    ) -> None:
+    def _record_first_position(self, spark: SparkSession, job: Job) -> None:
         """Give a folder the starting position that Spark only offers for topics.
 
         One run over a filter that no file passes logs the present files as done without opening
@@ -87,11 +89,25 @@ class Feed:
         if filesystem.exists(spark, marker):
             return
         if self.first_start == "latest":
-            backlog = open_channel(self.source).read_stream(spark)
-            DRAIN.start(job(backlog.where("_metadata.file_size < 0")), self.progress).awaitTermination()
+            nothing = open_channel(self.source).read_stream(spark).where("_metadata.file_size < 0")
+            DRAIN.start(job(nothing), self.progress).awaitTermination()
         filesystem.touch(spark, marker)
 
 
+def require_own_outputs(spark: SparkSession, progress: str, *outputs: str) -> None:
+    """Refuse to start afresh on a folder that another stream has written.
+
+    New progress numbers its batches from 0 again. The stream would take the other one's batches
+    for its own, and silently skip or overwrite them.
+    """
+    if filesystem.exists(spark, f"{progress}/offsets/*"):
+        return
+    for output in outputs:
+        traces = f"{output}/batch_id=*", f"{output}/_spark_metadata/*"
+        if not is_topic(output) and any(filesystem.exists(spark, trace) for trace in traces):
+            raise SettingsError(f"{output} was written with other progress than {progress}")
+
+
 @contextmanager
 def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """A query copies the session's settings when it starts, so they can be taken back after."""

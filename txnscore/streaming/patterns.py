@@ -15,7 +15,7 @@ from txnscore.model.scoring import score, score_messages
 from txnscore.operators.cashouts import cashout_legs, new_cashout_pairs
 from txnscore.operators.messages import scorable_transactions
 from txnscore.operators.transactions import with_features
-from txnscore.schema import FIELD_COLUMNS
+from txnscore.schema import FIELD_COLUMNS, SCORE_COLUMNS
 from txnscore.sources.model_store import load_model
 from txnscore.sources.stream_tables import AppendTable, CarriedTable, table_writer
 from txnscore.streaming.feed import Feed
@@ -25,9 +25,10 @@ BURST_GAP = timedelta(minutes=60)
 CASHOUT_REACH = timedelta(hours=6)
 LATENESS = timedelta(hours=1)
 
-_BURST_TOTALS = (
-    "first_at timestamp, last_at timestamp, alert_count bigint, alert_amount double,"
-    " max_probability double"
+# An open burst as the stream's state holds it: the grouping keys, then the aggregates.
+_OPEN_BURST = (
+    "struct<name_dest string, window struct<start timestamp, end timestamp>, first_at timestamp,"
+    " last_at timestamp, alert_count bigint, alert_amount double, max_probability double>"
 )
 
 
@@ -41,7 +42,7 @@ def start_repeat_suppression(
     copies to one task. A transaction is new if it was first and last seen in the same batch.
     """
     model = load_model(spark, model_location)
-    written = "msg_id", "logged_at", "step", "txn_type", "amount", "fraud_prediction", "fraud_probability"
+    written = "msg_id", "logged_at", "step", "txn_type", "amount", *SCORE_COLUMNS
 
     def job(messages: DataFrame) -> DataStreamWriter:
         firsts = (
@@ -58,7 +59,7 @@ def start_repeat_suppression(
         scores = score(with_features(firsts), model).select(*written)
         return scores.writeStream.outputMode("update").foreachBatch(AppendTable(output).append)
 
-    return feed.start(spark, job)
+    return feed.start(spark, job, output)
 
 
 def start_alert_bursts(
@@ -90,14 +91,13 @@ def start_alert_bursts(
         )
         return table_writer(bursts.drop("session_window"), output)
 
-    return feed.start(spark, job)
+    return feed.start(spark, job, output)
 
 
 def read_alert_bursts(spark: SparkSession, output: str, progress: str) -> DataFrame:
     """The ended bursts from the job's output and the open ones from its recorded state."""
     state = spark.read.format("statestore").load(progress)
-    layout = f"struct<name_dest string, window struct<start timestamp, end timestamp>, {_BURST_TOTALS}>"
-    still_open = state.select(F.col("value").cast(layout)).select("value.*").drop("window")
+    still_open = state.select(F.col("value").cast(_OPEN_BURST)).select("value.*").drop("window")
     return spark.read.schema(still_open.schema).parquet(output).unionByName(still_open)
 
 
@@ -119,7 +119,7 @@ def start_cashout_pairs(
 
     def pair(arrived: DataFrame, batch_id: int) -> None:
         legs = arrived.withColumn("is_new", F.lit(True))
-        if earlier := recent.left_for(spark, batch_id):
+        if (earlier := recent.left_for(spark, batch_id)) is not None:
             newest = F.lit(earlier.agg(F.max(F.unix_micros("logged_at"))).first()[0]).cast("bigint")
             in_reach = F.col("logged_at") >= F.timestamp_micros(newest) - F.lit(reach + lateness)
             legs = legs.unionByName(earlier.where(in_reach).withColumn("is_new", F.lit(False)))
@@ -130,7 +130,7 @@ def start_cashout_pairs(
     def job(messages: DataFrame) -> DataStreamWriter:
         return cashout_legs(scorable_transactions(messages), model).writeStream.foreachBatch(pair)
 
-    return feed.start(spark, job)
+    return feed.start(spark, job, output)
 
 
 def _duration(span: timedelta) -> str:

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from txnscore.functions.features import is_complete
 from txnscore.functions.metrics import is_alert
 from txnscore.model.scoring import score, score_messages
-from txnscore.operators.joins import lookup_join
+from txnscore.operators.joins import lookup_join, narrowed_to
 from txnscore.operators.messages import decode_transactions, encode_results
 from txnscore.operators.review import receiver_records
 from txnscore.operators.transactions import with_features, with_known_parties
@@ -22,11 +22,20 @@ from txnscore.sources.model_store import load_model
 from txnscore.sources.stream_tables import AppendTable, table_writer
 from txnscore.sources.tables import read_history
 from txnscore.streaming.feed import Feed
-from txnscore.workspace import cached, store
+from txnscore.workspace import cached, store, temporary_folder
 
 SCORED = "scored"
 
 _POSITION = ("msg_id", "topic_partition", "topic_offset")
+_ALERT_DETAILS = (
+    "msg_id",
+    "logged_at",
+    "txn_type",
+    "amount",
+    "name_orig",
+    "name_dest",
+    "fraud_probability",
+)
 
 
 def start_scorer(
@@ -45,7 +54,7 @@ def start_scorer(
     def job(messages: DataFrame) -> DataStreamWriter:
         return channel.write_stream(encode_results(score_messages(messages, model), extra))
 
-    return feed.start(spark, job)
+    return feed.start(spark, job, output)
 
 
 def start_feature_stream(spark: SparkSession, feed: Feed, output: str) -> StreamingQuery:
@@ -55,7 +64,7 @@ def start_feature_stream(spark: SparkSession, feed: Feed, output: str) -> Stream
         rows = with_known_parties(with_features(decode_transactions(messages)))
         return table_writer(rows.select("msg_id", *FIELD_COLUMNS, "from_to", "hour_of_day"), output)
 
-    return feed.start(spark, job)
+    return feed.start(spark, job, output)
 
 
 def start_scorer_with_quarantine(
@@ -89,7 +98,7 @@ def start_scorer_with_quarantine(
         needed = sorted_out.select(*_POSITION, "outcome", payload, *MODEL_INPUTS)
         return needed.writeStream.foreachBatch(route)
 
-    return feed.start(spark, job)
+    return feed.start(spark, job, output, quarantine)
 
 
 def start_alert_stream(
@@ -101,16 +110,16 @@ def start_alert_stream(
     """
     model = load_model(spark, model_location)
     records = store(receiver_records(read_history(spark, history)))
-    details = ("msg_id", "logged_at", "txn_type", "amount", "name_orig", "name_dest", "fraud_probability")
     record = [F.zeroifnull(name).alias(name) for name in ("receiver_rows", "receiver_frauds")]
 
     def enrich(alerts: DataFrame, batch_id: int) -> None:
-        with cached(alerts):
-            enriched = lookup_join(alerts, records, ["name_dest"]).select(*details, *record)
+        with cached(alerts), temporary_folder(spark, "receivers") as scratch:
+            known = narrowed_to(records, alerts, ["name_dest"], scratch)
+            enriched = lookup_join(alerts, known, ["name_dest"]).select(*_ALERT_DETAILS, *record)
             AppendTable(output).append(enriched, batch_id)
 
     def job(messages: DataFrame) -> DataStreamWriter:
-        alerts = score_messages(messages, model).where(is_alert()).select(*details)
+        alerts = score_messages(messages, model).where(is_alert()).select(*_ALERT_DETAILS)
         return alerts.writeStream.foreachBatch(enrich)
 
-    return feed.start(spark, job)
+    return feed.start(spark, job, output)

@@ -36,7 +36,7 @@ def start_step_totals(
         mean = F.avg("fraud_probability").alias("mean_probability")
         return table.writer(groups.agg(*_alert_totals(), mean))
 
-    return feed.start(spark, job)
+    return feed.start(spark, job, output)
 
 
 def receiver_risk_table(path: str) -> KeyedTable:
@@ -49,7 +49,7 @@ def start_receiver_risk(
 ) -> StreamingQuery:
     """Keep each receiver's totals, its first alert and its latest score."""
     model, table = load_model(spark, model_location), receiver_risk_table(output)
-    message = F.expr("struct(logged_at, msg_id AS last_msg_id, fraud_probability AS last_probability)")
+    message = "struct(logged_at, msg_id AS last_msg_id, fraud_probability AS last_probability)"
 
     def job(messages: DataFrame) -> DataStreamWriter:
         groups = score_messages(messages, model).groupBy(*table.keys)
@@ -57,11 +57,11 @@ def start_receiver_risk(
             *_alert_totals(),
             F.max("fraud_probability").alias("max_probability"),
             F.min(F.when(is_alert(), F.col("logged_at"))).alias("first_alert_at"),
-            F.max(message).alias("latest"),
+            F.max(F.expr(message)).alias("latest"),
         )
         return table.writer(records.select("*", "latest.*").drop("latest", "logged_at"))
 
-    return feed.start(spark, job)
+    return feed.start(spark, job, output)
 
 
 def start_shadow_scoring(
@@ -100,10 +100,12 @@ def start_shadow_scoring(
 
     def job(messages: DataFrame) -> DataStreamWriter:
         scored = score_side_by_side(scorable_transactions(messages), live=live, candidate=candidate)
-        needed = "msg_id", "logged_at", "txn_type", "amount", "live_probability", "candidate_probability"
-        return scored.select(*needed).writeStream.foreachBatch(record)
+        needed = scored.select(
+            "msg_id", "logged_at", "txn_type", "amount", "live_probability", "candidate_probability"
+        )
+        return needed.writeStream.foreachBatch(record)
 
-    return feed.start(spark, job)
+    return feed.start(spark, job, output, comparison)
 
 
 def read_shadow_comparison(spark: SparkSession, comparison: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Intermediate results, kept where they outlive the loss of any executor.
 
-The workspace is the shared folder that the cluster names in ``spark.checkpoint.dir``.
+The workspace is the shared folder that the cluster names in ``spark.checkpoint.dir``. Everything in
+it gets a new, unique name, and nothing but such a folder of its own is ever removed.
 """
 
 import tempfile
@@ -23,6 +24,10 @@ class Stored(NamedTuple):
     row_count: int
     byte_count: int
 
+    def select(self, *columns: str) -> "Stored":
+        """Pick or rename columns. The measured size stays as an upper bound."""
+        return self._replace(frame=self.frame.selectExpr(*columns))
+
 
 def shared_root(spark: SparkSession) -> str:
     """The workspace folder. Only a local session may fall back on a temporary one."""
@@ -53,21 +58,32 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         file_system.delete(path, True)
 
 
-def store(frame: DataFrame, inside: str | None = None) -> Stored:
+def store(frame: DataFrame, scratch: str | None = None) -> Stored:
     """Compute ``frame`` once and cut its lineage by writing it as a workspace table.
 
-    Pass a ``temporary_folder`` as ``inside`` for a table that is only needed for a while.
+    The table lasts as long as the application, or as the ``temporary_folder`` given as ``scratch``.
     """
     spark = frame.sparkSession
-    location = f"{inside}/{uuid.uuid4().hex}" if inside else new_folder(spark, "table")
+    location = f"{scratch}/{uuid.uuid4().hex}" if scratch else new_folder(spark, "table")
     size = Observation()
     measures = F.count("*").alias("rows"), F.sum(_row_bytes(frame)).alias("bytes")
     frame.observe(size, *measures).write.parquet(location)
+    if not scratch:
+        file_system, path = filesystem.resolve(spark, location)
+        file_system.deleteOnExit(path)
     measured = size.get
     table = spark.read.schema(frame.schema).parquet(location)
     return Stored(table, measured["rows"], measured["bytes"] or 0)
 
 
+def checkpointed(frame: DataFrame) -> DataFrame:
+    """Like ``store``, for a frame whose partitions and row order must stay exactly as they are."""
+    root, context = shared_root(frame.sparkSession), frame.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
+    return frame.checkpoint()
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` on the executors for the block; lost partitions are computed again."""
