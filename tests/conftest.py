@@ -13,10 +13,15 @@ from txnscore.operators.joins import BROADCAST_LIMIT_SETTING
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    """A local session that retries a failed task once, as a cluster would."""
+    """A local session that retries a failed task once, as a cluster would.
+
+    Without artifact isolation, the many short streams share their generated code.
+    """
     session = (
         SparkSession.builder.master("local[*, 2]")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -37,7 +42,7 @@ def setting(spark) -> Iterator[Callable[[str, object], None]]:
         spark.conf.set(name, value)
 
     yield change
-    for name, value in before.items():
+    for name, value in reversed(before.items()):
         if value is None:
             spark.conf.unset(name)
         else:

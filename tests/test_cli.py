@@ -27,7 +27,10 @@ def test_train_publish_and_score(tmp_path):
     assert run("score-stream", "--until-drained", model=model, output=scored, **feed) == 0
 
     alerts = [json.loads(line)["fraud_prediction"] for line in written_lines(scored)]
-    assert len(alerts) == 100 and sum(alerts) > 90
+    receivers = [json.loads(line)["nameDest"] for line in written_lines(inbox)]
+    assert len(receivers) == 100
+    assert len(alerts) == 100 - receivers.count("unknown")
+    assert sum(alerts) > 0.9 * len(alerts)
 
 
 def test_load_deploy_score_and_replay(spark, tmp_path, awkward_dir):

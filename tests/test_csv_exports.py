@@ -126,3 +126,12 @@ def test_the_table_may_not_replace_its_own_input(spark, tmp_path):
     with pytest.raises(SettingsError, match="would destroy"):
         load_exports(spark, file, str(tmp_path))
     assert Path(file).exists()
+
+
+@pytest.mark.parametrize("table", ["documents", "documents/notes.txt"])
+def test_the_table_may_not_replace_files_that_no_job_has_written(spark, tmp_path, table):
+    exports = write_lines(tmp_path / "a.csv", csv_lines([transaction()]))
+    write_lines(tmp_path / "documents" / "notes.txt", ["keep me"])
+    with pytest.raises(SettingsError, match="no job has written"):
+        load_exports(spark, exports, str(tmp_path / table))
+    assert (tmp_path / "documents" / "notes.txt").read_text() == "keep me\n"

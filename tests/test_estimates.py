@@ -154,15 +154,23 @@ def test_nothing_is_estimated_from_empty_tables(spark, empty_dir, name, row_coun
     assert [set(row[1:]) for row in rows] == [{None}] * row_count
 
 
+def ordinary_traffic(count, seed):
+    """Transactions whose balances move by their amount, as those of ``transaction()`` do."""
+    return [
+        row | {"old_balance_orig": 460 + row["amount"], "new_balance_dest": 10 + row["amount"]}
+        for row in learnable_transactions(count, seed)
+    ]
+
+
 def test_planted_oddities_stand_out_with_their_reason(spark):
-    normal = scorable(history(spark, learnable_transactions(6000)))
+    normal = scorable(history(spark, ordinary_traffic(6000, seed=0)))
     planted = {
         "amount": transaction(amount=9e6),
         "receiver_balance": transaction(old_balance_dest=-7e5, new_balance_dest=-7e5),
         "parties": transaction(name_dest="C1"),
         "txn_type": transaction(txn_type="NEW"),
     }
-    traffic = scorable(history(spark, [*planted.values(), *learnable_transactions(1000, seed=8)]))
+    traffic = scorable(history(spark, [*planted.values(), *ordinary_traffic(1000, seed=8)]))
     unusual = anomalies.unusual_transactions(traffic, normal)
     reasons = dict(unusual.select("row_id", "main_reason").collect())
     assert [reasons.get(row_id) for row_id in range(len(planted))] == list(planted)

@@ -118,6 +118,15 @@ def test_recalibration_maximises_the_likelihood(spark, medium_dir):
     assert report.brier_after < report.brier_before
 
 
+def test_recalibration_converges_when_one_score_holds_nearly_all_rows(spark):
+    rare = [(0.9, 1)] * 99 + [(0.9, 0), (0.1, 1)]
+    common = spark.range(2_000_000).selectExpr("0.1D", "0")
+    scored = small_frame(spark, rare, "fraud_probability double, is_fraud int").union(common)
+    report = recalibrate(scored).first()
+    logits = [report.intercept + report.slope * score for score in (0.1, 0.9)]
+    assert logits == pytest.approx(np.log([1 / 2_000_000, 99]), rel=1e-9)
+
+
 @pytest.mark.parametrize(
     "rows",
     [

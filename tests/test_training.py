@@ -23,7 +23,8 @@ from txnscore.functions.metrics import confusion_counts, metric
 from txnscore.jobs.training import promote_if_better, train_from_exports, tune_forest
 from txnscore.model import encoding
 from txnscore.model.forest import Node, Tree
-from txnscore.model.training import ForestSettings, fit_model
+from txnscore.model.mllib import ForestSettings
+from txnscore.model.training import fit_model
 from txnscore.operators.sampling import count_classes
 from txnscore.operators.transactions import complete
 from txnscore.plans import inputs

@@ -13,8 +13,13 @@ from txnscore.errors import TxnScoreError
 from txnscore.jobs.loading import load_exports
 from txnscore.jobs.publishing import publish_lines, publish_transactions
 from txnscore.jobs.scoring import merge_message_scores, score_table
-from txnscore.jobs.training import promote_if_better, train_from_exports, tune_forest
-from txnscore.model.training import ForestSettings
+from txnscore.jobs.training import (
+    promote_if_better,
+    train_for_mllib,
+    train_from_exports,
+    tune_forest,
+)
+from txnscore.model.mllib import ForestSettings
 from txnscore.plans.listing import all_queries
 from txnscore.sources.channels import open_channel
 from txnscore.sources.model_store import load_model, save_model
@@ -106,9 +111,8 @@ def _parser() -> argparse.ArgumentParser:
     train = command(
         "train", _train, input=_EXPORTS, model="model location", sample="folder to replace"
     )
-    train.add_argument("--trees", type=int, default=ForestSettings.tree_count)
-    train.add_argument("--depth", type=int, default=ForestSettings.max_depth)
-    train.add_argument("--seed", type=int, default=ForestSettings.seed)
+    _add_forest_options(train)
+    _add_forest_options(command("train-mllib", _train_mllib, history=_HISTORY, model="new folder"))
     command("tune", _tune, history=_HISTORY, model="model location")
     promote = command("promote", _promote, history=_HISTORY, model="model location that is served")
     promote.add_argument("--first-test-step", type=int, required=True, help="earlier steps train")
@@ -135,6 +139,16 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _add_forest_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--trees", type=int, default=ForestSettings.tree_count)
+    parser.add_argument("--depth", type=int, default=ForestSettings.max_depth)
+    parser.add_argument("--seed", type=int, default=ForestSettings.seed)
+
+
+def _forest(options: argparse.Namespace) -> ForestSettings:
+    return ForestSettings(options.trees, options.depth, seed=options.seed)
+
+
 def _add_stream_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--progress", required=True, metavar="LOCATION", help="kept for restarts")
     parser.add_argument("--interval", default=Pace.interval, help="time between micro-batches")
@@ -153,9 +167,13 @@ def _load_csv(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _train(spark: SparkSession, options: argparse.Namespace) -> None:
     """Train a model on labelled CSV exports, save it and export sample frauds."""
-    settings = ForestSettings(options.trees, options.depth, seed=options.seed)
-    report = train_from_exports(spark, options.input, options.model, options.sample, settings)
-    report.show(vertical=True)
+    locations = options.input, options.model, options.sample
+    train_from_exports(spark, *locations, _forest(options)).show(vertical=True)
+
+
+def _train_mllib(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Train a model and save it as an MLlib PipelineModel, for scorers written in Scala."""
+    train_for_mllib(read_history(spark, options.history), options.model, _forest(options))
 
 
 def _tune(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -9,8 +9,7 @@ _COMMIT_MARKER = "_COMMITTED"
 
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether anything lies at ``location``, which may be a glob pattern."""
-    file_system, path = resolve(spark, location)
-    return bool(file_system.globStatus(path))
+    return _count_matches(spark, location) > 0
 
 
 def is_file(spark: SparkSession, location: str) -> bool:
@@ -44,21 +43,29 @@ def require_input(spark: SparkSession, location: str, what: str) -> None:
 
 
 def require_replaceable(spark: SparkSession, output: str, *kept: str) -> None:
-    """Refuse to replace ``output`` if it is, or holds, one of the ``kept`` locations."""
+    """Refuse to replace anything but a job's earlier output, or one that holds a ``kept`` place."""
     replaced = _as_prefix(spark, output)
     for location in kept:
         scheme, separator, _ = location.partition("://")
         elsewhere = separator and not replaced.startswith(f"{scheme}:")
         if not elsewhere and _as_prefix(spark, location.partition("#")[0]).startswith(replaced):
             raise SettingsError(f"Replacing {output} would destroy {location}")
+    visible, parts = (_count_matches(spark, f"{output}/{names}") for names in ("[^_.]*", "part-*"))
+    if is_file(spark, output) or visible > parts:
+        raise SettingsError(f"Replacing {output} would destroy files that no job has written")
 
 
 def resolve(spark: SparkSession, location: str):
     """The Hadoop file system and path of a location, under the session's configuration."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
 
 
+def _count_matches(spark: SparkSession, pattern: str) -> int:
+    file_system, path = resolve(spark, pattern)
+    return len(file_system.globStatus(path) or ())
+
+
 def _as_prefix(spark: SparkSession, location: str) -> str:
     file_system, path = resolve(spark, location)
     return file_system.makeQualified(path).toString().rstrip("/") + "/"

@@ -1,5 +1,6 @@
 """Small DataFrame helpers that have nothing to do with fraud."""
 
+import json
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -23,6 +24,11 @@ def before_filters(frame: DataFrame) -> DataFrame:
     return frame.select(F.inline_outer(F.array(F.struct(*frame.columns))))
 
 
+def literal_array(values: Iterable, element_type: str) -> Column:
+    """A constant array. Unlike ``lit``, this takes one call to the JVM for any length."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more frames that have the same columns."""
     return reduce(lambda first, second: first.unionByName(second), frames)

@@ -3,16 +3,19 @@
 import logging
 from collections.abc import Sequence
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnscore import filesystem
-from txnscore.errors import ModelError
+from txnscore.errors import ModelError, SettingsError
 from txnscore.frames import settled
 from txnscore.functions.metrics import OUTCOMES, confusion_counts, metrics
 from txnscore.jobs.publishing import export_fraud_sample
+from txnscore.model.interchange import fit_pipeline_model
+from txnscore.model.mllib import ForestSettings
 from txnscore.model.scoring import score, score_with_each
-from txnscore.model.training import ForestSettings, fit_model
+from txnscore.model.training import fit_model
 from txnscore.model.validation import cross_validate
 from txnscore.operators.csv_records import parse_records
 from txnscore.operators.evaluation import confusion_by_model
@@ -44,6 +47,7 @@ def train_from_exports(
     records = with_features(parse_records(read_csv_lines(spark, exports)))
     classes = count_classes(records)
     logger.info("Before balancing: %d legit, %d fraud, %d unlabelled", *classes)
+    classes.require_both()
 
     with temporary_folder(spark, "training") as folder:
         balanced = balance_classes(records, seed=settings.seed, classes=classes)
@@ -69,6 +73,18 @@ def train_from_exports(
         return settled(confusion.select(*known, *OUTCOMES, *metrics("accuracy", "weighted_f1")))
 
 
+def train_for_mllib(
+    history: DataFrame, location: str, settings: ForestSettings = ForestSettings()
+) -> PipelineModel:
+    """Fit on balanced history and save in MLlib's own format, for scorers written in Scala."""
+    if filesystem.exists(history.sparkSession, location):
+        raise SettingsError(f"{location} exists; this format cannot be replaced atomically")
+    balanced = balance_classes(with_features(history), seed=settings.seed)
+    fitted = fit_pipeline_model(balanced, settings)
+    fitted.save(location)
+    return fitted
+
+
 def tune_forest(
     history: DataFrame,
     model_location: str,

@@ -16,7 +16,7 @@ WORD_BITS = 32
 CELLS_PER_WORD = WORD_BITS + 1
 
 # Rows are matched in slices of about this many words, so that the masks stay in the CPU cache.
-_WORDS_PER_SLICE = 32_768
+_WORDS_PER_SLICE = 65_536
 
 
 class LeafLookup:
@@ -38,7 +38,8 @@ class LeafLookup:
         """For each row, the sum of ``cell_values`` over the leaves that it reaches."""
         totals = np.empty((len(inputs[0]), *cell_values.shape[1:]))
         for rows, cells in self._reached_cells(inputs):
-            totals[rows] = cell_values.take(cells, axis=0).sum(axis=1)
+            # No cell is out of range, and "clip" is twice as fast as checking that.
+            totals[rows] = cell_values.take(cells, axis=0, mode="clip").sum(axis=1)
         return totals
 
     def visits(self, inputs: Sequence[pa.Array]) -> np.ndarray:

@@ -1,12 +1,36 @@
 """Corrects probabilities that training on balanced classes has inflated."""
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
+import math
+from typing import NamedTuple
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnscore.functions.features import is_fraud, is_legit, label
-from txnscore.workspace import checkpointed
+from txnscore.errors import TrainingError
+from txnscore.functions.features import is_fraud, is_legit
+from txnscore.workspace import store
+
+# Newton's method doubles its correct digits with each step, so the step after one this small would
+# be lost in rounding. It usually gets there within eight passes.
+_LAST_STEP = 1e-6
+_MAX_PASSES = 200
+
+# Summing the loss in another order can change it by about this share.
+_LOSS_NOISE = 1e-12
+
+# Where the loss is nearly flat, a step is kept solvable by a trace of added curvature, and kept
+# within this distance plus the curve's own size.
+_ADDED_CURVATURE = 1e-14
+_MIN_REACH = 4.0
+
+
+class _Slopes(NamedTuple):
+    """The logistic loss of one curve, with its first and second derivatives."""
+
+    loss: float
+    gradient: list[float]
+    hessian: list[list[float]]
 
 
 def recalibrate(scored: DataFrame) -> DataFrame:
@@ -15,9 +39,8 @@ def recalibrate(scored: DataFrame) -> DataFrame:
     This is Platt scaling, fitted on one weighted row per distinct score and class. If the classes'
     scores do not overlap, no best curve exists and the columns that depend on it are null.
     """
-    levels = checkpointed(scored.groupBy("fraud_probability", "is_fraud").count())
-    curve = _fit_curve(levels) if _classes_overlap(levels) else (None, None)
-    intercept, slope = (F.lit(value).cast("double") for value in curve)
+    levels = store(scored.groupBy("fraud_probability", "is_fraud").count()).frame
+    intercept, slope = (F.lit(value).cast("double") for value in _fit_curve(levels))
     before, truth, rows = F.col("fraud_probability"), F.col("is_fraud"), F.col("count")
     after = 1 / (1 + F.exp(-(intercept + slope * before)))
     averaged = {
@@ -35,17 +58,44 @@ def recalibrate(scored: DataFrame) -> DataFrame:
     )
 
 
-def _classes_overlap(levels: DataFrame) -> bool:
-    """Whether some fraud scores below some legit row, and the other way about."""
+def _fit_curve(levels: DataFrame) -> list[float | None]:
+    """The intercept and slope, by Newton's method with one aggregation per pass.
+
+    A step that would raise the loss is halved. Plain Newton steps overshoot once a single score
+    stands for millions of rows.
+    """
     fraud, legit = (F.when(kind, F.col("fraud_probability")) for kind in (is_fraud(), is_legit()))
     overlap = (F.min(fraud) < F.max(legit)) & (F.min(legit) < F.max(fraud))
-    return bool(levels.agg(overlap).first()[0])
+    overlaps, rate = levels.agg(overlap, F.expr("sum(is_fraud * count) / sum(count)")).first()
+    if not overlaps:
+        return [None, None]
 
+    curve, step, loss = np.array([math.log(rate / (1 - rate)), 0.0]), np.zeros(2), math.inf
+    for _ in range(_MAX_PASSES):
+        trial = _slopes_at(levels, *(curve + step).tolist())
+        if trial.loss > loss * (1 + _LOSS_NOISE):
+            step /= 2
+            continue
+        curve, loss = curve + step, trial.loss
+        hessian = trial.hessian + np.eye(2) * np.trace(trial.hessian) * _ADDED_CURVATURE
+        step = -np.linalg.solve(hessian, trial.gradient)
+        if np.allclose(curve + step, curve, rtol=_LAST_STEP, atol=_LAST_STEP):
+            return (curve + step).tolist()
+        step *= min(1, (_MIN_REACH + abs(curve).max()) / abs(step).max())
+    raise TrainingError("The calibration curve does not converge")
 
-def _fit_curve(levels: DataFrame) -> tuple[float, float]:
-    features = array_to_vector(F.array("fraud_probability")).alias("features")
-    regression = GeneralizedLinearRegression(
-        family="binomial", weightCol="count", tol=1e-7, maxIter=200
+
+def _slopes_at(levels: DataFrame, intercept: float, slope: float) -> _Slopes:
+    fitted = levels.selectExpr(
+        "fraud_probability AS p",
+        f"{intercept!r}D + {slope!r}D * p AS logit",
+        "count * (log1p(exp(-abs(logit))) + greatest(logit * (1 - 2 * is_fraud), 0)) AS loss",
+        "count * (1 / (1 + exp(-logit)) - is_fraud) AS excess",
+        "count / (2 + 2 * cosh(logit)) AS spread",
+    )
+    sums = fitted.selectExpr(
+        "sum(loss)",
+        "array(sum(excess), sum(excess * p))",
+        "array(array(sum(spread), sum(spread * p)), array(sum(spread * p), sum(spread * p * p)))",
     )
-    fitted = regression.fit(levels.select(features, label().alias("label"), "count"))
-    return fitted.intercept, float(fitted.coefficients[0])
+    return _Slopes(*sums.first())

@@ -1,17 +1,19 @@
 """Other kinds of model to hold the forest against."""
 
 import math
+from collections.abc import Sequence
+from itertools import compress
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from txnscore.functions.draws import DEFAULT_SEED
-from txnscore.functions.features import label
-from txnscore.model.encoding import Encoding, fit_encoding
+from txnscore.functions.features import is_fraud, label
+from txnscore.model.encoding import Encoding, category_groups, encoding_of, of_each_number
 from txnscore.model.training import training_set
 from txnscore.operators.transactions import complete, usable
 from txnscore.schema import CATEGORY_INPUTS, NUMERIC_INPUTS
@@ -59,30 +61,40 @@ def fit_logistic_baseline(history: DataFrame, penalty: float = 0.005) -> list[Te
     out, and without both classes there are no terms at all.
     """
     rows = usable(history)
-    encoding = fit_encoding(rows)
+    moments = {"means": of_each_number("avg"), "variances": of_each_number("var_pop")}
+    groups = category_groups(rows, frauds=F.count_if(is_fraud()), **moments)
+    frauds = sum(group.frauds for group in groups)
+    legit = sum(group.row_count for group in groups) - frauds
+    if not frauds or not legit:
+        return []
+    encoding = encoding_of(groups)
+    varies = np.less(encoding.slot_min, encoding.slot_max)
+    if not varies.any():
+        return [Term("intercept", None, None, math.log(frauds / legit))]
+
     inputs = [(name, F.col(name)) for name in NUMERIC_INPUTS] + [
         (f"{name}={value}", F.col(name).eqNullSafe(value))
         for name in CATEGORY_INPUTS
         for value in encoding.labels(name)
     ]
-    terms = {
-        name: value.cast("double")
-        for (name, value), low, high in zip(inputs, encoding.slot_min, encoding.slot_max)
-        if low < high
-    }
-    features = array_to_vector(F.array(*terms.values()).cast("array<double>"))
+    terms = {name: value.cast("double") for name, value in compress(inputs, varies)}
+    features = array_to_vector(F.array(*terms.values()))
     vectors = rows.select(features.alias("features"), label().alias("label"))
-    moments = Summarizer.metrics("mean", "std").summary(F.col("features")) if terms else F.lit(None)
-    fraud_rate, summary = vectors.agg(F.avg("label"), moments).first()
-    if fraud_rate in (None, 0, 1):
-        return []
-    if not terms:
-        return [Term("intercept", None, None, math.log(fraud_rate / (1 - fraud_rate)))]
 
     # MLlib halves its penalty and applies it to standardised weights, but reports them unscaled.
     fitted = LogisticRegression(regParam=2 * penalty, maxIter=_MAX_ITERATIONS).fit(vectors)
-    means, stddevs = summary.mean.toArray(), summary.std.toArray()
+    means, stddevs = (moment[varies] for moment in _pooled_moments(groups, encoding))
     slopes = fitted.coefficients.toArray()
     intercept = Term("intercept", None, None, float(fitted.intercept + slopes @ means))
     weights = slopes * stddevs
     return [*map(Term, terms, means.tolist(), stddevs.tolist(), weights.tolist()), intercept]
+
+
+def _pooled_moments(groups: Sequence[Row], encoding: Encoding) -> tuple[np.ndarray, np.ndarray]:
+    """Each slot's mean and sample standard deviation. Categories do not vary within a group."""
+    sizes = np.array([group.row_count for group in groups])
+    group_means = np.array([group.means + encoding.one_hot(group) for group in groups])
+    means = sizes @ group_means / sizes.sum()
+    squares = sizes @ (group_means - means) ** 2
+    squares[: len(NUMERIC_INPUTS)] += sizes @ [group.variances for group in groups]
+    return means, np.sqrt(squares / (sizes.sum() - 1))

@@ -7,12 +7,13 @@ is a set of built-in expressions that the optimizer can see through.
 
 from collections import Counter
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from txnscore.errors import TrainingError
+from txnscore.frames import literal_array
 from txnscore.functions.features import is_complete
 from txnscore.schema import CATEGORY_INPUTS, NUMERIC_INPUTS
 
@@ -49,6 +50,12 @@ class Encoding:
         """The slots that one model input fills."""
         return [slot for slot, owner in enumerate(self.slot_inputs) if owner == name]
 
+    def one_hot(self, row: Row) -> list[float]:
+        """The unscaled category slots of a row with ``txn_type`` and ``from_to``."""
+        return [
+            float(row[name] == label) for name in CATEGORY_INPUTS for label in self.labels(name)
+        ]
+
     def scale(self, slot: int, value: float | Column) -> float | Column:
         """Map the slot's training range onto 0 to 1. Values outside it are not clamped."""
         low, high = self.slot_min[slot], self.slot_max[slot]
@@ -57,7 +64,7 @@ class Encoding:
     def category_index(self, category: str, value: Column) -> Column:
         """The position of a value's label. Null and unknown values share the one after the last."""
         labels = self.labels(category)
-        position = F.array_position(F.lit(list(labels)).cast("array<string>"), value)
+        position = F.array_position(literal_array(labels, "string"), value)
         return F.coalesce(F.nullifzero(position) - 1, F.lit(len(labels))).cast("int")
 
     def sparse_vector(self) -> Column:
@@ -82,7 +89,7 @@ class Encoding:
     def _scaled_one_hot(self, category: str) -> Column:
         slots, index = self.slots(category), self.category_index(category, F.col(category))
         off, on = (
-            F.lit([self.scale(slot, bit) for slot in slots]).cast("array<double>") for bit in (0, 1)
+            literal_array((self.scale(slot, bit) for slot in slots), "double") for bit in (0, 1)
         )
         return F.concat(
             F.slice(off, 1, index), F.slice(on, index + 1, 1), F.slice(off, index + 2, len(slots))
@@ -91,25 +98,21 @@ class Encoding:
 
 def fit_encoding(rows: DataFrame) -> Encoding:
     """Fit labels on all rows, by falling count and then text, and ranges on the complete ones."""
-    groups = _category_groups(rows)
-    labels = {name: _labels_by_frequency(groups, name) for name in CATEGORY_INPUTS}
-    complete = [group for group in groups if group.complete]
+    return encoding_of(category_groups(rows))
 
-    def one_hot(group: Row) -> list[float]:
-        return [float(group[name] == label) for name in CATEGORY_INPUTS for label in labels[name]]
 
-    lows = zip(*(group.lows + one_hot(group) for group in complete))
-    highs = zip(*(group.highs + one_hot(group) for group in complete))
-    return Encoding(*labels.values(), tuple(map(min, lows)), tuple(map(max, highs)))
+def category_groups(rows: DataFrame, **measures: Column) -> list[Row]:
+    """Summarise the rows by type, pair and ``complete``, which is all that an encoding needs.
 
-
-def _category_groups(rows: DataFrame) -> list[Row]:
+    Each keyword adds an aggregate, for a caller that would otherwise read the rows again.
+    """
     groups = (
         rows.groupBy(*CATEGORY_INPUTS, is_complete().alias("complete"))
         .agg(
             F.count("*").alias("row_count"),
-            F.array(*(F.expr(f"double(min({name}))") for name in NUMERIC_INPUTS)).alias("lows"),
-            F.array(*(F.expr(f"double(max({name}))") for name in NUMERIC_INPUTS)).alias("highs"),
+            of_each_number("min").alias("lows"),
+            of_each_number("max").alias("highs"),
+            *(measure.alias(name) for name, measure in measures.items()),
         )
         .take(MAX_CATEGORY_GROUPS + 1)
     )
@@ -118,6 +121,21 @@ def _category_groups(rows: DataFrame) -> list[Row]:
     return groups
 
 
+def of_each_number(aggregate: str) -> Column:
+    """Aggregate: an array with the named SQL function's value for each numeric input."""
+    values = ", ".join(f"double({aggregate}({name}))" for name in NUMERIC_INPUTS)
+    return F.expr(f"array({values})")
+
+
+def encoding_of(groups: Sequence[Row]) -> Encoding:
+    """The encoding of the rows that ``category_groups`` has summarised."""
+    encoding = Encoding(*(_labels_by_frequency(groups, name) for name in CATEGORY_INPUTS), (), ())
+    complete = [group for group in groups if group.complete]
+    lows = zip(*(group.lows + encoding.one_hot(group) for group in complete))
+    highs = zip(*(group.highs + encoding.one_hot(group) for group in complete))
+    return replace(encoding, slot_min=tuple(map(min, lows)), slot_max=tuple(map(max, highs)))
+
+
 def _labels_by_frequency(groups: Sequence[Row], category: str) -> tuple[str, ...]:
     counts: Counter[str] = Counter()
     for group in groups:

@@ -1,16 +1,14 @@
-"""Turns what MLlib has fitted into a ``FraudModel``."""
+"""MLlib's distributed random forest, and the trees that it has fitted as plain values."""
 
 from collections import defaultdict
+from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import RandomForestClassificationModel
-from pyspark.ml.feature import MinMaxScalerModel, StringIndexerModel, VectorAssembler
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.sql import SparkSession
 
 from txnscore.errors import ModelError
-from txnscore.model.encoding import Encoding
-from txnscore.model.forest import FraudModel, Node, Tree
-from txnscore.schema import FIELDS, NUMERIC_INPUTS
+from txnscore.functions.draws import DEFAULT_SEED
+from txnscore.model.forest import Node, Tree
 from txnscore.workspace import temporary_folder
 
 # The part of MLlib's saved forest that a FraudModel needs.
@@ -21,6 +19,43 @@ _SAVED_NODES = (
 )
 
 
+@dataclass(frozen=True)
+class ForestSettings:
+    """The defaults are those of the standard model."""
+
+    tree_count: int = 100
+    max_depth: int = 5
+    max_bins: int = 32
+    seed: int = DEFAULT_SEED
+
+    def classifier(self) -> RandomForestClassifier:
+        """An unfitted forest that reads the columns ``features`` and ``label``."""
+        return _ForestClassifier(
+            numTrees=self.tree_count,
+            maxDepth=self.max_depth,
+            maxBins=self.max_bins,
+            featureSubsetStrategy="sqrt",
+            seed=self.seed,
+        )
+
+
+class _FittedForest(RandomForestClassificationModel):
+    """A forest that wraps its trees in Python objects only when they are asked for.
+
+    PySpark evaluates the inherited cached property after each fit, while it looks for parameters,
+    and that takes thousands of calls to the JVM.
+    """
+
+    @property
+    def trees(self) -> list:
+        return super().trees
+
+
+class _ForestClassifier(RandomForestClassifier):
+    def _create_model(self, java_model) -> _FittedForest:
+        return _FittedForest(java_model)
+
+
 def forest_trees(spark: SparkSession, forest: RandomForestClassificationModel) -> tuple[Tree, ...]:
     """The forest's trees. PySpark exposes a node's class weights only in the saved form."""
     with temporary_folder(spark, "forest") as folder:
@@ -43,29 +78,3 @@ def forest_trees(spark: SparkSession, forest: RandomForestClassificationModel) -
             raise ModelError("The forest splits on categories; only thresholds are supported")
         trees[tree_id].append(Node(*node))
     return tuple(Tree(tree_id, tuple(nodes)) for tree_id, nodes in trees.items())
-
-
-def from_pipeline_model(spark: SparkSession, fitted: PipelineModel, name: str) -> FraudModel:
-    """Convert fitted indexers (type, then pair), one-hot encoders, assembler, scaler and forest."""
-
-    def stages(kind: type) -> list:
-        return [stage for stage in fitted.stages if isinstance(stage, kind)]
-
-    def only(kind: type):
-        if len(stages(kind)) != 1:
-            raise ModelError(f"Expected exactly one {kind.__name__} among the fitted stages")
-        return stages(kind)[0]
-
-    labels = [tuple(known) for stage in stages(StringIndexerModel) for known in stage.labelsArray]
-    scaler, forest = only(MinMaxScalerModel), only(RandomForestClassificationModel)
-    if len(labels) != 2 or forest.numClasses != 2 or (scaler.getMin(), scaler.getMax()) != (0, 1):
-        raise ModelError("Expected two indexed categories, two classes and scaling from 0 to 1")
-
-    ranges = tuple(scaler.originalMin.tolist()), tuple(scaler.originalMax.tolist())
-    encoding = Encoding(*labels, *ranges)
-    columns = {field.wire_name: field.column for field in FIELDS}
-    assembled = tuple(columns.get(wire, wire) for wire in only(VectorAssembler).getInputCols())
-    fields_in_order = assembled[: len(NUMERIC_INPUTS) - 1] == NUMERIC_INPUTS[:-1]
-    if not fields_in_order or forest.numFeatures != len(encoding.slot_inputs):
-        raise ModelError(f"Expected a vector of {', '.join(NUMERIC_INPUTS)} and one slot per label")
-    return FraudModel(name, encoding, forest_trees(spark, forest))

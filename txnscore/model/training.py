@@ -3,22 +3,18 @@
 import math
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
 from typing import NamedTuple, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnscore.errors import TrainingError
-from txnscore.functions.draws import DEFAULT_SEED
-from txnscore.functions.features import is_complete, is_labelled, label
-from txnscore.model.encoding import Encoding, fit_encoding
+from txnscore.functions.features import is_complete, is_fraud, is_labelled, is_legit, label
+from txnscore.model.encoding import Encoding, category_groups, encoding_of
 from txnscore.model.forest import FraudModel
-from txnscore.model.mllib import forest_trees
-from txnscore.operators.sampling import ClassCounts, count_classes
+from txnscore.model.mllib import ForestSettings, forest_trees
+from txnscore.operators.sampling import ClassCounts
 from txnscore.schema import MODEL_INPUTS
 from txnscore.workspace import cached, checkpointed
 
@@ -28,26 +24,12 @@ _MIN_PARTITIONS = 8
 _MIN_VISITS_PER_PARTITION = 100_000
 _MAX_ROWS_PER_PARTITION = 250_000
 
-# Tells MLlib that there are two classes, which it would otherwise spend a pass to find out.
-_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-
 _CONCURRENT_FITS = 4
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
-@dataclass(frozen=True)
-class ForestSettings:
-    """The defaults are those of the standard model."""
-
-    tree_count: int = 100
-    max_depth: int = 5
-    max_bins: int = 32
-    seed: int = DEFAULT_SEED
-    weigh_classes_equally: bool = False
-
-
 class TrainingSet(NamedTuple):
     """Encoded rows with the columns ``features`` and ``label``, ready for any MLlib classifier."""
 
@@ -57,44 +39,46 @@ class TrainingSet(NamedTuple):
 
 
 def training_set(rows: DataFrame, trees_at_once: int) -> TrainingSet:
-    """Fit an encoding on the labelled rows and checkpoint the vectors of the complete ones.
-
-    MLlib bootstraps by partition and position. The vectors are therefore partitioned and ordered by
-    ``row_id``, so that neither the input's layout nor a recomputed task can change the model.
-    """
+    """Fit an encoding on the labelled rows and checkpoint the vectors of the complete ones."""
     with cached(rows.where(is_labelled()).select("row_id", "is_fraud", *MODEL_INPUTS)) as labelled:
-        complete = labelled.where(is_complete())
-        classes = count_classes(complete)
-        if not classes.has_both:
-            raise TrainingError(
-                "Training needs complete rows of both classes,"
-                f" but found {classes.legit} legit and {classes.fraud} fraud"
-            )
-        encoding = fit_encoding(labelled)
-        vectors = (
-            complete.repartition(_partition_count(classes.labelled, trees_at_once), "row_id")
-            .sortWithinPartitions("row_id")
-            .select(
-                array_to_vector(encoding.scaled_vector()).alias("features"),
-                label().alias("label", metadata=_TWO_CLASSES),
-            )
-        )
-        return TrainingSet(encoding, classes, checkpointed(vectors))
+        counts = {"legit": F.count_if(is_legit()), "fraud": F.count_if(is_fraud())}
+        groups = category_groups(labelled, **counts)
+        legit, fraud = (sum(group[name] for group in groups if group.complete) for name in counts)
+        classes, encoding = ClassCounts(legit, fraud, unlabelled=0), encoding_of(groups)
+        classes.require_both()
+        laid_out = in_fixed_order(labelled.where(is_complete()), classes.labelled, trees_at_once)
+        features = array_to_vector(encoding.scaled_vector()).alias("features")
+        vectors = checkpointed(laid_out.select(features, two_class_label()))
+        return TrainingSet(encoding, classes, vectors)
+
+
+def in_fixed_order(rows: DataFrame, row_count: int, trees_at_once: int) -> DataFrame:
+    """Partition and order training rows by ``row_id``.
+
+    MLlib bootstraps by partition and position. With this layout the model depends on the rows
+    alone, and not on the input's files, the cluster's size or a recomputed task.
+    """
+    worthwhile = math.ceil(row_count * trees_at_once / _MIN_VISITS_PER_PARTITION)
+    waves = math.ceil(row_count / (_MIN_PARTITIONS * _MAX_ROWS_PER_PARTITION))
+    partitions = min(worthwhile, waves * _MIN_PARTITIONS)
+    return rows.repartition(partitions, "row_id").sortWithinPartitions("row_id")
+
+
+def two_class_label() -> Column:
+    """``label``, marked as having two classes; MLlib would spend a pass to find that out."""
+    return label().alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}})
 
 
 def fit_model(
-    rows: DataFrame, name: str = "trained", settings: ForestSettings = ForestSettings()
+    rows: DataFrame,
+    name: str = "trained",
+    settings: ForestSettings = ForestSettings(),
+    weigh_classes_equally: bool = False,
 ) -> FraudModel:
     """Fit labels, ranges and trees on rows with a ``row_id``, ``is_fraud`` and the model inputs."""
-    classifier = RandomForestClassifier(
-        numTrees=settings.tree_count,
-        maxDepth=settings.max_depth,
-        maxBins=settings.max_bins,
-        featureSubsetStrategy="sqrt",
-        seed=settings.seed,
-    )
+    classifier = settings.classifier()
     encoding, classes, vectors = training_set(rows, settings.tree_count)
-    if settings.weigh_classes_equally:
+    if weigh_classes_equally:
         class_rows = F.when(F.col("label") == 1, classes.fraud).otherwise(classes.legit)
         vectors = vectors.withColumn("weight", classes.labelled / 2 / class_rows)
         classifier.setWeightCol("weight")
@@ -108,10 +92,3 @@ def fit_concurrently(
     with ThreadPoolExecutor(_CONCURRENT_FITS) as pool:
         fits = [pool.submit(inheritable_thread_target(spark)(fit), item) for item in items]
         return [running.result() for running in fits]
-
-
-def _partition_count(row_count: int, tree_count: int) -> int:
-    """Depends on the data alone, so that the same rows give the same model on any cluster."""
-    worthwhile = math.ceil(row_count * tree_count / _MIN_VISITS_PER_PARTITION)
-    waves = math.ceil(row_count / (_MIN_PARTITIONS * _MAX_ROWS_PER_PARTITION))
-    return min(worthwhile, waves * _MIN_PARTITIONS)

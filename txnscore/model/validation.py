@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from txnscore.frames import small_frame, union_all
 from txnscore.functions.draws import DEFAULT_SEED, random_group
 from txnscore.functions.metrics import OUTCOMES, confusion_counts, metric
+from txnscore.model.mllib import ForestSettings
 from txnscore.model.scoring import score, score_with_each
-from txnscore.model.training import ForestSettings, fit_concurrently, fit_model
+from txnscore.model.training import fit_concurrently, fit_model
 from txnscore.operators.evaluation import confusion_by_model
 from txnscore.operators.sampling import balance_classes, count_classes
 

@@ -2,8 +2,9 @@
 
 The score is a histogram-based outlier score (Goldstein and Dengel, KI 2012), taken per transaction
 type. Each trait of a transaction falls in a bin, and the bin's *surprise* is the log of how much
-rarer it is in normal traffic than the trait's commonest bin. A row's score is the sum of these
-surprises and that of its type. Learning is one aggregation, and the largest surprise is the reason.
+rarer it is in normal traffic than the trait's commonest bin. Beyond the range of normal traffic,
+each further bin counts as half as likely again. A row's score is the sum of these surprises and
+that of its type. Learning is one aggregation, and the largest surprise is the reason.
 """
 
 from typing import NamedTuple
@@ -12,17 +13,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnscore.errors import TrainingError
-from txnscore.frames import computed_once
+from txnscore.frames import computed_once, literal_array
+from txnscore.functions.metrics import sums
 from txnscore.operators.joins import lookup_join
 from txnscore.workspace import Stored, store
 
 # A bin or a type that normal traffic never had is treated as if it had this many rows.
 _UNSEEN_ROWS = 0.5
 
+# Every trait's bin lies between this number and its negative.
+_LAST_BIN = 64
+
 
 def _magnitude(value: str) -> str:
     """SQL for a signed bin that doubles in width; 0 holds everything under one money unit."""
-    return f"int(signum({value}) * least(floor(log2(1 + abs({value}))), 64))"
+    return f"int(signum({value}) * least(floor(log2(1 + abs({value}))), {_LAST_BIN}))"
 
 
 def _unexplained(side: str) -> str:
@@ -49,15 +54,16 @@ class NormalTraffic(NamedTuple):
     """The bin surprises of each type, and those of all traffic for types that are new."""
 
     by_type: Stored
-    overall: dict[int, float]
+    overall: list[float]
     row_count: int
 
 
 def learn_normal_traffic(normal: DataFrame) -> NormalTraffic:
     """Count the bins of scorable rows that are taken to be normal."""
-    bins = normal.select(_type_key(), F.explode(_bin_keys()).alias("bin"))
-    counts = store(bins.groupBy("type_key", "bin").count()).frame
-    overall = _surprises(counts.groupBy("bin").agg(F.sum("count").alias("count"))).first()
+    traits = F.posexplode(F.array(*map(F.expr, TRAITS.values()))).alias("trait_no", "bin")
+    bins = normal.select("txn_type", traits)
+    counts = store(bins.groupBy(*bins.columns).count()).frame.select("*", _type_key())
+    overall = _surprises(counts.groupBy("trait_no", "bin").agg(*sums("count"))).first()
     if not overall.type_rows:
         raise TrainingError("There are no scorable rows to learn normal traffic from")
     by_type = store(_surprises(counts, "type_key"))
@@ -66,21 +72,22 @@ def learn_normal_traffic(normal: DataFrame) -> NormalTraffic:
 
 def with_anomaly_score(transactions: DataFrame, normal: NormalTraffic) -> DataFrame:
     """Add ``anomaly_score``, 0 or more, and the ``main_reason`` for it to scorable rows."""
-    overall = ", ".join(f"{key}, {surprise!r}D" for key, surprise in normal.overall.items())
-    unseen_bin = f"ln(coalesce(type_rows, {normal.row_count}) / {_UNSEEN_ROWS}D)"
-    surprises = [f"coalesce(surprises[bins[{i}]], {unseen_bin})" for i in range(len(TRAITS))]
-    surprises.append(f"ln({normal.row_count} / coalesce(type_rows, {_UNSEEN_ROWS}D))")
+    overall = literal_array(normal.overall, "double")
+    lookups = [
+        f"get(surprises, ({sql}) + {trait_no * (2 * _LAST_BIN + 1) + _LAST_BIN})"
+        for trait_no, sql in enumerate(TRAITS.values())
+    ]
+    lookups.append(f"ln({normal.row_count} / coalesce(type_rows, {_UNSEEN_ROWS}D))")
     total = F.expr(" + ".join(f"by_reason[{i}]" for i in range(len(REASONS))))
     largest = F.expr("int(array_position(by_reason, array_max(by_reason))) - 1")
     return (
         lookup_join(transactions.select("*", _type_key()), normal.by_type, ["type_key"])
-        .withColumn("surprises", F.expr(f"coalesce(surprises, map({overall}))"))
-        .withColumn("bins", computed_once(_bin_keys()))
-        .withColumn("by_reason", computed_once(F.array(*map(F.expr, surprises))))
+        .withColumn("surprises", F.coalesce("surprises", overall))
+        .withColumn("by_reason", computed_once(F.array(*map(F.expr, lookups))))
         .select(
             *transactions.columns,
             total.alias("anomaly_score"),
-            F.get(F.lit(list(REASONS)), largest).alias("main_reason"),
+            F.get(literal_array(REASONS, "string"), largest).alias("main_reason"),
         )
     )
 
@@ -97,14 +104,24 @@ def unusual_transactions(
 
 
 def _surprises(counts: DataFrame, *keys: str) -> DataFrame:
-    """Per group, its number of ``type_rows`` and a map from each filled bin to its surprise."""
-    trait = Window.partitionBy(*keys, F.pmod("bin", F.lit(len(TRAITS))))
+    """Per group, its number of ``type_rows`` and the surprises of all bins, trait after trait."""
+    rarity = f"ln(commonest / coalesce(filled[bin], {_UNSEEN_ROWS}D))"
+    surprise = f"{rarity} + ln(2) * greatest(lowest - bin, bin - highest, 0)"
+    of_trait = f"transform(sequence(-{_LAST_BIN}, {_LAST_BIN}), bin -> {surprise}) AS surprises"
+    in_order = F.array_sort(F.collect_list(F.struct("trait_no", F.expr(of_trait))))
     return (
-        counts.withColumn("surprise", F.ln(F.max("count").over(trait) / F.col("count")))
+        counts.groupBy(*keys, "trait_no")
+        .agg(
+            F.sum("count").alias("type_rows"),
+            F.max("count").alias("commonest"),
+            F.min("bin").alias("lowest"),
+            F.max("bin").alias("highest"),
+            F.map_from_entries(F.collect_list(F.struct("bin", "count"))).alias("filled"),
+        )
         .groupBy(*keys)
         .agg(
-            F.expr(f"sum(count) DIV {len(TRAITS)} AS type_rows"),
-            F.map_from_entries(F.collect_list(F.struct("bin", "surprise"))).alias("surprises"),
+            F.max("type_rows").alias("type_rows"),
+            F.flatten(in_order["surprises"]).alias("surprises"),
         )
     )
 
@@ -112,9 +129,3 @@ def _surprises(counts: DataFrame, *keys: str) -> DataFrame:
 def _type_key() -> Column:
     """A join key under which a missing type is a type of its own."""
     return F.expr("coalesce(concat('=', txn_type), '') AS type_key")
-
-
-def _bin_keys() -> Column:
-    """For each trait, one number that tells both the trait and its bin."""
-    keys = (f"({sql}) * {len(TRAITS)} + {i}" for i, sql in enumerate(TRAITS.values()))
-    return F.array(*map(F.expr, keys))

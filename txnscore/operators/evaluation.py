@@ -38,30 +38,6 @@ def confusion_by_model(scored: DataFrame, model_names: Sequence[str]) -> DataFra
     return with_all_groups(counts, zip(model_names), "model_name string", OUTCOMES)
 
 
-def sweep_thresholds(scored: DataFrame) -> DataFrame:
-    """What alerting strictly above each whole percentage would catch and wrongly block."""
-    nearest = "floor(fraud_probability * 100 + 0.5D)"
-    exceeded = F.expr(f"{nearest} + int(fraud_probability > {nearest} / 100D)")
-    bands = scored.groupBy("is_fraud", exceeded.alias("thresholds_exceeded")).agg(
-        F.count("*").alias("row_count"), F.sum("amount").alias("amount")
-    )
-    alert = F.col("threshold_pct") < F.col("thresholds_exceeded")
-    sweep = (
-        bands.withColumn("threshold_pct", F.expr("explode(sequence(0, 100))"))
-        .withColumn("fraud_prediction", alert.cast("double"))
-        .groupBy("threshold_pct")
-        .agg(
-            *confusion_counts(weight="row_count"),
-            amount_where(is_fraud() & is_alert()).alias("caught_amount"),
-            amount_where(is_legit() & is_alert()).alias("blocked_legit_amount"),
-        )
-    )
-    amounts = "caught_amount", "blocked_legit_amount"
-    sweep = with_all_groups(sweep, zip(range(101)), "threshold_pct int", (*OUTCOMES, *amounts))
-    ratios = metrics("fraud_precision", "fraud_recall")
-    return sweep.select("threshold_pct", *OUTCOMES, *ratios, *amounts)
-
-
 def ranking_areas(scored: DataFrame, model_names: Sequence[str]) -> DataFrame:
     """Each model's exact ROC area and average precision; null if a class is empty."""
     levels = scored.groupBy("model_name", (-probability_level(RANK_DECIMALS)).alias("level")).agg(

@@ -1,10 +1,10 @@
-"""Orders alerts for the analysts who review them."""
+"""Orders alerts and describes accounts for the analysts who review them."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnscore.functions.features import is_fraud, log_date
-from txnscore.functions.metrics import is_alert
+from txnscore.functions.features import amount_where, day_no, is_fraud, known_amount, log_date
+from txnscore.functions.metrics import is_alert, sums
 
 # Expected losses that agree to this many decimals tie, and the earlier message goes first.
 _LOSS_DECIMALS = 4
@@ -32,3 +32,28 @@ def receiver_records(history: DataFrame) -> DataFrame:
     return history.groupBy("name_dest").agg(
         F.count("*").alias("receiver_rows"), F.count_if(is_fraud()).alias("receiver_frauds")
     )
+
+
+def pass_through_records(history: DataFrame, tolerance: float = 0.05) -> DataFrame:
+    """One row per account that has days on which it only passes money on, as a mule does.
+
+    On such a day its transfers and cash-outs together match, within ``tolerance``, the transfers
+    that it receives. Unlike a match of single amounts this survives splitting and a commission.
+    """
+    moves = history.where(
+        "txn_type IN ('TRANSFER', 'CASH_OUT') AND name_orig != name_dest AND step IS NOT NULL"
+    ).where(known_amount() > 0)
+    received = F.expr("NOT sent AND txn_type = 'TRANSFER'")
+    totals = "received_amount", "forwarded_amount", "frauds_received"
+    return (
+        moves.selectExpr("*", "stack(2, name_orig, true, name_dest, false) AS (account_name, sent)")
+        .groupBy("account_name", day_no())
+        .agg(
+            amount_where(received).alias("received_amount"),
+            amount_where(F.col("sent")).alias("forwarded_amount"),
+            F.count_if(received & is_fraud()).alias("frauds_received"),
+        )
+        .where(F.expr("abs(try_divide(forwarded_amount, received_amount) - 1)") <= tolerance)
+        .groupBy("account_name")
+        .agg(F.count("*").alias("pass_through_days"), *sums(*totals))
+    )

@@ -5,6 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txnscore.errors import TrainingError
 from txnscore.functions.draws import DEFAULT_SEED, uniform_draw
 from txnscore.functions.features import is_fraud, is_legit
 
@@ -29,6 +30,14 @@ class ClassCounts(NamedTuple):
         """Whether neither class is empty."""
         return self.legit > 0 and self.fraud > 0
 
+    def require_both(self) -> None:
+        """Stop with a plain message if there is nothing to tell apart."""
+        if not self.has_both:
+            raise TrainingError(
+                "Training needs complete rows of both classes,"
+                f" but found {self.legit} legit and {self.fraud} fraud"
+            )
+
 
 def count_classes(rows: DataFrame) -> ClassCounts:
     """Count both classes in one pass."""

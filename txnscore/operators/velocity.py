@@ -1,15 +1,17 @@
-"""How active a transaction's accounts were just before it.
+"""What a transaction's accounts had done before it.
 
-A window over each account's rows does this with one shuffle per side, but would hand a busy account
-to a single task. A busy account's rows are therefore dealt into lanes, where they weigh nothing,
-and every lane gets a copy of the account's hourly subtotals to sum instead.
+A window over each account's rows does this with one shuffle, but would hand a busy account to a
+single task. A busy account's rows are therefore dealt into lanes, where they weigh nothing, and
+every lane gets a copy of the account's hourly subtotals to sum instead.
 """
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnscore.functions.features import HOURS_PER_DAY, known_amount
-from txnscore.operators.skew import Lanes, find_lanes
+from txnscore.operators.skew import find_lanes
 
 _SIDES = {"sender": "name_orig", "receiver": "name_dest"}
 
@@ -19,37 +21,64 @@ def account_velocity(history: DataFrame, hours: int = HOURS_PER_DAY) -> DataFram
 
     A side's columns are null if the row has no step or no name on that side.
     """
-    step = F.col("step").cast("bigint")
-    source = history.select("row_id", step, known_amount().alias("amount"), *_SIDES.values())
-    rows = source
+    rows = payments = _payments(history)
     for side, name in _SIDES.items():
-        lanes = find_lanes(source, [name])
-        before = Window.partitionBy(name, "lane").orderBy("step").rangeBetween(-hours, -1)
-        placed = F.isnotnull(name) & F.isnotnull("step")
+        past = Window.partitionBy(name, "lane").orderBy("step").rangeBetween(-hours, -1)
         totals = {
-            f"{side}_count": F.when(placed, F.zeroifnull(F.sum("added_count").over(before))),
-            f"{side}_amount": F.when(placed, F.zeroifnull(F.sum("added_amount").over(before))),
+            f"{side}_count": F.zeroifnull(F.sum("added_count").over(past)),
+            f"{side}_amount": F.zeroifnull(F.sum("added_amount").over(past)),
         }
-        rows = (
-            _in_lanes(rows, source, name, lanes)
-            .withColumns(totals)
-            .where("row_id IS NOT NULL")
-            .drop(name, "lane", "added_count", "added_amount")
-        )
+        rows = _over_lanes(rows, payments, [name], totals).drop(name)
     return rows.drop("step", "amount")
 
 
-def _in_lanes(rows: DataFrame, source: DataFrame, name: str, lanes: Lanes) -> DataFrame:
-    """The rows, and the busy accounts' subtotals, each with a ``lane`` and what it adds to it."""
+def payee_familiarity(history: DataFrame) -> DataFrame:
+    """Per ``row_id``, what its sender had paid the same receiver in all earlier hours.
+
+    ``earlier_count`` is 0 for a new payee, and ``hours_since_last`` is then null. All three columns
+    are null if the row lacks its step or a name.
+    """
+    payments, pair = _payments(history), list(_SIDES.values())
+    past = Window.partitionBy(*pair, "lane").orderBy("step")
+    past = past.rangeBetween(Window.unboundedPreceding, -1)
+    features = {
+        "earlier_count": F.zeroifnull(F.sum("added_count").over(past)),
+        "earlier_amount": F.zeroifnull(F.sum("added_amount").over(past)),
+        "hours_since_last": F.col("step") - F.max("step").over(past),
+    }
+    return _over_lanes(payments, payments, pair, features).select("row_id", *features)
+
+
+def _payments(history: DataFrame) -> DataFrame:
+    step = F.col("step").cast("bigint")
+    return history.select("row_id", step, known_amount().alias("amount"), *_SIDES.values())
+
+
+def _over_lanes(
+    rows: DataFrame, payments: DataFrame, keys: Sequence[str], windowed: dict[str, Column]
+) -> DataFrame:
+    """Add columns that sum ``added_count`` and ``added_amount`` by ``keys`` and ``lane``.
+
+    Subtotals come from ``payments``, which are the same rows before any shuffle.
+    """
+    lanes = find_lanes(payments, keys)
+    placed = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in (*keys, "step")))
     subtotals = (
-        source.where(lanes.is_busy)
-        .groupBy(name, "step")
+        payments.where(placed & lanes.is_busy)
+        .groupBy(*keys, "step")
         .agg(F.count("*").alias("added_count"), F.sum("amount").alias("added_amount"))
         .withColumn("lane", lanes.every())
     )
+    counts_itself = placed & ~lanes.is_busy
     own = {
         "lane": lanes.one("row_id"),
-        "added_count": F.when(~lanes.is_busy, 1),
-        "added_amount": F.when(~lanes.is_busy, F.col("amount")),
+        "added_count": F.when(counts_itself, 1),
+        "added_amount": F.when(counts_itself, F.col("amount")),
     }
-    return rows.withColumns(own).unionByName(subtotals, allowMissingColumns=True)
+    return (
+        rows.withColumns(own)
+        .unionByName(subtotals, allowMissingColumns=True)
+        .withColumns({name: F.when(placed, value) for name, value in windowed.items()})
+        .where("row_id IS NOT NULL")
+        .drop(*own)
+    )

@@ -1,5 +1,7 @@
 """What most queries start from."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from txnscore.model.forest import FraudModel
@@ -11,6 +13,9 @@ from txnscore.sources.tables import read_table
 from txnscore.streaming.feed import DRAIN, Feed
 from txnscore.workspace import new_folder
 
+# Steps count the hours from this moment.
+STEP_ZERO = datetime(2024, 3, 1, tzinfo=UTC)
+
 # Experiments train on the first three weeks of the history and test on the rest.
 HOURS_PER_WEEK = 168
 FIRST_TEST_STEP = 3 * HOURS_PER_WEEK
@@ -21,9 +26,14 @@ def history(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_features(read_table(spark, data_dir, "txn_history"))
 
 
+def archived_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every message of the archived topic, not yet decoded."""
+    return read_table(spark, data_dir, "raw_transactions")
+
+
 def live_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scorable messages of the archived topic, decoded and with their derived features."""
-    return scorable_transactions(read_table(spark, data_dir, "raw_transactions"))
+    return scorable_transactions(archived_messages(spark, data_dir))
 
 
 def live_location(data_dir: str) -> str:

@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from txnscore.jobs.loading import load_exports
 from txnscore.operators.csv_records import infer_column_types
 from txnscore.operators.messages import decode_transactions
+from txnscore.plans.inputs import archived_messages
 from txnscore.schema import FIELD_COLUMNS
 from txnscore.sources.line_files import read_csv_lines
-from txnscore.sources.tables import read_table, table_path
+from txnscore.sources.tables import table_path
 from txnscore.workspace import new_folder
 
 
@@ -24,5 +25,4 @@ def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode every archived payload; a bad one gives nulls rather than an error."""
-    messages = read_table(spark, data_dir, "raw_transactions")
-    return decode_transactions(messages).select("msg_id", *FIELD_COLUMNS)
+    return decode_transactions(archived_messages(spark, data_dir)).select("msg_id", *FIELD_COLUMNS)

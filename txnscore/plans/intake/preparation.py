@@ -6,7 +6,7 @@ from txnscore.functions.features import balance_gap, label, receiver_unreported,
 from txnscore.model.encoding import fit_encoding
 from txnscore.operators.sampling import balance_classes, with_split
 from txnscore.operators.vectors import index_categories, scaled_entries, vector_entries
-from txnscore.operators.velocity import account_velocity
+from txnscore.operators.velocity import account_velocity, payee_familiarity
 from txnscore.plans.inputs import history, live_traffic
 
 
@@ -32,6 +32,11 @@ def account_velocity_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return account_velocity(history(spark, data_dir))
 
 
+def new_payee_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for each transaction how well its sender already knew the receiver."""
+    return payee_familiarity(history(spark, data_dir))
+
+
 def undersample_legit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Balance the classes: keep all frauds and about as many random legit transactions."""
     balanced = balance_classes(history(spark, data_dir))

@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txnscore.plans.intake import loading, preparation, profiling, publishing
 from txnscore.plans.modelling import experiments, training
-from txnscore.plans.quality import evaluation, explanation, monitoring
+from txnscore.plans.quality import evaluation, explanation, monitoring, topic_audit
 from txnscore.plans.serving import investigation, scoring, streams
 
 _MODULES = (
     *(loading, publishing, profiling, preparation),
     *(training, experiments),
-    *(evaluation, explanation, monitoring),
+    *(evaluation, explanation, monitoring, topic_audit),
     *(scoring, streams, investigation),
 )
 

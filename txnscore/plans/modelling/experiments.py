@@ -8,7 +8,7 @@ from txnscore.frames import small_frame
 from txnscore.model.calibration import recalibrate
 from txnscore.model.challengers import fit_boosted_model, fit_logistic_baseline
 from txnscore.model.scoring import score, score_side_by_side
-from txnscore.model.training import ForestSettings, fit_model
+from txnscore.model.training import fit_model
 from txnscore.model.validation import backtest, compare_sampling_ratios
 from txnscore.operators.explanation import importance_by_impurity
 from txnscore.operators.sampling import balance_classes, split_at_step
@@ -33,7 +33,7 @@ def class_weighted_forest(
 ) -> DataFrame:
     """Train on all earlier rows with class weights, instead of discarding most legit ones."""
     train, test = split_at_step(usable(history(spark, data_dir)), first_test_step)
-    model = fit_model(train, settings=ForestSettings(weigh_classes_equally=True))
+    model = fit_model(train, weigh_classes_equally=True)
     return score(test, model).select("row_id", "is_fraud", "fraud_prediction", "fraud_probability")
 
 

@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from txnscore.jobs.publishing import publish_lines
-from txnscore.jobs.training import promote_if_better, train_from_exports, tune_forest
+from txnscore.jobs.training import (
+    promote_if_better,
+    train_for_mllib,
+    train_from_exports,
+    tune_forest,
+)
+from txnscore.model.interchange import score_with_pipeline_model
 from txnscore.model.scoring import exceeds_threshold, score, score_side_by_side
 from txnscore.model.training import fit_model
 from txnscore.operators.messages import decode_results
@@ -54,6 +60,17 @@ def model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def mllib_model_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save a model in MLlib's format, import it and check on the history that no score changes."""
+    rows, location = history(spark, data_dir), new_folder(spark, "mllib-model")
+    fitted = train_for_mllib(rows, location)
+    scored = score_side_by_side(rows, imported=load_model(spark, location))
+    agree = exceeds_threshold("mllib_probability") == exceeds_threshold("imported_probability")
+    return score_with_pipeline_model(scored, fitted).select(
+        "row_id", "mllib_probability", "imported_probability", agree.alias("same_prediction")
+    )
+
+
 def cross_validated_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the forest's size and depth by cross-validation and save the best model."""
     return tune_forest(history(spark, data_dir), new_folder(spark, "model"))

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txnscore.functions.metrics import metrics
 from txnscore.model.scoring import score_side_by_side, score_with_each
-from txnscore.operators import evaluation
+from txnscore.operators import evaluation, thresholds
 from txnscore.operators.transactions import usable
-from txnscore.plans.inputs import history, scored_history
+from txnscore.plans.inputs import FIRST_TEST_STEP, history, scored_history
 from txnscore.sources.model_store import CANDIDATE, LIVE, read_catalog
 
 _HEADLINE_METRICS = ("accuracy", "weighted_f1", "fraud_precision", "fraud_recall")
@@ -31,7 +31,18 @@ def daily_model_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what each alert threshold would catch and wrongly block, in rows and in money."""
-    return evaluation.sweep_thresholds(scored_history(spark, data_dir))
+    return thresholds.sweep_thresholds(scored_history(spark, data_dir))
+
+
+def cost_optimal_thresholds(
+    spark: SparkSession,
+    data_dir: str,
+    review_cost: float = 100.0,
+    first_test_step: int = FIRST_TEST_STEP,
+) -> DataFrame:
+    """Choose each type's threshold by reviews paid and money lost, and check it on later rows."""
+    scored = scored_history(spark, data_dir)
+    return thresholds.cheapest_thresholds(scored, review_cost, first_test_step)
 
 
 def calibration_bins(spark: SparkSession, data_dir: str) -> DataFrame:

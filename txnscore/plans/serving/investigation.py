@@ -6,7 +6,7 @@ from txnscore.functions.metrics import is_alert
 from txnscore.model.scoring import score
 from txnscore.operators.anomalies import unusual_transactions
 from txnscore.operators.graph import fraud_ring_members, money_trail
-from txnscore.operators.review import review_queue
+from txnscore.operators.review import pass_through_records, review_queue
 from txnscore.operators.transactions import scorable
 from txnscore.plans.inputs import history, live_model, live_traffic, scored_traffic
 
@@ -35,6 +35,11 @@ def fraud_money_trail(spark: SparkSession, data_dir: str) -> DataFrame:
     return money_trail(history(spark, data_dir))
 
 
+def pass_through_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find possible mules: accounts that send on what they receive within the same day."""
+    return pass_through_records(history(spark, data_dir))
+
+
 def unlabelled_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Surface live transactions that are unlike normal traffic but raise no alert.
 

@@ -17,7 +17,7 @@ from txnscore.errors import ModelError
 from txnscore.frames import small_frame
 from txnscore.model.encoding import Encoding
 from txnscore.model.forest import FraudModel, Node, Tree
-from txnscore.model.mllib import from_pipeline_model
+from txnscore.model.interchange import from_pipeline_model
 from txnscore.sources.tables import SCHEMAS, read_table, table_path
 
 LIVE = "live"
