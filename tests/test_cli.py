@@ -17,7 +17,7 @@ def run(command: str, *flags: str, **options: object) -> int:
     return main([command, *flags, *named])
 
 
-def test_train_publish_and_score(tmp_path):
+def test_train_publish_and_score(tmp_path, caplog):
     exports = write_lines(tmp_path / "march.csv", csv_lines(learnable_transactions(700)))
     model, sample, inbox, scored = (tmp_path / name for name in ("model", "sample", "in", "out"))
     feed = {"source": inbox, "progress": tmp_path / "progress", "first_start": "earliest"}
@@ -31,6 +31,7 @@ def test_train_publish_and_score(tmp_path):
     assert len(receivers) == 100
     assert len(alerts) == 100 - receivers.count("unknown")
     assert sum(alerts) > 0.9 * len(alerts)
+    assert f"Batch 0: 100 read, {len(alerts)} scored, {sum(alerts):.0f} alerts" in caplog.messages
 
 
 def test_load_deploy_score_and_replay(spark, tmp_path, awkward_dir):
@@ -62,3 +63,9 @@ def test_a_missing_input_gives_one_line_and_a_failing_status(tmp_path, capsys):
     absent = tmp_path / "absent"
     assert run("publish", input=absent, destination=tmp_path / "out") == 1
     assert capsys.readouterr().err == f"txnscore publish: No JSON lines found at {absent}\n"
+
+
+def test_a_missing_table_is_named_without_a_stack_trace(tmp_path, capsys):
+    assert run("report", "class_counts", data=tmp_path) == 1
+    (line,) = capsys.readouterr().err.splitlines()
+    assert "txn_history.parquet" in line

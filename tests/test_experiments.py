@@ -5,7 +5,6 @@ import pytest
 
 from tests import brute_force
 from tests.builders import history, learnable_transactions, transaction
-from txnscore.errors import TrainingError
 from txnscore.frames import small_frame
 from txnscore.model.calibration import recalibrate
 from txnscore.model.challengers import fit_logistic_baseline

@@ -35,7 +35,10 @@ DECODED = {
     None: {},
 }
 
-FRAGMENTS = [*'{}[],:"\\ \t\x0b\x00-+.e01\'', "NaN", "Infinity", "INF", "true", "null", "//", '"k":']
+FRAGMENTS = [
+    *'{}[],:"\\ \t\x0b\x00-+.e01\'',
+    *("NaN", "Infinity", "INF", "true", "null", "//", '"k":'),
+]
 JSON_VALUES = st.recursive(
     st.none() | st.booleans() | st.integers() | st.floats() | st.text(max_size=4),
     lambda inner: st.lists(inner, max_size=3) | st.dictionaries(st.text(max_size=2), inner),
@@ -100,7 +103,8 @@ def test_filters_do_not_make_a_payload_be_parsed_again(spark, small_dir):
 
 def test_validation_of_known_traps(spark):
     accepted = ["{}", ' \t{"a":1,"a":2}\r', '{"a":NaN,"b":[-Infinity]}', '{"a":"\\u00e9\\/"}']
-    rejected = ["", "42", "null", "[{}]", "{'a':1}", '{"a":1,}', '{"a":01}', '{"a":"\t"}', "\ufeff{}"]
+    rejected = ["", "42", "null", "[{}]", "{'a':1}"]
+    rejected += ['{"a":1,}', '{"a":01}', '{"a":"\t"}', "\ufeff{}"]
     trailing = ["{} x", "{}{}", "{},{}", "{}}", '{},"end":0}', '{"a":[1 2]}', '{"a":[truefalse]}']
     long = ['{"a":"' + "\\n" * 100_000 + '"}', '{"a":[' + "1," * 100_000 + "1]}"]
     assert_validated_like_python(spark, [*accepted, *rejected, *trailing, *long])

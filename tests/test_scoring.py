@@ -53,12 +53,26 @@ def test_exactly_one_half_is_no_alert(spark):
 
 
 def test_a_variant_replaces_an_input_for_scoring_only(spark):
-    variants = [{}, {"amount": F.lit(500.0)}]
+    variants = [("amount", F.col("amount")), ("amount", F.lit(500.0))]
     scored = score_variants(history(spark, [transaction()]), AMOUNT_MODEL, variants)
     rows = scored.select("variant_no", "amount", "fraud_probability").collect()
     assert sorted(rows) == [(0, 40.0, 0.1), (1, 40.0, 0.9)]
 
 
+def test_variants_equal_a_walk_with_the_input_replaced(spark):
+    model = awkward_data.MODELS[0]
+    changes = [("step", 700), ("amount", 5.0), ("amount", 900.0), ("txn_type", "PAYMENT")]
+    changes += [("hour_of_day", 3), ("from_to", "unseen")]
+    rows = history(spark, awkward_data.transactions(300, seed=3))
+    variants = [(name, F.lit(value)) for name, value in changes]
+    scored = score_variants(rows, model, variants).collect()
+    assert len(scored) > 200 * len(changes)
+    for row in scored:
+        changed = row.asDict() | dict([changes[row.variant_no]])
+        expected = brute_force.probability(model, changed)
+        assert row.fraud_probability == pytest.approx(expected, abs=1e-12)
+
+
 def test_scoring_needs_no_shuffle_and_reads_only_the_model_inputs(spark, small_dir):
     alerts = inputs.scored_history(spark, small_dir).where("fraud_prediction = 1")
     plan = physical_plan(alerts.select("fraud_prediction", "fraud_probability"))

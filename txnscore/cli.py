@@ -5,7 +5,9 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -28,7 +30,10 @@ from txnscore.streaming import patterns, scorer, totals
 from txnscore.streaming.csv_watch import start_csv_scorer
 from txnscore.streaming.feed import Feed, Pace
 
+logger = logging.getLogger(__name__)
+
 _ROWS_SHOWN = 120
+_SECONDS_BETWEEN_LOGS = 10
 
 _CHANNEL = "kafka://host:port/topic, a folder of JSON lines or a .parquet message table"
 _MODEL = "a model location, CATALOG#NAME or a saved MLlib PipelineModel"
@@ -88,7 +93,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"txnscore {options.command}").getOrCreate()
     try:
         options.run(spark, options)
-    except TxnScoreError as error:
+    except (TxnScoreError, AnalysisException) as error:
         print(f"txnscore {options.command}: {error}", file=sys.stderr)
         return 1
     return 0
@@ -132,6 +137,14 @@ def _parser() -> argparse.ArgumentParser:
     commands.choices["score-stream"].add_argument(
         "--extra", nargs="+", default=(), metavar="COLUMN", help="more keys, such as msg_id"
     )
+    for name in ("stream-bursts", "stream-cashouts"):
+        commands.choices[name].add_argument(
+            "--lateness",
+            type=_minutes,
+            default=patterns.LATENESS,
+            metavar="MINUTES",
+            help="how far a message may lag behind the newest one; 60 by default",
+        )
 
     report = command("report", _report, data="folder that holds the tables")
     report.add_argument("name", choices=all_queries(), metavar="NAME", help="one of: %(choices)s")
@@ -160,6 +173,25 @@ def _pace(options: argparse.Namespace) -> Pace:
     return Pace(options.interval, options.until_drained, options.batch_limit)
 
 
+def _minutes(text: str) -> timedelta:
+    return timedelta(minutes=float(text))
+
+
+def _follow(query: StreamingQuery) -> None:
+    """Wait for a stream to end, and log each micro-batch that had input."""
+    logged, ended = -1, False
+    while not ended:
+        ended = query.awaitTermination(_SECONDS_BETWEEN_LOGS)
+        for batch in query.recentProgress:
+            if batch.batchId > logged and batch.numInputRows:
+                counts = {"read": batch.numInputRows}
+                for observed in batch.observedMetrics.values():
+                    counts |= observed.asDict()
+                summary = ", ".join(f"{count} {name}" for name, count in counts.items())
+                logger.info("Batch %d: %s", batch.batchId, summary)
+                logged = batch.batchId
+
+
 def _load_csv(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load labelled CSV exports into one typed table."""
     load_exports(spark, options.input, options.output).groupBy("damaged").count().show()
@@ -217,14 +249,15 @@ def _merge_scores(spark: SparkSession, options: argparse.Namespace) -> None:
 def _score_csv(spark: SparkSession, options: argparse.Namespace) -> None:
     """Score CSV exports as they land in a folder, each file once."""
     locations = options.folder, options.progress, options.model, options.output
-    start_csv_scorer(spark, *locations, _pace(options)).awaitTermination()
+    _follow(start_csv_scorer(spark, *locations, _pace(options)))
 
 
 def _run_message_job(spark: SparkSession, options: argparse.Namespace) -> None:
     start, required = _MESSAGE_JOBS[options.command]
-    settings = {name: getattr(options, name) for name in (*required, "extra") if name in options}
+    names = *required, "extra", "lateness"
+    settings = {name: getattr(options, name) for name in names if name in options}
     feed = Feed(options.source, options.progress, options.first_start, _pace(options))
-    start(spark, feed, **settings).awaitTermination()
+    _follow(start(spark, feed, **settings))
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:

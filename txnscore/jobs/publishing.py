@@ -54,4 +54,5 @@ def publish_transactions(
 
 def export_fraud_sample(history: DataFrame, location: str, size: int = FRAUD_SAMPLE_SIZE) -> None:
     """Write up to ``size`` known frauds as JSON lines, replacing an earlier sample."""
+    filesystem.require_replaceable(history.sparkSession, location)
     encode_transactions(sample_frauds(history, size)).write.mode("overwrite").text(location)

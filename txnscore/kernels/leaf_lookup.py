@@ -5,7 +5,9 @@ and for each bin a bit mask records which leaves admit it. AND-ing a row's nine
 exactly one bit per tree. The idea is that of QuickScorer (Lucchese et al., SIGIR 2015).
 """
 
-from collections.abc import Iterator, Sequence
+import operator
+from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +20,9 @@ CELLS_PER_WORD = WORD_BITS + 1
 # Rows are matched in slices of about this many words, so that the masks stay in the CPU cache.
 _WORDS_PER_SLICE = 65_536
 
+# The position of an input among the nine, and a batch's values or bins for it.
+_Numbered = tuple[int, pa.Array | np.ndarray]
+
 
 class LeafLookup:
     """Bit masks of a forest's leaves. A tree takes as many words as its leaves need."""
@@ -36,34 +41,67 @@ class LeafLookup:
 
     def totals(self, inputs: Sequence[pa.Array], cell_values: np.ndarray) -> np.ndarray:
         """For each row, the sum of ``cell_values`` over the leaves that it reaches."""
+        bins = self._bins(enumerate(inputs))
         totals = np.empty((len(inputs[0]), *cell_values.shape[1:]))
-        for rows, cells in self._reached_cells(inputs):
-            # No cell is out of range, and "clip" is twice as fast as checking that.
-            totals[rows] = cell_values.take(cells, axis=0, mode="clip").sum(axis=1)
+        for rows in self._slices(len(totals)):
+            totals[rows] = self._sum(self._admitted(bins, rows), cell_values)
+        return totals
+
+    def variant_totals(
+        self, inputs: Sequence[pa.Array], stand_ins: Iterable[_Numbered], cell_values: np.ndarray
+    ) -> np.ndarray:
+        """One column of ``totals`` per stand-in, which replaces the input of its number."""
+        bins, variants = self._bins(enumerate(inputs)), self._bins(stand_ins)
+        totals = np.empty((len(inputs[0]), len(variants)))
+        for rows in self._slices(len(totals)):
+            own = [self._admitted([numbered], rows) for numbered in bins]
+            rest = {no: reduce(operator.and_, own[:no] + own[no + 1 :]) for no in dict(variants)}
+            for column, (no, row_bins) in enumerate(variants):
+                words = rest[no] & self._admitted([(no, row_bins)], rows)
+                totals[rows, column] = self._sum(words, cell_values)
         return totals
 
     def visits(self, inputs: Sequence[pa.Array]) -> np.ndarray:
         """For each cell, the number of rows that reach it."""
+        bins = self._bins(enumerate(inputs))
         visits = np.zeros(self.word_count * CELLS_PER_WORD, dtype=np.int64)
-        for _, cells in self._reached_cells(inputs):
+        for rows in self._slices(len(inputs[0])):
+            cells = self._cells(self._admitted(bins, rows))
             visits += np.bincount(cells.ravel(), minlength=len(visits))
         return visits
 
-    def _reached_cells(self, inputs: Sequence[pa.Array]) -> Iterator[tuple[slice, np.ndarray]]:
-        bins = self._bins(inputs)
-        first_cells = np.arange(self.word_count) * CELLS_PER_WORD
-        slice_rows = max(1, _WORDS_PER_SLICE // self.word_count)
-        for start in range(0, len(bins[0]), slice_rows):
-            rows = slice(start, start + slice_rows)
-            words = self.masks[0].take(bins[0][rows], axis=0)
-            for mask, row_bins in zip(self.masks[1:], bins[1:]):
-                words &= mask.take(row_bins[rows], axis=0)
-            # One less than a single bit has as many ones as that bit's position; 0 wraps to all.
-            yield rows, first_cells + np.bitwise_count(words - 1)
-
-    def _bins(self, inputs: Sequence[pa.Array]) -> list[np.ndarray]:
+    def _bins(self, inputs: Iterable[_Numbered]) -> list[_Numbered]:
         """A number's bin counts the thresholds below it. A category's index is its bin."""
-        bins = [column.to_numpy(zero_copy_only=False) for column in inputs]
-        for slot, ((low, high), thresholds) in enumerate(zip(self.ranges, self.thresholds)):
-            bins[slot] = np.searchsorted(thresholds, (bins[slot] - low) / ((high - low) or 1.0))
+        bins = []
+        for no, column in inputs:
+            values = column.to_numpy(zero_copy_only=False)
+            if no < len(self.ranges):
+                low, high = self.ranges[no]
+                values = self.thresholds[no].searchsorted((values - low) / ((high - low) or 1.0))
+            bins.append((no, values))
         return bins
+
+    def _slices(self, row_count: int) -> Iterator[slice]:
+        length = max(1, _WORDS_PER_SLICE // self.word_count)
+        return (slice(start, start + length) for start in range(0, row_count, length))
+
+    def _admitted(self, bins: Sequence[_Numbered], rows: slice) -> np.ndarray:
+        """For each row, the bits of the leaves that admit all of its given bins."""
+        masks = (self.masks[no].take(row_bins[rows], axis=0) for no, row_bins in bins)
+        return reduce(operator.iand, masks)
+
+    def _cells(self, words: np.ndarray) -> np.ndarray:
+        # One less than a single bit has as many ones as that bit's position; 0 wraps to all.
+        return np.arange(self.word_count) * CELLS_PER_WORD + np.bitwise_count(words - 1)
+
+    def _sum(self, words: np.ndarray, cell_values: np.ndarray) -> np.ndarray:
+        # No cell is out of range, and "clip" is twice as fast as checking that.
+        return cell_values.take(self._cells(words), axis=0, mode="clip").sum(axis=1)
+
+
+def to_arrow(totals: np.ndarray) -> pa.Array:
+    """One number per row, or one list of numbers per row."""
+    if totals.ndim == 1:
+        return pa.array(totals)
+    offsets = np.arange(len(totals) + 1, dtype=np.int32) * totals.shape[1]
+    return pa.ListArray.from_arrays(offsets, totals.ravel())

@@ -67,19 +67,16 @@ class Encoding:
         position = F.array_position(literal_array(labels, "string"), value)
         return F.coalesce(F.nullifzero(position) - 1, F.lit(len(labels))).cast("int")
 
-    def sparse_vector(self) -> Column:
-        """One ``(slot, slot_value)`` per input, unscaled. An unknown category has value 0."""
-        entries = [
-            F.expr(f"struct({slot} AS slot, double({name}) AS slot_value)")
-            for slot, name in enumerate(NUMERIC_INPUTS)
-        ]
+    def sparse_vector(self) -> tuple[Column, Column]:
+        """Arrays of each input's slot and unscaled value. An unknown category has the value 0."""
         first_slot = len(NUMERIC_INPUTS)
+        slots, values = [*map(F.lit, range(first_slot))], [*map(F.col, NUMERIC_INPUTS)]
         for name in CATEGORY_INPUTS:
             index, width = self.category_index(name, F.col(name)), len(self.labels(name))
-            known = (index < width).cast("double")
-            entries.append(F.struct((index + first_slot).alias("slot"), known.alias("slot_value")))
+            slots.append(index + first_slot)
+            values.append((index < width).cast("double"))
             first_slot += width
-        return F.array(*entries)
+        return F.array(*slots), F.array(*values)
 
     def scaled_vector(self) -> Column:
         """The scaled value of every slot, as an array."""

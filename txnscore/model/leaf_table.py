@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnscore.errors import ModelError
-from txnscore.kernels.leaf_lookup import CELLS_PER_WORD, WORD_BITS, LeafLookup
+from txnscore.kernels.leaf_lookup import CELLS_PER_WORD, WORD_BITS, LeafLookup, to_arrow
 from txnscore.model.encoding import CONSTANT_SLOT_VALUE
 from txnscore.model.forest import FraudModel, LeafPath
 from txnscore.schema import CATEGORY_INPUTS, MODEL_INPUTS, NUMERIC_INPUTS
@@ -35,28 +35,32 @@ class LeafTable:
         self._cells = self._bits // WORD_BITS * CELLS_PER_WORD + self._bits % WORD_BITS
         self._lookup = self._build_lookup()
 
-    def sum_over_trees(self, path_values: Sequence) -> Callable[..., Column]:
-        """A column function that adds up the values of the paths that a complete row takes.
+    def sum_over_trees(self, path_values: Sequence) -> Column:
+        """The summed values of the paths that a complete row takes.
 
-        ``path_values`` holds a number, or an equally long list of numbers, for each path. The
-        function reads the model inputs by name; a keyword argument stands in for one of them.
+        ``path_values`` holds a number, or an equally long list of numbers, for each path.
         """
-        values = np.asarray(path_values, dtype=np.float64)
-        cell_values = np.zeros((self._word_count * CELLS_PER_WORD, *values.shape[1:]))
-        cell_values[self._cells] = values
-        lookup = self._lookup
+        lookup, cell_values = self._lookup, self._by_cell(path_values)
 
         def leaf_sum(*inputs: pa.Array) -> pa.Array:
-            totals = lookup.totals(inputs, cell_values)
-            if totals.ndim == 1:
-                return pa.array(totals)
-            offsets = np.arange(len(totals) + 1, dtype=np.int32) * totals.shape[1]
-            return pa.ListArray.from_arrays(offsets, totals.ravel())
+            return to_arrow(lookup.totals(inputs, cell_values))
+
+        result_type = "double" if cell_values.ndim == 1 else "array<double>"
+        return _evaluated_once(leaf_sum, result_type)(*self._inputs())
 
-        # The mark keeps the optimizer from evaluating it a second time for a filter on its result.
-        result_type = "double" if values.ndim == 1 else "array<double>"
-        udf = F.arrow_udf(leaf_sum, result_type).asNondeterministic()
-        return lambda **stand_ins: udf(*self._inputs(**stand_ins))
+    def sums_of_variants(
+        self, path_values: Sequence[float], variants: Sequence[tuple[str, Column]]
+    ) -> Column:
+        """An array of such sums. In each variant, a value stands in for the named input."""
+        lookup, cell_values = self._lookup, self._by_cell(path_values)
+        replaced, own = [MODEL_INPUTS.index(name) for name, _ in variants], len(MODEL_INPUTS)
+
+        def leaf_sums(*inputs: pa.Array) -> pa.Array:
+            stand_ins = zip(replaced, inputs[own:])
+            return to_arrow(lookup.variant_totals(inputs[:own], stand_ins, cell_values))
+
+        values = (self._encoded(*variant) for variant in variants)
+        return _evaluated_once(leaf_sums, "array<double>")(*self._inputs(), *values)
 
     def count_visits(self, rows: DataFrame, **conditions: Column) -> DataFrame:
         """``tree_id``, ``node_pos`` and, per condition, how many complete rows end in that leaf.
@@ -86,10 +90,17 @@ class LeafTable:
             .agg(*(F.sum(name).alias(name) for name in names))
         )
 
-    def _inputs(self, **stand_ins: Column) -> list[Column]:
-        columns = {name: F.col(name) for name in MODEL_INPUTS} | stand_ins
-        indexes = [self._encoding.category_index(name, columns[name]) for name in CATEGORY_INPUTS]
-        return [*(columns[name] for name in NUMERIC_INPUTS), *indexes]
+    def _by_cell(self, path_values: Sequence) -> np.ndarray:
+        values = np.asarray(path_values, dtype=np.float64)
+        cell_values = np.zeros((self._word_count * CELLS_PER_WORD, *values.shape[1:]))
+        cell_values[self._cells] = values
+        return cell_values
+
+    def _inputs(self) -> list[Column]:
+        return [self._encoded(name, F.col(name)) for name in MODEL_INPUTS]
+
+    def _encoded(self, name: str, value: Column) -> Column:
+        return self._encoding.category_index(name, value) if name in CATEGORY_INPUTS else value
 
     def _build_lookup(self) -> LeafLookup:
         encoding = self._encoding
@@ -129,3 +140,8 @@ class LeafTable:
             value_nos, test_nos = np.nonzero((values[:, None] <= thresholds) != went_left)
             admitted[value_nos, bits[test_nos]] = False
         return np.packbits(admitted, axis=1, bitorder="little").view("<u4")
+
+
+def _evaluated_once(function: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
+    """An Arrow function that the optimizer will not copy into a filter on its result."""
+    return F.arrow_udf(function, result_type).asNondeterministic()

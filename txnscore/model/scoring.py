@@ -4,11 +4,12 @@ The rows must carry the derived inputs (see ``operators.transactions.with_featur
 lack a number get no score and are left out. Filter before scoring: later filters stay behind it.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txnscore.frames import literal_array
 from txnscore.functions.features import is_complete
 from txnscore.model.forest import FraudModel
 from txnscore.model.leaf_table import LeafTable
@@ -20,7 +21,8 @@ ALERT_THRESHOLD = 0.5
 
 def fraud_probability(model: FraudModel) -> Column:
     """The model's fraud probability of a complete row."""
-    return _probability_function(model)()
+    table = LeafTable(model)
+    return table.sum_over_trees([path.leaf.share for path in table.paths]) / len(model.trees)
 
 
 def exceeds_threshold(probability: str) -> Column:
@@ -46,36 +48,33 @@ def score_side_by_side(rows: DataFrame, **models: FraudModel) -> DataFrame:
 
 
 def score_with_each(rows: DataFrame, models: Sequence[FraudModel]) -> DataFrame:
-    """Like ``score``, with one row per transaction and model, from a single read of the input."""
-    return _stacked(rows, "model_name", {model.name: fraud_probability(model) for model in models})
+    """Like ``score``, with one row per transaction and model.
+
+    Rows are multiplied only after scoring, so each one is read and crosses into Python once.
+    """
+    names = literal_array((model.name for model in models), "string")
+    scored = _one_row_each(rows, F.array(*map(fraud_probability, models)), "model_no")
+    named = scored.withColumn("model_name", F.get(names, "model_no")).drop("model_no")
+    return _with_prediction(named)
 
 
 def score_variants(
-    rows: DataFrame, model: FraudModel, variants: Sequence[Mapping[str, Column]]
+    rows: DataFrame, model: FraudModel, variants: Sequence[tuple[str, Column]]
 ) -> DataFrame:
     """Score each transaction once per variant; ``variant_no`` is the variant's position.
 
-    A variant maps model inputs to the values that stand in for them.
+    A variant names one model input and gives the value that stands in for it.
     """
-    probability = _probability_function(model)
-    columns = {number: probability(**variant) for number, variant in enumerate(variants)}
-    return _stacked(rows, "variant_no", columns)
+    table = LeafTable(model)
+    summed_shares = table.sums_of_variants([path.leaf.share for path in table.paths], variants)
+    mean_share = F.col("fraud_probability") / len(model.trees)
+    scored = _one_row_each(rows, summed_shares, "variant_no")
+    return _with_prediction(scored.withColumn("fraud_probability", mean_share))
 
 
-def _probability_function(model: FraudModel) -> Callable[..., Column]:
-    table = LeafTable(model)
-    summed_shares = table.sum_over_trees([path.leaf.share for path in table.paths])
-    return lambda **stand_ins: summed_shares(**stand_ins) / len(model.trees)
-
-
-def _stacked(rows: DataFrame, key: str, probabilities: Mapping[str | int, Column]) -> DataFrame:
-    """Rows are multiplied only after scoring, so each one crosses into Python once."""
-    scores = [
-        F.struct(F.lit(value).alias(key), probability.alias("fraud_probability"))
-        for value, probability in probabilities.items()
-    ]
-    scored = rows.where(is_complete()).withColumn("scores", F.array(*scores))
-    return _with_prediction(scored.select("*", F.inline_outer("scores")).drop("scores"))
+def _one_row_each(rows: DataFrame, scores: Column, position: str) -> DataFrame:
+    each = F.posexplode_outer("scores").alias(position, "fraud_probability")
+    return rows.where(is_complete()).withColumn("scores", scores).select("*", each).drop("scores")
 
 
 def _with_prediction(scored: DataFrame) -> DataFrame:

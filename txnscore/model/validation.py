@@ -15,6 +15,9 @@ from txnscore.model.training import fit_concurrently, fit_model
 from txnscore.operators.evaluation import confusion_by_model
 from txnscore.operators.sampling import balance_classes, count_classes
 
+# A past with only a few frauds keeps about this many legit rows, or chance might keep none at all.
+_MIN_LEGIT_ROWS = 12
+
 
 def cross_validate(
     rows: DataFrame,
@@ -81,7 +84,8 @@ def backtest(rows: DataFrame, cutoff_steps: Sequence[int]) -> DataFrame:
         classes = count_classes(past)
         if not classes.has_both:
             return no_scores
-        model = fit_model(balance_classes(past, classes=classes))
+        legit_per_fraud = max(1, _MIN_LEGIT_ROWS / classes.fraud)
+        model = fit_model(balance_classes(past, legit_per_fraud, classes=classes))
         scored = score(later if end is None else later.where(step < end), model)
         return scored.withColumn("cutoff_step", F.lit(cutoff)).select(no_scores.columns)
 

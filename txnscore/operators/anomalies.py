@@ -9,7 +9,7 @@ that of its type. Learning is one aggregation, and the largest surprise is the r
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnscore.errors import TrainingError
@@ -97,12 +97,22 @@ def unusual_transactions(
 ) -> DataFrame:
     """The scored rows above the ``threshold`` that only ``unusual_share`` of normal rows pass."""
     normal = learn_normal_traffic(normal_rows)
-    cut = F.percentile_approx("anomaly_score", 1 - unusual_share)
-    threshold = with_anomaly_score(normal_rows, normal).agg(cut).first()[0]
+    threshold = _threshold(with_anomaly_score(normal_rows, normal), unusual_share)
     scored = with_anomaly_score(transactions, normal).withColumn("threshold", F.lit(threshold))
     return scored.where("anomaly_score > threshold")
 
 
+def _threshold(scored: DataFrame, share_above: float) -> float:
+    """The lowest score, in hundredths, that no more than that share of the rows exceeds.
+
+    Scores stay below a thousand, which bounds the histogram.
+    """
+    levels = scored.groupBy(F.expr("ceil(anomaly_score * 100) / 100D AS level")).count()
+    so_far = F.expr("sum(count) OVER (ORDER BY level) / sum(count) OVER ()")
+    high_enough = levels.withColumn("so_far", so_far).where(F.col("so_far") >= 1 - share_above)
+    return high_enough.agg(F.min("level")).first()[0]
+
+
 def _surprises(counts: DataFrame, *keys: str) -> DataFrame:
     """Per group, its number of ``type_rows`` and the surprises of all bins, trait after trait."""
     rarity = f"ln(commonest / coalesce(filled[bin], {_UNSEEN_ROWS}D))"

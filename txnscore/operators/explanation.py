@@ -31,7 +31,7 @@ def explain_alerts(transactions: DataFrame, model: FraudModel) -> DataFrame:
     for path_no, path in enumerate(table.paths):
         for move in path.moves:
             credits[path_no, owners[move.parent.slot]] += move.child.share - move.parent.share
-    contributions = table.sum_over_trees(credits / len(model.trees))()
+    contributions = table.sum_over_trees(credits / len(model.trees))
     by_input = F.map_from_arrays(F.lit(list(MODEL_INPUTS)), "contributions")
     return (
         score(transactions, model)
@@ -48,7 +48,7 @@ def dependence_on_inputs(
 ) -> DataFrame:
     """Mean probability and alert rate if one input had the same grid value in every row."""
     points = [(name, value) for name, values in grid.items() for value in values]
-    variants = [{name: F.lit(float(value))} for name, value in points]
+    variants = [(name, F.lit(float(value))) for name, value in points]
     totals = (
         score_variants(transactions, model, variants)
         .groupBy("variant_no")
@@ -72,9 +72,10 @@ def importance_by_shuffling(
     history: DataFrame, model: FraudModel, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """How far balanced accuracy falls when one input at a time is shuffled across the rows."""
-    variants = [{name: F.col(f"donor.{name}")} for name in MODEL_INPUTS]
+    variants = [(name, F.col(f"donor.{name}")) for name in MODEL_INPUTS]
+    unchanged = "step", F.col("step")
     qualities = (
-        score_variants(_with_random_donor(usable(history), seed), model, [*variants, {}])
+        score_variants(_with_random_donor(usable(history), seed), model, [*variants, unchanged])
         .groupBy("variant_no")
         .agg(*confusion_counts())
         .select("variant_no", metric("balanced_accuracy").alias("quality"))

@@ -74,12 +74,11 @@ def connected_components(links: DataFrame) -> DataFrame:
         merges: list[Stored] = []
         while remaining.row_count or not merges:
             targets = store(_merge_targets(remaining, pass_no=len(merges)))
-            contracted = _renamed(_renamed(remaining.frame, "a", targets), "b", targets)
-            remaining = store(_simple_links(contracted), scratch)
+            remaining = store(_simple_links(_renamed(remaining.frame, targets, "a", "b")), scratch)
             merges.append(targets)
     components = merges.pop()
     for earlier in reversed(merges):
-        components = store(_renamed(earlier.frame, "component", components))
+        components = store(_renamed(earlier.frame, components, "component"))
     return components.frame
 
 
@@ -140,8 +139,11 @@ def _merge_targets(links: Stored, pass_no: int) -> DataFrame:
     )
 
 
-def _renamed(rows: DataFrame, column: str, targets: Stored) -> DataFrame:
-    """Replace the accounts in ``column`` by their components, where they have one."""
-    table = targets.select(f"account AS {column}", "component AS target")
-    joined = lookup_join(rows, table, [column])
-    return joined.withColumn(column, F.coalesce("target", column)).drop("target")
+def _renamed(rows: DataFrame, targets: Stored, *columns: str) -> DataFrame:
+    """Replace the accounts in ``columns`` by their components, where they have one."""
+    renamed = rows
+    for column in columns:
+        table = targets.select(f"account AS {column}", "component AS target")
+        joined = lookup_join(renamed, table, [column], keys_as_in=rows)
+        renamed = joined.withColumn(column, F.coalesce("target", column)).drop("target")
+    return renamed

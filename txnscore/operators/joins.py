@@ -13,16 +13,21 @@ DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
 
 def lookup_join(
-    rows: DataFrame, lookup: Stored, keys: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    lookup: Stored,
+    keys: Sequence[str],
+    how: str = "left",
+    keys_as_in: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` ("left" or "inner") to a table that holds each key at most once.
 
     The table is broadcast if its measured size is within the limit. Otherwise both sides are
     shuffled: the rows of a busy key are dealt into lanes, and its table row is copied to each.
+    Finding those keys reads the rows again, or ``keys_as_in`` if that has them more cheaply.
     """
     if _fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup.frame), list(keys), how)
-    lanes = find_lanes(rows, keys)
+    lanes = find_lanes(rows if keys_as_in is None else keys_as_in, keys)
     table = lookup.frame.withColumn("lane", lanes.every()).hint("merge")
     dealt = rows.withColumn("lane", lanes.one(*rows.columns))
     return dealt.join(table, [*keys, "lane"], how).drop("lane")

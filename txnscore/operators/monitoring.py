@@ -9,6 +9,7 @@ from txnscore.functions.features import log_date
 from txnscore.functions.metrics import is_alert, probability_level, sums
 from txnscore.model.encoding import Encoding
 from txnscore.operators.quantiles import exact_quantiles
+from txnscore.operators.sketches import merge_lane, sketched_quantiles
 from txnscore.schema import CATEGORY_INPUTS, MODEL_INPUTS, MONEY_INPUTS
 from txnscore.workspace import store
 
@@ -18,8 +19,8 @@ MIN_BIN_SHARE = 0.0001
 # Score distributions are compared at this many decimals, so each has at most a million steps.
 DRIFT_DECIMALS = 6
 
-# A budget's threshold is off by at most one rank in this many.
-_THRESHOLD_ACCURACY = 50_000
+# Keeps a budget's threshold within about a ten-thousandth of the messages of its true rank.
+_THRESHOLD_SKETCH_SIZE = 32_768
 
 # A sketch keeps 2 ** 15 hashes: exact up to that many senders, then about 0.6% standard error.
 _SKETCH_BITS = 15
@@ -108,13 +109,12 @@ def input_coverage(transactions: DataFrame, encodings: Mapping[str, Encoding]) -
 def budget_thresholds(scored: DataFrame, budgets_per_mille: Sequence[int]) -> DataFrame:
     """Per model and budget, the probability that about that share of the messages exceeds."""
     shares = [1 - budget / 1000 for budget in budgets_per_mille]
-    quantiles = F.percentile_approx("fraud_probability", shares, _THRESHOLD_ACCURACY)
+    scores = scored.select("model_name", "fraud_probability")
     budget = F.get(F.lit(list(budgets_per_mille)), F.col("position")).alias("budget_per_mille")
     return (
-        scored.groupBy("model_name")
-        .agg(F.count("*").alias("message_count"), quantiles.alias("quantiles"))
-        .select("*", F.posexplode("quantiles").alias("position", "threshold"))
-        .select("model_name", budget, "threshold", "message_count")
+        sketched_quantiles(scores, ["model_name"], shares, _THRESHOLD_SKETCH_SIZE)
+        .select("*", F.posexplode("fraud_probability").alias("position", "threshold"))
+        .select("model_name", budget, "threshold", F.col("row_count").alias("message_count"))
     )
 
 
@@ -124,12 +124,17 @@ def alerted_senders(scored: DataFrame) -> DataFrame:
     Theta sketches have a fixed size, merge across days and ignore order and repeats.
     """
     alerted_sender = F.when(is_alert(), F.col("name_orig"))
-    days = scored.groupBy(log_date().alias("log_date")).agg(
+    lanes = scored.groupBy(log_date().alias("log_date"), merge_lane()).agg(
         F.count("*").alias("message_count"),
         F.count_if(is_alert()).alias("alert_count"),
         F.theta_sketch_agg("name_orig", _SKETCH_BITS).alias("senders"),
         F.theta_sketch_agg(alerted_sender, _SKETCH_BITS).alias("alerted_senders"),
     )
+    days = lanes.groupBy("log_date").agg(
+        *sums("message_count", "alert_count"),
+        F.theta_union_agg("senders", _SKETCH_BITS).alias("senders"),
+        F.theta_union_agg("alerted_senders", _SKETCH_BITS).alias("alerted_senders"),
+    )
     to_date = F.theta_union_agg("alerted_senders", _SKETCH_BITS).over(Window.orderBy("log_date"))
     sketches = "senders", "alerted_senders", "alerted_senders_to_date"
     days = days.withColumn("alerted_senders_to_date", to_date)

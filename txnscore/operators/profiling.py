@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from txnscore.functions.features import amount_where, is_complete, is_fraud, is_labelled, is_legit
 from txnscore.functions.metrics import sums
+from txnscore.operators.sketches import sketched_quantiles
 from txnscore.schema import NUMERIC_INPUTS
 
-_SKETCH_ACCURACY = 10_000
+# Keeps every bin edge well within a thousandth of the rows of its true rank.
+_SKETCH_SIZE = 8_192
 
 
 def class_balance(history: DataFrame) -> DataFrame:
@@ -67,12 +69,8 @@ def fraud_rates(history: DataFrame, *dimensions: str) -> DataFrame:
 def equal_count_edges(rows: DataFrame, bins: int) -> DataFrame:
     """The inner edges of equally filled bins of each numeric input, from mergeable sketches."""
     shares = [edge_no / bins for edge_no in range(1, bins)]
-    sketches = (
-        F.percentile_approx(F.col(name).cast("double"), shares, _SKETCH_ACCURACY).alias(name)
-        for name in NUMERIC_INPUTS
-    )
     return (
-        rows.agg(F.count("*").alias("row_count"), *sketches)
+        sketched_quantiles(rows.select(*NUMERIC_INPUTS), [], shares, _SKETCH_SIZE)
         .unpivot("row_count", None, "feature", "edges")
         .select("feature", "row_count", F.posexplode("edges"))
         .selectExpr("feature", "pos + 1 AS edge_no", "col AS edge_value", "row_count")

@@ -1,11 +1,11 @@
 """The model's encoding as tables that people and other tools can read."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnscore.frames import small_frame
+from txnscore.frames import literal_array, small_frame
 from txnscore.functions.metrics import sums
-from txnscore.model.encoding import Encoding
+from txnscore.model.encoding import CONSTANT_SLOT_VALUE, Encoding
 from txnscore.operators.transactions import complete
 from txnscore.schema import CATEGORY_INPUTS
 
@@ -32,12 +32,32 @@ def index_categories(rows: DataFrame) -> DataFrame:
 def vector_entries(rows: DataFrame, encoding: Encoding, key: str) -> DataFrame:
     """One row per complete transaction and slot whose unscaled value is not zero."""
     width = F.lit(len(encoding.slot_inputs)).alias("slot_count")
-    entries = complete(rows).select(key, F.inline(encoding.sparse_vector()), width)
-    return entries.where("slot_value != 0")
+    entries = _one_row_per_slot(rows, key, *encoding.sparse_vector())
+    return entries.select("*", width).where("slot_value != 0")
 
 
 def scaled_entries(rows: DataFrame, encoding: Encoding, key: str) -> DataFrame:
-    """One row per complete transaction and slot whose scaled value is not zero."""
-    vector = encoding.scaled_vector() if encoding.slot_min else F.array().cast("array<double>")
-    entries = complete(rows).select(key, F.posexplode(vector).alias("slot", "scaled_value"))
-    return entries.where("scaled_value != 0")
+    """One row per complete transaction and slot whose scaled value is not zero.
+
+    Those can only be the row's own nine slots and the constant ones, so the work does not grow
+    with the number of labels.
+    """
+    spans = [high - low for low, high in zip(encoding.slot_min, encoding.slot_max)]
+    constant = [slot for slot, span in enumerate(spans) if not span]
+    slots, values = encoding.sparse_vector()
+    slots = F.concat(slots, literal_array(constant, "int"))
+    values = F.concat(values, literal_array([None] * len(constant), "double"))
+    above_min = F.col("slot_value") - F.get(literal_array(encoding.slot_min, "double"), "slot")
+    own = F.try_divide(above_min, F.get(literal_array(spans, "double"), "slot"))
+    scaled = F.when(F.isnull("slot_value"), CONSTANT_SLOT_VALUE).otherwise(own)
+    entries = _one_row_per_slot(rows, key, slots, values)
+    return entries.select(key, "slot", scaled.alias("scaled_value")).where("scaled_value != 0")
+
+
+def _one_row_per_slot(rows: DataFrame, key: str, slots: Column, values: Column) -> DataFrame:
+    return (
+        complete(rows)
+        .withColumn("slots", slots)
+        .select(key, "slots", F.posexplode_outer(values).alias("position", "slot_value"))
+        .selectExpr(key, "slots[position] AS slot", "slot_value")
+    )

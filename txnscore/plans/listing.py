@@ -11,10 +11,19 @@ from txnscore.plans.quality import evaluation, explanation, monitoring, topic_au
 from txnscore.plans.serving import investigation, scoring, streams
 
 _MODULES = (
-    *(loading, publishing, profiling, preparation),
-    *(training, experiments),
-    *(evaluation, explanation, monitoring, topic_audit),
-    *(scoring, streams, investigation),
+    loading,
+    publishing,
+    profiling,
+    preparation,
+    training,
+    experiments,
+    evaluation,
+    explanation,
+    monitoring,
+    topic_audit,
+    scoring,
+    streams,
+    investigation,
 )
 
 

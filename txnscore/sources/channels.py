@@ -20,6 +20,9 @@ from txnscore.errors import SettingsError
 from txnscore.sources.line_files import WATCH_OPTIONS
 from txnscore.sources.tables import SCHEMAS, is_table
 
+# Spark reads each partition of a topic in one task, however busy it is, unless told to split it.
+_TOPIC_READ_DEFAULTS = {"maxRecordsPerPartition": "500000"}
+
 
 class Channel(ABC):
     """A source and a destination of messages without keys."""
@@ -71,7 +74,8 @@ class Topic(Channel):
 
     def read_options(self) -> dict[str, str]:
         """The options that subscribe Spark's source to this topic."""
-        return {**self.options, "kafka.bootstrap.servers": self.servers, "subscribe": self.name}
+        address = {"kafka.bootstrap.servers": self.servers, "subscribe": self.name}
+        return {**_TOPIC_READ_DEFAULTS, **self.options, **address}
 
     def write_options(self) -> dict[str, str]:
         return {**self.options, "kafka.bootstrap.servers": self.servers, "topic": self.name}

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from txnscore import filesystem
 from txnscore.errors import MissingInputError
+from txnscore.frames import small_frame
 
 # Every so many batches a keyed table is written in full, which bounds the work of reading it.
 SNAPSHOT_EVERY = 50
@@ -33,8 +34,10 @@ class AppendTable:
         """Add one micro-batch's rows."""
         rows.write.mode("overwrite").parquet(_batch_folder(self.path, batch_id))
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """All rows written so far."""
+    def read(self, spark: SparkSession, schema_if_new: str | None = None) -> DataFrame:
+        """All rows written so far. Before the first batch there is only ``schema_if_new``."""
+        if schema_if_new and not filesystem.exists(spark, self.path):
+            return small_frame(spark, [], schema_if_new)
         filesystem.require_input(spark, self.path, "table")
         return spark.read.parquet(self.path).drop("batch_id")
 

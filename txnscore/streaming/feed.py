@@ -15,12 +15,14 @@ from txnscore.sources.channels import Topic, is_topic, open_channel
 Job = Callable[[DataFrame], DataStreamWriter]
 
 # Used unless the session sets them. State lives on disk rather than on the heap, a batch uploads
-# only its changes, and a busy key's sessions are merged within tasks before they are shuffled.
+# only its changes, a write does not read first just to count the keys, and a busy key's sessions
+# are merged within tasks before they are shuffled.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 

@@ -47,12 +47,15 @@ def start_scorer(
 ) -> StreamingQuery:
     """Send one scored JSON message to the channel ``output`` for every scorable transaction.
 
-    ``extra`` adds keys after the four standard ones, such as ``msg_id`` or ``model_name``.
+    ``extra`` adds keys after the four standard ones, such as ``msg_id`` or ``model_name``. Each
+    batch's progress report has the numbers of scored messages and alerts under ``scores``.
     """
     model, channel = load_model(spark, model_location), open_channel(output)
 
     def job(messages: DataFrame) -> DataStreamWriter:
-        return channel.write_stream(encode_results(score_messages(messages, model), extra))
+        counts = F.count("*").alias("scored"), F.count_if(is_alert()).alias("alerts")
+        scored = score_messages(messages, model).observe("scores", *counts)
+        return channel.write_stream(encode_results(scored, extra))
 
     return feed.start(spark, job, output)
 
