@@ -2,12 +2,14 @@
 
 import random
 from collections import defaultdict
+from unittest.mock import Mock
 
 import pytest
 
 from tests.builders import history, transaction
 from txnscore.frames import small_frame
 from txnscore.kernels import shortcuts
+from txnscore.operators import graph
 from txnscore.operators.graph import connected_components, fraud_ring_members, money_trail
 
 
@@ -91,7 +93,18 @@ def test_a_very_long_trail_is_followed_to_its_end(spark):
     assert first_steps_found(spark, rows) == {f"C{n + 1}": n // 10 for n in range(5000)}
 
 
-def test_trails_through_a_random_graph(spark):
+@pytest.mark.usefixtures("tiny_chunks")
+def test_a_trail_that_crosses_tasks_at_every_hop_takes_few_passes(spark, monkeypatch):
+    monkeypatch.setattr(graph, "_improved_arrivals", passes := Mock(wraps=graph._improved_arrivals))
+    rows = [transfer(f"C{n}", f"C{n + 1}", step=n // 10, is_fraud=int(n == 0)) for n in range(200)]
+    assert first_steps_found(spark, rows) == {f"C{n + 1}": n // 10 for n in range(200)}
+    assert passes.call_count <= 12
+
+
+@pytest.mark.parametrize("divided", [False, True])
+def test_trails_through_a_random_graph(spark, request, divided):
+    if divided:
+        request.getfixturevalue("tiny_chunks")
     rng = random.Random(2)
     rows = [
         transfer(*link, step=rng.randrange(-3, 12), is_fraud=int(rng.random() < 0.03))

@@ -30,15 +30,15 @@ def lowest_ranked_contacts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
 
 
 def onward_arrivals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From transfers ``account``, ``receiver``, ``step``: the earliest ``offer`` to each receiver.
+    """From routes ``account``, ``leave_by``, ``receiver``, ``step``: each earliest ``offer``.
 
-    Money starts at the senders whose ``first_step`` is given, and never moves back in time.
+    Money starts at the accounts whose ``first_step`` is given, and never moves back in time.
     """
     for hops in _chunks(batches):
         if hops["first_step"].null_count == len(hops):
             continue
         accounts, sender, receiver = _numbered(hops["account"], hops["receiver"])
-        step = hops["step"].to_numpy().astype(np.int64)
+        leave_by, step = (hops[name].to_numpy().astype(np.int64) for name in ("leave_by", "step"))
         given = np.full(len(accounts), _NEVER)
         given[sender] = hops["first_step"].cast(pa.int64()).fill_null(_NEVER).to_numpy()
 
@@ -48,7 +48,7 @@ def onward_arrivals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         arrival, improved = given.copy(), np.flatnonzero(given < _NEVER)
         while len(improved):
             leaving = by_sender[_ranges(ends[improved], sent[improved])]
-            in_time = leaving[arrival[sender[leaving]] <= step[leaving]]
+            in_time = leaving[arrival[sender[leaving]] <= leave_by[leaving]]
             sooner = in_time[step[in_time] < arrival[receiver[in_time]]]
             np.minimum.at(arrival, receiver[sooner], step[sooner])
             improved = np.unique(receiver[sooner])

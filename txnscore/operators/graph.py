@@ -16,8 +16,8 @@ from txnscore.kernels import shortcuts
 from txnscore.operators.joins import lookup_join
 from txnscore.workspace import Stored, store, temporary_folder
 
-# The findings of this many passes are merged into one table, which keeps the plan short.
-_MAX_UNMERGED_PASSES = 8
+# A trail that lies within single tasks is found in one pass and confirmed in a second.
+_PASSES_BEFORE_SHORTENING = 2
 
 
 def fraud_ring_members(history: DataFrame) -> DataFrame:
@@ -87,40 +87,85 @@ def earliest_arrivals(starts: Stored, transfers: DataFrame) -> DataFrame:
 
     ``starts`` (``account``, ``first_step``) holds each account once. A transfer (``account``,
     ``receiver``, ``step``) reaches its receiver if its sender was reached no later than its step.
-    Each pass sets out from the accounts whose first step has just improved. Chains run forward in
-    time, so the transfers are stored by step, which lets one task follow many hops of a chain.
+
+    Transfers are kept as *routes*: money that is at ``account`` by ``leave_by`` reaches
+    ``receiver`` at ``step``. Each pass sets out from the accounts whose first step has just
+    improved. Chains that cross tasks would take a pass per hop, so between passes spent and dead
+    routes are dropped, and routes are joined where a chain does not merge with another. That
+    doubles their length each time.
     """
-    in_time_order = (
-        transfers.where("account != receiver")
-        .distinct()
-        .repartitionByRange("step", "account", "receiver")
-    )
     frontier, found = starts, [starts.frame]
-    with temporary_folder(transfers.sparkSession, "transfers") as scratch:
-        hops = _in_chunks(store(in_time_order, scratch))
+    with temporary_folder(transfers.sparkSession, "routes") as scratch:
+        routes = store(_in_time_order(transfers.withColumn("leave_by", F.col("step"))), scratch)
         while frontier.row_count:
-            frontier = store(
-                lookup_join(hops, frontier, ["account"])
-                .mapInArrow(shortcuts.onward_arrivals, "account string, offer int")
-                .unionByName(union_all(found), allowMissingColumns=True)
-                .groupBy("account")
-                .agg(F.min("offer").alias("offer"), F.min("first_step").alias("first_step"))
-                .where("first_step IS NULL OR offer < first_step")
-                .selectExpr("account", "offer AS first_step")
-            )
+            if len(found) > _PASSES_BEFORE_SHORTENING:
+                ways = store(_ways_in(routes.frame, union_all(found[:-1]), frontier.frame))
+                routes = store(_in_time_order(_shortened(routes.frame, ways)), scratch)
+                found = [ways.frame.select("account", "first_step").dropna(), frontier.frame]
+            frontier = store(_improved_arrivals(routes, frontier, union_all(found)))
             found.append(frontier.frame)
-            if len(found) > _MAX_UNMERGED_PASSES:
-                found = [store(_earliest(found)).frame]
-    return _earliest(found)
+    return union_all(found).groupBy("account").agg(F.min("first_step").alias("first_step"))
+
+
+def _improved_arrivals(routes: Stored, frontier: Stored, known: DataFrame) -> DataFrame:
+    """The accounts that money from the frontier reaches sooner than is ``known``."""
+    return (
+        lookup_join(routes.frame, frontier, ["account"])
+        .coalesce(_chunk_count(routes))
+        .mapInArrow(shortcuts.onward_arrivals, "account string, offer int")
+        .unionByName(known, allowMissingColumns=True)
+        .groupBy("account")
+        .agg(F.min("offer").alias("offer"), F.min("first_step").alias("first_step"))
+        .where("first_step IS NULL OR offer < first_step")
+        .selectExpr("account", "offer AS first_step")
+    )
+
+
+def _ways_in(routes: DataFrame, followed: DataFrame, frontier: DataFrame) -> DataFrame:
+    """Per account, the ``first_step`` that has been followed and the ``soonest`` one still to come.
+
+    If the only way still to come is a route, ``source`` and ``source_leave_by`` are its start.
+    """
+    incoming = routes.selectExpr(
+        "receiver AS account", "step", "account AS source", "leave_by AS source_leave_by"
+    )
+    pending = frontier.selectExpr("account", "first_step AS step")
+    return (
+        incoming.unionByName(pending, allowMissingColumns=True)
+        .unionByName(followed, allowMissingColumns=True)
+        .groupBy("account")
+        .agg(
+            F.min("first_step").alias("first_step"),
+            F.min("step").alias("soonest"),
+            F.expr("if(count(step) = 1, min(source), NULL) AS source"),
+            F.expr("if(count(step) = 1, min(source_leave_by), NULL) AS source_leave_by"),
+        )
+    )
+
+
+def _shortened(routes: DataFrame, ways: Stored) -> DataFrame:
+    """The routes that may yet be taken. One with a single way in starts where that way does."""
+    return (
+        lookup_join(routes, ways, ["account"], "inner")
+        .where("soonest <= leave_by AND (first_step IS NULL OR first_step > leave_by)")
+        .selectExpr(
+            "coalesce(source, account) AS account",
+            "coalesce(source_leave_by, leave_by) AS leave_by",
+            "receiver",
+            "step",
+        )
+    )
 
 
-def _earliest(arrivals: list[DataFrame]) -> DataFrame:
-    return union_all(arrivals).groupBy("account").agg(F.min("first_step").alias("first_step"))
+def _in_time_order(routes: DataFrame) -> DataFrame:
+    """Chains run forward in time, so this order lets one task follow many hops of a chain."""
+    different = routes.where("account != receiver").distinct()
+    return different.repartitionByRange("step", "account", "receiver")
 
 
-def _in_chunks(links: Stored) -> DataFrame:
-    """Keep a table from being cut finer than a task's chunk, because finer cuts break chains."""
-    return links.frame.coalesce(max(1, ceil(links.byte_count / shortcuts.CHUNK_BYTES)))
+def _chunk_count(links: Stored) -> int:
+    """A table should not be cut finer than a task's chunk, because finer cuts break chains."""
+    return max(1, ceil(links.byte_count / shortcuts.CHUNK_BYTES))
 
 
 def _simple_links(links: DataFrame) -> DataFrame:
@@ -131,7 +176,7 @@ def _merge_targets(links: Stored, pass_no: int) -> DataFrame:
     """Each account's known contact, or itself, with the lowest rank. Every pass ranks anew."""
     ranks = (f"xxhash64({pass_no}, {end}) AS {end}_rank" for end in "ab")
     return (
-        _in_chunks(links)
+        links.frame.coalesce(_chunk_count(links))
         .selectExpr("a", "b", *ranks)
         .mapInArrow(shortcuts.lowest_ranked_contacts, "account string, contact string, rank bigint")
         .groupBy("account")
