@@ -4,9 +4,19 @@ import json
 
 import pytest
 
-from tests.builders import csv_lines, learnable_transactions, write_lines, written_lines
+from tests.builders import (
+    AMOUNT_MODEL,
+    csv_lines,
+    learnable_transactions,
+    message,
+    transaction,
+    write_lines,
+    write_table,
+    written_lines,
+)
 from txnscore.cli import main
-from txnscore.sources.model_store import catalog_entry
+from txnscore.sources.model_store import catalog_entry, save_model
+from txnscore.streaming.patterns import read_alert_bursts
 from txnscore.streaming.totals import step_totals_table
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -52,6 +62,17 @@ def test_load_deploy_score_and_replay(spark, tmp_path, awkward_dir):
     assert streamed == spark.read.parquet(table).where("name_dest != 'unknown'").count()
 
 
+def test_a_stateful_job_skips_the_backlog_and_accepts_a_longer_lateness(spark, tmp_path):
+    save_model(spark, AMOUNT_MODEL, model := str(tmp_path / "model"))
+    source, output, progress = (str(tmp_path / name) for name in ("in.parquet", "out", "progress"))
+    job = {"source": source, "model": model, "output": output, "progress": progress}
+    for msg_id, minutes in enumerate((0, 600, 300)):
+        alert = message(msg_id, transaction(amount=500.0), minutes)
+        write_table(f"{source}/{msg_id}.parquet", "raw_transactions", [alert])
+        assert run("stream-bursts", "--until-drained", lateness=360, **job) == 0
+    assert read_alert_bursts(spark, output, progress).count() == 2
+
+
 def test_a_report_is_shown_or_stored(spark, awkward_dir, tmp_path, capsys):
     assert run("report", "class_counts", data=awkward_dir) == 0
     assert "sampling_ratio" in capsys.readouterr().out

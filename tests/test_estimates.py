@@ -177,7 +177,15 @@ def test_planted_oddities_stand_out_with_their_reason(spark):
     assert len(reasons) < 25
 
 
+def test_a_newly_launched_type_is_held_against_its_own_habits(spark):
+    launched = [row | {"txn_type": "NEW"} for row in ordinary_traffic(1500, seed=1)]
+    traffic = scorable(history(spark, [transaction(txn_type="NEW", amount=9e6), *launched]))
+    normal = scorable(history(spark, ordinary_traffic(6000, seed=0)))
+    unusual = [row.row_id for row in anomalies.unusual_transactions(traffic, normal).collect()]
+    assert 0 in unusual and len(unusual) < 25
+
+
 def test_anomalies_are_few_and_none_of_them_is_an_alert(spark, medium_dir):
     rows = QUERIES["unlabelled_anomaly_scores"](spark, medium_dir).collect()
-    assert 0 < len(rows) < 0.1 * inputs.live_traffic(spark, medium_dir).count()
+    assert 0 < len(rows) < 0.02 * inputs.live_traffic(spark, medium_dir).count()
     assert all(row.anomaly_score > row.threshold and row.fraud_probability <= 0.5 for row in rows)

@@ -1,30 +1,49 @@
 """Every query that SQL can state returns what its SQL does, on ordinary, odd and empty tables."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from tests.builders import physical_plan
 from tests.sql_comparison import assert_matches_sql
+from txnscore.operators.joins import BROADCAST_LIMIT_SETTING
 from txnscore.plans.definitions import SqlDefinitions
 from txnscore.plans.listing import all_queries
 
 DEFINITIONS = SqlDefinitions()
 QUERIES = {name: query for name, query in all_queries().items() if name in DEFINITIONS}
 
-pytestmark = pytest.mark.parametrize("name", QUERIES)
-
-
-def test_sample_data(spark, small_dir, name):
-    result = QUERIES[name](spark, small_dir)
+# Each data folder with its session settings. The odd rows are joined as large tables would be.
+CASES = {
+    "small_dir": {},
+    "awkward_dir": {
+        BROADCAST_LIMIT_SETTING: -1,
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.session.timeZone": "Pacific/Auckland",
+    },
+    "empty_dir": {},
+}
+
+
+def compare(spark, name: str, data_dir: str, settings: dict) -> None:
+    session = spark.newSession()
+    for setting, value in settings.items():
+        session.conf.set(setting, value)
+    result = QUERIES[name](session, data_dir)
     for forbidden in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert forbidden not in physical_plan(result)
-    assert_matches_sql(result, DEFINITIONS[name], small_dir)
+    assert_matches_sql(result, DEFINITIONS[name], data_dir)
 
 
-@pytest.mark.usefixtures("without_broadcasts")
-def test_odd_rows_with_shuffled_joins_in_another_time_zone(spark, awkward_dir, setting, name):
-    setting("spark.sql.session.timeZone", "Pacific/Auckland")
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), DEFINITIONS[name], awkward_dir)
+@pytest.fixture(scope="module", params=QUERIES)
+def comparisons(spark, request) -> Iterator[dict[str, Future]]:
+    """One query's comparisons. They run side by side, because each leaves most cores idle."""
+    name, folder = request.param, request.getfixturevalue
+    with ThreadPoolExecutor() as pool:
+        yield {data: pool.submit(compare, spark, name, folder(data), CASES[data]) for data in CASES}
 
 
-def test_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(QUERIES[name](spark, empty_dir), DEFINITIONS[name], empty_dir)
+@pytest.mark.parametrize("data", CASES)
+def test_a_query_returns_what_its_sql_states(comparisons, data):
+    comparisons[data].result()

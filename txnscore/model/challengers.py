@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 
 from txnscore.functions.draws import DEFAULT_SEED
 from txnscore.functions.features import is_fraud, label
-from txnscore.model.encoding import Encoding, category_groups, encoding_of, of_each_number
+from txnscore.model.encoding import (
+    Encoding,
+    category_groups,
+    encoding_of,
+    label_counts,
+    of_each_number,
+)
 from txnscore.model.training import training_set
 from txnscore.operators.transactions import complete, usable
 from txnscore.schema import CATEGORY_INPUTS, NUMERIC_INPUTS
@@ -83,18 +89,20 @@ def fit_logistic_baseline(history: DataFrame, penalty: float = 0.005) -> list[Te
 
     # MLlib halves its penalty and applies it to standardised weights, but reports them unscaled.
     fitted = LogisticRegression(regParam=2 * penalty, maxIter=_MAX_ITERATIONS).fit(vectors)
-    means, stddevs = (moment[varies] for moment in _pooled_moments(groups, encoding))
+    means, stddevs = (moment[varies] for moment in _pooled_moments(groups))
     slopes = fitted.coefficients.toArray()
     intercept = Term("intercept", None, None, float(fitted.intercept + slopes @ means))
     weights = slopes * stddevs
     return [*map(Term, terms, means.tolist(), stddevs.tolist(), weights.tolist()), intercept]
 
 
-def _pooled_moments(groups: Sequence[Row], encoding: Encoding) -> tuple[np.ndarray, np.ndarray]:
-    """Each slot's mean and sample standard deviation. Categories do not vary within a group."""
-    sizes = np.array([group.row_count for group in groups])
-    group_means = np.array([group.means + encoding.one_hot(group) for group in groups])
-    means = sizes @ group_means / sizes.sum()
-    squares = sizes @ (group_means - means) ** 2
-    squares[: len(NUMERIC_INPUTS)] += sizes @ [group.variances for group in groups]
-    return means, np.sqrt(squares / (sizes.sum() - 1))
+def _pooled_moments(groups: Sequence[Row]) -> tuple[np.ndarray, np.ndarray]:
+    """Each slot's mean and sample standard deviation: first the numbers, then the indicators."""
+    rows = sum(group.row_count for group in groups)
+    weights = np.array([group.row_count / rows for group in groups])
+    means = weights @ [group.means for group in groups]
+    variances = weights @ [group.variances + (group.means - means) ** 2 for group in groups]
+    counts = [count for name in CATEGORY_INPUTS for count in label_counts(groups, name).values()]
+    shares = np.array(counts) / rows
+    variances = np.append(variances, shares * (1 - shares))
+    return np.append(means, shares), np.sqrt(variances * rows / (rows - 1))

@@ -7,7 +7,7 @@ is a set of built-in expressions that the optimizer can see through.
 
 from collections import Counter
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -50,12 +50,6 @@ class Encoding:
         """The slots that one model input fills."""
         return [slot for slot, owner in enumerate(self.slot_inputs) if owner == name]
 
-    def one_hot(self, row: Row) -> list[float]:
-        """The unscaled category slots of a row with ``txn_type`` and ``from_to``."""
-        return [
-            float(row[name] == label) for name in CATEGORY_INPUTS for label in self.labels(name)
-        ]
-
     def scale(self, slot: int, value: float | Column) -> float | Column:
         """Map the slot's training range onto 0 to 1. Values outside it are not clamped."""
         low, high = self.slot_min[slot], self.slot_max[slot]
@@ -126,16 +120,23 @@ def of_each_number(aggregate: str) -> Column:
 
 def encoding_of(groups: Sequence[Row]) -> Encoding:
     """The encoding of the rows that ``category_groups`` has summarised."""
-    encoding = Encoding(*(_labels_by_frequency(groups, name) for name in CATEGORY_INPUTS), (), ())
+    labels = {name: tuple(label_counts(groups, name)) for name in CATEGORY_INPUTS}
     complete = [group for group in groups if group.complete]
-    lows = zip(*(group.lows + encoding.one_hot(group) for group in complete))
-    highs = zip(*(group.highs + encoding.one_hot(group) for group in complete))
-    return replace(encoding, slot_min=tuple(map(min, lows)), slot_max=tuple(map(max, highs)))
-
-
-def _labels_by_frequency(groups: Sequence[Row], category: str) -> tuple[str, ...]:
+    if not complete:
+        return Encoding(*labels.values(), (), ())
+    lows = [*map(min, zip(*(group.lows for group in complete)))]
+    highs = [*map(max, zip(*(group.highs for group in complete)))]
+    for name, known in labels.items():
+        seen = {group[name] for group in complete}
+        lows += (float(seen == {label}) for label in known)
+        highs += (float(label in seen) for label in known)
+    return Encoding(*labels.values(), tuple(lows), tuple(highs))
+
+
+def label_counts(groups: Sequence[Row], category: str) -> dict[str, int]:
+    """The rows of each non-null value, by falling count and then text."""
     counts: Counter[str] = Counter()
     for group in groups:
         if group[category] is not None:
             counts[group[category]] += group.row_count
-    return tuple(sorted(counts, key=lambda label: (-counts[label], label)))
+    return dict(sorted(counts.items(), key=lambda item: (-item[1], item[0])))

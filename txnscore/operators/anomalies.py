@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnscore.errors import TrainingError
-from txnscore.frames import computed_once, literal_array
+from txnscore.frames import computed_once, literal_array, union_all
 from txnscore.functions.metrics import sums
 from txnscore.operators.joins import lookup_join
 from txnscore.workspace import Stored, store
@@ -21,6 +21,9 @@ from txnscore.workspace import Stored, store
 # A bin or a type that normal traffic never had is treated as if it had this many rows.
 _UNSEEN_ROWS = 0.5
 
+# A type with fewer rows has no habits of its own, and is held against those of all traffic.
+_MIN_TYPE_ROWS = 100
+
 # Every trait's bin lies between this number and its negative.
 _LAST_BIN = 64
 
@@ -51,22 +54,32 @@ REASONS = (*TRAITS, "txn_type")
 
 
 class NormalTraffic(NamedTuple):
-    """The bin surprises of each type, and those of all traffic for types that are new."""
+    """The bin surprises of each type, and those of all traffic for the rare types."""
 
     by_type: Stored
     overall: list[float]
     row_count: int
 
 
-def learn_normal_traffic(normal: DataFrame) -> NormalTraffic:
-    """Count the bins of scorable rows that are taken to be normal."""
+def learn_normal_traffic(normal: DataFrame, live: DataFrame) -> NormalTraffic:
+    """Count the bins of scorable rows that are taken to be normal.
+
+    Types that those rows lack are learnt from the ``live`` ones. Otherwise every transaction of a
+    newly launched product would stand out.
+    """
     traits = F.posexplode(F.array(*map(F.expr, TRAITS.values()))).alias("trait_no", "bin")
-    bins = normal.select("txn_type", traits)
+    bins = union_all(
+        rows.select(F.lit(is_live).alias("is_live"), "txn_type", traits)
+        for rows, is_live in ((normal, False), (live, True))
+    )
     counts = store(bins.groupBy(*bins.columns).count()).frame.select("*", _type_key())
-    overall = _surprises(counts.groupBy("trait_no", "bin").agg(*sums("count"))).first()
+    past = counts.where("NOT is_live")
+    overall = _surprises(past.groupBy("trait_no", "bin").agg(*sums("count"))).first()
     if not overall.type_rows:
         raise TrainingError("There are no scorable rows to learn normal traffic from")
-    by_type = store(_surprises(counts, "type_key"))
+    learnt = past.unionByName(counts.join(past, "type_key", "anti"))
+    own = F.expr(f"if(type_rows >= {_MIN_TYPE_ROWS}, surprises, NULL)")
+    by_type = store(_surprises(learnt, "type_key").withColumn("surprises", own))
     return NormalTraffic(by_type, overall.surprises, overall.type_rows)
 
 
@@ -96,7 +109,7 @@ def unusual_transactions(
     transactions: DataFrame, normal_rows: DataFrame, unusual_share: float = 0.005
 ) -> DataFrame:
     """The scored rows above the ``threshold`` that only ``unusual_share`` of normal rows pass."""
-    normal = learn_normal_traffic(normal_rows)
+    normal = learn_normal_traffic(normal_rows, transactions)
     threshold = _threshold(with_anomaly_score(normal_rows, normal), unusual_share)
     scored = with_anomaly_score(transactions, normal).withColumn("threshold", F.lit(threshold))
     return scored.where("anomaly_score > threshold")
