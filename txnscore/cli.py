@@ -104,7 +104,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
     def command(name: str, run: Callable, described_by: Callable | None = None, **required: str):
-        summary = inspect.getdoc(described_by or run).splitlines()[0].replace("``", "")
+        summary = _summary(described_by or run)
         added = commands.add_parser(name, help=summary, description=summary)
         added.set_defaults(run=run)
         for option, meaning in required.items():
@@ -147,11 +147,18 @@ def _parser() -> argparse.ArgumentParser:
         )
 
     report = command("report", _report, data="folder that holds the tables")
-    report.add_argument("name", choices=all_queries(), metavar="NAME", help="one of: %(choices)s")
+    queries = all_queries()
+    report.formatter_class = argparse.RawDescriptionHelpFormatter
+    report.epilog = "\n".join(f"{name}\n    {_summary(query)}" for name, query in queries.items())
+    report.add_argument("name", choices=queries, metavar="NAME", help="one of the queries below")
     report.add_argument("--output", metavar="LOCATION", help="new table; else rows are shown")
     return parser
 
 
+def _summary(function: Callable) -> str:
+    return inspect.getdoc(function).splitlines()[0].replace("``", "")
+
+
 def _add_forest_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--trees", type=int, default=ForestSettings.tree_count)
     parser.add_argument("--depth", type=int, default=ForestSettings.max_depth)

@@ -55,7 +55,7 @@ def fit_boosted_model(
     rows: DataFrame, tree_count: int = 20, max_depth: int = 5, seed: int = DEFAULT_SEED
 ) -> BoostedModel:
     """Boost trees with logistic loss."""
-    encoding, _, vectors = training_set(rows, trees_at_once=1)
+    encoding, _, vectors = training_set(rows, tree_count)
     trees = GBTClassifier(maxIter=tree_count, maxDepth=max_depth, seed=seed).fit(vectors)
     return BoostedModel(encoding, trees)
 

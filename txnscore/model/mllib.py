@@ -11,6 +11,9 @@ from txnscore.functions.draws import DEFAULT_SEED
 from txnscore.model.forest import Node, Tree
 from txnscore.workspace import temporary_folder
 
+# From this depth on, remembering each row's nodes between levels is worth the memory it takes.
+_DEEP_TREE = 7
+
 # The part of MLlib's saved forest that a FraudModel needs.
 _SAVED_NODES = (
     "treeID int, nodeData struct<id int, impurityStats array<double>, leftChild int,"
@@ -36,6 +39,7 @@ class ForestSettings:
             maxBins=self.max_bins,
             featureSubsetStrategy="sqrt",
             seed=self.seed,
+            cacheNodeIds=self.max_depth >= _DEEP_TREE,
         )
 
 

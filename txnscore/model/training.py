@@ -38,7 +38,7 @@ class TrainingSet(NamedTuple):
     vectors: DataFrame
 
 
-def training_set(rows: DataFrame, trees_at_once: int) -> TrainingSet:
+def training_set(rows: DataFrame, tree_count: int) -> TrainingSet:
     """Fit an encoding on the labelled rows and checkpoint the vectors of the complete ones."""
     with cached(rows.where(is_labelled()).select("row_id", "is_fraud", *MODEL_INPUTS)) as labelled:
         counts = {"legit": F.count_if(is_legit()), "fraud": F.count_if(is_fraud())}
@@ -46,19 +46,19 @@ def training_set(rows: DataFrame, trees_at_once: int) -> TrainingSet:
         legit, fraud = (sum(group[name] for group in groups if group.complete) for name in counts)
         classes, encoding = ClassCounts(legit, fraud, unlabelled=0), encoding_of(groups)
         classes.require_both()
-        laid_out = in_fixed_order(labelled.where(is_complete()), classes.labelled, trees_at_once)
+        laid_out = in_fixed_order(labelled.where(is_complete()), classes.labelled, tree_count)
         features = array_to_vector(encoding.scaled_vector()).alias("features")
         vectors = checkpointed(laid_out.select(features, two_class_label()))
         return TrainingSet(encoding, classes, vectors)
 
 
-def in_fixed_order(rows: DataFrame, row_count: int, trees_at_once: int) -> DataFrame:
+def in_fixed_order(rows: DataFrame, row_count: int, tree_count: int) -> DataFrame:
     """Partition and order training rows by ``row_id``.
 
     MLlib bootstraps by partition and position. With this layout the model depends on the rows
     alone, and not on the input's files, the cluster's size or a recomputed task.
     """
-    worthwhile = math.ceil(row_count * trees_at_once / _MIN_VISITS_PER_PARTITION)
+    worthwhile = math.ceil(row_count * tree_count / _MIN_VISITS_PER_PARTITION)
     waves = math.ceil(row_count / (_MIN_PARTITIONS * _MAX_ROWS_PER_PARTITION))
     partitions = min(worthwhile, waves * _MIN_PARTITIONS)
     return rows.repartition(partitions, "row_id").sortWithinPartitions("row_id")

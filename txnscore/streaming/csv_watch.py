@@ -14,7 +14,7 @@ from txnscore.sources.line_files import as_csv_lines, watch_lines
 from txnscore.sources.model_store import load_model
 from txnscore.sources.stream_tables import AppendTable
 from txnscore.streaming.feed import Pace, require_own_outputs
-from txnscore.workspace import temporary_folder
+from txnscore.workspace import cached, temporary_folder
 
 
 def start_csv_scorer(
@@ -36,7 +36,7 @@ def start_csv_scorer(
     columns = "file_name", *FIELD_COLUMNS, *SCORE_COLUMNS, *extra
 
     def score_files(lines: DataFrame, batch_id: int) -> None:
-        with temporary_folder(spark, "headers") as scratch:
+        with cached(lines), temporary_folder(spark, "headers") as scratch:
             records = with_features(before_filters(parse_records(as_csv_lines(lines), scratch)))
             AppendTable(output).append(score(records, model).select(*columns), batch_id)
 
