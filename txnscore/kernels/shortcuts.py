@@ -23,7 +23,7 @@ def lowest_ranked_contacts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
         ranks[a], ranks[b] = links["a_rank"].to_numpy(), links["b_rank"].to_numpy()
         by_rank = np.argsort(ranks)
         place = np.argsort(by_rank)
-        lowest = by_rank[_smallest_connected(len(accounts), place[a], place[b])[place]]
+        lowest = by_rank[smallest_connected(len(accounts), place[a], place[b])[place]]
         yield pa.record_batch(
             {"account": accounts, "contact": accounts.take(lowest), "rank": ranks[lowest]}
         )
@@ -47,7 +47,7 @@ def onward_arrivals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         ends = sent.cumsum()
         arrival, improved = given.copy(), np.flatnonzero(given < _NEVER)
         while len(improved):
-            leaving = by_sender[_ranges(ends[improved], sent[improved])]
+            leaving = by_sender[ranges(ends[improved], sent[improved])]
             in_time = leaving[arrival[sender[leaving]] <= leave_by[leaving]]
             sooner = in_time[step[in_time] < arrival[receiver[in_time]]]
             np.minimum.at(arrival, receiver[sooner], step[sooner])
@@ -77,7 +77,7 @@ def _numbered(a: pa.ChunkedArray, b: pa.ChunkedArray) -> tuple[pa.Array, np.ndar
     return encoded.dictionary, positions[: len(a)], positions[len(a) :]
 
 
-def _smallest_connected(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+def smallest_connected(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """For each number below ``count``, the smallest one that the links connect it to."""
     smallest = np.arange(count)
     while len(a):
@@ -89,6 +89,6 @@ def _smallest_connected(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return smallest
 
 
-def _ranges(ends: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def ranges(ends: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The numbers from ``end - length`` up to ``end``, for all the pairs one after another."""
     return np.repeat(ends - lengths.cumsum(), lengths) + np.arange(lengths.sum())

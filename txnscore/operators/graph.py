@@ -65,21 +65,21 @@ def money_trail(history: DataFrame) -> DataFrame:
 def connected_components(links: DataFrame) -> DataFrame:
     """Map each ``account`` of the links ``a``-``b`` to the one that stands for its ``component``.
 
-    An account that is only linked to itself is left out. The method is randomised contraction
-    (Boegeholz et al., ICDE 2020): every account merges into its contact of lowest random rank,
-    which shrinks even a long chain by a constant factor in each pass.
+    Accounts may be names or numbers, and one that is only linked to itself is left out. The method
+    is randomised contraction (Boegeholz et al., ICDE 2020): every account merges into its contact
+    of lowest random rank, which shrinks even a long chain by a constant factor in each pass.
     """
     with temporary_folder(links.sparkSession, "links") as scratch:
         remaining = store(_simple_links(links), scratch)
         merges: list[Stored] = []
         while remaining.row_count or not merges:
-            targets = store(_merge_targets(remaining, pass_no=len(merges)))
-            remaining = store(_simple_links(_renamed(remaining.frame, targets, "a", "b")), scratch)
+            targets = store(_merge_targets(remaining, pass_no=len(merges)), scratch)
+            remaining = store(_simple_links(_renamed(remaining, targets, "a", "b")), scratch)
             merges.append(targets)
-    components = merges.pop()
-    for earlier in reversed(merges):
-        components = store(_renamed(earlier.frame, components, "component"))
-    return components.frame
+        components = merges.pop()
+        for earlier in reversed(merges):
+            components = store(_renamed(earlier, components, "component"), scratch)
+        return store(components.frame).frame
 
 
 def earliest_arrivals(starts: Stored, transfers: DataFrame) -> DataFrame:
@@ -175,18 +175,20 @@ def _simple_links(links: DataFrame) -> DataFrame:
 def _merge_targets(links: Stored, pass_no: int) -> DataFrame:
     """Each account's known contact, or itself, with the lowest rank. Every pass ranks anew."""
     ranks = (f"xxhash64({pass_no}, {end}) AS {end}_rank" for end in "ab")
+    account_type = dict(links.frame.dtypes)["a"]
+    contacts = f"account {account_type}, contact {account_type}, rank bigint"
     return (
         links.frame.coalesce(_chunk_count(links))
         .selectExpr("a", "b", *ranks)
-        .mapInArrow(shortcuts.lowest_ranked_contacts, "account string, contact string, rank bigint")
+        .mapInArrow(shortcuts.lowest_ranked_contacts, contacts)
         .groupBy("account")
         .agg(F.min_by("contact", "rank").alias("component"))
     )
 
 
-def _renamed(rows: DataFrame, targets: Stored, *columns: str) -> DataFrame:
+def _renamed(rows: Stored, targets: Stored, *columns: str) -> DataFrame:
     """Replace the accounts in ``columns`` by their components, where they have one."""
-    renamed = rows
+    renamed = rows.frame
     for column in columns:
         table = targets.select(f"account AS {column}", "component AS target")
         joined = lookup_join(renamed, table, [column], keys_as_in=rows)

@@ -1,5 +1,6 @@
 """A many-to-one join that stays balanced when one key holds a large share of the rows."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -11,25 +12,42 @@ from txnscore.workspace import Stored, store
 BROADCAST_LIMIT_SETTING = "spark.txnscore.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
+_UNHASHABLE = re.compile("map<|variant")
+
 
 def lookup_join(
     rows: DataFrame,
     lookup: Stored,
     keys: Sequence[str],
     how: str = "left",
-    keys_as_in: DataFrame | None = None,
+    keys_as_in: DataFrame | Stored | None = None,
 ) -> DataFrame:
     """Join ``rows`` ("left" or "inner") to a table that holds each key at most once.
 
-    The table is broadcast if its measured size is within the limit. Otherwise both sides are
-    shuffled: the rows of a busy key are dealt into lanes, and its table row is copied to each.
-    Finding those keys reads the rows again, or ``keys_as_in`` if that has them more cheaply.
+    The table is broadcast if its measured size is within the limit, and a ``laned_join`` otherwise.
     """
-    if _fits_broadcast(lookup):
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup.frame), list(keys), how)
+    return laned_join(rows, lookup.frame, keys, how, keys_as_in)
+
+
+def laned_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    keys_as_in: DataFrame | Stored | None = None,
+) -> DataFrame:
+    """The same join with both sides shuffled.
+
+    The rows of a busy key are dealt into lanes, and its table row is copied to each. Finding those
+    keys reads the rows again, or ``keys_as_in`` if that has them more cheaply.
+    """
     lanes = find_lanes(rows if keys_as_in is None else keys_as_in, keys)
-    table = lookup.frame.withColumn("lane", lanes.every()).hint("merge")
-    dealt = rows.withColumn("lane", lanes.one(*rows.columns))
+    table = lookup.withColumn("lane", lanes.every()).hint("merge")
+    hashable = (name for name, sql_type in rows.dtypes if not _UNHASHABLE.search(sql_type))
+    # The partition spreads identical rows, and unlike a row's position it is the same on a retry.
+    dealt = rows.withColumn("lane", lanes.one(*hashable, F.spark_partition_id()))
     return dealt.join(table, [*keys, "lane"], how).drop("lane")
 
 
@@ -38,13 +56,14 @@ def narrowed_to(lookup: Stored, rows: DataFrame, keys: Sequence[str], scratch: s
 
     The rows' keys go to the table, which is then scanned where it lies instead of being shuffled.
     """
-    if _fits_broadcast(lookup):
+    if fits_broadcast(lookup):
         return lookup
     wanted = store(rows.select(*keys).distinct(), scratch)
     return store(lookup_join(lookup.frame, wanted, keys, "inner"), scratch)
 
 
-def _fits_broadcast(table: Stored) -> bool:
+def fits_broadcast(table: Stored) -> bool:
+    """Whether the table's measured size is within the session's limit for broadcasts."""
     settings = table.frame.sparkSession.conf
     limit = settings.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
     return table.byte_count <= int(limit)

@@ -7,6 +7,9 @@ from math import ceil, log2
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txnscore.frames import shuffle_partitions
+from txnscore.workspace import Stored
+
 # A key is split until a lane holds at most this part of an average shuffle partition.
 _LANES_PER_PARTITION = 4
 
@@ -21,7 +24,7 @@ class Lanes:
     is_busy: Column
     count: Column
 
-    def one(self, *columns: str) -> Column:
+    def one(self, *columns: str | Column) -> Column:
         """The row's own lane. It follows from ``columns``, so every attempt picks the same one."""
         return F.pmod(F.hash(*columns), self.count)
 
@@ -30,14 +33,15 @@ class Lanes:
         return F.explode(F.sequence(F.lit(0), self.count - 1))
 
 
-def find_lanes(rows: DataFrame, keys: Sequence[str]) -> Lanes:
+def find_lanes(rows: DataFrame | Stored, keys: Sequence[str]) -> Lanes:
     """Give each key as many lanes as its share of the rows needs; most keys get one.
 
     Shares are estimated from a sample. That decides how work is spread, never what is computed.
     Each busy key holds a minimum share, so there are no more than a few per shuffle partition.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    lane_rows = max(rows.count() / partitions / _LANES_PER_PARTITION, _SAMPLE_ROWS_PER_LANE)
+    rows, row_count = rows[:2] if isinstance(rows, Stored) else (rows, rows.count())
+    lane_count = shuffle_partitions(rows) * _LANES_PER_PARTITION
+    lane_rows = max(row_count / lane_count, _SAMPLE_ROWS_PER_LANE)
     key_hash = f"xxhash64({', '.join(keys)})"
     busy = (
         rows.select(*keys)

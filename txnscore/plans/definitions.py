@@ -9,10 +9,10 @@ from pathlib import Path
 
 
 class SqlDefinitions:
-    """The ``.sql`` files of this package, and of any further folders, by name."""
+    """The ``.sql`` files of the library, and of any further folders, by name."""
 
     def __init__(self, *more_folders: Path):
-        folders = Path(__file__).parent, *more_folders
+        folders = Path(__file__).parents[1], *more_folders
         self._files = {file.stem: file for folder in folders for file in folder.rglob("*.sql")}
 
     def __contains__(self, name: str) -> bool:

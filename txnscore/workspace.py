@@ -63,17 +63,22 @@ def store(frame: DataFrame, scratch: str | None = None) -> Stored:
 
     The table lasts as long as the application, or as the ``temporary_folder`` given as ``scratch``.
     """
-    spark = frame.sparkSession
-    location = f"{scratch}/{uuid.uuid4().hex}" if scratch else new_folder(spark, "table")
     size = Observation()
     measures = F.count("*").alias("rows"), F.sum(_row_bytes(frame)).alias("bytes")
-    frame.observe(size, *measures).write.parquet(location)
+    table = written(frame.observe(size, *measures), scratch)
+    measured = size.get
+    return Stored(table, measured["rows"], measured["bytes"] or 0)
+
+
+def written(frame: DataFrame, scratch: str | None = None) -> DataFrame:
+    """Like ``store``, for a table whose size nobody needs to know."""
+    spark = frame.sparkSession
+    location = f"{scratch}/{uuid.uuid4().hex}" if scratch else new_folder(spark, "table")
+    frame.write.parquet(location)
     if not scratch:
         file_system, path = filesystem.resolve(spark, location)
         file_system.deleteOnExit(path)
-    measured = size.get
-    table = spark.read.schema(frame.schema).parquet(location)
-    return Stored(table, measured["rows"], measured["bytes"] or 0)
+    return spark.read.schema(frame.schema).parquet(location)
 
 
 def checkpointed(frame: DataFrame) -> DataFrame:
