@@ -1,11 +1,14 @@
 """Other ways to train, judged on held-out rows or against a direct solution."""
 
+from unittest.mock import Mock
+
 import numpy as np
 import pytest
 
 from tests import brute_force
-from tests.builders import history, learnable_transactions, transaction
+from tests.builders import AMOUNT_MODEL, history, learnable_transactions, transaction
 from txnscore.frames import small_frame
+from txnscore.model import validation
 from txnscore.model.calibration import recalibrate
 from txnscore.model.challengers import fit_logistic_baseline
 from txnscore.model.validation import backtest
@@ -42,6 +45,18 @@ def test_the_backtest_never_looks_ahead_and_skips_a_past_without_frauds(spark):
     assert known < scores([*rows, *future])
 
 
+@pytest.mark.parametrize("frauds", [1, 3])
+def test_a_past_with_few_frauds_is_still_sampled_one_to_one(spark, monkeypatch, frauds):
+    monkeypatch.setattr(validation, "fit_model", fit := Mock(return_value=AMOUNT_MODEL))
+    sizes = []
+    for unlabelled in range(0, 800, 100):
+        padding = [transaction(step=None)] * unlabelled
+        rows = [*padding, *[transaction(is_fraud=1)] * frauds, *[transaction()] * 99]
+        backtest(history(spark, rows), [100])
+        sizes.append(count_classes(fit.call_args.args[0]).legit)
+    assert min(sizes) >= 1 and np.mean(sizes) < frauds + 1.5
+
+
 def test_class_weights_catch_frauds_without_undersampling(spark, medium_dir, usable_rows):
     scored = experiments.class_weighted_forest(spark, medium_dir)
     assert count_classes(scored) == count_classes(usable_rows.where("step >= 504"))

@@ -29,10 +29,20 @@ class Node(NamedTuple):
         """Whether rows end here."""
         return self.slot == NO_POSITION
 
+    @property
+    def weight(self) -> float:
+        """The training rows that reached this node."""
+        return self.legit_weight + self.fraud_weight
+
     @property
     def share(self) -> float:
-        """The fraud share of the training rows that reached this node."""
-        return self.fraud_weight / (self.legit_weight + self.fraud_weight)
+        """The fraud share of those rows."""
+        return self.fraud_weight / self.weight
+
+    @property
+    def gini(self) -> float:
+        """The impurity of those rows."""
+        return 2 * self.share * self.legit_weight / self.weight
 
 
 class Move(NamedTuple):
@@ -70,22 +80,6 @@ class Tree(NamedTuple):
             for child, went_left in ((node.right_pos, False), (node.left_pos, True)):
                 pending.append((child, (*moves, Move(node, self.nodes[child], went_left))))
 
-    def cut_to_depth(self, depth: int) -> "Tree":
-        """The same tree with its nodes at ``depth`` turned into leaves."""
-        kept: list[Node] = []
-
-        def keep(position: int, levels_left: int) -> int:
-            node, new_position = self.nodes[position], len(kept)
-            kept.append(Node.leaf(node.legit_weight, node.fraud_weight))
-            if levels_left and not node.is_leaf:
-                left = keep(node.left_pos, levels_left - 1)
-                right = keep(node.right_pos, levels_left - 1)
-                kept[new_position] = node._replace(left_pos=left, right_pos=right)
-            return new_position
-
-        keep(0, depth)
-        return Tree(self.tree_id, tuple(kept))
-
 
 @dataclass(frozen=True)
 class FraudModel:
@@ -103,12 +97,3 @@ class FraudModel:
     def renamed(self, name: str) -> "FraudModel":
         """The same model under another name."""
         return replace(self, name=name)
-
-    def cut_to(self, tree_count: int, max_depth: int) -> "FraudModel":
-        """The smaller forest inside this one.
-
-        Trees are grown independently and each split is chosen greedily, so the first trees cut at
-        a depth are a fit of that smaller setting in their own right.
-        """
-        trees = tuple(tree.cut_to_depth(max_depth) for tree in self.trees[:tree_count])
-        return replace(self, trees=trees)

@@ -15,9 +15,6 @@ from txnscore.model.training import fit_concurrently, fit_model
 from txnscore.operators.evaluation import confusion_by_model
 from txnscore.operators.sampling import balance_classes, count_classes
 
-# A past with only a few frauds keeps about this many legit rows, or chance might keep none at all.
-_MIN_LEGIT_ROWS = 12
-
 
 def cross_validate(
     rows: DataFrame,
@@ -28,34 +25,27 @@ def cross_validate(
 ) -> DataFrame:
     """Weighted F1 over the folds for every forest size and depth; ``chosen`` marks the best.
 
-    A fold needs one fit, not one per setting: the largest forest contains all the smaller ones (see
-    ``FraudModel.cut_to``). Ties go to fewer trees, then to less depth.
+    Every setting is fitted on every fold. Ties go to fewer trees, then to less depth.
     """
-    spark = rows.sparkSession
-    grid = {f"{trees} x {depth}": (trees, depth) for trees, depth in product(tree_counts, depths)}
-    largest = ForestSettings(max(tree_counts), max(depths), seed=seed)
     fold_no = random_group("fold", folds, seed)
 
-    def held_out_counts(fold: int) -> DataFrame:
-        fitted = fit_model(rows.where(fold_no != fold), settings=largest)
-        models = [fitted.cut_to(*setting).renamed(name) for name, setting in grid.items()]
-        scored = score_with_each(rows.where(fold_no == fold), models)
-        return scored.groupBy("model_name").agg(*confusion_counts())
+    def held_out_counts(trial: tuple[int, int, int]) -> tuple:
+        trees, depth, fold = trial
+        settings = ForestSettings(trees, depth, seed=seed)
+        model = fit_model(rows.where(fold_no != fold), settings=settings)
+        counts = score(rows.where(fold_no == fold), model).agg(*confusion_counts()).first()
+        return trees, depth, *counts
 
-    counts = union_all(fit_concurrently(spark, held_out_counts, range(folds)))
-    settings = small_frame(
-        spark,
-        [(name, *setting) for name, setting in grid.items()],
-        "model_name string, tree_count int, max_depth int",
-    )
+    spark, trials = rows.sparkSession, product(tree_counts, depths, range(folds))
+    schema = ", ".join(["tree_count int", "max_depth int", *(f"{n} bigint" for n in OUTCOMES)])
+    counts = small_frame(spark, fit_concurrently(spark, held_out_counts, trials), schema)
     f1 = metric("weighted_f1")
     # Summing in sorted order gives equal scores equal means, whichever fold arrives first.
     total = F.aggregate(F.array_sort(F.collect_list(f1)), F.lit(0.0), lambda a, b: a + b)
     mean = total / F.count(f1)
     best_first = Window.orderBy(F.desc("mean_f1"), "tree_count", "max_depth")
     return (
-        counts.join(settings, "model_name")
-        .groupBy("tree_count", "max_depth")
+        counts.groupBy("tree_count", "max_depth")
         .agg(
             F.least(F.greatest(mean, F.min(f1)), F.max(f1)).alias("mean_f1"),
             F.min(f1).alias("min_f1"),
@@ -84,8 +74,7 @@ def backtest(rows: DataFrame, cutoff_steps: Sequence[int]) -> DataFrame:
         classes = count_classes(past)
         if not classes.has_both:
             return no_scores
-        legit_per_fraud = max(1, _MIN_LEGIT_ROWS / classes.fraud)
-        model = fit_model(balance_classes(past, legit_per_fraud, classes=classes))
+        model = fit_model(balance_classes(past, classes=classes, keep_both=True))
         scored = score(later if end is None else later.where(step < end), model)
         return scored.withColumn("cutoff_step", F.lit(cutoff)).select(no_scores.columns)
 

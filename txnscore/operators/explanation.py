@@ -154,4 +154,4 @@ def _slot_owners(model: FraudModel) -> list[int]:
 
 def _impurity(node: Node) -> float:
     """The node's Gini impurity times the weight of its rows."""
-    return 2 * node.legit_weight * node.share
+    return node.gini * node.weight

@@ -2,12 +2,12 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnscore.errors import TrainingError
 from txnscore.functions.draws import DEFAULT_SEED, uniform_draw
-from txnscore.functions.features import is_fraud, is_legit
+from txnscore.functions.features import is_fraud, is_labelled, is_legit
 
 TRAIN_SHARE = 0.8
 FRAUD_SAMPLE_SIZE = 100
@@ -39,11 +39,22 @@ class ClassCounts(NamedTuple):
             )
 
 
+def class_tallies() -> list[Column]:
+    """The aggregates whose values make up ``ClassCounts``."""
+    unlabelled = ~F.coalesce(is_labelled(), F.lit(False))
+    conditions = is_legit(), is_fraud(), unlabelled
+    return [F.count_if(holds).alias(name) for name, holds in zip(ClassCounts._fields, conditions)]
+
+
 def count_classes(rows: DataFrame) -> ClassCounts:
     """Count both classes in one pass."""
-    counts = rows.agg(F.count_if(is_legit()), F.count_if(is_fraud()), F.count("*"))
-    legit, fraud, total = counts.first()
-    return ClassCounts(legit, fraud, total - legit - fraud)
+    return ClassCounts(*rows.agg(*class_tallies()).first())
+
+
+def is_drawn_legit(classes: ClassCounts, seed: int, legit_per_fraud: float = 1) -> Column:
+    """Whether a row is one of the legit ones that balance the frauds."""
+    chance = legit_per_fraud * classes.fraud / classes.legit
+    return (uniform_draw("balance", seed) < chance) & is_legit()
 
 
 def balance_classes(
@@ -51,17 +62,22 @@ def balance_classes(
     legit_per_fraud: float = 1,
     seed: int = DEFAULT_SEED,
     classes: ClassCounts | None = None,
+    keep_both: bool = False,
 ) -> DataFrame:
     """Keep every fraud and about ``legit_per_fraud`` random legit rows for each.
 
     Unlabelled rows are dropped. With an empty class there is nothing to balance, and the rows come
-    back as they are. Pass ``classes`` if they are already counted.
+    back as they are. Pass ``classes`` if they are already counted. With very few frauds chance may
+    draw no legit row at all; ``keep_both`` then keeps the one that came closest.
     """
     classes = classes or count_classes(rows)
     if not classes.has_both:
         return rows
-    chance = legit_per_fraud * classes.fraud / classes.legit
-    return rows.where(is_fraud() | (is_legit() & (uniform_draw("balance", seed) < chance)))
+    drawn = is_drawn_legit(classes, seed, legit_per_fraud)
+    if keep_both and rows.where(drawn).isEmpty():
+        closest = rows.where(is_legit()).orderBy(uniform_draw("balance", seed)).first()
+        drawn = F.col("row_id") == closest.row_id
+    return rows.where(is_fraud() | drawn)
 
 
 def with_split(
