@@ -185,6 +185,18 @@ def test_a_newly_launched_type_is_held_against_its_own_habits(spark):
     assert 0 in unusual and len(unusual) < 25
 
 
+def test_a_type_s_own_habits_take_over_gradually(spark):
+    sizes = 1, 98, 99, 100, 101, 5000
+    odd = [transaction(txn_type=f"NEW{size}", amount=9e6) for size in sizes for _ in range(size)]
+    past, traffic = (scorable(history(spark, rows)) for rows in (ordinary_traffic(9000, 0), odd))
+    normal = anomalies.learn_normal_traffic(past, traffic)
+    scored = anomalies.with_anomaly_score(traffic, normal).select("txn_type", "anomaly_score")
+    scores = dict(scored.distinct().collect())
+    lone, *around_100, common = (scores[f"NEW{size}"] for size in sizes)
+    assert lone > max(around_100) and min(around_100) > common
+    assert max(around_100) - min(around_100) < 0.3
+
+
 def test_anomalies_are_few_and_none_of_them_is_an_alert(spark, medium_dir):
     rows = QUERIES["unlabelled_anomaly_scores"](spark, medium_dir).collect()
     assert 0 < len(rows) < 0.02 * inputs.live_traffic(spark, medium_dir).count()

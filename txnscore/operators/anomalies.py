@@ -2,13 +2,15 @@
 
 The score is a histogram-based outlier score (Goldstein and Dengel, KI 2012), taken per transaction
 type. Each trait of a transaction falls in a bin, and the bin's *surprise* is the log of how much
-rarer it is in normal traffic than the trait's commonest bin. Beyond the range of normal traffic,
-each further bin counts as half as likely again. A row's score is the sum of these surprises and
-that of its type. Learning is one aggregation, and the largest surprise is the reason.
+rarer it is in normal traffic than the trait's commonest bin. A type's histogram is shrunk towards
+that of all traffic, in which each bin beyond the range seen is half as likely again. A row's score
+is the sum of these surprises and that of its type. Learning is one aggregation, and the largest
+surprise is the reason.
 """
 
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,11 +23,12 @@ from txnscore.workspace import Stored, store
 # A bin or a type that normal traffic never had is treated as if it had this many rows.
 _UNSEEN_ROWS = 0.5
 
-# A type with fewer rows has no habits of its own, and is held against those of all traffic.
-_MIN_TYPE_ROWS = 100
+# Each type's histogram starts out as so many rows of all traffic. Its own take over gradually.
+_PRIOR_ROWS = 500
 
 # Every trait's bin lies between this number and its negative.
 _LAST_BIN = 64
+_BINS = range(-_LAST_BIN, _LAST_BIN + 1)
 
 
 def _magnitude(value: str) -> str:
@@ -54,7 +57,7 @@ REASONS = (*TRAITS, "txn_type")
 
 
 class NormalTraffic(NamedTuple):
-    """The bin surprises of each type, and those of all traffic for the rare types."""
+    """The bin surprises of each type, and those of all traffic for an unknown type."""
 
     by_type: Stored
     overall: list[float]
@@ -74,20 +77,21 @@ def learn_normal_traffic(normal: DataFrame, live: DataFrame) -> NormalTraffic:
     )
     counts = store(bins.groupBy(*bins.columns).count()).frame.select("*", _type_key())
     past = counts.where("NOT is_live")
-    overall = _surprises(past.groupBy("trait_no", "bin").agg(*sums("count"))).first()
-    if not overall.type_rows:
+    totals = past.groupBy("trait_no", "bin").agg(*sums("count")).collect()
+    if not totals:
         raise TrainingError("There are no scorable rows to learn normal traffic from")
+    filled = [{b: rows for no, b, rows in totals if no == trait} for trait in range(len(TRAITS))]
+    shares = np.array([_overall_shares(histogram) for histogram in filled])
     learnt = past.unionByName(counts.join(past, "type_key", "anti"))
-    own = F.expr(f"if(type_rows >= {_MIN_TYPE_ROWS}, surprises, NULL)")
-    by_type = store(_surprises(learnt, "type_key").withColumn("surprises", own))
-    return NormalTraffic(by_type, overall.surprises, overall.type_rows)
+    overall = np.log(shares.max(axis=1, keepdims=True) / shares).ravel().tolist()
+    return NormalTraffic(store(_surprises(learnt, shares)), overall, sum(filled[0].values()))
 
 
 def with_anomaly_score(transactions: DataFrame, normal: NormalTraffic) -> DataFrame:
     """Add ``anomaly_score``, 0 or more, and the ``main_reason`` for it to scorable rows."""
     overall = literal_array(normal.overall, "double")
     lookups = [
-        f"get(surprises, ({sql}) + {trait_no * (2 * _LAST_BIN + 1) + _LAST_BIN})"
+        f"get(surprises, ({sql}) + {trait_no * len(_BINS) + _LAST_BIN})"
         for trait_no, sql in enumerate(TRAITS.values())
     ]
     lookups.append(f"ln({normal.row_count} / coalesce(type_rows, {_UNSEEN_ROWS}D))")
@@ -126,22 +130,27 @@ def _threshold(scored: DataFrame, share_above: float) -> float:
     return high_enough.agg(F.min("level")).first()[0]
 
 
-def _surprises(counts: DataFrame, *keys: str) -> DataFrame:
-    """Per group, its number of ``type_rows`` and the surprises of all bins, trait after trait."""
-    rarity = f"ln(commonest / coalesce(filled[bin], {_UNSEEN_ROWS}D))"
-    surprise = f"{rarity} + ln(2) * greatest(lowest - bin, bin - highest, 0)"
-    of_trait = f"transform(sequence(-{_LAST_BIN}, {_LAST_BIN}), bin -> {surprise}) AS surprises"
-    in_order = F.array_sort(F.collect_list(F.struct("trait_no", F.expr(of_trait))))
+def _overall_shares(filled: dict[int, int]) -> list[float]:
+    """Each bin's share of all traffic, from the rows of one trait's filled bins. None is zero."""
+    low, high, rows = min(filled), max(filled), sum(filled.values())
+    return [filled.get(b, _UNSEEN_ROWS) / rows / 2 ** max(low - b, b - high, 0) for b in _BINS]
+
+
+def _surprises(counts: DataFrame, shares: np.ndarray) -> DataFrame:
+    """Per type, its number of ``type_rows`` and the surprises of all bins, trait after trait."""
+    priors = F.get(literal_array((shares * _PRIOR_ROWS).tolist(), "array<double>"), "trait_no")
+    shrunk = F.transform(priors, lambda n, i: n + F.zeroifnull(F.col("filled")[i - _LAST_BIN]))
+    of_trait = F.expr("transform(shrunk, rows -> ln(commonest / rows)) AS surprises")
+    in_order = F.array_sort(F.collect_list(F.struct("trait_no", of_trait)))
     return (
-        counts.groupBy(*keys, "trait_no")
+        counts.groupBy("type_key", "trait_no")
         .agg(
             F.sum("count").alias("type_rows"),
-            F.max("count").alias("commonest"),
-            F.min("bin").alias("lowest"),
-            F.max("bin").alias("highest"),
             F.map_from_entries(F.collect_list(F.struct("bin", "count"))).alias("filled"),
         )
-        .groupBy(*keys)
+        .withColumn("shrunk", computed_once(shrunk))
+        .withColumn("commonest", computed_once(F.array_max("shrunk")))
+        .groupBy("type_key")
         .agg(
             F.max("type_rows").alias("type_rows"),
             F.flatten(in_order["surprises"]).alias("surprises"),
