@@ -1,6 +1,7 @@
 """Small DataFrame helpers that have nothing to do with fraud."""
 
 import json
+import zlib
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -9,6 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+_TEXTS_PER_BUCKET = 16
+
 
 def computed_once(value: Column) -> Column:
     """A costly value, passed through a one-row generator.
@@ -29,6 +32,18 @@ def literal_array(values: Iterable, element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
+def position_in(texts: Sequence[str], value: Column) -> Column:
+    """Where ``value`` stands among distinct texts, from 0; null if nowhere.
+
+    Spark searches a constant array or map from its start, so the texts are hashed into small maps.
+    """
+    buckets = [{} for _ in range(len(texts) // _TEXTS_PER_BUCKET + 1)]
+    for position, text in enumerate(texts):
+        buckets[zlib.crc32(text.encode()) % len(buckets)][text] = position
+    number = (F.crc32(value.cast("binary")) % len(buckets)).cast("int") if buckets[1:] else F.lit(0)
+    return F.try_element_at(F.get(literal_array(buckets, "map<string, int>"), number), value)
+
+
 def shuffle_partitions(frame: DataFrame) -> int:
     """The number of partitions into which the frame's session shuffles."""
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))

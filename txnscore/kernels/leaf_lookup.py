@@ -25,7 +25,7 @@ _Numbered = tuple[int, pa.Array | np.ndarray]
 
 
 class LeafLookup:
-    """Bit masks of a forest's leaves. A tree takes as many words as its leaves need."""
+    """Bit masks of a block of leaves. A tree takes as many words as its leaves need."""
 
     def __init__(
         self,
@@ -33,7 +33,7 @@ class LeafLookup:
         thresholds: Sequence[np.ndarray],
         masks: Sequence[np.ndarray],
     ):
-        """Take a range and sorted thresholds per number, and a bins-by-words mask per input."""
+        """Take a range per number, and sorted thresholds and a bins-by-words mask per input."""
         self.ranges = ranges
         self.thresholds = thresholds
         self.masks = masks
@@ -71,14 +71,14 @@ class LeafLookup:
         return visits
 
     def _bins(self, inputs: Iterable[_Numbered]) -> list[_Numbered]:
-        """A number's bin counts the thresholds below it. A category's index is its bin."""
+        """A bin counts the thresholds below a scaled number, or below a category's index."""
         bins = []
         for no, column in inputs:
             values = column.to_numpy(zero_copy_only=False)
             if no < len(self.ranges):
                 low, high = self.ranges[no]
-                values = self.thresholds[no].searchsorted((values - low) / ((high - low) or 1.0))
-            bins.append((no, values))
+                values = (values - low) / ((high - low) or 1.0)
+            bins.append((no, self.thresholds[no].searchsorted(values)))
         return bins
 
     def _slices(self, row_count: int) -> Iterator[slice]:

@@ -1,25 +1,18 @@
 """Other kinds of model to hold the forest against."""
 
 import math
-from collections.abc import Sequence
 from itertools import compress
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnscore.functions.draws import DEFAULT_SEED
 from txnscore.functions.features import is_fraud, label
-from txnscore.model.encoding import (
-    Encoding,
-    category_groups,
-    encoding_of,
-    label_counts,
-    of_each_number,
-)
+from txnscore.model.encoding import Encoding, Summary, of_each_number, summarise
 from txnscore.model.training import training_set
 from txnscore.operators.transactions import complete, usable
 from txnscore.schema import CATEGORY_INPUTS, NUMERIC_INPUTS
@@ -68,12 +61,12 @@ def fit_logistic_baseline(history: DataFrame, penalty: float = 0.005) -> list[Te
     """
     rows = usable(history)
     moments = {"means": of_each_number("avg"), "variances": of_each_number("var_pop")}
-    groups = category_groups(rows, frauds=F.count_if(is_fraud()), **moments)
-    frauds = sum(group.frauds for group in groups)
-    legit = sum(group.row_count for group in groups) - frauds
+    summary = Summary(summarise(rows, frauds=F.count_if(is_fraud()), **moments).collect())
+    frauds = sum(part.frauds for part in summary.parts)
+    legit = summary.complete_count - frauds
     if not frauds or not legit:
         return []
-    encoding = encoding_of(groups)
+    encoding = summary.encoding()
     varies = np.less(encoding.slot_min, encoding.slot_max)
     if not varies.any():
         return [Term("intercept", None, None, math.log(frauds / legit))]
@@ -89,20 +82,20 @@ def fit_logistic_baseline(history: DataFrame, penalty: float = 0.005) -> list[Te
 
     # MLlib halves its penalty and applies it to standardised weights, but reports them unscaled.
     fitted = LogisticRegression(regParam=2 * penalty, maxIter=_MAX_ITERATIONS).fit(vectors)
-    means, stddevs = (moment[varies] for moment in _pooled_moments(groups))
+    means, stddevs = (moment[varies] for moment in _pooled_moments(summary))
     slopes = fitted.coefficients.toArray()
     intercept = Term("intercept", None, None, float(fitted.intercept + slopes @ means))
     weights = slopes * stddevs
     return [*map(Term, terms, means.tolist(), stddevs.tolist(), weights.tolist()), intercept]
 
 
-def _pooled_moments(groups: Sequence[Row]) -> tuple[np.ndarray, np.ndarray]:
+def _pooled_moments(summary: Summary) -> tuple[np.ndarray, np.ndarray]:
     """Each slot's mean and sample standard deviation: first the numbers, then the indicators."""
-    rows = sum(group.row_count for group in groups)
-    weights = np.array([group.row_count / rows for group in groups])
-    means = weights @ [group.means for group in groups]
-    variances = weights @ [group.variances + (group.means - means) ** 2 for group in groups]
-    counts = [count for name in CATEGORY_INPUTS for count in label_counts(groups, name).values()]
+    rows, parts = summary.complete_count, summary.parts
+    weights = np.array([part.row_count / rows for part in parts])
+    means = weights @ [part.means for part in parts]
+    variances = weights @ [part.variances + (part.means - means) ** 2 for part in parts]
+    counts = [known.row_count for name in CATEGORY_INPUTS for known in summary.labels(name)]
     shares = np.array(counts) / rows
     variances = np.append(variances, shares * (1 - shares))
     return np.append(means, shares), np.sqrt(variances * rows / (rows - 1))

@@ -5,24 +5,19 @@ The result equals that of MLlib's ``StringIndexer``, ``OneHotEncoder``, ``Vector
 is a set of built-in expressions that the optimizer can see through.
 """
 
-from collections import Counter
-from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from txnscore.errors import TrainingError
-from txnscore.frames import literal_array
+from txnscore.frames import literal_array, position_in
 from txnscore.functions.features import is_complete
 from txnscore.schema import CATEGORY_INPUTS, NUMERIC_INPUTS
 
 # What a slot scales to if it never varied in training.
 CONSTANT_SLOT_VALUE = 0.5
 
-# Labels are part of the model that every task receives, so their number has to be bounded.
-MAX_CATEGORY_GROUPS = 100_000
-
 
 @dataclass(frozen=True)
 class Encoding:
@@ -58,19 +53,7 @@ class Encoding:
     def category_index(self, category: str, value: Column) -> Column:
         """The position of a value's label. Null and unknown values share the one after the last."""
         labels = self.labels(category)
-        position = F.array_position(literal_array(labels, "string"), value)
-        return F.coalesce(F.nullifzero(position) - 1, F.lit(len(labels))).cast("int")
-
-    def sparse_vector(self) -> tuple[Column, Column]:
-        """Arrays of each input's slot and unscaled value. An unknown category has the value 0."""
-        first_slot = len(NUMERIC_INPUTS)
-        slots, values = [*map(F.lit, range(first_slot))], [*map(F.col, NUMERIC_INPUTS)]
-        for name in CATEGORY_INPUTS:
-            index, width = self.category_index(name, F.col(name)), len(self.labels(name))
-            slots.append(index + first_slot)
-            values.append((index < width).cast("double"))
-            first_slot += width
-        return F.array(*slots), F.array(*values)
+        return F.coalesce(position_in(labels, value), F.lit(len(labels)))
 
     def scaled_vector(self) -> Column:
         """The scaled value of every slot, as an array."""
@@ -87,56 +70,86 @@ class Encoding:
         )
 
 
+class Label(NamedTuple):
+    """A value of a category, and how many rows and complete rows have it."""
+
+    text: str
+    row_count: int
+    complete_count: int
+
+
+@dataclass(frozen=True)
+class Summary:
+    """The collected rows of ``summarise``, which are about as many as a model has slots."""
+
+    groups: list[Row]
+
+    @property
+    def parts(self) -> list[Row]:
+        """The few groups that hold each complete row once, with their ranges and measures."""
+        return [group for group in self.groups if group.complete]
+
+    @property
+    def complete_count(self) -> int:
+        """The number of complete rows."""
+        return sum(part.row_count for part in self.parts)
+
+    def labels(self, category: str) -> list[Label]:
+        """The non-null values by falling count and then text."""
+        counts: dict[str, tuple[int, int]] = {}
+        for group in self.groups:
+            if group.category == category and group.label is not None:
+                rows, complete = counts.get(group.label, (0, 0))
+                counts[group.label] = rows + group.row_count, complete + group.complete_count
+        labels = (Label(text, *both) for text, both in counts.items())
+        return sorted(labels, key=lambda label: (-label.row_count, label.text))
+
+    def encoding(self) -> Encoding:
+        """The labels of all rows and the ranges of the complete ones."""
+        types, pairs = map(self.labels, CATEGORY_INPUTS)
+        texts = (tuple(label.text for label in labels) for labels in (types, pairs))
+        if not (complete_count := self.complete_count):
+            return Encoding(*texts, (), ())
+        lows = [*map(min, zip(*(part.lows for part in self.parts)))]
+        highs = [*map(max, zip(*(part.highs for part in self.parts)))]
+        lows += (float(label.complete_count == complete_count) for label in types + pairs)
+        highs += (float(label.complete_count > 0) for label in types + pairs)
+        return Encoding(*texts, tuple(lows), tuple(highs))
+
+
 def fit_encoding(rows: DataFrame) -> Encoding:
     """Fit labels on all rows, by falling count and then text, and ranges on the complete ones."""
-    return encoding_of(category_groups(rows))
+    return Summary(summarise(rows).collect()).encoding()
 
 
-def category_groups(rows: DataFrame, **measures: Column) -> list[Row]:
-    """Summarise the rows by type, pair and ``complete``, which is all that an encoding needs.
+def summarise(rows: DataFrame, **measures: Column) -> DataFrame:
+    """All that an encoding needs, in one pass: the counts of each ``category`` and ``label``.
 
-    Each keyword adds an aggregate, for a caller that would otherwise read the rows again.
+    A type has one row. A party pair has one for its ``complete`` rows, which also holds the ranges,
+    and one for the rest. Each keyword adds an aggregate beside the ranges, for a caller that would
+    otherwise read the rows again.
     """
-    groups = (
-        rows.groupBy(*CATEGORY_INPUTS, is_complete().alias("complete"))
+    measures |= {"lows": of_each_number("min"), "highs": of_each_number("max")}
+    return (
+        rows.withColumns({"complete": is_complete(), "counts": is_complete()})
+        .groupingSets([["txn_type"], ["from_to", "complete"]], *CATEGORY_INPUTS, "complete")
         .agg(
             F.count("*").alias("row_count"),
-            of_each_number("min").alias("lows"),
-            of_each_number("max").alias("highs"),
+            F.count_if("counts").alias("complete_count"),
             *(measure.alias(name) for name, measure in measures.items()),
         )
-        .take(MAX_CATEGORY_GROUPS + 1)
+        .selectExpr(
+            "if(complete IS NULL, 'txn_type', 'from_to') AS category",
+            "coalesce(txn_type, from_to) AS label",
+            "complete",
+            "row_count",
+            "complete_count",
+            *(f"if(complete, {name}, NULL) AS {name}" for name in measures),
+        )
     )
-    if len(groups) > MAX_CATEGORY_GROUPS:
-        raise TrainingError("txn_type has too many different values to be encoded as a category")
-    return groups
 
 
 def of_each_number(aggregate: str) -> Column:
     """Aggregate: an array with the named SQL function's value for each numeric input."""
     values = ", ".join(f"double({aggregate}({name}))" for name in NUMERIC_INPUTS)
     return F.expr(f"array({values})")
-
-
-def encoding_of(groups: Sequence[Row]) -> Encoding:
-    """The encoding of the rows that ``category_groups`` has summarised."""
-    labels = {name: tuple(label_counts(groups, name)) for name in CATEGORY_INPUTS}
-    complete = [group for group in groups if group.complete]
-    if not complete:
-        return Encoding(*labels.values(), (), ())
-    lows = [*map(min, zip(*(group.lows for group in complete)))]
-    highs = [*map(max, zip(*(group.highs for group in complete)))]
-    for name, known in labels.items():
-        seen = {group[name] for group in complete}
-        lows += (float(seen == {label}) for label in known)
-        highs += (float(label in seen) for label in known)
-    return Encoding(*labels.values(), tuple(lows), tuple(highs))
-
-
-def label_counts(groups: Sequence[Row], category: str) -> dict[str, int]:
-    """The rows of each non-null value, by falling count and then text."""
-    counts: Counter[str] = Counter()
-    for group in groups:
-        if group[category] is not None:
-            counts[group[category]] += group.row_count
-    return dict(sorted(counts.items(), key=lambda item: (-item[1], item[0])))

@@ -1,5 +1,6 @@
 """Lays a model's leaves out for ``LeafLookup`` and applies that lookup to DataFrames."""
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -7,14 +8,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnscore.errors import ModelError
 from txnscore.kernels.leaf_lookup import CELLS_PER_WORD, WORD_BITS, LeafLookup, to_arrow
-from txnscore.model.encoding import CONSTANT_SLOT_VALUE
+from txnscore.model.encoding import CONSTANT_SLOT_VALUE, Encoding
 from txnscore.model.forest import FraudModel, LeafPath
 from txnscore.schema import CATEGORY_INPUTS, MODEL_INPUTS, NUMERIC_INPUTS
 
-# Every task receives the masks. Those of 100 trees of depth 5 take about 100 kB.
-MAX_MASK_BYTES = 32 * 1024 * 1024
+# Masks grow with leaves times thresholds. Blocks of so many words, each with only its own
+# thresholds, keep them in proportion to the model. The standard model is one block of 100 kB.
+WORDS_PER_BLOCK = 128
+
+# One leaf's test of a slot: the leaf's bit, the threshold, and whether its path went left.
+_Test = tuple[int, float, bool]
 
 
 class LeafTable:
@@ -33,31 +37,31 @@ class LeafTable:
             self._word_count += -(-len(paths) // WORD_BITS)
         self._bits = np.array(bits)
         self._cells = self._bits // WORD_BITS * CELLS_PER_WORD + self._bits % WORD_BITS
-        self._lookup = self._build_lookup()
+        self._lookups = [self._block(word) for word in range(0, self._word_count, WORDS_PER_BLOCK)]
 
     def sum_over_trees(self, path_values: Sequence) -> Column:
         """The summed values of the paths that a complete row takes.
 
         ``path_values`` holds a number, or an equally long list of numbers, for each path.
         """
-        lookup, cell_values = self._lookup, self._by_cell(path_values)
+        blocks = self._with_values(path_values)
 
         def leaf_sum(*inputs: pa.Array) -> pa.Array:
-            return to_arrow(lookup.totals(inputs, cell_values))
+            return to_arrow(sum(lookup.totals(inputs, values) for lookup, values in blocks))
 
-        result_type = "double" if cell_values.ndim == 1 else "array<double>"
+        result_type = "double" if np.ndim(path_values) == 1 else "array<double>"
         return _evaluated_once(leaf_sum, result_type)(*self._inputs())
 
     def sums_of_variants(
         self, path_values: Sequence[float], variants: Sequence[tuple[str, Column]]
     ) -> Column:
         """An array of such sums. In each variant, a value stands in for the named input."""
-        lookup, cell_values = self._lookup, self._by_cell(path_values)
+        blocks = self._with_values(path_values)
         replaced, own = [MODEL_INPUTS.index(name) for name, _ in variants], len(MODEL_INPUTS)
 
         def leaf_sums(*inputs: pa.Array) -> pa.Array:
-            stand_ins = zip(replaced, inputs[own:])
-            return to_arrow(lookup.variant_totals(inputs[:own], stand_ins, cell_values))
+            given = inputs[:own], list(zip(replaced, inputs[own:]))
+            return to_arrow(sum(lookup.variant_totals(*given, values) for lookup, values in blocks))
 
         values = (self._encoded(*variant) for variant in variants)
         return _evaluated_once(leaf_sums, "array<double>")(*self._inputs(), *values)
@@ -67,7 +71,7 @@ class LeafTable:
 
         Each task counts its own rows, so only one row per leaf and task is shuffled.
         """
-        lookup, cells, names = self._lookup, self._cells, list(conditions)
+        lookups, cells, names = self._lookups, self._cells, list(conditions)
         leaves = {
             "tree_id": pa.array([path.tree_id for path in self.paths], pa.int64()),
             "node_pos": pa.array([path.node_pos for path in self.paths], pa.int32()),
@@ -78,7 +82,8 @@ class LeafTable:
             for batch in batches:
                 for name in names:
                     inputs = batch.filter(batch[name]).drop_columns(names)
-                    counts[name] += lookup.visits(inputs.columns)[cells]
+                    visits = [lookup.visits(inputs.columns) for lookup in lookups]
+                    counts[name] += np.concatenate(visits)[cells]
             yield pa.record_batch(leaves | counts)
 
         schema = "tree_id bigint, node_pos int, " + ", ".join(f"{name} bigint" for name in names)
@@ -90,11 +95,12 @@ class LeafTable:
             .agg(*(F.sum(name).alias(name) for name in names))
         )
 
-    def _by_cell(self, path_values: Sequence) -> np.ndarray:
+    def _with_values(self, path_values: Sequence) -> list[tuple[LeafLookup, np.ndarray]]:
         values = np.asarray(path_values, dtype=np.float64)
         cell_values = np.zeros((self._word_count * CELLS_PER_WORD, *values.shape[1:]))
         cell_values[self._cells] = values
-        return cell_values
+        step = WORDS_PER_BLOCK * CELLS_PER_WORD
+        return list(zip(self._lookups, np.split(cell_values, range(step, len(cell_values), step))))
 
     def _inputs(self) -> list[Column]:
         return [self._encoded(name, F.col(name)) for name in MODEL_INPUTS]
@@ -102,44 +108,48 @@ class LeafTable:
     def _encoded(self, name: str, value: Column) -> Column:
         return self._encoding.category_index(name, value) if name in CATEGORY_INPUTS else value
 
-    def _build_lookup(self) -> LeafLookup:
-        encoding = self._encoding
-        tests: list[list[tuple[int, float, bool]]] = [[] for _ in encoding.slot_inputs]
-        for bit, path in zip(self._bits.tolist(), self.paths):
+    def _block(self, first_word: int) -> LeafLookup:
+        words = min(WORDS_PER_BLOCK, self._word_count - first_word)
+        first_bit = first_word * WORD_BITS
+        own = slice(*self._bits.searchsorted([first_bit, first_bit + words * WORD_BITS]))
+        leaves = np.zeros(words * WORD_BITS, dtype=bool)
+        tests: dict[int, list[_Test]] = defaultdict(list)
+        for bit, path in zip((self._bits[own] - first_bit).tolist(), self.paths[own]):
+            leaves[bit] = True
             for move in path.moves:
                 tests[move.parent.slot].append((bit, move.parent.threshold, move.went_left))
-
-        ranges = list(zip(encoding.slot_min, encoding.slot_max))[: len(NUMERIC_INPUTS)]
-        thresholds = [np.unique([test[1] for test in tests[slot]]) for slot in range(len(ranges))]
-        bin_count = sum(map(len, thresholds)) + len(tests) + len(CATEGORY_INPUTS)
-        if bin_count * self._word_count * WORD_BITS // 8 > MAX_MASK_BYTES:
-            raise ModelError("The model has too many leaves and thresholds to send to every task")
-
-        masks = []
-        for slot, (low, high) in enumerate(ranges):
-            # The values of a bin all pass the same tests as its upper end does.
-            upper_ends = np.append(thresholds[slot], np.inf)
-            values = upper_ends if high != low else np.full_like(upper_ends, CONSTANT_SLOT_VALUE)
-            masks.append(self._mask(values, tests[slot]))
-        for name in CATEGORY_INPUTS:
-            slots = encoding.slots(name)
-            mask = self._mask(np.zeros(len(slots) + 1), [])
-            for index, slot in enumerate(slots):
-                if tests[slot]:
-                    one_hot = [encoding.scale(slot, other == index) for other in range(len(mask))]
-                    mask &= self._mask(np.array(one_hot), tests[slot])
-            masks.append(mask)
-        return LeafLookup(ranges, thresholds, masks)
-
-    def _mask(self, values: np.ndarray, tests: Sequence[tuple[int, float, bool]]) -> np.ndarray:
-        """For each scaled value of a slot, the bits of the paths whose tests it passes."""
-        admitted = np.zeros((len(values), self._word_count * WORD_BITS), dtype=bool)
-        admitted[:, self._bits] = True
-        if tests:
-            bits, thresholds, went_left = map(np.array, zip(*tests))
-            value_nos, test_nos = np.nonzero((values[:, None] <= thresholds) != went_left)
-            admitted[value_nos, bits[test_nos]] = False
-        return np.packbits(admitted, axis=1, bitorder="little").view("<u4")
+        return _build_lookup(self._encoding, leaves, tests)
+
+
+def _build_lookup(encoding: Encoding, leaves: np.ndarray, tests: dict[int, list]) -> LeafLookup:
+    """The values of a bin all pass the same tests as its upper end does."""
+    ranges = list(zip(encoding.slot_min[: len(NUMERIC_INPUTS)], encoding.slot_max))
+    thresholds, masks = [], []
+    for slot, (low, high) in enumerate(ranges):
+        thresholds.append(np.unique([threshold for _, threshold, _ in tests[slot]]))
+        upper_ends = np.append(thresholds[-1], np.inf)
+        values = upper_ends if high != low else np.full_like(upper_ends, CONSTANT_SLOT_VALUE)
+        masks.append(_mask(values, leaves, tests[slot]))
+    for name in CATEGORY_INPUTS:
+        # Only a label that some tree tests needs a bin of its own.
+        tested = {index: slot for index, slot in enumerate(encoding.slots(name)) if slot in tests}
+        thresholds.append(np.unique([end for index in tested for end in (index - 1, index)]))
+        upper_ends = np.append(thresholds[-1], np.inf)
+        masks.append(_mask(upper_ends, leaves, []))
+        for index, slot in tested.items():
+            values = np.where(upper_ends == index, encoding.scale(slot, 1), encoding.scale(slot, 0))
+            masks[-1] &= _mask(values, leaves, tests[slot])
+    return LeafLookup(ranges, thresholds, masks)
+
+
+def _mask(values: np.ndarray, leaves: np.ndarray, tests: Sequence[_Test]) -> np.ndarray:
+    """For each scaled value of a slot, the bits of the leaves whose tests it passes."""
+    admitted = np.tile(leaves, (len(values), 1))
+    if tests:
+        bits, thresholds, went_left = map(np.array, zip(*tests))
+        value_nos, test_nos = np.nonzero((values[:, None] <= thresholds) != went_left)
+        admitted[value_nos, bits[test_nos]] = False
+    return np.packbits(admitted, axis=1, bitorder="little").view("<u4")
 
 
 def _evaluated_once(function: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:

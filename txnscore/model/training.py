@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnscore.functions.features import is_complete, is_fraud, is_labelled, is_legit, label
-from txnscore.model.encoding import Encoding, category_groups, encoding_of
+from txnscore.model.encoding import Encoding, Summary, summarise
 from txnscore.model.forest import FraudModel
 from txnscore.model.mllib import ForestSettings, forest_trees
 from txnscore.operators.sampling import ClassCounts
@@ -42,9 +42,9 @@ def training_set(rows: DataFrame, tree_count: int) -> TrainingSet:
     """Fit an encoding on the labelled rows and checkpoint the vectors of the complete ones."""
     with cached(rows.where(is_labelled()).select("row_id", "is_fraud", *MODEL_INPUTS)) as labelled:
         counts = {"legit": F.count_if(is_legit()), "fraud": F.count_if(is_fraud())}
-        groups = category_groups(labelled, **counts)
-        legit, fraud = (sum(group[name] for group in groups if group.complete) for name in counts)
-        classes, encoding = ClassCounts(legit, fraud, unlabelled=0), encoding_of(groups)
+        summary = Summary(summarise(labelled, **counts).collect())
+        legit, fraud = (sum(part[name] for part in summary.parts) for name in counts)
+        classes, encoding = ClassCounts(legit, fraud, unlabelled=0), summary.encoding()
         classes.require_both()
         laid_out = in_fixed_order(labelled.where(is_complete()), classes.labelled, tree_count)
         features = array_to_vector(encoding.scaled_vector()).alias("features")

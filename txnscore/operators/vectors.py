@@ -1,13 +1,35 @@
-"""The model's encoding as tables that people and other tools can read."""
+"""The model's encoding as tables that people and other tools can read.
 
-from pyspark.sql import Column, DataFrame, Window
+Types are free text, so here they stay a table, however many there are. Party pairs are only four.
+"""
+
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnscore.frames import literal_array, small_frame
 from txnscore.functions.metrics import sums
-from txnscore.model.encoding import CONSTANT_SLOT_VALUE, Encoding
+from txnscore.model.encoding import CONSTANT_SLOT_VALUE, Encoding, Summary, summarise
+from txnscore.operators.joins import lookup_join
+from txnscore.operators.ranking import with_global_rank
 from txnscore.operators.transactions import complete
-from txnscore.schema import CATEGORY_INPUTS
+from txnscore.schema import CATEGORY_INPUTS, NUMERIC_INPUTS
+from txnscore.workspace import Stored, store
+
+
+class Slots(NamedTuple):
+    """A fitted encoding whose type labels are a table."""
+
+    # txn_type, type_slot, and whether that slot varies among the complete rows.
+    types: Stored
+    # The numbers and party pairs, as if there were no types between them.
+    others: Encoding
+
+    def place(self, other_slot: int | Column) -> Column:
+        """Where one of the other slots stands in the whole vector."""
+        slot = F.lit(other_slot)
+        return F.when(slot < len(NUMERIC_INPUTS), slot).otherwise(slot + self.types.row_count)
 
 
 def index_categories(rows: DataFrame) -> DataFrame:
@@ -18,46 +40,83 @@ def index_categories(rows: DataFrame) -> DataFrame:
         [(0, name, None) for name in CATEGORY_INPUTS],
         "row_count bigint, feature string, category string",
     )
-    order = F.isnull("category"), F.desc("row_count"), "category"
-    index = F.row_number().over(Window.partitionBy("feature").orderBy(*order)) - 1
-    return (
+    values = store(
         seen.unpivot("row_count", None, "feature", "category")
         .unionByName(unseen)
         .groupBy("feature", "category")
         .agg(*sums("row_count"))
-        .select("feature", index.alias("category_index"), "category", "row_count")
+    ).frame
+    is_type = F.col("feature") == "txn_type"
+    order = is_type, F.isnull("category"), F.desc("row_count"), "category"
+    index = F.col("rank") - 1 - F.when(is_type, values.where(~is_type).count()).otherwise(0)
+    return with_global_rank(values, order)[0].select(
+        "feature", index.cast("int").alias("category_index"), "category", "row_count"
     )
 
 
-def vector_entries(rows: DataFrame, encoding: Encoding, key: str) -> DataFrame:
+def fit_slots(rows: DataFrame) -> Slots:
+    """Fit labels on all rows, by falling count and then text, and ranges on the complete ones."""
+    groups = store(summarise(rows).where("category = 'from_to' OR label IS NOT NULL"))
+    pairs = Summary(groups.frame.where("category = 'from_to'").collect())
+    counts = groups.frame.where("category = 'txn_type'")["label", "row_count", "complete_count"]
+    ranked, type_count = with_global_rank(counts, [F.desc("row_count"), "label"])
+    types = ranked.selectExpr(
+        "label AS txn_type",
+        f"int(rank) + {len(NUMERIC_INPUTS) - 1} AS type_slot",
+        f"complete_count NOT IN (0, {pairs.complete_count}) AS varies",
+    )
+    return Slots(Stored(types, type_count, groups.byte_count), pairs.encoding())
+
+
+def vector_entries(rows: DataFrame, slots: Slots, key: str) -> DataFrame:
     """One row per complete transaction and slot whose unscaled value is not zero."""
-    width = F.lit(len(encoding.slot_inputs)).alias("slot_count")
-    entries = _one_row_per_slot(rows, key, *encoding.sparse_vector())
-    return entries.select("*", width).where("slot_value != 0")
+    values = [*map(F.col, NUMERIC_INPUTS), F.lit(1.0), F.lit(1.0)]
+    width = slots.place(len(slots.others.slot_inputs)).alias("slot_count")
+    return _one_row_per_slot(rows, key, slots, values).select("*", width)
 
 
-def scaled_entries(rows: DataFrame, encoding: Encoding, key: str) -> DataFrame:
+def scaled_entries(rows: DataFrame, slots: Slots, key: str) -> DataFrame:
     """One row per complete transaction and slot whose scaled value is not zero.
 
-    Those can only be the row's own nine slots and the constant ones, so the work does not grow
-    with the number of labels.
+    Those can only be the row's own nine slots and the constant ones, so the work follows the size
+    of the result and not the number of labels.
     """
-    spans = [high - low for low, high in zip(encoding.slot_min, encoding.slot_max)]
-    constant = [slot for slot, span in enumerate(spans) if not span]
-    slots, values = encoding.sparse_vector()
-    slots = F.concat(slots, literal_array(constant, "int"))
-    values = F.concat(values, literal_array([None] * len(constant), "double"))
-    above_min = F.col("slot_value") - F.get(literal_array(encoding.slot_min, "double"), "slot")
-    own = F.try_divide(above_min, F.get(literal_array(spans, "double"), "slot"))
-    scaled = F.when(F.isnull("slot_value"), CONSTANT_SLOT_VALUE).otherwise(own)
-    entries = _one_row_per_slot(rows, key, slots, values)
-    return entries.select(key, "slot", scaled.alias("scaled_value")).where("scaled_value != 0")
-
-
-def _one_row_per_slot(rows: DataFrame, key: str, slots: Column, values: Column) -> DataFrame:
+    others, fixed_types = slots.others, slots.types.frame.where("NOT varies")
+    if not others.slot_min:
+        rows, fixed_types = rows.limit(0), fixed_types.limit(0)
+        others = Encoding((), (), *[(0.0,) * len(NUMERIC_INPUTS)] * 2)
+    varies = [low != high for low, high in zip(others.slot_min, others.slot_max)]
+    numbers = [
+        others.scale(slot, F.col(name)) if varies[slot] else F.lit(None)
+        for slot, name in enumerate(NUMERIC_INPUTS)
+    ]
+    pair_varies = F.get(literal_array(varies, "boolean"), _pair_slot(others))
+    values = [*numbers, F.col("varies").cast("double"), pair_varies.cast("double")]
+    constant = F.concat(
+        literal_array((row.type_slot for row in fixed_types.select("type_slot").collect()), "int"),
+        F.array(*(slots.place(slot) for slot, differs in enumerate(varies) if not differs)),
+    )
+    entries = _one_row_per_slot(rows, key, slots, values, constant)
+    return entries.withColumnRenamed("slot_value", "scaled_value")
+
+
+def _pair_slot(others: Encoding) -> Column:
+    index = others.category_index("from_to", F.col("from_to"))
+    return F.when(index < len(others.pair_labels), index + len(NUMERIC_INPUTS))
+
+
+def _one_row_per_slot(
+    rows: DataFrame, key: str, slots: Slots, values: list[Column], constant: Column | None = None
+) -> DataFrame:
+    """The nine inputs' slots with their ``values``, and then the ``constant`` slots."""
+    numbers = map(F.lit, range(len(NUMERIC_INPUTS)))
+    own = F.array(*numbers, "type_slot", slots.place(_pair_slot(slots.others)))
+    listed = own if constant is None else F.concat(own, constant)
+    value = f"if(position < {len(values)}, get(own_values, position), {CONSTANT_SLOT_VALUE}D)"
     return (
-        complete(rows)
-        .withColumn("slots", slots)
-        .select(key, "slots", F.posexplode_outer(values).alias("position", "slot_value"))
-        .selectExpr(key, "slots[position] AS slot", "slot_value")
+        lookup_join(complete(rows), slots.types, ["txn_type"])
+        .withColumn("own_values", F.array(*values))
+        .select(key, "own_values", F.posexplode_outer(listed).alias("position", "slot"))
+        .selectExpr(key, "slot", f"{value} AS slot_value")
+        .where("slot IS NOT NULL AND slot_value != 0")
     )

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from txnscore.functions.features import balance_gap, label, receiver_unreported, sender_emptied
-from txnscore.model.encoding import fit_encoding
 from txnscore.operators.sampling import balance_classes, with_split
-from txnscore.operators.vectors import index_categories, scaled_entries, vector_entries
+from txnscore.operators.vectors import fit_slots, index_categories, scaled_entries, vector_entries
 from txnscore.operators.velocity import account_velocity, payee_familiarity
 from txnscore.plans.inputs import history, live_traffic
 
@@ -56,10 +55,10 @@ def category_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assemble each complete transaction's unscaled vector, as its non-zero entries."""
     rows = history(spark, data_dir)
-    return vector_entries(rows, fit_encoding(rows), "row_id")
+    return vector_entries(rows, fit_slots(rows), "row_id")
 
 
 def scaled_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the encoding on the history and apply it unchanged to live traffic."""
-    encoding = fit_encoding(history(spark, data_dir))
-    return scaled_entries(live_traffic(spark, data_dir), encoding, "msg_id")
+    slots = fit_slots(history(spark, data_dir))
+    return scaled_entries(live_traffic(spark, data_dir), slots, "msg_id")

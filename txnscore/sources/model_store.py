@@ -9,7 +9,7 @@ from collections import defaultdict
 from dataclasses import astuple
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnscore import filesystem
@@ -23,9 +23,6 @@ from txnscore.sources.tables import SCHEMAS, read_table, table_path
 LIVE = "live"
 CANDIDATE = "candidate"
 
-# Models are held in memory, so a catalog that exceeds this is refused rather than read.
-MAX_CATALOG_ROWS = 20_000
-
 _VERSION_PREFIX = "version-"
 
 
@@ -64,9 +61,9 @@ def save_model(spark: SparkSession, model: FraudModel, location: str) -> None:
 def read_catalog(spark: SparkSession, catalog: str, *names: str) -> list[FraudModel]:
     """The named models in that order, or all of them by name."""
     node_fields = (f"nodes.{field}" for field in Node._fields)
-    saved_trees = _catalog_table(spark, catalog, "model_trees", names)
+    saved = _catalog_table(spark, catalog, "model_trees", names)
     trees = defaultdict(list)
-    for name, tree_id, *fields in _rows(saved_trees.select("model_name", "tree_id", *node_fields)):
+    for name, tree_id, *fields in saved.select("model_name", "tree_id", *node_fields).collect():
         trees[name].append(Tree(tree_id, tuple(map(Node, *fields))))
     encodings = read_encodings(spark, catalog, *names)
     wanted = names or sorted(encodings)
@@ -77,7 +74,7 @@ def read_catalog(spark: SparkSession, catalog: str, *names: str) -> list[FraudMo
 
 def read_encodings(spark: SparkSession, catalog: str, *names: str) -> dict[str, Encoding]:
     """The labels and ranges of the named models, or of all, without reading their trees."""
-    rows = _rows(_catalog_table(spark, catalog, "fraud_models", names))
+    rows = _catalog_table(spark, catalog, "fraud_models", names).collect()
     return {name: Encoding(*map(tuple, parts)) for name, *parts in rows}
 
 
@@ -90,13 +87,6 @@ def _catalog_table(
     return rows.where(F.col("model_name").isin(*names)) if names else rows
 
 
-def _rows(table: DataFrame) -> list[Row]:
-    rows = table.take(MAX_CATALOG_ROWS + 1)
-    if len(rows) > MAX_CATALOG_ROWS:
-        raise ModelError(f"More than {MAX_CATALOG_ROWS} trees or models were asked for at once")
-    return rows
-
-
 def _versions(spark: SparkSession, location: str) -> list[str]:
     folders = filesystem.committed_folders(spark, location)
     return [folder for folder in folders if folder.startswith(_VERSION_PREFIX)]
