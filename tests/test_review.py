@@ -1,6 +1,6 @@
 """Thresholds and account records that guide analysts, on cases worked out by hand."""
 
-from tests.builders import history, transaction
+from tests.builders import history, physical_plan, transaction
 from txnscore.frames import small_frame
 from txnscore.operators.review import pass_through_records
 from txnscore.operators.thresholds import cheapest_thresholds
@@ -20,17 +20,30 @@ def test_a_threshold_is_chosen_on_earlier_rows_and_priced_on_later_ones(spark):
     assert set(chosen.collect()) == {("TRANSFER", 30, 10, 910, 70), (None, 70, 4, 0, 0)}
 
 
-def test_money_that_is_split_and_sent_on_within_the_day_marks_an_account(spark):
-    def move(kind, sender, receiver, amount, step=1, is_fraud=0):
-        names = {"name_orig": sender, "name_dest": receiver}
-        return transaction(txn_type=kind, amount=amount, step=step, is_fraud=is_fraud, **names)
+def move(kind, sender, receiver, amount, step=1, is_fraud=0):
+    names = {"name_orig": sender, "name_dest": receiver}
+    return transaction(txn_type=kind, amount=amount, step=step, is_fraud=is_fraud, **names)
 
+
+def test_money_that_is_split_and_sent_on_within_24_hours_marks_an_account(spark):
+    receivers = "mule", "slow", "saver", "paid first"
     rows = [
-        *(move("TRANSFER", "C1", name, 1000.0, is_fraud=1) for name in ("mule", "slow", "saver")),
-        move("CASH_OUT", "mule", "agent", 600.0),
-        move("TRANSFER", "mule", "boss", 370.0, step=23),
-        move("CASH_OUT", "slow", "agent", 1000.0, step=24),
-        move("CASH_OUT", "saver", "agent", 100.0),
+        *(move("TRANSFER", "C1", name, 1000.0, step=23, is_fraud=1) for name in receivers),
+        move("CASH_OUT", "mule", "agent", 600.0, step=24),
+        move("TRANSFER", "mule", "boss", 370.0, step=47),
+        move("CASH_OUT", "slow", "agent", 1000.0, step=48),
+        move("CASH_OUT", "saver", "agent", 100.0, step=23),
+        move("CASH_OUT", "paid first", "agent", 1000.0, step=1),
         move("TRANSFER", "self", "self", 50.0),
     ]
     assert pass_through_records(history(spark, rows)).collect() == [("mule", 1, 1000, 970, 1)]
+
+
+def test_each_payment_answers_one_turn_of_receipts(spark):
+    receipts, payments = {1: 500.0, 2: 500.0, 5: 80.0, 9: 80.0}, {3: 1000.0, 5: 80.0}
+    rows = [move("TRANSFER", "C1", "mule", amount, step) for step, amount in receipts.items()]
+    rows += [move("CASH_OUT", "mule", "agent", amount, step) for step, amount in payments.items()]
+    records = pass_through_records(history(spark, rows))
+    plan = physical_plan(records)
+    assert plan.rindex("Exchange") < plan.rindex("partial_sum")
+    assert records.collect() == [("mule", 2, 1080, 1080, 0)]

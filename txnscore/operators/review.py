@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnscore.functions.features import amount_where, day_no, is_fraud, known_amount, log_date
+from txnscore.functions.features import (
+    HOURS_PER_DAY,
+    amount_where,
+    is_fraud,
+    known_amount,
+    log_date,
+)
 from txnscore.functions.metrics import is_alert, sums
 
 # Expected losses that agree to this many decimals tie, and the earlier message goes first.
@@ -34,26 +40,39 @@ def receiver_records(history: DataFrame) -> DataFrame:
     )
 
 
-def pass_through_records(history: DataFrame, tolerance: float = 0.05) -> DataFrame:
-    """One row per account that has days on which it only passes money on, as a mule does.
+def pass_through_records(
+    history: DataFrame, tolerance: float = 0.05, hours: int = HOURS_PER_DAY
+) -> DataFrame:
+    """One row per account that has passed money on, as a mule does, with how often and how much.
 
-    On such a day its transfers and cash-outs together match, within ``tolerance``, the transfers
-    that it receives. Unlike a match of single amounts this survives splitting and a commission.
+    An account's moves fall into *turns*: it receives transfers, and then transfers or cashes out
+    until it receives again. It passes a turn's money on if what leaves within ``hours`` steps of
+    the first receipt matches what came, within ``tolerance``. Unlike a match of single amounts this
+    survives splitting and a commission. Windows see hourly subtotals only, however busy an account.
     """
     moves = history.where(
         "txn_type IN ('TRANSFER', 'CASH_OUT') AND name_orig != name_dest AND step IS NOT NULL"
     ).where(known_amount() > 0)
-    received = F.expr("NOT sent AND txn_type = 'TRANSFER'")
+    hourly = (
+        moves.selectExpr("*", "stack(2, name_orig, true, name_dest, false) AS (account_name, sent)")
+        .where("sent OR txn_type = 'TRANSFER'")
+        .groupBy("account_name", F.col("step").cast("bigint").alias("step"), "sent")
+        .agg(*sums("amount"), F.count_if(is_fraud() & ~F.col("sent")).alias("frauds"))
+    )
+    in_time, step = Window.partitionBy("account_name").orderBy("step", "sent"), F.col("step")
+    adds_to_receipts = ~F.lag("sent").over(in_time) & (step - F.lag(step).over(in_time) <= hours)
+    opens_turn = ~F.col("sent") & ~F.coalesce(adds_to_receipts, F.lit(False))
     totals = "received_amount", "forwarded_amount", "frauds_received"
     return (
-        moves.selectExpr("*", "stack(2, name_orig, true, name_dest, false) AS (account_name, sent)")
-        .groupBy("account_name", day_no())
+        hourly.withColumn("opened", F.when(opens_turn, step))
+        .withColumn("opened", F.max("opened").over(in_time))
+        .groupBy("account_name", "opened")
         .agg(
-            amount_where(received).alias("received_amount"),
-            amount_where(F.col("sent")).alias("forwarded_amount"),
-            F.count_if(received & is_fraud()).alias("frauds_received"),
+            amount_where(~F.col("sent")).alias("received_amount"),
+            amount_where(F.expr(f"sent AND step - opened <= {hours}")).alias("forwarded_amount"),
+            F.sum("frauds").alias("frauds_received"),
         )
         .where(F.expr("abs(try_divide(forwarded_amount, received_amount) - 1)") <= tolerance)
         .groupBy("account_name")
-        .agg(F.count("*").alias("pass_through_days"), *sums(*totals))
+        .agg(F.count("*").alias("pass_through_count"), *sums(*totals))
     )

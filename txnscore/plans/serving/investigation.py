@@ -36,7 +36,7 @@ def fraud_money_trail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pass_through_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find possible mules: accounts that send on what they receive within the same day."""
+    """Find possible mules: accounts that send on what they receive within the next 24 hours."""
     return pass_through_records(history(spark, data_dir))
 
 
