@@ -27,6 +27,17 @@ DECODED = {
     "{'step': 1}": {"step": 1},
     '{"step": 1, "step": 2} trailing': {"step": 2},
     f'{{"memo": "{"x" * 100_000}", "step": 3}}': {"step": 3},
+    '{"type": 1.50, "nameOrig" : 1e3 }': {"txn_type": "1.50", "name_orig": "1e3"},
+    '{"amount":5.0,"amount":"7"}': {},
+    '{"step": 1, "step": 2.5, "amount": 1, "memo": [{"a": "]"}], "\\u0061mount": {}}': {},
+    "{'amount': 'x', 'amount': 3, 'step': 1, 'step': 9999999999}": {"amount": 3.0},
+    '{"amount": "+INF", "oldbalanceOrg": "-INF", "newbalanceOrig": "+Infinity"}': {},
+    '{"amount": "Infinity", "type": "+INF"}': {"txn_type": "+INF", "amount": math.inf},
+    '{"type": {"step":[1]}, "nameOrig": "\'step\': x"}': {
+        "txn_type": '{"step":[1]}',
+        "name_orig": "'step': x",
+    },
+    f'{{"memo": "{"x" * 100_000}", "type": 2.0e0}}': {"txn_type": "2.0e0"},
     '{"step": 1, "type": "cut of': {},
     '[{"step": 1}]': {},
     "42": {},

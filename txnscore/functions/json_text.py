@@ -1,5 +1,6 @@
 """JSON text: writing and reading named fields, and checking that a line is one strict object."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -11,11 +12,19 @@ from txnscore.schema import Field
 # Every repetition is possessive, so matching is linear and needs no stack on long lines.
 _SPACE = r"[ \t\r\n]*+"
 _STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
-_SCALAR = r"(?>-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+|true|false|null|NaN|-?Infinity)"
+_NUMBER = r"(?>-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+|NaN|-?Infinity)"
+_SCALAR = rf"(?>{_NUMBER}|true|false|null)"
 _MEMBER = rf"{_SPACE}{_STRING}{_SPACE}:{_SPACE}(?:{_STRING}|{_SCALAR}){_SPACE}"
 _FLAT_OBJECT = rf"\A{_SPACE}\{{{_MEMBER}(?:,{_MEMBER})*+\}}{_SPACE}\z"
 _OBJECT_TOKENS = rf"\A{_SPACE}\{{(?:[ \t\r\n{{}}\[\],:]++|{_STRING}|{_SCALAR})*+\z"
 
+# What Spark's parser takes beyond that: single quotes, and more spellings of infinity.
+_QUOTED = r"""(?:"(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+')"""
+_OTHER_INFINITIES = "+INF", "-INF", "+Infinity"
+
+# Patterns cannot recurse. After a value that nests deeper than this, Spark's reading stands.
+_NESTING = 32
+
 
 def to_message(fields: Sequence[Field], extra: Sequence[str | Column] = ()) -> Column:
     """One-line JSON of ``fields`` under their wire names, then ``extra``. Nulls are left out."""
@@ -30,7 +39,7 @@ def from_message(payload: Column, fields: Sequence[Field]) -> Column:
     parse into every pushed-down filter, and each payload is parsed once per field tested.
     """
     schema = ", ".join(f"{field.wire_name} {field.sql_type}" for field in fields)
-    parsed = F.from_json(payload.cast("string"), schema)
+    parsed = F.from_json(_unambiguous(payload.cast("string"), fields), schema)
     return F.inline_outer(F.array(parsed)).alias(*(field.column for field in fields))
 
 
@@ -53,3 +62,60 @@ def _is_one_value(line: Column) -> Column:
     skeleton = F.regexp_replace(F.regexp_replace(line, _STRING, '""'), _SCALAR, " 0 ")
     keys = F.json_object_keys(F.concat(F.lit('{"line":'), skeleton, F.lit(',"end":0}')))
     return keys == F.array(F.lit("line"), F.lit("end"))
+
+
+def _unambiguous(text: Column, fields: Sequence[Field]) -> Column:
+    """The payload, with the top-level members rewritten that Spark's parser would misread.
+
+    The parser respells a number that it reads as a string, takes other words for infinity, and
+    keeps an earlier value of a repeated key if it cannot read the last. So such a number is quoted,
+    such a word becomes null, and each number field is set to null before it is set. One pattern
+    lets all flat objects of well-typed values, in any order, skip this.
+    """
+    texts = _key([field for field in fields if field.sql_type == "string"])
+    numbers = _key([field for field in fields if field.sql_type != "string"])
+    infinity = "|".join([_spellings(_OTHER_INFINITIES), *map(re.escape, _OTHER_INFINITIES)])
+    rewritten = text
+    for member, replacement in (
+        (rf"({texts})({_NUMBER})", '$2"$3"'),
+        (rf"({numbers})(?:{infinity})", "$2null"),
+        (rf"({numbers})", "$2null,$2"),
+    ):
+        rewritten = F.regexp_replace(rewritten, _at_top_level(member), f"$1{replacement}")
+    return F.when(text.rlike(_well_typed_object(fields)), text).otherwise(rewritten)
+
+
+def _well_typed_object(fields: Sequence[Field]) -> str:
+    string, number = r'"[^"\\]*+"', r"-?\d[-+.\deE]*+"
+    values = {"string": string, "double": number, "int": r"-?\d{1,9}+", "bigint": r"-?\d{1,18}+"}
+    members = [
+        rf'(?:{names})": *+(?:{value}|null)'
+        for sql_type, value in values.items()
+        if (names := "|".join(field.wire_name for field in fields if field.sql_type == sql_type))
+    ]
+    known = "|".join(field.wire_name for field in fields)
+    members.append(rf'(?!(?:{known})")[^"\\]*+": *+(?:{string}|[-+.\w]++)')
+    return rf'\A\{{(?:"(?:{"|".join(members)})(?:, *+|(?=\}})))*+\}}'
+
+
+def _at_top_level(member: str) -> str:
+    """A pattern for the next such member of the outermost object. Group 1 is all before it."""
+    plain, nested = r"""[^"'\[\]{}]++""", "(?!)"
+    for _ in range(_NESTING):
+        nested = rf"[\[{{](?:{plain}|{_QUOTED}|{nested})*+[\]}}]"
+    without_groups = re.sub(r"\((?!\?)", "(?:", member)
+    skipped = rf"(?:(?!{without_groups})(?:{plain}|{_QUOTED}|{nested}))*+"
+    return rf"((?:\A{_SPACE}\{{|\G(?!\A)){skipped}){member}"
+
+
+def _key(fields: Sequence[Field]) -> str:
+    return rf"(?:{_spellings([field.wire_name for field in fields])}){_SPACE}:{_SPACE}"
+
+
+def _spellings(texts: Sequence[str]) -> str:
+    """A pattern for any of the texts in either kind of quotes, with any character escaped."""
+    either = "|".join(
+        "".join(rf"(?:{re.escape(letter)}|\\u(?i:{ord(letter):04x}))" for letter in text)
+        for text in texts
+    )
+    return rf""""(?:{either})"|'(?:{either})'"""
