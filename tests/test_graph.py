@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from itertools import product
 from unittest.mock import Mock
 
 import pytest
@@ -94,10 +95,17 @@ def test_a_very_long_trail_is_followed_to_its_end(spark):
 
 
 @pytest.mark.usefixtures("tiny_chunks")
-def test_a_trail_that_crosses_tasks_at_every_hop_takes_few_passes(spark, monkeypatch):
+@pytest.mark.parametrize(
+    ("lanes", "delays"), [("C", [0]), ("C", [0, 1]), ("CD", [0])], ids=["plain", "twice", "ladder"]
+)
+def test_a_trail_that_keeps_crossing_tasks_takes_few_passes(spark, monkeypatch, lanes, delays):
     monkeypatch.setattr(graph, "_improved_arrivals", passes := Mock(wraps=graph._improved_arrivals))
-    rows = [transfer(f"C{n}", f"C{n + 1}", step=n // 10, is_fraud=int(n == 0)) for n in range(200)]
-    assert first_steps_found(spark, rows) == {f"C{n + 1}": n // 10 for n in range(200)}
+    rows = [
+        transfer(f"{sender}{n}", f"{receiver}{n + 1}", n // 10 + delay, is_fraud=int(n == 0))
+        for n, sender, receiver, delay in product(range(200), lanes, lanes, delays)
+    ]
+    expected = {f"{lane}{n + 1}": n // 10 for n in range(200) for lane in lanes}
+    assert first_steps_found(spark, rows) == expected
     assert passes.call_count <= 12
 
 

@@ -14,7 +14,7 @@ from txnscore.frames import union_all
 from txnscore.functions.features import is_fraud, known_amount
 from txnscore.kernels import shortcuts
 from txnscore.operators.joins import lookup_join
-from txnscore.workspace import Stored, store, temporary_folder
+from txnscore.workspace import Stored, store, temporary_folder, written
 
 # A trail that lies within single tasks is found in one pass and confirmed in a second.
 _PASSES_BEFORE_SHORTENING = 2
@@ -79,7 +79,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         components = merges.pop()
         for earlier in reversed(merges):
             components = store(_renamed(earlier, components, "component"), scratch)
-        return store(components.frame).frame
+        return written(components.frame)
 
 
 def earliest_arrivals(starts: Stored, transfers: DataFrame) -> DataFrame:
@@ -91,26 +91,27 @@ def earliest_arrivals(starts: Stored, transfers: DataFrame) -> DataFrame:
     Transfers are kept as *routes*: money that is at ``account`` by ``leave_by`` reaches
     ``receiver`` at ``step``. Each pass sets out from the accounts whose first step has just
     improved. Chains that cross tasks would take a pass per hop, so between passes spent and dead
-    routes are dropped, and routes are joined where a chain does not merge with another. That
-    doubles their length each time.
+    routes are dropped, and the routes from an account that only one or two others pay, however
+    often, are made to start at those. That doubles their length each time.
     """
     frontier, found = starts, [starts.frame]
     with temporary_folder(transfers.sparkSession, "routes") as scratch:
         routes = store(_in_time_order(transfers.withColumn("leave_by", F.col("step"))), scratch)
         while frontier.row_count:
             if len(found) > _PASSES_BEFORE_SHORTENING:
-                ways = store(_ways_in(routes.frame, union_all(found[:-1]), frontier.frame))
-                routes = store(_in_time_order(_shortened(routes.frame, ways)), scratch)
+                ways = store(_ways_in(routes.frame, union_all(found[:-1]), frontier.frame), scratch)
+                routes = store(_in_time_order(_shortened(routes, ways)), scratch)
                 found = [ways.frame.select("account", "first_step").dropna(), frontier.frame]
-            frontier = store(_improved_arrivals(routes, frontier, union_all(found)))
+            frontier = store(_improved_arrivals(routes, frontier, union_all(found)), scratch)
             found.append(frontier.frame)
-    return union_all(found).groupBy("account").agg(F.min("first_step").alias("first_step"))
+        earliest = F.min("first_step").alias("first_step")
+        return written(union_all(found).groupBy("account").agg(earliest))
 
 
 def _improved_arrivals(routes: Stored, frontier: Stored, known: DataFrame) -> DataFrame:
     """The accounts that money from the frontier reaches sooner than is ``known``."""
     return (
-        lookup_join(routes.frame, frontier, ["account"])
+        lookup_join(routes.frame, frontier, ["account"], keys_as_in=routes)
         .coalesce(_chunk_count(routes))
         .mapInArrow(shortcuts.onward_arrivals, "account string, offer int")
         .unionByName(known, allowMissingColumns=True)
@@ -124,43 +125,53 @@ def _improved_arrivals(routes: Stored, frontier: Stored, known: DataFrame) -> Da
 def _ways_in(routes: DataFrame, followed: DataFrame, frontier: DataFrame) -> DataFrame:
     """Per account, the ``first_step`` that has been followed and the ``soonest`` one still to come.
 
-    If the only way still to come is a route, ``source`` and ``source_leave_by`` are its start.
+    If all that is still to come are the routes of one or two senders, ``sources`` lists those, each
+    with its ``timetable``. That has at most one entry per step.
     """
-    incoming = routes.selectExpr(
-        "receiver AS account", "step", "account AS source", "leave_by AS source_leave_by"
+    incoming = routes.groupBy(F.col("receiver"), F.col("account").alias("source")).agg(
+        F.min("step").alias("step"),
+        F.collect_list(F.struct("step", "leave_by")).alias("timetable"),
     )
     pending = frontier.selectExpr("account", "first_step AS step")
+    few = "count(sender) = count(step) AND count(sender) <= 2"
     return (
-        incoming.unionByName(pending, allowMissingColumns=True)
+        incoming.selectExpr("receiver AS account", "step", "struct(source, timetable) AS sender")
+        .unionByName(pending, allowMissingColumns=True)
         .unionByName(followed, allowMissingColumns=True)
         .groupBy("account")
         .agg(
             F.min("first_step").alias("first_step"),
             F.min("step").alias("soonest"),
-            F.expr("if(count(step) = 1, min(source), NULL) AS source"),
-            F.expr("if(count(step) = 1, min(source_leave_by), NULL) AS source_leave_by"),
+            F.expr(f"if({few}, array_distinct(array(min(sender), max(sender))), NULL) AS sources"),
         )
     )
 
 
-def _shortened(routes: DataFrame, ways: Stored) -> DataFrame:
-    """The routes that may yet be taken. One with a single way in starts where that way does."""
+def _shortened(routes: Stored, ways: Stored) -> DataFrame:
+    """The routes that may yet be taken, from each source's last departure that catches them."""
+    catching = "array_max(filter(timetable, way -> way.step <= leave_by).leave_by)"
     return (
-        lookup_join(routes, ways, ["account"], "inner")
+        lookup_join(routes.frame, ways, ["account"], "inner", keys_as_in=routes)
         .where("soonest <= leave_by AND (first_step IS NULL OR first_step > leave_by)")
+        .select(*routes.frame.columns, F.inline_outer("sources"))
         .selectExpr(
             "coalesce(source, account) AS account",
-            "coalesce(source_leave_by, leave_by) AS leave_by",
+            f"if(source IS NULL, leave_by, {catching}) AS leave_by",
             "receiver",
             "step",
         )
+        .where("leave_by IS NOT NULL")
     )
 
 
 def _in_time_order(routes: DataFrame) -> DataFrame:
-    """Chains run forward in time, so this order lets one task follow many hops of a chain."""
-    different = routes.where("account != receiver").distinct()
-    return different.repartitionByRange("step", "account", "receiver")
+    """Chains run forward in time, so this order lets one task follow many hops of a chain.
+
+    Of the routes that differ only in ``leave_by``, the latest makes the others useless.
+    """
+    ends = "step", "account", "receiver"
+    best = routes.where("account != receiver").groupBy(*ends).agg(F.expr("max(leave_by) leave_by"))
+    return best.repartitionByRange(*ends)
 
 
 def _chunk_count(links: Stored) -> int:
