@@ -9,6 +9,7 @@ from txnscore.functions.features import log_date
 from txnscore.functions.metrics import is_alert, probability_level, sums
 from txnscore.model.encoding import Encoding
 from txnscore.operators.quantiles import exact_quantiles
+from txnscore.operators.ranking import with_running_totals
 from txnscore.operators.sketches import merge_lane, sketched_quantiles
 from txnscore.schema import CATEGORY_INPUTS, MODEL_INPUTS, MONEY_INPUTS
 from txnscore.workspace import store
@@ -18,6 +19,7 @@ MIN_BIN_SHARE = 0.0001
 
 # Score distributions are compared at this many decimals, so each has at most a million steps.
 DRIFT_DECIMALS = 6
+_LEVELS_PER_BLOCK = 1000
 
 # Keeps a budget's threshold within about a ten-thousandth of the messages of its true rank.
 _THRESHOLD_SKETCH_SIZE = 32_768
@@ -69,18 +71,21 @@ def score_stability(scored_history: DataFrame, scored_messages: DataFrame) -> Da
     scores = _dated(scored_history, scored_messages, "fraud_prediction", "fraud_probability")
     levels = store(_score_levels(scores)).frame
 
-    in_history = levels.groupBy("level").agg(
+    days = levels.where("log_date IS NOT NULL").withColumn("series", F.expr("string(log_date)"))
+    history = levels.groupBy("level").agg(
+        F.lit("history").alias("series"),
         F.expr("sum(if(log_date IS NULL, row_count, 0)) AS row_count"),
         F.expr("sum(if(log_date IS NULL, alerts, 0)) AS alerts"),
     )
-    baseline = in_history.select(
+    shares = _cumulative_shares(days.unionByName(history, allowMissingColumns=True))
+    baseline = shares.where("series = 'history'").selectExpr(
         "level",
-        *_cumulative_shares("history"),
-        F.expr("try_divide(sum(alerts) OVER (), sum(row_count) OVER ()) AS history_alert_rate"),
+        "at_most AS history_at_most",
+        "below AS history_below",
+        "series_alert_rate AS history_alert_rate",
     )
     return (
-        levels.where("log_date IS NOT NULL")
-        .select("*", *_cumulative_shares("day", "log_date"))
+        shares.where("series != 'history'")
         .join(baseline, "level")
         .groupBy("log_date")
         .agg(
@@ -89,8 +94,8 @@ def score_stability(scored_history: DataFrame, scored_messages: DataFrame) -> Da
             F.expr("sum(fraud_probability) / sum(row_count) AS mean_probability"),
             F.expr("max(history_alert_rate) AS history_alert_rate"),
             F.expr(
-                "max(greatest(abs(day_at_most - history_at_most), abs(day_below - history_below)))"
-            ).alias("max_gap"),
+                "max(greatest(abs(at_most - history_at_most), abs(below - history_below))) max_gap"
+            ),
         )
     )
 
@@ -179,14 +184,17 @@ def _score_levels(scored: DataFrame) -> DataFrame:
     )
 
 
-def _cumulative_shares(prefix: str, *keys: str) -> list[Column]:
-    """The shares of ``row_count`` at or below, and strictly below, each level."""
-    group = Window.partitionBy(*keys)
-    so_far, total = F.sum("row_count").over(group.orderBy("level")), F.sum("row_count").over(group)
-    return [
-        F.try_divide(so_far, total).alias(f"{prefix}_at_most"),
-        F.try_divide(so_far - F.col("row_count"), total).alias(f"{prefix}_below"),
-    ]
+def _cumulative_shares(levels: DataFrame) -> DataFrame:
+    """Add the shares of each ``series`` that are ``at_most`` and ``below`` each level."""
+    block = F.expr(f"level DIV {_LEVELS_PER_BLOCK}")
+    running = with_running_totals(levels, "series", "level", block, {"so_far": "row_count"})
+    totals = levels.groupBy("series").agg(
+        F.expr("sum(row_count) AS total"),
+        F.expr("try_divide(sum(alerts), sum(row_count)) AS series_alert_rate"),
+    )
+    return running.join(totals, "series").selectExpr(
+        "*", "try_divide(so_far, total) at_most", "try_divide(so_far - row_count, total) below"
+    )
 
 
 def _coverage(model_name: str, encoding: Encoding, name: str) -> Column:

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnscore.workspace import store
+from txnscore.workspace import store, written
 
 # monotonically_increasing_id keeps a row's position within its partition in this many low bits.
 _POSITION_BITS = 33
@@ -28,15 +28,20 @@ def with_global_rank(rows: DataFrame, order: Sequence[str | Column]) -> tuple[Da
 
 
 def with_running_totals(
-    rows: DataFrame, group: str, order: str, block: Column, totals: Mapping[str, str]
+    rows: DataFrame,
+    group: str,
+    order: str,
+    block: Column,
+    totals: Mapping[str, str],
+    scratch: str | None = None,
 ) -> DataFrame:
-    """Add, within each ``group``, running sums by ascending ``order``, which has no ties.
+    """Add, within each ``group``, running sums by ascending ``order``; tied rows must add 0.
 
     ``totals`` maps each new column to the column that it sums. ``block`` must never fall as
     ``order`` rises and must take a bounded number of values. Blocks are summed in parallel, and
     only their subtotals meet in one task.
     """
-    blocks = store(rows.withColumn("block", block)).frame
+    blocks = written(rows.withColumn("block", block), scratch)
     earlier = Window.partitionBy(group).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     within = Window.partitionBy(group, "block").orderBy(order)
     within = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -44,6 +49,7 @@ def with_running_totals(
         *(F.sum(F.sum(source)).over(earlier).alias(name) for name, source in totals.items())
     )
     running = {
-        name: F.zeroifnull(name) + F.sum(source).over(within) for name, source in totals.items()
+        name: F.zeroifnull(name) + F.zeroifnull(F.sum(source).over(within))
+        for name, source in totals.items()
     }
     return blocks.join(carried, [group, "block"]).withColumns(running).drop("block")
