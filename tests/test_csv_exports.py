@@ -8,7 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import awkward_data
-from tests.builders import csv_lines, learnable_transactions, transaction, write_lines
+from tests.builders import (
+    csv_lines,
+    learnable_transactions,
+    physical_plan,
+    transaction,
+    write_lines,
+)
 from txnscore.errors import MissingInputError, SettingsError
 from txnscore.frames import small_frame
 from txnscore.functions.csv_text import TYPE_LADDER, narrowest_type, split_cells, typed_cell
@@ -64,7 +70,7 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
 def test_damage_is_marked_and_the_other_fields_stay(spark, tmp_path):
     header, record = csv_lines([transaction()])
     junk, blank_amount = record.replace("40.0", "forty"), record.replace("40.0", "")
-    lines = [header, record, "", "  ", blank_amount, junk, "25,PAYMENT", record + ",extra"]
+    lines = [header, record, "", "  ", blank_amount, junk, "25,PAYMENT", record + ",extra", header]
     records = parse_records(read_csv_lines(spark, write_lines(tmp_path / "a.csv", lines)))
     assert records.select("step", "amount", "is_fraud", "damaged").collect() == [
         (25, 40.0, 0, False),
@@ -72,6 +78,7 @@ def test_damage_is_marked_and_the_other_fields_stay(spark, tmp_path):
         (25, None, 0, True),
         (25, None, None, True),
         (25, 40.0, 0, True),
+        (None, None, None, True),
     ]
 
 
@@ -79,8 +86,9 @@ def test_one_large_file_is_read_by_many_tasks(spark, tmp_path, setting):
     setting("spark.sql.files.maxPartitionBytes", 10_000)
     rows = learnable_transactions(1000)
     records = parse_records(read_csv_lines(spark, write_lines(tmp_path / "a.csv", csv_lines(rows))))
-    loaded = records.select("amount", "row_id", F.spark_partition_id().alias("task")).collect()
-    assert sorted(row.amount for row in loaded) == sorted(row["amount"] for row in rows)
+    loaded = records.withColumn("task", F.spark_partition_id()).collect()
+    numbered = {line_no: row["amount"] for line_no, row in enumerate(rows, start=2)}
+    assert {row.line_no: row.amount for row in loaded} == numbered
     assert len({row.row_id for row in loaded}) == len(rows)
     assert len({row.task for row in loaded}) > 3
 
@@ -90,10 +98,17 @@ def test_files_and_an_archive_of_their_lines_give_the_same_records(spark, awkwar
         write_lines(tmp_path / name, lines)
 
     def records(location):
-        parsed = parse_records(read_csv_lines(spark, location)).select(*COLUMNS, "damaged")
-        return sorted(map(repr, parsed.collect()))
+        return sorted(map(repr, parse_records(read_csv_lines(spark, location)).collect()))
 
-    assert records(str(tmp_path)) == records(table_path(awkward_dir, "history_csv"))
+    archived = records(table_path(awkward_dir, "history_csv"))
+    assert records(str(tmp_path)) == records(f"{tmp_path}/*.csv") == archived
+
+
+def test_headers_are_sought_only_in_first_splits(spark, tmp_path, setting):
+    setting("spark.sql.maxMetadataStringLength", 1000)
+    lines = read_csv_lines(spark, write_lines(tmp_path / "a.csv", csv_lines([transaction()])))
+    assert "EqualTo(split_start,0)" in physical_plan(lines.where("is_header"))
+    assert lines.where("is_header")["file_name", "line_no"].collect() == [("a.csv", 1)]
 
 
 def test_inferred_types_agree_with_sparks_own_reader(spark, tmp_path):

@@ -3,7 +3,7 @@
 The input has the columns of ``sources.line_files.read_csv_lines``.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnscore.frames import computed_once
@@ -14,7 +14,7 @@ from txnscore.workspace import store
 
 
 def parse_records(lines: DataFrame, scratch: str | None = None) -> DataFrame:
-    """One typed row per record: ``file_name``, ``row_id``, the fields, ``is_fraud``, ``damaged``.
+    """One typed row per record: its place, ``row_id``, the fields, ``is_fraud`` and ``damaged``.
 
     A cell that does not spell its column's type becomes null while the rest of the record stays.
     That, or another number of cells than the header has, marks the record as damaged. ``row_id``
@@ -22,9 +22,7 @@ def parse_records(lines: DataFrame, scratch: str | None = None) -> DataFrame:
     The headers are stored in the workspace, inside ``scratch`` if that is given.
     """
     layouts = store(_layouts(lines), scratch)
-    has_header = F.least(*(f"{field.column}_pos" for field in FIELDS)) >= 0
-    complaint = F.concat("file_name", F.lit(" has no header that names the transaction fields"))
-    cells = F.when(has_header, split_cells(F.col("line_text"))).otherwise(F.raise_error(complaint))
+    cells = F.when(F.isnotnull("width"), split_cells(F.col("line_text"))).otherwise(_headless())
 
     texts, values, damage = {}, {}, ["size(cells) != width"]
     for name, _, sql_type in LABELLED_FIELDS:
@@ -38,6 +36,7 @@ def parse_records(lines: DataFrame, scratch: str | None = None) -> DataFrame:
         .withColumns(values)
         .selectExpr(
             "file_name",
+            "line_no",
             "xxhash64(file_name, line_no) AS row_id",
             *values,
             f"({' OR '.join(damage)}) IS TRUE AS damaged",
@@ -72,9 +71,8 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
 
 
 def _headers(lines: DataFrame) -> DataFrame:
-    first = F.min_by("line_text", "line_no").alias("line_text")
-    headers = lines.where("is_header").groupBy("file_name").agg(first)
-    return headers.select("file_name", split_cells(F.col("line_text")).alias("names"))
+    names = split_cells(F.col("line_text")).alias("names")
+    return lines.where("is_header").select("file_name", names)
 
 
 def _layouts(lines: DataFrame) -> DataFrame:
@@ -83,7 +81,15 @@ def _layouts(lines: DataFrame) -> DataFrame:
         f"int(array_position(names, '{field.wire_name}')) - 1 AS {field.column}_pos"
         for field in LABELLED_FIELDS
     )
-    return _headers(lines).selectExpr("file_name", "size(names) AS width", *positions)
+    is_proper = F.least(*(f"{field.column}_pos" for field in FIELDS)) >= 0
+    layouts = _headers(lines.where("trim(line_text) != ''")).selectExpr("*", *positions)
+    width = F.when(is_proper, F.size("names")).otherwise(_headless())
+    return layouts.withColumn("width", width).drop("names")
+
+
+def _headless() -> Column:
+    complaint = F.lit(" has no header that names the transaction fields")
+    return F.raise_error(F.concat("file_name", complaint))
 
 
 def _record_lines(lines: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from txnscore.workspace import new_folder
 def csv_history_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all exports into one typed table, marking damaged records instead of dropping them."""
     exports = table_path(data_dir, "history_csv")
-    return load_exports(spark, exports, new_folder(spark, "history")).drop("row_id")
+    return load_exports(spark, exports, new_folder(spark, "history")).drop("line_no", "row_id")
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:

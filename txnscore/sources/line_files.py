@@ -4,13 +4,15 @@ A location is a file, a folder or a glob of text files, or a Parquet table that
 lines. Text files are split across tasks like any other input, however large one of them is.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txnscore import filesystem
-from txnscore.functions.csv_text import split_cells
-from txnscore.schema import FIELDS
+from txnscore.operators.joins import lookup_join
 from txnscore.sources.tables import SCHEMAS, is_table
+from txnscore.workspace import store, written
 
 # File streams ignore files a week older than the newest one, which would lose late deliveries.
 WATCH_OPTIONS = {"maxFileAge": "36500d"}
@@ -21,37 +23,59 @@ def read_json_lines(spark: SparkSession, location: str) -> DataFrame:
     filesystem.require_input(spark, location, "JSON lines")
     if is_table(location):
         return spark.read.schema(SCHEMAS["stored_lines"]).parquet(location)
-    return _named_lines(spark.read.text(location, recursiveFileLookup=True))
+    text = spark.read.text(location, recursiveFileLookup=True)
+    return text.selectExpr("_metadata.file_path AS file_name", "value AS line_text")
+
 
+def read_csv_lines(spark: SparkSession, location: str, scratch: str | None = None) -> DataFrame:
+    """``file_name``, ``line_no``, ``line_text`` and ``is_header`` of every exported line.
 
-def read_csv_lines(spark: SparkSession, location: str) -> DataFrame:
-    """``file_name``, ``line_no``, ``line_text`` and ``is_header`` of every exported line."""
+    Names are relative to the location and lines count from 1, so both stay the same wherever the
+    files lie and however they are split.
+    """
     filesystem.require_input(spark, location, "CSV exports")
     if is_table(location):
         lines = spark.read.schema(SCHEMAS["history_csv"]).parquet(location)
         return lines.withColumn("is_header", F.col("line_no") == 1)
-    return as_csv_lines(_named_lines(spark.read.text(location, recursiveFileLookup=True)))
+    text = spark.read.text(location, recursiveFileLookup=True)
+    return numbered_lines(_in_splits(text, location), scratch)
 
 
 def watch_lines(spark: SparkSession, folder: str, **options: str | int) -> DataFrame:
-    """A stream of ``file_name`` and ``line_text``. A file never spans two micro-batches."""
+    """A stream of lines for ``numbered_lines``. A file never spans two micro-batches."""
     filesystem.require_input(spark, folder, "watched folder")
     reader = spark.readStream.options(**WATCH_OPTIONS, **options)
-    return _named_lines(reader.text(folder, recursiveFileLookup=True))
+    return _in_splits(reader.text(folder, recursiveFileLookup=True), folder)
 
 
-def as_csv_lines(lines: DataFrame) -> DataFrame:
+def numbered_lines(lines: DataFrame, scratch: str | None = None) -> DataFrame:
     """Add ``line_no`` and ``is_header`` to lines that come straight from text files.
 
-    A task cannot know how many lines precede its part of a file. So ``line_no`` only tells lines
-    apart, and a header is recognised by its content: it names all ten transaction fields.
+    A task cannot know how many lines precede its split of a file. So the text is read once and
+    stored with each line's place in its task, and the splits' sizes turn places into numbers. A
+    search for headers skips all of that table but each file's first split.
     """
-    names = [field.wire_name for field in FIELDS]
-    line = F.col("line_text")
-    unnamed = F.array_except(F.lit(names), split_cells(line))
-    is_header = line.contains(names[-1]) & (F.size(unnamed) == 0)
-    return lines.withColumns({"line_no": F.monotonically_increasing_id(), "is_header": is_header})
+    placed = written(lines.withColumn("place", F.monotonically_increasing_id()), scratch)
+    split = ["file_name", "split_start"]
+    lines_so_far = F.sum(F.count("*")).over(Window.partitionBy("file_name").orderBy("split_start"))
+    shifts = placed.groupBy(split).agg((lines_so_far - F.max("place")).alias("shift"))
+    return lookup_join(placed, store(shifts, scratch), split, "inner").selectExpr(
+        "file_name",
+        "place + shift AS line_no",
+        "line_text",
+        "split_start = 0 AND place + shift = 1 AS is_header",
+    )
 
 
-def _named_lines(text: DataFrame) -> DataFrame:
-    return text.selectExpr("_metadata.file_path AS file_name", "value AS line_text")
+def _in_splits(text: DataFrame, location: str) -> DataFrame:
+    """Names are counted from the folder of a single file, or the last one before any wildcard."""
+    fixed = re.sub(r"[^/]*[*?\[{].*", "", location) or "."
+    file_system, root = filesystem.resolve(text.sparkSession, fixed)
+    depth = file_system.makeQualified(root).depth() - file_system.isFile(root)
+    above = rf"^[^:/]+:(//[^/]*)?+(/[^/]+){{{depth}}}/"
+    relative = F.regexp_replace("_metadata.file_path", above, "")
+    return text.select(
+        F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.col("value").alias("line_text"),
+    )

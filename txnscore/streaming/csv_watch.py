@@ -10,11 +10,11 @@ from txnscore.model.scoring import score
 from txnscore.operators.csv_records import parse_records
 from txnscore.operators.transactions import with_features
 from txnscore.schema import FIELD_COLUMNS, SCORE_COLUMNS
-from txnscore.sources.line_files import as_csv_lines, watch_lines
+from txnscore.sources.line_files import numbered_lines, watch_lines
 from txnscore.sources.model_store import load_model
 from txnscore.sources.stream_tables import AppendTable
 from txnscore.streaming.feed import Pace, require_own_outputs
-from txnscore.workspace import cached, temporary_folder
+from txnscore.workspace import temporary_folder
 
 
 def start_csv_scorer(
@@ -36,8 +36,9 @@ def start_csv_scorer(
     columns = "file_name", *FIELD_COLUMNS, *SCORE_COLUMNS, *extra
 
     def score_files(lines: DataFrame, batch_id: int) -> None:
-        with cached(lines), temporary_folder(spark, "headers") as scratch:
-            records = with_features(before_filters(parse_records(as_csv_lines(lines), scratch)))
+        with temporary_folder(spark, "exports") as scratch:
+            parsed = parse_records(numbered_lines(lines, scratch), scratch)
+            records = with_features(before_filters(parsed))
             AppendTable(output).append(score(records, model).select(*columns), batch_id)
 
     lines = watch_lines(spark, folder, **pace.limit_as("maxFilesPerTrigger"))
