@@ -1,13 +1,19 @@
 """Models in MLlib's own format score the same here as they do in MLlib."""
 
+from dataclasses import replace
+from unittest.mock import Mock
+
 import pytest
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import StringIndexerModel
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import MinMaxScaler, OneHotEncoder, StringIndexer, StringIndexerModel
+from pyspark.sql import functions as F
 
-from tests.builders import history, transaction
+from tests import awkward_data
+from tests.builders import AMOUNT_MODEL, history, random_model, transaction
 from txnscore.errors import ModelError, SettingsError, TrainingError
 from txnscore.jobs.training import train_for_mllib
 from txnscore.model.encoding import fit_encoding
+from txnscore.model.forest import FraudModel, Node, Tree
 from txnscore.model.interchange import (
     fit_pipeline_model,
     from_pipeline_model,
@@ -18,6 +24,9 @@ from txnscore.model.scoring import score
 from txnscore.operators.transactions import complete
 from txnscore.plans import inputs
 from txnscore.plans.modelling.training import mllib_model_import
+from txnscore.schema import FIELDS
+from txnscore.sources import pipeline_files
+from txnscore.sources.pipeline_files import export_model
 
 
 @pytest.fixture(scope="module")
@@ -41,7 +50,7 @@ def test_values_right_on_a_threshold_and_unseen_types_score_alike(spark, fitted)
     types = ("DEBIT", "NEW", None)
     new = history(spark, [transaction(step=n, txn_type=types[n % 3]) for n in range(-5, 70)])
     scored = score(new, from_pipeline_model(spark, fitted, "imported"))
-    rows = score_with_pipeline_model(scored, fitted).collect()
+    rows = score_with_pipeline_model(scored, fitted, "mllib").collect()
     assert len(rows) == 75
     for row in rows:
         assert row.fraud_probability == pytest.approx(row.mllib_probability, abs=1e-12)
@@ -55,12 +64,66 @@ def test_one_indexer_per_category_is_as_good_as_one_for_both(spark, fitted):
     assert apart == from_pipeline_model(spark, fitted, "imported")
 
 
-def test_stages_that_build_another_vector_are_refused(spark, fitted):
+def assert_scored_alike(rows, model, pipeline):
+    scored = score_with_pipeline_model(score(rows, model), pipeline, "mllib").collect()
+    assert scored
+    for row in scored:
+        assert row.fraud_probability == pytest.approx(row.mllib_probability, abs=1e-12)
+        assert row.fraud_prediction == row.mllib_prediction
+
+
+def test_swapped_indexers_blocks_and_numbers_are_put_in_order(spark, fitted):
+    rows = history(spark, awkward_data.transactions(400, seed=1)).where("txn_type != ''")
+    wired = {field.wire_name: F.col(field.column) for field in FIELDS}
+    wired |= {"fromTo": F.col("from_to"), "HourOfDay": F.col("hour_of_day")}
+    target = F.expr("double((txn_type = 'TRANSFER') != (from_to <=> 'CC'))")
+    _, encoder, assembler, *_ = fitted.stages
+    indexes, slots = encoder.getInputCols(), encoder.getOutputCols()
+    stages = [
+        StringIndexer(inputCols=["fromTo", "type"], outputCols=indexes, handleInvalid="keep"),
+        OneHotEncoder(inputCols=indexes, outputCols=slots[::-1]),
+        assembler.copy().setInputCols(assembler.getInputCols()[::-1]),
+        MinMaxScaler(inputCol="unscaled", outputCol="features"),
+        ForestSettings(tree_count=10).classifier(),
+    ]
+    swapped = Pipeline(stages=stages).fit(rows.withColumns(wired | {"label": target})).copy()
+    assert_scored_alike(rows, from_pipeline_model(spark, swapped, "imported"), swapped)
+
+
+def test_stages_that_would_score_differently_are_refused(spark, fitted):
     indexer, encoder, assembler, scaler, forest = fitted.stages
-    reordered = assembler.copy().setInputCols(assembler.getInputCols()[::-1])
-    for stages in ([reordered, scaler, forest], [assembler, forest]):
+    by_name = indexer.copy().setInputCols(["nameOrig", "fromTo"])
+    narrower = assembler.copy().setInputCols(assembler.getInputCols()[1:])
+    for stages in (
+        [indexer, encoder, assembler, forest],
+        [by_name, encoder, assembler, scaler, forest],
+        [indexer.copy().setHandleInvalid("skip"), encoder, assembler, scaler, forest],
+        [indexer, encoder, narrower, scaler, forest],
+        [indexer, encoder, assembler, scaler, forest.copy().setFeaturesCol("unscaled")],
+    ):
         with pytest.raises(ModelError, match="^Expected"):
-            from_pipeline_model(spark, PipelineModel([indexer, encoder, *stages]), "imported")
+            from_pipeline_model(spark, PipelineModel(stages), "imported")
+
+
+def test_an_export_sends_values_right_on_a_threshold_the_same_way(spark, tmp_path):
+    encoding = replace(AMOUNT_MODEL.encoding, slot_max=(49.0, *[1.0] * 8))
+    thresholds = [n / 49 for n in range(60)] + [n * (1 / 49) for n in range(60)]
+    leaves = Node.leaf(1.0, 0.0), Node.leaf(0.0, 1.0)
+    trees = [Tree(n, (Node(0, at, 1, 2, 1.0, 1.0), *leaves)) for n, at in enumerate(thresholds)]
+    model = FraudModel("ties", encoding, tuple(trees))
+    export_model(spark, model, str(tmp_path))
+    rows = history(spark, [transaction(step=step) for step in range(-2, 62)])
+    assert_scored_alike(rows, model, PipelineModel.load(str(tmp_path)))
+
+
+def test_odd_labels_are_exported_and_outlive_a_failed_export(spark, tmp_path, monkeypatch):
+    model = random_model("odd", 5, ("", "CASH_OUT ", "DÉBIT", "PAYMENT"), depths=(6, 6, 6))
+    export_model(spark, model, str(tmp_path))
+    monkeypatch.setattr(pipeline_files, "_saved_nodes", Mock(side_effect=OSError("disk full")))
+    with pytest.raises(OSError, match="disk full"):
+        export_model(spark, AMOUNT_MODEL, str(tmp_path))
+    rows = history(spark, [*awkward_data.transactions(300, seed=2), transaction(txn_type="")])
+    assert_scored_alike(rows, model, PipelineModel.load(str(tmp_path)))
 
 
 def test_a_saved_model_scores_odd_rows_alike_after_its_import(spark, awkward_dir):
@@ -71,8 +134,9 @@ def test_a_saved_model_scores_odd_rows_alike_after_its_import(spark, awkward_dir
         assert row.same_prediction
 
 
-def test_the_export_needs_a_new_location_and_both_classes(spark, tmp_path):
+def test_a_pipeline_replaces_only_a_pipeline_and_needs_both_classes(spark, tmp_path):
     rows = history(spark, [transaction()])
+    (tmp_path / "notes.txt").touch()
     with pytest.raises(SettingsError, match="exists"):
         train_for_mllib(rows, str(tmp_path))
     with pytest.raises(TrainingError, match="both classes"):

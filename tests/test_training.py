@@ -2,10 +2,13 @@
 
 import json
 import math
+from collections import Counter
 from dataclasses import replace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+from pyspark.sql import functions as F
 
 from tests.brute_force import is_likely_count
 from tests.builders import (
@@ -20,13 +23,15 @@ from tests.builders import (
 from txnscore.errors import TrainingError
 from txnscore.frames import small_frame
 from txnscore.functions.metrics import confusion_counts, metric
+from txnscore.jobs import training as training_jobs
 from txnscore.jobs.training import promote_if_better, train_from_exports, tune_forest
-from txnscore.model import encoding
+from txnscore.model import encoding, validation
 from txnscore.model.forest import Node, Tree
 from txnscore.model.mllib import ForestSettings
 from txnscore.model.training import fit_model
+from txnscore.operators import vectors
 from txnscore.operators.sampling import count_classes
-from txnscore.operators.transactions import complete
+from txnscore.operators.transactions import complete, with_features
 from txnscore.plans import inputs
 from txnscore.plans.intake.loading import csv_history_load
 from txnscore.plans.modelling import training
@@ -49,10 +54,18 @@ def test_labels_count_every_row_but_ranges_only_the_complete_ones(spark):
     assert vector == [0.5, 2, 0.5, 0.5, 0.5, 0.5, 0.5, 0.5, 0, 1, 0, 0.5]
 
 
-def test_a_type_column_that_is_no_category_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(encoding, "MAX_CATEGORY_GROUPS", 5)
-    with pytest.raises(TrainingError, match="too many different values"):
-        encoding.fit_encoding(history(spark, [transaction(txn_type=str(n)) for n in range(6)]))
+def test_vectors_and_indexes_take_any_number_of_types(spark):
+    count, fields = 110_000, transaction(is_fraud=None)
+    rows = spark.range(count).withColumns({name: F.lit(value) for name, value in fields.items()})
+    rows = with_features(rows.withColumn("txn_type", F.expr("format_string('%06d', id)")))
+    slots = vectors.fit_slots(rows)
+    own = vectors.vector_entries(rows, slots, "id").where(f"slot BETWEEN 7 AND {count + 6}")
+    offsets = own.groupBy(F.expr("slot - id"), "slot_count").count()
+    assert offsets.collect() == [(7, count + 8, count)]
+    scaled = vectors.scaled_entries(rows.where("id = 5"), slots, "id").drop("id")
+    assert dict(scaled.collect()) == dict.fromkeys([*range(7), count + 7], 0.5) | {12: 1}
+    indexes = vectors.index_categories(rows).where("category_index = try_cast(category AS int)")
+    assert indexes.count() == len(encoding.fit_encoding(rows).type_labels) == count
 
 
 def test_a_fit_depends_on_the_seed_and_not_on_the_layout_of_its_input(spark):
@@ -102,6 +115,29 @@ def test_training_without_a_complete_fraud_fails_and_saves_nothing(spark, tmp_pa
     assert [path.name for path in tmp_path.iterdir()] == ["a.csv"]
 
 
+def test_the_same_files_give_the_same_model_wherever_they_lie_and_however_split(
+    spark, tmp_path, setting
+):
+    rows, outcomes = learnable_transactions(900), []
+    for folder, split_bytes in ((tmp_path / "here", "128m"), (tmp_path / "far" / "a+b c", 5000)):
+        write_lines(folder / "in" / "a.csv", csv_lines(rows[:200]))
+        write_lines(folder / "in" / "march" / "a.csv", csv_lines(rows[200:]))
+        setting("spark.sql.files.maxPartitionBytes", split_bytes)
+        exports, model, sample = (str(folder / name) for name in ("in", "model", "sample"))
+        report = train_from_exports(spark, exports, model, sample, SMALL_FOREST).first()
+        outcomes.append((report, load_model(spark, model), sorted(written_lines(sample))))
+    assert outcomes[0] == outcomes[1]
+
+
+def test_a_model_that_cannot_be_evaluated_replaces_nothing(spark, tmp_path, monkeypatch):
+    exports = write_lines(tmp_path / "a.csv", csv_lines(learnable_transactions(200)))
+    save_model(spark, AMOUNT_MODEL, model := str(tmp_path / "model"))
+    monkeypatch.setattr(training_jobs, "score", Mock(side_effect=MemoryError))
+    with pytest.raises(MemoryError):
+        train_from_exports(spark, exports, model, str(tmp_path / "sample"), SMALL_FOREST)
+    assert load_model(spark, model) == AMOUNT_MODEL and not (tmp_path / "sample").exists()
+
+
 def test_tuning_saves_a_model_of_the_chosen_setting(spark, tmp_path):
     rows, location = history(spark, learnable_transactions(600)), str(tmp_path / "model")
     results = tune_forest(rows, location, tree_counts=(2, 12), depths=(0, 4)).collect()
@@ -158,8 +194,24 @@ class TestOnSampleData:
         assert all(row.fitted_probability == row.loaded_probability for row in rows)
         assert all(row.same_prediction for row in rows)
 
-    def test_cross_validation_chooses_the_best_mean(self, spark, medium_dir):
+    def test_the_portable_model_reports_the_metrics_of_its_own_rows(self, spark, medium_dir):
+        records = training.train_portable_model(spark, medium_dir)
+        rows = records.collect()
+        frauds = count_classes(complete(csv_history_load(spark, medium_dir))).fraud
+        assert len({row[:2] for row in rows}) == len(rows)
+        assert count_classes(records).fraud == frauds
+        right = [row.fraud_prediction == row.is_fraud for row in rows if row.split_name == "test"]
+        ((accuracy, weighted_f1),) = {row[-2:] for row in rows}
+        assert accuracy == sum(right) / len(right) and min(accuracy, weighted_f1) >= 0.7
+
+    def test_cross_validation_fits_every_setting_and_chooses_the_best_mean(
+        self, spark, medium_dir, monkeypatch
+    ):
+        monkeypatch.setattr(validation, "fit_model", fold_fits := Mock(wraps=fit_model))
+        monkeypatch.setattr(training_jobs, "fit_model", refits := Mock(wraps=fit_model))
         rows = training.cross_validated_tuning(spark, medium_dir).collect()
+        fitted = Counter(call.kwargs["settings"] for call in fold_fits.call_args_list)
+        assert list(fitted.values()) == [3] * 6 and refits.call_count == 1
         best = min(rows, key=lambda row: (-row.mean_f1, row.tree_count, row.max_depth))
         assert len(rows) == 6
         assert [row for row in rows if row.chosen] == [best]

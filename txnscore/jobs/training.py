@@ -2,33 +2,56 @@
 
 import logging
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from txnscore import filesystem
-from txnscore.errors import ModelError, SettingsError
+from txnscore.errors import ModelError
 from txnscore.frames import settled
+from txnscore.functions.features import is_fraud
 from txnscore.functions.metrics import OUTCOMES, confusion_counts, metrics
 from txnscore.jobs.publishing import export_fraud_sample
-from txnscore.model.interchange import fit_pipeline_model
+from txnscore.model.forest import FraudModel
+from txnscore.model.interchange import fit_pipeline_model, score_with_pipeline_model
 from txnscore.model.mllib import ForestSettings
 from txnscore.model.scoring import score, score_with_each
 from txnscore.model.training import fit_model
 from txnscore.model.validation import cross_validate
 from txnscore.operators.csv_records import parse_records
 from txnscore.operators.evaluation import confusion_by_model
-from txnscore.operators.sampling import balance_classes, count_classes, split_at_step, with_split
+from txnscore.operators.sampling import (
+    ClassCounts,
+    balance_classes,
+    class_tallies,
+    count_classes,
+    is_drawn_legit,
+    split_at_step,
+    with_split,
+)
 from txnscore.operators.transactions import usable, with_features
+from txnscore.schema import SCORE_COLUMNS
 from txnscore.sources.line_files import read_csv_lines
 from txnscore.sources.model_store import LIVE, load_model, save_model
-from txnscore.workspace import store, temporary_folder
+from txnscore.sources.pipeline_files import export_model, require_pipeline_location, save_pipeline
+from txnscore.workspace import store, temporary_folder, written
 
 logger = logging.getLogger(__name__)
 
 RETRAINED = "retrained"
 
+_IS_TRAIN, _IS_TEST = "split_name = 'train'", "split_name = 'test'"
+
+
+class _Run(NamedTuple):
+    """A model that is not saved yet, the balanced records on both sides, and their counts."""
+
+    model: FraudModel
+    kept: DataFrame
+    counts: dict[str, int]
+
 
 def train_from_exports(
     spark: SparkSession,
@@ -41,47 +64,53 @@ def train_from_exports(
 
     Returns one row with the class counts before and after balancing, the size of both sides, and
     the model's results on the test side. That side is balanced too, so its metrics do not describe
-    the real fraud rate. If training fails, nothing is written.
+    the real fraud rate. If training or evaluation fails, nothing is written.
     """
     filesystem.require_replaceable(spark, sample_location, exports, model_location)
-    records = with_features(parse_records(read_csv_lines(spark, exports)))
-    classes = count_classes(records)
-    logger.info("Before balancing: %d legit, %d fraud, %d unlabelled", *classes)
-    classes.require_both()
-
-    with temporary_folder(spark, "training") as folder:
-        balanced = balance_classes(records, seed=settings.seed, classes=classes)
-        kept = store(with_split(balanced, seed=settings.seed).drop("damaged"), folder).frame
-        model = fit_model(kept.where("split_name = 'train'"), settings=settings)
+    with temporary_folder(spark, "training") as scratch:
+        model, kept, counts = _fit_on_exports(spark, exports, settings, scratch)
+        known = (F.lit(count).cast("bigint").alias(name) for name, count in counts.items())
+        report = settled(_hold_out(score(kept.where(_IS_TEST), model)).select(*known, "*"))
         save_model(spark, model, model_location)
         export_fraud_sample(kept, sample_location)
+    return report
 
-        sizes = kept.selectExpr(
-            "count_if(is_fraud = 0) AS kept_legit_rows",
-            "count_if(split_name = 'train') AS train_rows",
-            "count_if(split_name = 'test') AS test_rows",
-        ).first()
-        logger.info("After balancing: %d legit, %d fraud", sizes.kept_legit_rows, classes.fraud)
-        counts = {
-            "input_rows": sum(classes),
-            "legit_rows": classes.legit,
-            "fraud_rows": classes.fraud,
-            **sizes.asDict(),
-        }
-        known = (F.lit(count).cast("bigint").alias(name) for name, count in counts.items())
-        confusion = score(kept.where("split_name = 'test'"), model).agg(*confusion_counts())
-        return settled(confusion.select(*known, *OUTCOMES, *metrics("accuracy", "weighted_f1")))
+
+def train_portable(
+    spark: SparkSession,
+    exports: str,
+    model_location: str,
+    sample_location: str,
+    settings: ForestSettings = ForestSettings(),
+) -> DataFrame:
+    """The same run, but the model is saved as a ``PipelineModel`` that any Spark job can load.
+
+    A trial export is loaded back and evaluated before an earlier model is replaced. Returns each
+    complete kept record with its side and that export's score, beside the hold-out metrics.
+    """
+    filesystem.require_replaceable(spark, sample_location, exports, model_location)
+    require_pipeline_location(spark, model_location)
+    with temporary_folder(spark, "training") as scratch:
+        model, kept, _ = _fit_on_exports(spark, exports, settings, scratch)
+        export_model(spark, model, f"{scratch}/trial")
+        scored = score_with_pipeline_model(kept, PipelineModel.load(f"{scratch}/trial"))
+        shown = "file_name", "line_no", "is_fraud", "split_name", *SCORE_COLUMNS
+        records = written(scored.select(*shown))
+        results = _hold_out(records.where(_IS_TEST)).drop(*OUTCOMES).first().asDict()
+        logger.info("Hold-out accuracy %(accuracy)s, weighted F1 %(weighted_f1)s", results)
+        export_model(spark, model, model_location)
+        export_fraud_sample(kept, sample_location)
+    return records.withColumns({name: F.lit(results[name]).cast("double") for name in results})
 
 
 def train_for_mllib(
     history: DataFrame, location: str, settings: ForestSettings = ForestSettings()
 ) -> PipelineModel:
-    """Fit on balanced history and save in MLlib's own format, for scorers written in Scala."""
-    if filesystem.exists(history.sparkSession, location):
-        raise SettingsError(f"{location} exists; this format cannot be replaced atomically")
+    """Fit MLlib's own stages on all of a balanced history, and replace the pipeline saved there."""
+    require_pipeline_location(history.sparkSession, location)
     balanced = balance_classes(with_features(history), seed=settings.seed)
     fitted = fit_pipeline_model(balanced, settings)
-    fitted.save(location)
+    save_pipeline(history.sparkSession, fitted.stages, location)
     return fitted
 
 
@@ -131,3 +160,32 @@ def promote_if_better(history: DataFrame, serving_location: str, first_test_step
         raise ModelError(f"{serving_location} does not serve the {winner.name} model")
     logger.info("%s serves the %s model", serving_location, winner.name)
     return results.withColumn("serving", F.col("model_name") == winner.name)
+
+
+def _fit_on_exports(
+    spark: SparkSession, exports: str, settings: ForestSettings, scratch: str
+) -> _Run:
+    """One parse counts the classes and keeps the frauds; then only the drawn lines are parsed."""
+    records = parse_records(read_csv_lines(spark, exports, scratch), scratch).drop("damaged")
+    before, after = Observation(), Observation()
+    # Typing the other fields only where the label is a fraud spares most of the parse's work.
+    labelled = records.select("is_fraud", F.when(is_fraud(), F.struct("*")).alias("record"))
+    counted = labelled.observe(before, *class_tallies())
+    frauds = written(counted.where(is_fraud()).select("record.*"), scratch)
+    classes = ClassCounts(**before.get)
+    logger.info("Before balancing: %d legit, %d fraud, %d unlabelled", *classes)
+    classes.require_both()
+
+    balanced = frauds.unionByName(records.where(is_drawn_legit(classes, settings.seed)))
+    sizes = {"kept_legit_rows": "is_fraud = 0", "train_rows": _IS_TRAIN, "test_rows": _IS_TEST}
+    tallies = (F.expr(f"count_if({holds}) AS {name}") for name, holds in sizes.items())
+    sides = with_split(with_features(balanced), seed=settings.seed)
+    kept = written(sides.observe(after, *tallies), scratch)
+    logger.info("After balancing: %d legit, %d fraud", after.get["kept_legit_rows"], classes.fraud)
+    counts = {"input_rows": sum(classes), "legit_rows": classes.legit, "fraud_rows": classes.fraud}
+    counts |= {name: after.get[name] for name in sizes}
+    return _Run(fit_model(kept.where(_IS_TRAIN), settings=settings), kept, counts)
+
+
+def _hold_out(scored: DataFrame) -> DataFrame:
+    return scored.agg(*confusion_counts()).select(*OUTCOMES, *metrics("accuracy", "weighted_f1"))

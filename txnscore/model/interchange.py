@@ -1,13 +1,15 @@
 """Exchanges models with Spark jobs, in any language, that use MLlib's ``PipelineModel`` format."""
 
 import math
+from collections.abc import Callable
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.feature import (
     MinMaxScaler,
     MinMaxScalerModel,
     OneHotEncoder,
+    OneHotEncoderModel,
     StringIndexer,
     StringIndexerModel,
     VectorAssembler,
@@ -33,22 +35,25 @@ _STAGE_INPUTS = {
     "from_to": "fromTo",
     "hour_of_day": "HourOfDay",
 }
-_NUMBERS = [_STAGE_INPUTS[name] for name in NUMERIC_INPUTS]
-_CATEGORIES = [_STAGE_INPUTS[name] for name in CATEGORY_INPUTS]
+NUMBER_COLUMNS = [_STAGE_INPUTS[name] for name in NUMERIC_INPUTS]
+CATEGORY_COLUMNS = [_STAGE_INPUTS[name] for name in CATEGORY_INPUTS]
 
 # Steps and money have no more decimals than this.
 _INPUT_DECIMALS = 6
 
+_Scaling = Callable[[float, float], float]
+
 
 def fit_pipeline_model(
     rows: DataFrame, settings: ForestSettings = ForestSettings()
 ) -> PipelineModel:
     """Fit the standard model from MLlib's own stages, which any Spark job can load and apply."""
     indexes, slots = ([f"{name}_{kind}" for name in CATEGORY_INPUTS] for kind in ("no", "slots"))
+    assembled = NUMBER_COLUMNS + slots
     stages = [
-        StringIndexer(inputCols=_CATEGORIES, outputCols=indexes, handleInvalid="keep"),
+        StringIndexer(inputCols=CATEGORY_COLUMNS, outputCols=indexes, handleInvalid="keep"),
         OneHotEncoder(inputCols=indexes, outputCols=slots),
-        VectorAssembler(inputCols=_NUMBERS + slots, outputCol="unscaled", handleInvalid="skip"),
+        VectorAssembler(inputCols=assembled, outputCol="unscaled", handleInvalid="skip"),
         MinMaxScaler(inputCol="unscaled", outputCol="features"),
         settings.classifier(),
     ]
@@ -56,63 +61,123 @@ def fit_pipeline_model(
         classes = count_classes(complete(labelled))
         classes.require_both()
         laid_out = checkpointed(in_fixed_order(labelled, classes.labelled, settings.tree_count))
-    examples = _with_stage_inputs(laid_out).select("*", two_class_label())
+    # MLlib cannot name a slot after an empty label, so an empty type counts as a missing one.
+    named = laid_out.withColumn("txn_type", F.expr("nullif(txn_type, '')"))
+    examples = _with_stage_inputs(named).select("*", two_class_label())
     # A copy has no training summary, which would drag the session into every scoring task.
     return Pipeline(stages=stages).fit(examples).copy()
 
 
-def score_with_pipeline_model(rows: DataFrame, fitted: PipelineModel) -> DataFrame:
-    """The complete rows with the ``mllib_probability`` that the stages themselves compute."""
-    probability = vector_to_array("probability")[1].alias("mllib_probability")
-    return fitted.transform(_with_stage_inputs(rows)).select(*rows.columns, probability)
+def score_with_pipeline_model(
+    rows: DataFrame, fitted: PipelineModel, prefix: str = "fraud"
+) -> DataFrame:
+    """The complete rows with the probability and prediction that the stages themselves compute."""
+    return fitted.transform(_with_stage_inputs(rows)).select(
+        *rows.columns,
+        F.col("prediction").alias(f"{prefix}_prediction", metadata={}),
+        vector_to_array("probability")[1].alias(f"{prefix}_probability"),
+    )
 
 
 def from_pipeline_model(spark: SparkSession, fitted: PipelineModel, name: str) -> FraudModel:
-    """Convert fitted indexers (type, then pair), one-hot encoders, assembler, scaler and forest."""
-
-    def stages(kind: type) -> list:
-        return [stage for stage in fitted.stages if isinstance(stage, kind)]
-
-    def only(kind: type):
-        if len(stages(kind)) != 1:
-            raise ModelError(f"Expected exactly one {kind.__name__} among the fitted stages")
-        return stages(kind)[0]
-
-    labels = [tuple(known) for stage in stages(StringIndexerModel) for known in stage.labelsArray]
-    scaler, forest = only(MinMaxScalerModel), only(RandomForestClassificationModel)
-    if len(labels) != 2 or forest.numClasses != 2 or (scaler.getMin(), scaler.getMax()) != (0, 1):
-        raise ModelError("Expected two indexed categories, two classes and scaling from 0 to 1")
-
-    ranges = (tuple(ends.toArray().tolist()) for ends in (scaler.originalMin, scaler.originalMax))
-    encoding = Encoding(*labels, *ranges)
-    numbers = only(VectorAssembler).getInputCols()[: len(_NUMBERS)]
-    if numbers != _NUMBERS or forest.numFeatures != len(encoding.slot_inputs):
-        raise ModelError(f"Expected a vector of {', '.join(_NUMBERS)} and one slot per label")
-    trees = (
-        Tree(tree_id, tuple(_with_same_ties(node, encoding) for node in nodes))
-        for tree_id, nodes in forest_trees(spark, forest)
+    """Convert fitted indexers, one-hot encoders, assembler, scaler and forest.
+
+    Each slot is traced back to the input that fills it, so the inputs may be assembled in any
+    order. A pipeline whose scores could differ after the conversion is refused.
+    """
+    kinds = VectorAssembler, MinMaxScalerModel, RandomForestClassificationModel
+    _expect(len(fitted.stages) > len(kinds), "more stages")
+    *encoding_stages, assembler, scaler, forest = fitted.stages
+    _expect(
+        all(map(isinstance, (assembler, scaler, forest), kinds))
+        and assembler.getOutputCol() == scaler.getInputCol()
+        and scaler.getOutputCol() == forest.getFeaturesCol(),
+        "the stages to end with an assembler, a min-max scaler and a forest that feed each other",
+    )
+    _expect((scaler.getMin(), scaler.getMax()) == (0, 1), "scaling from 0 to 1")
+    _expect(forest.numClasses == 2 and not forest.isSet("thresholds"), "two classes, cut at 0.5")
+
+    blocks = _one_hot_blocks(encoding_stages)
+    columns = [blocks.get(column, (column, [None])) for column in assembler.getInputCols()]
+    labels = dict(blocks[column] for column in assembler.getInputCols() if column in blocks)
+    inputs = NUMBER_COLUMNS + CATEGORY_COLUMNS
+    owners = [column for column, slots in columns for _ in slots]
+    _expect(
+        sorted(column for column, _ in columns) == sorted(inputs)
+        and labels.keys() == set(CATEGORY_COLUMNS)
+        and len(owners) == forest.numFeatures,
+        f"a vector of {', '.join(inputs)}, with one slot per label",
     )
+    theirs = sorted(range(len(owners)), key=lambda slot: inputs.index(owners[slot]))
+    ours = {slot: own for own, slot in enumerate(theirs)}
+    ends = scaler.originalMin, scaler.originalMax
+    ranges = (tuple(end.toArray()[theirs].tolist()) for end in ends)
+    encoding = Encoding(*(tuple(labels[column]) for column in CATEGORY_COLUMNS), *ranges)
+
+    def converted(node: Node) -> Node:
+        if node.is_leaf:
+            return node
+        return with_same_split(node._replace(slot=ours[node.slot]), encoding, multiplied, divided)
+
+    trees = (Tree(no, tuple(map(converted, nodes))) for no, nodes in forest_trees(spark, forest))
     return FraudModel(name, encoding, tuple(trees))
 
 
-def _with_stage_inputs(rows: DataFrame) -> DataFrame:
-    """MLlib cannot name a slot after an empty label, so an empty type counts as a missing one."""
-    inputs = {name: F.col(name) for name in MODEL_INPUTS}
-    inputs["txn_type"] = F.expr("nullif(txn_type, '')")
-    return rows.withColumns({_STAGE_INPUTS[name]: value for name, value in inputs.items()})
+def divided(above_min: float, span: float) -> float:
+    """How ``Encoding`` scales."""
+    return above_min / span
 
 
-def _with_same_ties(node: Node, encoding: Encoding) -> Node:
-    """Nudge the threshold so that a value which lies right on it goes where MLlib sends it.
+def multiplied(above_min: float, span: float) -> float:
+    """How MLlib scales, which can differ in the last bit."""
+    return above_min * (1 / span)
 
-    MLlib multiplies by the inverse of a range where ``Encoding`` divides. The results can differ in
-    the last bit, which matters for, say, step 11 at a split between the steps 10 and 12.
+
+def with_same_split(node: Node, encoding: Encoding, old: _Scaling, new: _Scaling) -> Node:
+    """Nudge a threshold so that values go the same way under the ``new`` scaling as the ``old``.
+
+    Where the new one merges two neighbouring doubles, the rounder value decides. That matters for,
+    say, step 11 at a split between the steps 10 and 12.
     """
-    low, high = encoding.slot_min[node.slot], encoding.slot_max[node.slot]
-    if node.is_leaf or low == high:
+    low = encoding.slot_min[node.slot]
+    span = encoding.slot_max[node.slot] - low
+    edge = node.threshold * span
+    if not span or not math.isfinite(edge):
         return node
-    value = round(low + node.threshold * (high - low), _INPUT_DECIMALS)
-    scaled = encoding.scale(node.slot, value)
-    if (value - low) * (1 / (high - low)) <= node.threshold:
-        return node._replace(threshold=max(node.threshold, scaled))
-    return node._replace(threshold=min(node.threshold, math.nextafter(scaled, -math.inf)))
+    nearby = [edge + steps * math.ulp(edge) / 2 for steps in range(-6, 7)]
+    going_left = [new(value, span) for value in nearby if old(value, span) <= node.threshold]
+    threshold, round_value = max(going_left), round(low + edge, _INPUT_DECIMALS) - low
+    if old(round_value, span) <= node.threshold:
+        return node._replace(threshold=max(threshold, new(round_value, span)))
+    below = math.nextafter(new(round_value, span), -math.inf)
+    return node._replace(threshold=min(threshold, below))
+
+
+def _one_hot_blocks(stages: list[Transformer]) -> dict[str, tuple[str, list[str]]]:
+    """For each one-hot column, the category that it was made from and that one's labels."""
+    indexes, blocks = {}, {}
+    for stage in stages:
+        is_indexer = isinstance(stage, StringIndexerModel)
+        _expect(is_indexer or isinstance(stage, OneHotEncoderModel), f"no {type(stage).__name__}")
+        if stage.isSet("inputCols"):
+            wiring = zip(stage.getInputCols(), stage.getOutputCols())
+        else:
+            wiring = [(stage.getInputCol(), stage.getOutputCol())]
+        for number, (read, made) in enumerate(wiring):
+            if is_indexer:
+                _expect(stage.getHandleInvalid() == "keep", "indexers that keep unknown values")
+                indexes[made] = read, list(stage.labelsArray[number])
+            else:
+                plain = stage.getDropLast() and stage.getHandleInvalid() == "error"
+                _expect(plain and read in indexes, "encoders of indexes that drop the last slot")
+                blocks[made] = indexes[read]
+    return blocks
+
+
+def _expect(holds: bool, what: str) -> None:
+    if not holds:
+        raise ModelError(f"Expected {what}")
+
+
+def _with_stage_inputs(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({_STAGE_INPUTS[name]: F.col(name) for name in MODEL_INPUTS})

@@ -1,26 +1,32 @@
 """Trains, saves and rolls out the standard model."""
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from txnscore.frames import union_all
 from txnscore.jobs.publishing import publish_lines
 from txnscore.jobs.training import (
     promote_if_better,
     train_for_mllib,
     train_from_exports,
+    train_portable,
     tune_forest,
 )
+from txnscore.model.forest import FraudModel
 from txnscore.model.interchange import score_with_pipeline_model
 from txnscore.model.scoring import exceeds_threshold, score, score_side_by_side
-from txnscore.model.training import fit_model
+from txnscore.model.training import fit_concurrently, fit_model
 from txnscore.operators.messages import decode_results
 from txnscore.operators.sampling import balance_classes, with_split
-from txnscore.plans.inputs import FIRST_TEST_STEP, history, live_model, replay
-from txnscore.schema import SCORE_COLUMNS
+from txnscore.plans.inputs import FIRST_TEST_STEP, history, live_model, live_traffic, replay
+from txnscore.schema import MODEL_INPUTS, SCORE_COLUMNS
 from txnscore.sources.channels import open_channel
-from txnscore.sources.model_store import load_model, save_model
+from txnscore.sources.model_store import load_model, read_catalog, save_model
+from txnscore.sources.pipeline_files import export_model
 from txnscore.sources.tables import table_path
 from txnscore.streaming.scorer import start_scorer
-from txnscore.workspace import new_folder
+from txnscore.workspace import new_folder, written
 
 
 def train_fraud_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,6 +35,25 @@ def train_fraud_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_from_exports(spark, exports, f"{folder}/model", f"{folder}/sample")
 
 
+def train_portable_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a model that a scorer in Scala can load, and show its score of each kept record."""
+    folder, exports = new_folder(spark, "training"), table_path(data_dir, "history_csv")
+    return train_portable(spark, exports, f"{folder}/model", f"{folder}/sample")
+
+
+def saved_model_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export every saved model as a Spark pipeline, and score the messages with the exports."""
+    messages = written(live_traffic(spark, data_dir).select("msg_id", *MODEL_INPUTS))
+
+    def scored_by_export(model: FraudModel) -> DataFrame:
+        location = new_folder(spark, "export")
+        export_model(spark, model, location)
+        scored = score_with_pipeline_model(messages, PipelineModel.load(location))
+        return scored.select(F.lit(model.name).alias("model_name"), "msg_id", *SCORE_COLUMNS)
+
+    return union_all(fit_concurrently(spark, scored_by_export, read_catalog(spark, data_dir)))
+
+
 def train_publish_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole system: train, publish the sample frauds and score them as a stream."""
     folder = new_folder(spark, "end-to-end")
@@ -66,7 +91,7 @@ def mllib_model_import(spark: SparkSession, data_dir: str) -> DataFrame:
     fitted = train_for_mllib(rows, location)
     scored = score_side_by_side(rows, imported=load_model(spark, location))
     agree = exceeds_threshold("mllib_probability") == exceeds_threshold("imported_probability")
-    return score_with_pipeline_model(scored, fitted).select(
+    return score_with_pipeline_model(scored, fitted, "mllib").select(
         "row_id", "mllib_probability", "imported_probability", agree.alias("same_prediction")
     )
 
