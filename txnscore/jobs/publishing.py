@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from contextlib import nullcontext
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -13,6 +14,7 @@ from txnscore.operators.messages import encode_transactions
 from txnscore.operators.sampling import FRAUD_SAMPLE_SIZE, sample_frauds
 from txnscore.sources.channels import open_channel
 from txnscore.sources.line_files import read_json_lines
+from txnscore.workspace import cached
 
 logger = logging.getLogger(__name__)
 
@@ -36,10 +38,11 @@ def publish_lines(
     checked = read_json_lines(spark, lines).withColumn("valid", is_json_object(F.col("line_text")))
     tally = Observation()
     counts = F.expr("count_if(valid) AS published"), F.expr("count_if(NOT valid) AS rejected")
-    valid = checked.observe(tally, *counts).where("valid")
-    open_channel(destination).write(valid.selectExpr("file_name", "line_text AS payload"))
-    if rejects:
-        checked.where("NOT valid").drop("valid").write.mode("overwrite").parquet(rejects)
+    with cached(checked) if rejects else nullcontext():
+        valid = checked.observe(tally, *counts).where("valid")
+        open_channel(destination).write(valid.selectExpr("file_name", "line_text AS payload"))
+        if rejects:
+            checked.where("NOT valid").drop("valid").write.mode("overwrite").parquet(rejects)
     report = PublishReport(**tally.get)
     logger.info("Published %d lines and skipped %d that are not one JSON object", *report)
     return report
