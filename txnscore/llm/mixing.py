@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnscore.errors import SettingsError
-from txnscore.frames import shuffle_partitions, small_frame
+from txnscore.frames import literal_array, position_in, shuffle_partitions
 from txnscore.functions.draws import DEFAULT_SEED, uniform_draw
 from txnscore.llm.rows import unpacked, whole_row
 from txnscore.operators.joins import lookup_join
@@ -54,9 +54,7 @@ def repetition_rates(
     if weights is None:
         sources = sources.withColumn("weight", F.pow("size", F.lit(size_exponent)))
     else:
-        listed = [(name, float(weight)) for name, weight in weights.items() if weight]
-        given = small_frame(docs.sparkSession, listed, "name string, weight double")
-        sources = sources.join(given, F.expr("source <=> name")).drop("name")
+        sources = sources.withColumn("weight", _listed_weight(weights)).where("weight > 0")
     sources = store(sources.withColumn("weight", F.expr("if(size > 0, weight, 0D)"))).frame
     total_size, total_weight = sources.agg(F.sum("size"), F.sum("weight")).first()
     share = F.col("weight") / (total_weight or 1.0)
@@ -118,6 +116,13 @@ def _poisson_tables(rates: DataFrame) -> DataFrame:
     )
 
 
+def _listed_weight(weights: Mapping[str | None, float]) -> Column:
+    names = [name for name in weights if name is not None]
+    listed = literal_array(map(weights.get, names), "double")
+    named = F.get(listed, position_in(names, F.col("source")))
+    return F.when(F.isnull("source"), float(weights.get(None, 0))).otherwise(named)
+
+
 def _source_key() -> Column:
     """Inside a struct, null equals null in a join."""
     return F.struct(F.col("source").cast("string").alias("name")).alias("source_key")
