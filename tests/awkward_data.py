@@ -2,6 +2,7 @@
 
 import math
 import random
+from datetime import timedelta
 
 from tests.builders import csv_lines, message, numbered, payload, random_model, transaction
 from txnscore.schema import LABELLED_FIELDS
@@ -93,6 +94,18 @@ def messages() -> list[dict]:
     return rows
 
 
+def labels() -> list[dict]:
+    """Labels that come early, late, at once, repeatedly or for no message, in order of time."""
+    rng, rows = random.Random(13), []
+    logged = {row["msg_id"]: row["logged_at"] for row in messages()}
+    for msg_id in [*rng.choices(list(logged), k=700), *[3] * 150, 99_999]:
+        hours = rng.choice([-30, 0, 1, 1, 6, 24, 720, 900, rng.randrange(100), rng.uniform(0, 99)])
+        confirmed_at = logged.get(msg_id, logged[0]) + timedelta(hours=hours)
+        is_fraud = rng.choice([0, 0, 0, 1, 1, None, 2])
+        rows.append({"msg_id": msg_id, "is_fraud": is_fraud, "confirmed_at": confirmed_at})
+    return sorted(rows + rows[::9], key=lambda row: row["confirmed_at"])
+
+
 def exports() -> dict[str, list[str]]:
     """The lines of CSV files that differ in column order, some of them damaged."""
     rng = random.Random(6)
@@ -107,12 +120,13 @@ def exports() -> dict[str, list[str]]:
 
 
 def tables() -> dict[str, list[dict]]:
-    """The rows of the four tables that hold transactions."""
+    """The rows of the tables that hold transactions and labels."""
     lines = [*map(payload, transactions(80, seed=11)), *_BAD_TEXTS, _ORDINARY.replace("}", ",}")]
     stored = [{"file_name": f"cases-{n % 3}", "line_text": line} for n, line in enumerate(lines)]
     return {
         "txn_history": numbered(transactions(600, seed=12)),
         "raw_transactions": messages(),
+        "message_labels": labels(),
         "history_csv": [
             {"file_name": name, "line_no": line_no, "line_text": line}
             for name, file_lines in exports().items()

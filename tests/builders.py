@@ -90,6 +90,12 @@ def message(msg_id: int, content: dict | str | bytes | None, minutes: float = 0)
     }
 
 
+def label(msg_id: int, is_fraud: int | None, minutes: float) -> dict:
+    """A row of ``message_labels``."""
+    confirmed_at = FIRST_LOGGED_AT + timedelta(minutes=minutes)
+    return {"msg_id": msg_id, "is_fraud": is_fraud, "confirmed_at": confirmed_at}
+
+
 def csv_lines(transactions: Iterable[dict], order: Sequence[Field] = LABELLED_FIELDS) -> list[str]:
     """A header and one line per transaction."""
 

@@ -3,6 +3,7 @@
 import json
 
 import pytest
+from pyspark.ml import PipelineModel
 
 from tests.builders import (
     AMOUNT_MODEL,
@@ -16,6 +17,7 @@ from tests.builders import (
 )
 from txnscore.cli import main
 from txnscore.sources.model_store import catalog_entry, save_model
+from txnscore.sources.tables import read_table, table_path
 from txnscore.streaming.patterns import read_alert_bursts
 from txnscore.streaming.totals import step_totals_table
 
@@ -62,15 +64,33 @@ def test_load_deploy_score_and_replay(spark, tmp_path, awkward_dir):
     assert streamed == spark.read.parquet(table).where("name_dest != 'unknown'").count()
 
 
-def test_a_stateful_job_skips_the_backlog_and_accepts_a_longer_lateness(spark, tmp_path):
+def test_a_stateful_job_skips_the_backlog_and_takes_a_late_message(spark, tmp_path):
     save_model(spark, AMOUNT_MODEL, model := str(tmp_path / "model"))
     source, output, progress = (str(tmp_path / name) for name in ("in.parquet", "out", "progress"))
     job = {"source": source, "model": model, "output": output, "progress": progress}
     for msg_id, minutes in enumerate((0, 600, 300)):
         alert = message(msg_id, transaction(amount=500.0), minutes)
         write_table(f"{source}/{msg_id}.parquet", "raw_transactions", [alert])
-        assert run("stream-bursts", "--until-drained", lateness=360, **job) == 0
-    assert read_alert_bursts(spark, output, progress).count() == 2
+        assert run("stream-bursts", "--until-drained", **job) == 0
+    assert read_alert_bursts(spark, output).count() == 2
+
+
+def test_a_portable_model_is_trained_and_then_replaced_by_an_export(spark, tmp_path, awkward_dir):
+    exports = write_lines(tmp_path / "march.csv", csv_lines(learnable_transactions(300)))
+    model, sample = str(tmp_path / "model"), tmp_path / "sample"
+    assert run("train", "--portable", input=exports, model=model, sample=sample, trees=3) == 0
+    assert PipelineModel.load(model).stages[-1].getNumTrees == 3 and written_lines(sample)
+    assert run("export-model", model=catalog_entry(awkward_dir, "live"), to=model) == 0
+    assert PipelineModel.load(model).stages[-1].getNumTrees == 7
+
+
+def test_confirmed_traffic_becomes_a_history_table(spark, tmp_path, awkward_dir):
+    source, labels = (table_path(awkward_dir, n) for n in ("raw_transactions", "message_labels"))
+    history = str(tmp_path / "history")
+    assert run("confirm", source=source, labels=labels, table=tmp_path / "t", history=history) == 0
+    confirmed = spark.read.parquet(history)
+    assert confirmed.dtypes == read_table(spark, awkward_dir, "txn_history").dtypes
+    assert confirmed.count() > 100
 
 
 def test_a_report_is_shown_or_stored(spark, awkward_dir, tmp_path, capsys):

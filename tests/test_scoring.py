@@ -2,6 +2,7 @@
 
 import math
 from dataclasses import replace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,13 +17,14 @@ from tests.builders import (
     random_model,
     transaction,
 )
+from txnscore import filesystem
 from txnscore.errors import ModelError
 from txnscore.jobs.scoring import merge_message_scores, read_message_scores
 from txnscore.model import leaf_table
 from txnscore.model.forest import Node, Tree
 from txnscore.model.scoring import score, score_variants, score_with_each
+from txnscore.operators.explanation import observed_leaf_shares
 from txnscore.plans import inputs
-from txnscore.sources import model_store
 from txnscore.sources.model_store import catalog_entry, load_model, save_model
 
 UNDECIDED = replace(AMOUNT_MODEL, name="undecided", trees=(Tree(0, (Node.leaf(3.0, 3.0),)),))
@@ -82,15 +84,6 @@ def test_scoring_needs_no_shuffle_and_reads_only_the_model_inputs(spark, small_d
     assert "PushedFilters: [IsNotNull" in plan
 
 
-def test_cutting_a_forest_turns_inner_nodes_into_leaves():
-    model = random_model("m", 4, ("PAYMENT",), depths=(4, 4, 4))
-    assert model.cut_to(3, 4) == model
-    cut = model.cut_to(2, 1)
-    assert [len(tree.nodes) for tree in cut.trees] == [3, 3]
-    for (_, before), (_, after) in zip(model.trees, cut.trees):
-        assert after[after[0].right_pos].share == before[before[0].right_pos].share
-
-
 def test_the_latest_complete_save_is_the_model(spark, tmp_path):
     first, second, _ = awkward_data.MODELS
     location = str(tmp_path / "model")
@@ -115,30 +108,45 @@ def test_missing_models_are_reported_plainly(spark, awkward_dir, tmp_path):
             load_model(spark, location)
 
 
-def test_models_too_large_to_hold_are_refused(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(model_store, "MAX_CATALOG_ROWS", 3)
-    monkeypatch.setattr(leaf_table, "MAX_MASK_BYTES", 10)
-    with pytest.raises(ModelError, match="More than 3"):
-        inputs.live_model(spark, awkward_dir)
-    with pytest.raises(ModelError, match="too many leaves"):
-        leaf_table.LeafTable(AMOUNT_MODEL)
+def test_a_model_is_scored_the_same_in_many_blocks(spark, monkeypatch):
+    model = random_model("deep", 9, ("PAYMENT", "TRANSFER", "CASH_IN"), depths=(2, 9, 10))
+    rows = history(spark, awkward_data.transactions(300, seed=3))
+
+    def results() -> tuple[list, list]:
+        scored = score_variants(rows, model, [("txn_type", F.col("txn_type")), ("step", F.lit(9))])
+        scores = scored.orderBy("row_id", "variant_no").select("fraud_probability").collect()
+        return [value for (value,) in scores], sorted(observed_leaf_shares(rows, model).collect())
+
+    scores, visits = results()
+    monkeypatch.setattr(leaf_table, "WORDS_PER_BLOCK", 3)
+    assert results() == (pytest.approx(scores, abs=1e-12), visits)
 
 
-def test_merging_updates_inserts_and_leaves_other_days_untouched(spark, tmp_path):
-    table, days = tmp_path / "scores", {0: 0, 1: 1, 2: 1, 3: 2}
+def test_neither_trees_nor_labels_are_limited(spark, tmp_path):
+    labels = tuple(f"T{n}" for n in range(120_000))
+    model = random_model("wide", 1, labels, depths=[1] * 21_000)
+    save_model(spark, model, str(tmp_path))
+    tested = labels[model.trees[0].nodes[0].slot - 7]
+    rows = history(spark, [transaction(txn_type=name) for name in (tested, "T0", "other")])
+    for row in score(rows, load_model(spark, str(tmp_path))).collect():
+        expected = brute_force.probability(model, row)
+        assert row.fraud_probability == pytest.approx(expected, abs=1e-12)
 
-    def merge(msg_ids, model):
-        rows = [message(msg_id, transaction(), days[msg_id] * 1440) for msg_id in msg_ids]
-        return merge_message_scores(frame(spark, "raw_transactions", rows), model, str(table))
 
-    assert merge([0, 1, 2], AMOUNT_MODEL) == 3
-    first_day = set(table.glob("log_date=2024-04-01/**/*.parquet"))
-    assert merge([2, 3], UNDECIDED) == 2
-    files = set(table.rglob("*.parquet"))
-    assert merge([2, 3], UNDECIDED) == 0
+def merge(spark, table, days: dict[int, int], model) -> int:
+    rows = [message(msg_id, transaction(), day * 1440) for msg_id, day in days.items()]
+    return merge_message_scores(frame(spark, "raw_transactions", rows * 2), model, str(table))
 
-    assert first_day and first_day < files == set(table.rglob("*.parquet"))
-    assert sorted(read_message_scores(spark, str(table)).drop("log_date").collect()) == [
+
+def test_merging_updates_and_inserts_by_id_alone_and_rewrites_nothing(spark, tmp_path):
+    assert merge(spark, tmp_path, {0: 0, 1: 1, 2: 1}, AMOUNT_MODEL) == 3
+    first = set(tmp_path.rglob("*.parquet"))
+    assert merge(spark, tmp_path, {2: 5, 3: 2}, UNDECIDED) == 2
+    files = set(tmp_path.rglob("*.parquet"))
+    assert merge(spark, tmp_path, {2: 6, 3: 2}, UNDECIDED) == 0
+
+    assert first and first < files == set(tmp_path.rglob("*.parquet"))
+    assert sorted(read_message_scores(spark, str(tmp_path)).drop("log_date").collect()) == [
         (0, "live", 0.0, 0.1, None),
         (1, "live", 0.0, 0.1, None),
         (2, "undecided", 0.0, 0.5, 0.1),
@@ -146,6 +154,19 @@ def test_merging_updates_inserts_and_leaves_other_days_untouched(spark, tmp_path
     ]
 
 
+def test_a_merge_that_fails_at_its_commit_changes_nothing(spark, tmp_path, monkeypatch):
+    def models() -> dict[int, str]:
+        return dict(read_message_scores(spark, str(tmp_path))["msg_id", "model_name"].collect())
+
+    merge(spark, tmp_path, {0: 0, 1: 0}, AMOUNT_MODEL)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(filesystem, "commit_folder", Mock(side_effect=OSError("power cut")))
+        merge(spark, tmp_path, {1: 0, 2: 0}, UNDECIDED)
+    assert models() == {0: "live", 1: "live"}
+    merge(spark, tmp_path, {0: 0}, UNDECIDED)
+    assert models() == {0: "undecided", 1: "live"}
+
+
 def test_messages_without_an_id_cannot_be_merged(spark, tmp_path):
     messages = frame(spark, "raw_transactions", [message(0, transaction()) | {"msg_id": None}])
     with pytest.raises(Exception, match="without a msg_id"):

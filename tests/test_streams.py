@@ -2,6 +2,7 @@
 
 import json
 from dataclasses import replace
+from itertools import pairwise
 from pathlib import Path
 
 import pytest
@@ -9,19 +10,32 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests import awkward_data
-from tests.builders import AMOUNT_MODEL, csv_lines, message, transaction, write_lines, write_table
+from tests.builders import (
+    AMOUNT_MODEL,
+    csv_lines,
+    frame,
+    label,
+    message,
+    payload,
+    physical_plan,
+    transaction,
+    write_lines,
+    write_table,
+)
 from tests.sql_comparison import assert_matches_sql
+from txnscore import filesystem
 from txnscore.errors import SettingsError
 from txnscore.frames import small_frame
+from txnscore.model.scoring import score_messages
 from txnscore.operators.messages import decode_results
 from txnscore.plans.definitions import SqlDefinitions
 from txnscore.schema import LABELLED_FIELDS
 from txnscore.sources import stream_tables
 from txnscore.sources.channels import open_channel
 from txnscore.sources.model_store import catalog_entry, save_model
-from txnscore.sources.stream_tables import AppendTable, KeyedTable
+from txnscore.sources.stream_tables import AppendTable, KeyedTable, RecallTable
 from txnscore.sources.tables import table_path
-from txnscore.streaming import patterns, scorer, totals
+from txnscore.streaming import labels, patterns, scorer, totals
 from txnscore.streaming.csv_watch import start_csv_scorer
 from txnscore.streaming.feed import DRAIN, Feed, Pace
 
@@ -34,7 +48,7 @@ class Stream:
     def __init__(self, spark, folder: Path, model: str):
         self.spark, self.folder, self.model = spark, folder, model
         self.feed = Feed(str(folder / "in.parquet"), str(folder / "progress"), "earliest", DRAIN)
-        self.output = str(folder / "output")
+        self.output, self.labels = str(folder / "output"), str(folder / "labels")
 
     def deliver(self, *messages: dict) -> None:
         file = Path(self.feed.source, f"{messages[0]['msg_id']}.parquet")
@@ -51,10 +65,14 @@ class Stream:
             (commits / name).unlink(missing_ok=True)
 
     def run_with_a_crash(self, start, **settings) -> None:
-        """Deliver the awkward messages in three waves, of which the second is processed twice."""
-        messages = awkward_data.messages()
-        for wave_no, wave in enumerate((messages[:171], messages[171:180], messages[180:])):
-            self.deliver(*wave)
+        """Deliver the awkward data in three waves, of which the second is processed twice."""
+        messages, waiting = awkward_data.messages(), awkward_data.labels()
+        for wave_no, (first, end) in enumerate(pairwise((0, 171, 180, len(messages)))):
+            self.deliver(*messages[first:end])
+            later = [row["logged_at"] for row in messages[end : end + 1]]
+            due = [row for row in waiting if not later or row["confirmed_at"] < later[0]]
+            write_table(f"{self.labels}/{wave_no}.parquet", "message_labels", due)
+            waiting = waiting[len(due) :]
             self.run(start, **settings)
             if wave_no == 1:
                 self.forget_last_commit()
@@ -98,7 +116,9 @@ class TestACrashChangesNoResult:
         assert sorted(row.msg_id for row in scored + held) == sorted(payloads)
         assert held and all(row.payload == payloads[row.msg_id] for row in held)
 
-    def test_alerts(self, spark, stream, assert_is, awkward_dir):
+    @pytest.mark.usefixtures("without_broadcasts")
+    def test_alerts(self, spark, stream, assert_is, awkward_dir, monkeypatch):
+        monkeypatch.setattr(scorer, "RECEIVER_SHELF_BYTES", 1000)
         history = table_path(awkward_dir, "txn_history")
         stream.run_with_a_crash(scorer.start_alert_stream, history=history)
         assert_is("stream_alerts", AppendTable(stream.output).read(spark))
@@ -124,13 +144,22 @@ class TestACrashChangesNoResult:
 
     def test_alert_bursts(self, spark, stream, assert_is):
         stream.run_with_a_crash(patterns.start_alert_bursts)
-        bursts = patterns.read_alert_bursts(spark, stream.output, stream.feed.progress)
+        bursts = patterns.read_alert_bursts(spark, stream.output)
         assert_is("stream_alert_bursts", bursts)
 
     def test_cashout_pairs(self, spark, stream, assert_is):
         stream.run_with_a_crash(patterns.start_cashout_pairs)
         assert_is("stream_transfer_cashout", AppendTable(stream.output).read(spark))
 
+    def test_live_precision(self, spark, stream, assert_is):
+        stream.run_with_a_crash(labels.start_live_precision, labels=stream.labels)
+        measures = labels.live_precision_table(stream.output).read(spark)
+        assert_is("live_precision_by_label_delay", measures)
+
+    def test_fraud_watchlist(self, spark, stream, assert_is):
+        stream.run_with_a_crash(labels.start_fraud_watchlist, labels=stream.labels)
+        assert_is("stream_fraud_watchlist", AppendTable(stream.output).read(spark))
+
 
 def test_a_batch_that_fails_midway_is_done_again_in_full(stream):
     for first in (0, 2):
@@ -193,7 +222,7 @@ def test_a_gap_of_exactly_an_hour_continues_a_burst_across_batches(spark, stream
     for wave in ([0, 60], [120, 180.001]):
         stream.deliver(*(message(int(minutes), alert, minutes) for minutes in wave))
         stream.run(patterns.start_alert_bursts)
-    bursts = patterns.read_alert_bursts(spark, stream.output, stream.feed.progress)
+    bursts = patterns.read_alert_bursts(spark, stream.output)
     assert [row.alert_count for row in bursts.orderBy("first_at").collect()] == [3, 1]
 
 
@@ -212,6 +241,76 @@ def test_cashouts_pair_from_zero_to_six_hours_whichever_leg_comes_first(spark, s
     assert sorted(pair[:2] for pair in pairs) == [(2, 1), (2, 4)]
 
 
+def test_an_alert_that_is_days_late_still_joins_two_bursts(spark, stream):
+    for wave in ([0, 120, 9000], [60]):
+        stream.deliver(*(message(minutes, transaction(amount=500.0), minutes) for minutes in wave))
+        stream.run(patterns.start_alert_bursts)
+    bursts = patterns.read_alert_bursts(spark, stream.output)
+    assert [row.alert_count for row in bursts.orderBy("first_at").collect()] == [3, 1]
+
+
+def test_a_cashout_that_is_days_late_finds_its_transfer_and_rewrites_no_leg(spark, stream):
+    transfer = transaction(txn_type="TRANSFER", name_dest="C9")
+    cashout = transaction(txn_type="CASH_OUT", name_orig="C9")
+    files = set()
+    for arrival in (message(0, transfer), message(1, transfer, 9000), message(2, cashout, 5)):
+        stream.deliver(arrival)
+        stream.run(patterns.start_cashout_pairs)
+        assert files < (files := set(Path(stream.feed.progress, "legs").rglob("*.parquet")))
+    assert [pair[:2] for pair in AppendTable(stream.output).read(spark).collect()] == [(0, 2)]
+
+
+def test_lines_without_ids_cannot_be_paired(stream):
+    write_lines(stream.folder / "lines" / "a.json", [payload(transaction(txn_type="TRANSFER"))])
+    stream.feed = replace(stream.feed, source=str(stream.folder / "lines"))
+    with pytest.raises(StreamingQueryException, match="without a msg_id"):
+        stream.run(patterns.start_cashout_pairs)
+
+
+def test_a_label_may_precede_its_message_and_a_reversal_corrects_the_counts(spark, stream):
+    def counts_after(number: int, messages: list[dict], confirmed: list[dict]) -> dict:
+        stream.deliver(*messages, message(100 + number, "unreadable"))
+        write_table(f"{stream.labels}/{number}.parquet", "message_labels", confirmed)
+        stream.run(labels.start_live_precision, labels=stream.labels)
+        rows = labels.live_precision_table(stream.output).read(spark).collect()
+        return {row.delay_hours: (row.unlabelled_count, row.tp, row.fp) for row in rows}
+
+    assert counts_after(0, [], [label(1, 1, minutes=360)]) == {}
+    counts = counts_after(1, [message(1, transaction(amount=500.0))], [])
+    assert (counts[1], counts[6], counts[None]) == ((1, 0, 0), (0, 1, 0), (0, 1, 0))
+    counts = counts_after(2, [], [label(1, 0, minutes=361)])
+    assert (counts[6], counts[24], counts[None]) == ((0, 1, 0), (0, 0, 1), (0, 0, 1))
+
+
+@pytest.mark.parametrize("aggregate", [patterns.first_copies, totals.receiver_risk])
+def test_stateful_aggregates_need_no_sort(spark, aggregate):
+    scored = score_messages(frame(spark, "raw_transactions", awkward_data.messages()), AMOUNT_MODEL)
+    plan = physical_plan(aggregate(scored))
+    assert "HashAggregate" in plan and "Sort" not in plan
+
+
+def test_a_lookup_opens_only_its_own_shelves(spark, tmp_path):
+    table, rows = RecallTable(str(tmp_path / "table"), ["id"], "id DIV 10"), spark.range(50)
+    table.remember(rows, 0)
+    found = table.recall(rows.where("id IN (12, 17)"), rows, 1, str(tmp_path / "scratch"))
+    assert sorted(found.collect()) == [(12,), (17,)]
+    assert all("shelf=1/" in file for file in found.inputFiles() if "/table/" in file)
+
+
+def test_readers_see_only_marked_batches_and_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stream_tables, "SNAPSHOT_EVERY", 3)
+    table = AppendTable(str(tmp_path))
+    for batch_id in range(4):
+        table.append(spark.range(batch_id, batch_id + 1), batch_id)
+    files = table.read(spark).inputFiles()
+    table.append(spark.range(3, 4), 3)
+    monkeypatch.setattr(filesystem, "commit_folder", lambda *_: None)
+    table.append(spark.range(4, 5), 4)
+    assert sorted(table.read(spark).collect()) == [(0,), (1,), (2,), (3,)]
+    assert table.read(spark).inputFiles() == files
+    assert len({Path(file).parent for file in files}) == 2
+
+
 def test_a_keyed_table_reads_the_same_before_and_after_a_snapshot(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(stream_tables, "SNAPSHOT_EVERY", 2)
     table, expected = KeyedTable(str(tmp_path), ["key"]), {}

@@ -5,13 +5,14 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
-from datetime import timedelta
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from txnscore import filesystem
 from txnscore.errors import TxnScoreError
+from txnscore.jobs.confirming import as_history, merge_confirmed_labels, read_confirmed_history
 from txnscore.jobs.loading import load_exports
 from txnscore.jobs.publishing import publish_lines, publish_transactions
 from txnscore.jobs.scoring import merge_message_scores, score_table
@@ -19,14 +20,16 @@ from txnscore.jobs.training import (
     promote_if_better,
     train_for_mllib,
     train_from_exports,
+    train_portable,
     tune_forest,
 )
 from txnscore.model.mllib import ForestSettings
 from txnscore.plans.listing import all_queries
 from txnscore.sources.channels import open_channel
 from txnscore.sources.model_store import load_model, save_model
+from txnscore.sources.pipeline_files import export_model
 from txnscore.sources.tables import read_history
-from txnscore.streaming import patterns, scorer, totals
+from txnscore.streaming import labels, patterns, scorer, totals
 from txnscore.streaming.csv_watch import start_csv_scorer
 from txnscore.streaming.feed import Feed, Pace
 
@@ -39,6 +42,8 @@ _CHANNEL = "kafka://host:port/topic, a folder of JSON lines or a .parquet messag
 _MODEL = "a model location, CATALOG#NAME or a saved MLlib PipelineModel"
 _EXPORTS = "CSV files with headers, or a .parquet table of their lines"
 _HISTORY = "a typed Parquet table, as load-csv writes it"
+_LABELS = "a Parquet table of msg_id, is_fraud and confirmed_at"
+_PIPELINE = "new folder, or a saved PipelineModel to replace"
 
 # Jobs that read the message stream: their start function and, beyond the source, the options that
 # they need. Each option is the name of a parameter of that function.
@@ -82,6 +87,14 @@ _MESSAGE_JOBS: dict[str, tuple[Callable[..., StreamingQuery], dict[str, str]]] =
         patterns.start_cashout_pairs,
         {"model_location": _MODEL, "output": "table of pairs"},
     ),
+    "stream-precision": (
+        labels.start_live_precision,
+        {"model_location": _MODEL, "labels": _LABELS, "output": "keyed table of measures"},
+    ),
+    "stream-watchlist": (
+        labels.start_fraud_watchlist,
+        {"model_location": _MODEL, "labels": _LABELS, "output": "table of flagged messages"},
+    ),
 }
 
 
@@ -116,17 +129,21 @@ def _parser() -> argparse.ArgumentParser:
     train = command(
         "train", _train, input=_EXPORTS, model="model location", sample="folder to replace"
     )
+    train.add_argument("--portable", action="store_true", help="save a PipelineModel instead")
     _add_forest_options(train)
-    _add_forest_options(command("train-mllib", _train_mllib, history=_HISTORY, model="new folder"))
+    _add_forest_options(command("train-mllib", _train_mllib, history=_HISTORY, model=_PIPELINE))
     command("tune", _tune, history=_HISTORY, model="model location")
     promote = command("promote", _promote, history=_HISTORY, model="model location that is served")
     promote.add_argument("--first-test-step", type=int, required=True, help="earlier steps train")
     command("deploy", _deploy, model=_MODEL, to="model location")
+    command("export-model", _export_model, model=_MODEL, to=_PIPELINE)
     publish = command("publish", _publish, input="JSON-lines files", destination=_CHANNEL)
     publish.add_argument("--rejects", metavar="LOCATION", help="table of skipped lines to replace")
     command("replay", _replay, history=_HISTORY, destination=_CHANNEL)
     command("score-table", _score_table, input=_HISTORY, model=_MODEL, output="table to replace")
     command("merge-scores", _merge_scores, source=_CHANNEL, model=_MODEL, table="score table")
+    confirm = command("confirm", _confirm, source=_CHANNEL, labels=_LABELS, table="verdict table")
+    confirm.add_argument("--history", metavar="LOCATION", help="table for training to replace")
 
     watch = command("score-csv", _score_csv, folder="watched folder", model=_MODEL, output="table")
     _add_stream_options(watch)
@@ -137,14 +154,6 @@ def _parser() -> argparse.ArgumentParser:
     commands.choices["score-stream"].add_argument(
         "--extra", nargs="+", default=(), metavar="COLUMN", help="more keys, such as msg_id"
     )
-    for name in ("stream-bursts", "stream-cashouts"):
-        commands.choices[name].add_argument(
-            "--lateness",
-            type=_minutes,
-            default=patterns.LATENESS,
-            metavar="MINUTES",
-            help="how far a message may lag behind the newest one; 60 by default",
-        )
 
     report = command("report", _report, data="folder that holds the tables")
     queries = all_queries()
@@ -180,10 +189,6 @@ def _pace(options: argparse.Namespace) -> Pace:
     return Pace(options.interval, options.until_drained, options.batch_limit)
 
 
-def _minutes(text: str) -> timedelta:
-    return timedelta(minutes=float(text))
-
-
 def _follow(query: StreamingQuery) -> None:
     """Wait for a stream to end, and log each micro-batch that had input."""
     logged, ended = -1, False
@@ -207,11 +212,15 @@ def _load_csv(spark: SparkSession, options: argparse.Namespace) -> None:
 def _train(spark: SparkSession, options: argparse.Namespace) -> None:
     """Train a model on labelled CSV exports, save it and export sample frauds."""
     locations = options.input, options.model, options.sample
-    train_from_exports(spark, *locations, _forest(options)).show(vertical=True)
+    if options.portable:
+        records = train_portable(spark, *locations, _forest(options))
+        records.select("accuracy", "weighted_f1").limit(1).show(vertical=True)
+    else:
+        train_from_exports(spark, *locations, _forest(options)).show(vertical=True)
 
 
 def _train_mllib(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Train a model and save it as an MLlib PipelineModel, for scorers written in Scala."""
+    """Fit MLlib's own stages on a whole history table and save them as a PipelineModel."""
     train_for_mllib(read_history(spark, options.history), options.model, _forest(options))
 
 
@@ -231,6 +240,11 @@ def _deploy(spark: SparkSession, options: argparse.Namespace) -> None:
     save_model(spark, load_model(spark, options.model), options.to)
 
 
+def _export_model(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write a saved model as a PipelineModel with the same scores, for scorers written in Scala."""
+    export_model(spark, load_model(spark, options.model), options.to)
+
+
 def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
     """Validate stored JSON lines and send the valid ones."""
     publish_lines(spark, options.input, options.destination, options.rejects)
@@ -253,6 +267,18 @@ def _merge_scores(spark: SparkSession, options: argparse.Namespace) -> None:
     print(f"{changed} rows changed")
 
 
+def _confirm(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Store the transactions that labels have confirmed, as history for the next training run."""
+    messages = open_channel(options.source).read(spark)
+    confirmed = spark.read.parquet(options.labels)
+    print(f"The table has version {merge_confirmed_labels(messages, confirmed, options.table)}")
+    if options.history:
+        inputs = options.source, options.labels, options.table
+        filesystem.require_replaceable(spark, options.history, *inputs)
+        history = as_history(read_confirmed_history(spark, options.table))
+        history.write.mode("overwrite").parquet(options.history)
+
+
 def _score_csv(spark: SparkSession, options: argparse.Namespace) -> None:
     """Score CSV exports as they land in a folder, each file once."""
     locations = options.folder, options.progress, options.model, options.output
@@ -261,7 +287,7 @@ def _score_csv(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _run_message_job(spark: SparkSession, options: argparse.Namespace) -> None:
     start, required = _MESSAGE_JOBS[options.command]
-    names = *required, "extra", "lateness"
+    names = *required, "extra"
     settings = {name: getattr(options, name) for name in names if name in options}
     feed = Feed(options.source, options.progress, options.first_start, _pace(options))
     _follow(start(spark, feed, **settings))

@@ -29,6 +29,11 @@ def commit_folder(spark: SparkSession, folder: str) -> None:
     touch(spark, f"{folder}/{_COMMIT_MARKER}")
 
 
+def is_committed(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder is marked as fully written."""
+    return is_file(spark, f"{folder}/{_COMMIT_MARKER}")
+
+
 def committed_folders(spark: SparkSession, parent: str) -> list[str]:
     """The sorted names of the fully written folders directly inside ``parent``."""
     file_system, pattern = resolve(spark, f"{parent}/*/{_COMMIT_MARKER}")

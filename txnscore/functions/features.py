@@ -3,9 +3,10 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from txnscore.schema import MONEY_INPUTS
+from txnscore.schema import FIELDS, MONEY_INPUTS
 
 HOURS_PER_DAY = 24
+SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 
 
@@ -34,6 +35,27 @@ def log_date() -> Column:
     return F.expr(f"date_from_unix_date(int(floor(unix_seconds(logged_at) / {SECONDS_PER_DAY})))")
 
 
+def logging_order() -> Column:
+    """``logged_at`` and then ``msg_id`` as one number. Unlike a struct it aggregates unsorted."""
+    micros = "cast(unix_micros(logged_at) AS decimal(18))"
+    return F.expr(f"{micros} * {10**20}BD + coalesce(msg_id, 0)")
+
+
+def transaction_digest() -> Column:
+    """The SHA-256 of the ten fields. Numbers count by value, so both zeros give the same one."""
+    members = (
+        f"{name} + 0D AS {name}" if sql_type == "double" else name for name, _, sql_type in FIELDS
+    )
+    as_text = f"to_json(struct({', '.join(members)}), map('ignoreNullFields', 'true'))"
+    return F.expr(f"unhex(sha2({as_text}, 256))")
+
+
+def required_msg_id(action: str) -> Column:
+    """``msg_id``, for a job that must stop on a message without one, such as a line of a file."""
+    complaint = F.raise_error(f"Messages cannot be {action} without a msg_id")
+    return F.coalesce("msg_id", complaint).alias("msg_id")
+
+
 def label() -> Column:
     """``is_fraud`` as the double that classifiers expect."""
     return F.col("is_fraud").try_cast("double")

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnscore import filesystem
-from txnscore.frames import small_frame
-from txnscore.functions.features import day_no, log_date
+from txnscore.functions.features import day_no, log_date, required_msg_id
 from txnscore.model.forest import FraudModel
 from txnscore.model.scoring import score, score_messages
 from txnscore.operators.transactions import with_features
 from txnscore.schema import SCORE_COLUMNS
 from txnscore.sources.model_store import load_model
+from txnscore.sources.stream_tables import KeyedTable
 from txnscore.sources.tables import read_history
 from txnscore.workspace import store, temporary_folder
 
@@ -31,40 +31,35 @@ def score_table(spark: SparkSession, table: str, model_location: str, output: st
 
 def read_message_scores(spark: SparkSession, table: str) -> DataFrame:
     """The table that ``merge_message_scores`` maintains; empty before the first merge."""
-    if not filesystem.exists(spark, table):
-        return small_frame(spark, [], _MESSAGE_SCORES_SCHEMA)
-    return spark.read.schema(_MESSAGE_SCORES_SCHEMA).parquet(table)
+    return KeyedTable(table, ["msg_id"]).read(spark, _MESSAGE_SCORES_SCHEMA)
 
 
 def merge_message_scores(messages: DataFrame, model: FraudModel, table: str) -> int:
     """Score messages, update or insert them by ``msg_id``, and return how many rows changed.
 
     An updated row keeps its old probability in ``replaced_probability``. A row that already has the
-    same model and score is left alone, so repeating a merge writes nothing. The table is
-    partitioned by the day a message was logged, and only days with a change are rewritten.
+    same model and score is left alone, so repeating a merge writes nothing. Of messages that share
+    an id, the last one logged counts. A merge adds its changes as a new version and rewrites
+    nothing, so a crash at any point leaves the table as it was.
     """
-    spark, key = messages.sparkSession, ["log_date", "msg_id"]
-    msg_id = F.coalesce("msg_id", F.raise_error("Scores cannot be merged without a msg_id"))
-    scores = score_messages(messages, model).select(
-        log_date().alias("log_date"), msg_id.alias("msg_id"), "model_name", *SCORE_COLUMNS
+    spark, stored = messages.sparkSession, KeyedTable(table, ["msg_id"])
+    scores = (
+        score_messages(messages, model)
+        .withColumn("log_date", log_date())
+        .groupBy(required_msg_id("merged"), "model_name")
+        .agg(*(F.max_by(name, "logged_at").alias(name) for name in (*SCORE_COLUMNS, "log_date")))
     )
     current = read_message_scores(spark, table)
-    old = _on_days_of(current, messages.select(log_date().alias("log_date"))).selectExpr(
-        *key, "model_name AS replaced_model", "fraud_probability AS replaced_probability"
+    # Ids rise with time, so their range lets Parquet skip most of an old table.
+    id_range = messages.agg(F.min("msg_id"), F.max("msg_id")).first()
+    old = current.where(F.col("msg_id").between(*id_range)).selectExpr(
+        "msg_id", "model_name AS replaced_model", "fraud_probability AS replaced_probability"
     )
-    differing = scores.join(old, key, "left").where(
+    differing = scores.join(old, "msg_id", "left").where(
         "NOT (model_name <=> replaced_model AND fraud_probability <=> replaced_probability)"
     )
     with temporary_folder(spark, "merge") as scratch:
         changes = store(differing.select(current.columns), scratch)
         if changes.row_count:
-            kept = _on_days_of(current, changes.frame).join(changes.frame, key, "anti")
-            writer = changes.frame.unionByName(kept).write.partitionBy("log_date")
-            writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(table)
+            stored.upsert(changes.frame.sortWithinPartitions("msg_id"), stored.next_batch_id(spark))
         return changes.row_count
-
-
-def _on_days_of(table: DataFrame, rows: DataFrame) -> DataFrame:
-    """Prune the table's partitions to the days on which ``rows`` fall."""
-    days = [row.log_date for row in rows.select("log_date").distinct().collect()]
-    return table.where(F.col("log_date").isin(days))

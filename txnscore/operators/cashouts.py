@@ -6,52 +6,55 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txnscore.functions.features import required_msg_id
 from txnscore.model.forest import FraudModel
 from txnscore.model.scoring import score
 from txnscore.operators.joins import lookup_join
 from txnscore.workspace import store
 
-_KEYS = ["account_name", "amount", "period"]
+PAIRING_KEYS = ["account_name", "amount", "period"]
 
 # A key's transfers and its cash-outs are each dealt into lanes of about this many legs.
 LEGS_PER_LANE = 500
 
 
-def cashout_legs(transactions: DataFrame, model: FraudModel) -> DataFrame:
-    """The scored transfers and cash-outs, each under the account that the money passes through."""
-    return score(transactions.where("txn_type IN ('TRANSFER', 'CASH_OUT')"), model).selectExpr(
+def cashout_legs(transactions: DataFrame, model: FraudModel, reach: timedelta) -> DataFrame:
+    """The scored transfers and cash-outs, each under the account that the money passes through.
+
+    Legs meet by account, amount and a ``period`` as long as ``reach``. A transfer also stands in
+    the period after its own.
+    """
+    period = f"floor(unix_seconds(logged_at) / {max(1, ceil(reach.total_seconds()))})"
+    scored = score(transactions.where("txn_type IN ('TRANSFER', 'CASH_OUT')"), model)
+    return scored.withColumn("msg_id", required_msg_id("paired")).selectExpr(
         "msg_id",
         "logged_at",
         "if(txn_type = 'TRANSFER', 'transfer', 'cashout') AS kind",
         "if(txn_type = 'TRANSFER', name_dest, name_orig) AS account_name",
         "amount",
         "fraud_probability AS probability",
+        f"explode(sequence({period}, {period} + int(txn_type = 'TRANSFER'))) AS period",
     )
 
 
 def new_cashout_pairs(legs: DataFrame, reach: timedelta, scratch: str | None = None) -> DataFrame:
     """Each transfer with every equal cash-out at most ``reach`` later, if either leg ``is_new``.
 
-    Legs meet by account, amount and a period as long as ``reach``; a transfer also stands in the
-    period after its own. Counting the keys first removes those without a match, however busy they
-    are. A key that is busy on both sides is joined as a grid of lanes, which spreads it over tasks.
+    Counting the keys first removes those without a match, however busy they are. A key that is busy
+    on both sides is joined as a grid of lanes, which spreads it over tasks.
     """
-    period = f"floor(unix_seconds(logged_at) / {max(1, ceil(reach.total_seconds()))})"
-    placed = legs.withColumn("period", F.expr(period)).withColumn(
-        "period", F.expr("explode(sequence(period, period + int(kind = 'transfer')))")
-    )
     lanes = (
         F.expr(f"int(ceil(count_if(kind = '{kind}') / {LEGS_PER_LANE})) AS {kind}_lanes")
         for kind in ("transfer", "cashout")
     )
-    keys = placed.groupBy(*_KEYS).agg(*lanes, F.bool_or("is_new").alias("has_new"))
+    keys = legs.groupBy(*PAIRING_KEYS).agg(*lanes, F.bool_or("is_new").alias("has_new"))
     keys = store(keys.where("has_new AND transfer_lanes > 0 AND cashout_lanes > 0"), scratch)
-    matched = lookup_join(placed, keys, _KEYS, "inner")
+    matched = lookup_join(legs, keys, PAIRING_KEYS, "inner")
     transfers = _in_lanes(matched, "transfer", other="cashout")
     cashouts = _in_lanes(matched, "cashout", other="transfer")
     delay = F.unix_micros("cashout_logged_at") - F.unix_micros("transfer_logged_at")
     return (
-        transfers.join(cashouts.hint("merge"), [*_KEYS, "transfer_lane", "cashout_lane"])
+        transfers.join(cashouts.hint("merge"), [*PAIRING_KEYS, "transfer_lane", "cashout_lane"])
         .where(delay.between(0, reach // timedelta(microseconds=1)))
         .where("transfer_is_new OR cashout_is_new")
         .select(
@@ -68,7 +71,7 @@ def new_cashout_pairs(legs: DataFrame, reach: timedelta, scratch: str | None = N
 def _in_lanes(legs: DataFrame, kind: str, other: str) -> DataFrame:
     """The legs of one kind, each in one lane of its own side and in every lane of the other."""
     return legs.where(F.col("kind") == kind).selectExpr(
-        *_KEYS,
+        *PAIRING_KEYS,
         f"pmod(hash(msg_id), {kind}_lanes) AS {kind}_lane",
         f"explode(sequence(0, {other}_lanes - 1)) AS {other}_lane",
         *(f"{name} AS {kind}_{name}" for name in ("msg_id", "logged_at", "probability", "is_new")),

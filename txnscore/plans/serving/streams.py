@@ -12,7 +12,7 @@ from txnscore.sources.channels import open_channel
 from txnscore.sources.model_store import CANDIDATE, catalog_entry
 from txnscore.sources.stream_tables import AppendTable
 from txnscore.sources.tables import table_path
-from txnscore.streaming import patterns, scorer, totals
+from txnscore.streaming import labels, patterns, scorer, totals
 from txnscore.streaming.feed import Feed
 from txnscore.workspace import new_folder
 
@@ -80,9 +80,7 @@ def stream_repeat_suppression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_alert_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bundle alerts that hit one receiver in quick succession into single cases."""
-    feed, output = _topic(spark, data_dir), new_folder(spark, "bursts")
-    patterns.start_alert_bursts(spark, feed, live_location(data_dir), output).awaitTermination()
-    return patterns.read_alert_bursts(spark, output, feed.progress)
+    return patterns.read_alert_bursts(spark, _run(patterns.start_alert_bursts, spark, data_dir))
 
 
 def stream_transfer_cashout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,6 +88,20 @@ def stream_transfer_cashout(spark: SparkSession, data_dir: str) -> DataFrame:
     return AppendTable(_run(patterns.start_cashout_pairs, spark, data_dir)).read(spark)
 
 
+def live_precision_by_label_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure the live model's precision and recall on the stream as late labels arrive."""
+    confirmed = table_path(data_dir, "message_labels")
+    output = _run(labels.start_live_precision, spark, data_dir, labels=confirmed)
+    return labels.live_precision_table(output).read(spark)
+
+
+def stream_fraud_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag transactions to or from accounts known to have received a confirmed fraud."""
+    confirmed = table_path(data_dir, "message_labels")
+    output = _run(labels.start_fraud_watchlist, spark, data_dir, labels=confirmed)
+    return AppendTable(output).read(spark)
+
+
 def _topic(spark: SparkSession, data_dir: str) -> Feed:
     return replay(spark, table_path(data_dir, "raw_transactions"))
 

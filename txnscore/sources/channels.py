@@ -14,6 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from txnscore import filesystem
 from txnscore.errors import SettingsError
@@ -144,8 +145,7 @@ class MessageTable(Channel):
             return spark.read.schema(SCHEMAS["raw_transactions"]).parquet(self.path)
 
     def read_stream(self, spark: SparkSession, **options: str | int) -> DataFrame:
-        reader = spark.readStream.schema(self.read(spark).schema)
-        return reader.options(**WATCH_OPTIONS, **options).parquet(_watchable(spark, self.path))
+        return watch_table(spark, self.path, self.read(spark).schema, **options)
 
     def write_options(self) -> dict[str, str]:
         return {"path": self.path}
@@ -174,9 +174,17 @@ def open_channel(location: str) -> Channel:
     return MessageTable(location) if is_table(location) else LinesFolder(location)
 
 
+def watch_table(
+    spark: SparkSession, path: str, schema: StructType | str, **options: str | int
+) -> DataFrame:
+    """The rows of a Parquet table that gains files, as a stream."""
+    reader = spark.readStream.schema(schema).options(**WATCH_OPTIONS, **options)
+    return reader.parquet(_watchable(spark, path))
+
+
 def _watchable(spark: SparkSession, path: str) -> str:
     """File streams refuse a plain file but take a glob pattern that matches only that file."""
-    filesystem.require_input(spark, path, "messages")
+    filesystem.require_input(spark, path, "input")
     if not filesystem.is_file(spark, path):
         return path
     folder, slash, name = path.rpartition("/")

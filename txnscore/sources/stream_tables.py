@@ -1,7 +1,8 @@
-"""Parquet tables that a stream writes one micro-batch at a time.
+"""Parquet tables that are written one numbered batch at a time, by a stream or a recurring job.
 
-Each batch owns one sub-folder. A batch that is replayed after a crash writes the same sub-folder
-again, so no row is stored twice. A table therefore belongs to one stream's recorded progress.
+Each batch owns a sub-folder, which readers see only once it is marked as complete and which is then
+never touched again. A batch that is repeated after a crash thus stores no row twice, and hides
+none for a moment. A table has one writer, and belongs to that one's recorded progress.
 """
 
 from collections.abc import Sequence
@@ -14,8 +15,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from txnscore import filesystem
 from txnscore.errors import MissingInputError
 from txnscore.frames import small_frame
+from txnscore.operators.joins import lookup_join
+from txnscore.workspace import store
 
-# Every so many batches a keyed table is written in full, which bounds the work of reading it.
+# Every so many batches, one takes in those before it, which bounds the folders that a reader opens.
 SNAPSHOT_EVERY = 50
 
 
@@ -25,89 +28,132 @@ def table_writer(rows: DataFrame, path: str) -> DataStreamWriter:
 
 
 @dataclass(frozen=True)
-class AppendTable:
-    """A table that only gains rows, for a stream that writes from ``foreachBatch``."""
-
+class _BatchedTable:
     path: str
 
+    def batch_ids(self, spark: SparkSession) -> list[int]:
+        """The complete batches, in order."""
+        folders = filesystem.committed_folders(spark, self.path)
+        return [int(folder.partition("=")[2]) for folder in folders]
+
+    def _write(self, rows: DataFrame, batch_id: int) -> None:
+        spark, folder = rows.sparkSession, self._folder(batch_id)
+        if filesystem.is_committed(spark, folder):
+            # A stateful stream saves its state only if the batch is computed.
+            rows.write.format("noop").mode("append").save()
+        else:
+            rows.write.mode("overwrite").parquet(folder)
+            filesystem.commit_folder(spark, folder)
+
+    def _batches(self, spark: SparkSession, batch_ids: Sequence[int]) -> DataFrame:
+        if not batch_ids:
+            raise MissingInputError(f"No table found at {self.path}")
+        return spark.read.option("basePath", self.path).parquet(*map(self._folder, batch_ids))
+
+    def _folder(self, batch_id: int) -> str:
+        return f"{self.path}/batch_id={batch_id:012d}"
+
+
+@dataclass(frozen=True)
+class AppendTable(_BatchedTable):
+    """A table that only gains rows. Read it by ``read``, as some folders repeat earlier ones."""
+
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Add one micro-batch's rows."""
-        rows.write.mode("overwrite").parquet(_batch_folder(self.path, batch_id))
+        """Add one batch's rows."""
+        if self._closes_a_block(batch_id):
+            block = self._batches(rows.sparkSession, range(batch_id - SNAPSHOT_EVERY + 1, batch_id))
+            rows = block.drop("batch_id").unionByName(rows, allowMissingColumns=True)
+        self._write(rows, batch_id)
 
     def read(self, spark: SparkSession, schema_if_new: str | None = None) -> DataFrame:
         """All rows written so far. Before the first batch there is only ``schema_if_new``."""
-        if schema_if_new and not filesystem.exists(spark, self.path):
+        batch_ids = self.batch_ids(spark)
+        if schema_if_new and not batch_ids:
             return small_frame(spark, [], schema_if_new)
-        filesystem.require_input(spark, self.path, "table")
-        return spark.read.parquet(self.path).drop("batch_id")
+        blocks = list(filter(self._closes_a_block, batch_ids))
+        later = [batch_id for batch_id in batch_ids if batch_id > max(blocks[-1:], default=-1)]
+        return self._batches(spark, blocks + later).drop("batch_id")
+
+    @staticmethod
+    def _closes_a_block(batch_id: int) -> bool:
+        return (batch_id + 1) % SNAPSHOT_EVERY == 0
 
 
 @dataclass(frozen=True)
-class KeyedTable:
+class KeyedTable(_BatchedTable):
     """A table with one current row per key.
 
     A batch stores only the rows that it changed, so its cost follows the traffic rather than the
     size of the table. Reading merges the latest snapshot with the changes that came after it.
     """
 
-    path: str
     keys: Sequence[str]
 
     def writer(self, totals: DataFrame) -> DataStreamWriter:
         """A writer that keeps this table equal to a streaming aggregation by its keys."""
         return totals.writeStream.outputMode("update").foreachBatch(self.upsert)
 
+    def next_batch_id(self, spark: SparkSession) -> int:
+        """The number of complete batches."""
+        return max(self.batch_ids(spark), default=-1) + 1
+
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
-        """Update or insert one micro-batch's rows, which hold each key at most once."""
-        spark = changes.sparkSession
+        """Update or insert one batch's rows, which hold each key at most once."""
         if batch_id and batch_id % SNAPSHOT_EVERY == 0:
-            earlier = self._batches(spark, range(batch_id - SNAPSHOT_EVERY, batch_id))
+            earlier = range(batch_id - SNAPSHOT_EVERY, batch_id)
             latest = changes.withColumn("batch_id", F.lit(batch_id))
-            changes = self._newest(earlier.unionByName(latest))
-        folder = _batch_folder(self.path, batch_id)
-        changes.write.mode("overwrite").parquet(folder)
-        filesystem.commit_folder(spark, folder)
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The current row of every key."""
-        folders = filesystem.committed_folders(spark, self.path)
-        if not folders:
-            raise MissingInputError(f"No table found at {self.path}")
-        last = int(folders[-1].partition("=")[2])
-        live = range(last - last % SNAPSHOT_EVERY, last + 1)
+            changes = self._newest(self._batches(latest.sparkSession, earlier).unionByName(latest))
+        self._write(changes, batch_id)
+
+    def read(
+        self, spark: SparkSession, schema_if_new: str | None = None, before: int | None = None
+    ) -> DataFrame:
+        """The current row of every key, or the one that was current ``before`` a batch."""
+        last = (self.next_batch_id(spark) if before is None else before) - 1
+        if schema_if_new and last < 0:
+            return small_frame(spark, [], schema_if_new)
+        live = range(max(last - last % SNAPSHOT_EVERY, 0), last + 1)
         versions = self._batches(spark, live)
         return versions.drop("batch_id") if len(live) == 1 else self._newest(versions)
 
-    def _batches(self, spark: SparkSession, batch_ids: range) -> DataFrame:
-        folders = [_batch_folder(self.path, batch_id) for batch_id in batch_ids]
-        return spark.read.option("basePath", self.path).parquet(*folders)
-
     def _newest(self, versions: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("batch_id")))
         return versions.withColumn("age", age).where("age = 1").drop("age", "batch_id")
 
 
 @dataclass(frozen=True)
-class CarriedTable:
-    """Rows that each micro-batch hands on to the next.
+class RecallTable:
+    """Rows that later batches look up by key. They are written once and never rewritten.
 
-    Batches take turns with two folders, so a replayed batch still finds what it started from.
+    Unlike a state store this pins no key to one task. Rows lie on *shelves*, which are folders that
+    the SQL expression ``shelf`` derives from the keys, and a lookup opens only those it needs.
     """
 
     path: str
-
-    def left_for(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
-        """What the batch before this one carried; None for the first batch."""
-        return spark.read.parquet(self._folder(batch_id - 1)) if batch_id else None
-
-    def carry(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store this batch's rows and return them as stored."""
-        rows.write.mode("overwrite").parquet(self._folder(batch_id))
-        return rows.sparkSession.read.schema(rows.schema).parquet(self._folder(batch_id))
-
-    def _folder(self, batch_id: int) -> str:
-        return f"{self.path}/{'odd' if batch_id % 2 else 'even'}"
-
-
-def _batch_folder(path: str, batch_id: int) -> str:
-    return f"{path}/batch_id={batch_id:012d}"
+    keys: Sequence[str]
+    shelf: str
+
+    def remember(self, rows: DataFrame, batch_id: int) -> None:
+        """Add one batch's rows, in the place of any that an earlier attempt at it has left."""
+        placed = rows.withColumns({"shelf": F.expr(self.shelf), "batch_id": F.lit(batch_id)})
+        writer = placed.hint("rebalance", "shelf").write.partitionBy("shelf", "batch_id")
+        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.path)
+
+    def recall(self, wanted: DataFrame, like: DataFrame, before: int, scratch: str) -> DataFrame:
+        """The wanted keys' rows from ``before`` a batch, with the columns of ``like``."""
+        spark, folders = wanted.sparkSession, []
+        if before:
+            keys = store(wanted.select(*self.keys).distinct(), scratch)
+            shelves = keys.frame.selectExpr(self.shelf).distinct().collect()
+            folders = [f"{self.path}/shelf={shelf}" for (shelf,) in shelves]
+        if not (filled := [folder for folder in folders if filesystem.exists(spark, folder)]):
+            return like.limit(0)
+        reader = spark.read.schema(like.schema).option("basePath", self.path)
+        earlier = reader.parquet(*filled).where(F.col("batch_id") < before)
+        return lookup_join(earlier, keys, self.keys, "inner").select(like.columns)
+
+    def with_earlier(self, rows: DataFrame, batch_id: int, scratch: str) -> DataFrame:
+        """Remember a batch's rows, and add the earlier ones of their keys; see ``is_new``."""
+        earlier = self.recall(rows, rows, batch_id, scratch).withColumn("is_new", F.lit(False))
+        self.remember(rows, batch_id)
+        return rows.withColumn("is_new", F.lit(True)).unionByName(earlier)

@@ -19,6 +19,8 @@ SCHEMAS = {
         "msg_id bigint, topic_partition bigint, topic_offset bigint, logged_at timestamp,"
         " payload binary"
     ),
+    # Labels of the topic's messages, confirmed later. A message may have none or many.
+    "message_labels": "msg_id bigint, is_fraud int, confirmed_at timestamp",
     # The lines of JSON files that wait to be published.
     "stored_lines": "file_name string, line_text string",
     # The labels and slot ranges of each saved model.

@@ -1,35 +1,28 @@
 """Jobs that relate messages to each other: repeats, bursts of alerts and quick cash-outs.
 
-They expect messages in order of ``logged_at``. Order within a micro-batch never matters, and
-``lateness`` is how far a message may lag behind the newest one of the earlier batches.
+None has a watermark. The partitions of a topic keep no common order, so a message finds its burst
+and its pairs however late it comes.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from txnscore.functions.metrics import is_alert
+from txnscore.functions.features import logging_order, transaction_digest
+from txnscore.functions.metrics import is_alert, sums
 from txnscore.model.scoring import score, score_messages
-from txnscore.operators.cashouts import cashout_legs, new_cashout_pairs
+from txnscore.operators.cashouts import PAIRING_KEYS, cashout_legs, new_cashout_pairs
 from txnscore.operators.messages import scorable_transactions
-from txnscore.operators.transactions import with_features
-from txnscore.schema import FIELD_COLUMNS, SCORE_COLUMNS
+from txnscore.schema import CATEGORY_INPUTS, NUMERIC_INPUTS, SCORE_COLUMNS
 from txnscore.sources.model_store import load_model
-from txnscore.sources.stream_tables import AppendTable, CarriedTable, table_writer
+from txnscore.sources.stream_tables import AppendTable, RecallTable
 from txnscore.streaming.feed import Feed
-from txnscore.workspace import temporary_folder
+from txnscore.workspace import temporary_folder, written
 
 BURST_GAP = timedelta(minutes=60)
 CASHOUT_REACH = timedelta(hours=6)
-LATENESS = timedelta(hours=1)
-
-# An open burst as the stream's state holds it: the grouping keys, then the aggregates.
-_OPEN_BURST = (
-    "struct<name_dest string, window struct<start timestamp, end timestamp>, first_at timestamp,"
-    " last_at timestamp, alert_count bigint, alert_amount double, max_probability double>"
-)
 
 
 def start_repeat_suppression(
@@ -37,68 +30,71 @@ def start_repeat_suppression(
 ) -> StreamingQuery:
     """Score only the first message of each transaction, and append it to an ``AppendTable``.
 
-    Messages are the same transaction if all ten fields are equal; none is ever forgotten. This is
-    an aggregation because ``dropDuplicates`` keeps an arbitrary copy within a batch and sends all
-    copies to one task. A transaction is new if it was first and last seen in the same batch.
+    Messages are the same transaction if all ten fields are equal; none is ever forgotten.
     """
     model = load_model(spark, model_location)
-    written = "msg_id", "logged_at", "step", "txn_type", "amount", *SCORE_COLUMNS
+    shown = "msg_id", "logged_at", "step", "txn_type", "amount", *SCORE_COLUMNS
 
     def job(messages: DataFrame) -> DataStreamWriter:
-        firsts = (
-            scorable_transactions(messages)
-            .withColumn("batch_time", F.current_timestamp())
-            .groupBy(*FIELD_COLUMNS)
-            .agg(
-                F.min(F.struct("batch_time", "logged_at", "msg_id")).alias("first"),
-                F.max("batch_time").alias("last_batch_time"),
-            )
-            .where("first.batch_time = last_batch_time")
-            .select("first.*", *FIELD_COLUMNS)
-        )
-        scores = score(with_features(firsts), model).select(*written)
+        scores = score(first_copies(scorable_transactions(messages)), model).select(*shown)
         return scores.writeStream.outputMode("update").foreachBatch(AppendTable(output).append)
 
     return feed.start(spark, job, output)
 
 
+def first_copies(transactions: DataFrame) -> DataFrame:
+    """The id, time and model inputs of the first message of each transaction that is new.
+
+    This is an aggregation because ``dropDuplicates`` keeps an arbitrary copy within a batch and
+    sends all copies to one task. Its state holds a digest instead of the names, and only values of
+    fixed size, so nothing is sorted. A transaction is new if one batch saw it both first and last.
+    """
+    return (
+        transactions.withColumn("batch_time", F.current_timestamp())
+        .groupBy(transaction_digest().alias("digest"), *CATEGORY_INPUTS)
+        .agg(
+            F.min_by("msg_id", logging_order()).alias("msg_id"),
+            *(F.min(name).alias(name) for name in ("logged_at", *NUMERIC_INPUTS)),
+            F.expr("min(batch_time) = max(batch_time) AS is_new"),
+        )
+        .where("is_new")
+    )
+
+
 def start_alert_bursts(
-    spark: SparkSession,
-    feed: Feed,
-    model_location: str,
-    output: str,
-    gap: timedelta = BURST_GAP,
-    lateness: timedelta = LATENESS,
+    spark: SparkSession, feed: Feed, model_location: str, output: str, gap: timedelta = BURST_GAP
 ) -> StreamingQuery:
-    """Bundle a receiver's alerts that are at most ``gap`` apart; append each burst once it ends.
+    """Bundle a receiver's alerts that are at most ``gap`` apart; see ``read_alert_bursts``.
 
-    ``read_alert_bursts`` also shows the bursts that are still open.
+    A receiver's alerts within one stretch of time as long as ``gap`` always share a burst, so each
+    batch appends one piece per receiver and stretch. A late alert may thus still join two bursts.
     """
     model = load_model(spark, model_location)
 
+    def record(alerts: DataFrame, batch_id: int) -> None:
+        AppendTable(output).append(_by_stretch(alerts, gap), batch_id)
+
     def job(messages: DataFrame) -> DataStreamWriter:
-        bursts = (
-            score_messages(messages.withWatermark("logged_at", _duration(lateness)), model)
-            .where(is_alert())
-            .groupBy("name_dest", F.session_window("logged_at", _duration(gap)))
-            .agg(
-                F.min("logged_at").alias("first_at"),
-                F.max("logged_at").alias("last_at"),
-                F.count("*").alias("alert_count"),
-                F.sum("amount").alias("alert_amount"),
-                F.max("fraud_probability").alias("max_probability"),
-            )
-        )
-        return table_writer(bursts.drop("session_window"), output)
+        alerts = score_messages(messages, model).where(is_alert())
+        return alerts.selectExpr(
+            "name_dest",
+            "logged_at AS first_at",
+            "logged_at AS last_at",
+            "1 AS alert_count",
+            "amount AS alert_amount",
+            "fraud_probability AS max_probability",
+        ).writeStream.foreachBatch(record)
 
     return feed.start(spark, job, output)
 
 
-def read_alert_bursts(spark: SparkSession, output: str, progress: str) -> DataFrame:
-    """The ended bursts from the job's output and the open ones from its recorded state."""
-    state = spark.read.format("statestore").load(progress)
-    still_open = state.select(F.col("value").cast(_OPEN_BURST)).select("value.*").drop("window")
-    return spark.read.schema(still_open.schema).parquet(output).unionByName(still_open)
+def read_alert_bursts(spark: SparkSession, output: str, gap: timedelta = BURST_GAP) -> DataFrame:
+    """One row per burst, ended or still open. ``gap`` is the one that the job was started with."""
+    in_time = Window.partitionBy("name_dest").orderBy("first_at")
+    pause = F.unix_micros("first_at") - F.lag(F.unix_micros("last_at")).over(in_time)
+    pieces = _by_stretch(AppendTable(output).read(spark), gap).withColumn("pause", pause)
+    burst = F.count_if(F.col("pause") > gap // timedelta(microseconds=1)).over(in_time)
+    return _joined_pieces(pieces.withColumn("piece", burst))
 
 
 def start_cashout_pairs(
@@ -107,31 +103,38 @@ def start_cashout_pairs(
     model_location: str,
     output: str,
     reach: timedelta = CASHOUT_REACH,
-    lateness: timedelta = LATENESS,
 ) -> StreamingQuery:
     """Pair each transfer with the equal cash-outs that its receiver makes soon after.
 
     The pairs go to an ``AppendTable``. A stream-stream join would pin each key to one task for the
-    life of the job, so the recent legs are carried from batch to batch as a table instead, and each
-    batch's join adapts to the keys that are busy then.
+    life of the job. So legs are shelved by period instead, and a batch fetches only those that
+    share a key with its own. ``reach`` must stay the same across restarts.
     """
-    model, recent = load_model(spark, model_location), CarriedTable(f"{feed.progress}/recent-legs")
+    model = load_model(spark, model_location)
+    seen = RecallTable(f"{feed.progress}/legs", PAIRING_KEYS, shelf="period")
 
     def pair(arrived: DataFrame, batch_id: int) -> None:
-        legs = arrived.withColumn("is_new", F.lit(True))
-        if (earlier := recent.left_for(spark, batch_id)) is not None:
-            newest = F.lit(earlier.agg(F.max(F.unix_micros("logged_at"))).first()[0]).cast("bigint")
-            in_reach = F.col("logged_at") >= F.timestamp_micros(newest) - F.lit(reach + lateness)
-            legs = legs.unionByName(earlier.where(in_reach).withColumn("is_new", F.lit(False)))
         with temporary_folder(spark, "pairs") as scratch:
-            pairs = new_cashout_pairs(recent.carry(legs, batch_id), reach, scratch)
-            AppendTable(output).append(pairs, batch_id)
+            legs = seen.with_earlier(written(arrived, scratch), batch_id, scratch)
+            AppendTable(output).append(new_cashout_pairs(legs, reach, scratch), batch_id)
 
     def job(messages: DataFrame) -> DataStreamWriter:
-        return cashout_legs(scorable_transactions(messages), model).writeStream.foreachBatch(pair)
+        legs = cashout_legs(scorable_transactions(messages), model, reach)
+        return legs.writeStream.foreachBatch(pair)
 
     return feed.start(spark, job, output)
 
 
-def _duration(span: timedelta) -> str:
-    return f"{int(span.total_seconds())} seconds"
+def _by_stretch(pieces: DataFrame, gap: timedelta) -> DataFrame:
+    stretch = F.floor(F.unix_micros("first_at") / max(gap // timedelta(microseconds=1), 1))
+    return _joined_pieces(pieces.withColumn("piece", stretch))
+
+
+def _joined_pieces(pieces: DataFrame) -> DataFrame:
+    joined = pieces.groupBy("name_dest", "piece").agg(
+        F.min("first_at").alias("first_at"),
+        F.max("last_at").alias("last_at"),
+        *sums("alert_count", "alert_amount"),
+        F.max("max_probability").alias("max_probability"),
+    )
+    return joined.drop("piece")

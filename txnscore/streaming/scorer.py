@@ -4,6 +4,7 @@ Each function loads its model once, starts its stream and returns the running qu
 """
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,20 +13,23 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from txnscore.functions.features import is_complete
 from txnscore.functions.metrics import is_alert
 from txnscore.model.scoring import score, score_messages
-from txnscore.operators.joins import lookup_join, narrowed_to
+from txnscore.operators.joins import fits_broadcast, lookup_join
 from txnscore.operators.messages import decode_transactions, encode_results
 from txnscore.operators.review import receiver_records
 from txnscore.operators.transactions import with_features, with_known_parties
 from txnscore.schema import FIELD_COLUMNS, MODEL_INPUTS
 from txnscore.sources.channels import open_channel
 from txnscore.sources.model_store import load_model
-from txnscore.sources.stream_tables import AppendTable, table_writer
+from txnscore.sources.stream_tables import AppendTable, RecallTable, table_writer
 from txnscore.sources.tables import read_history
 from txnscore.streaming.feed import Feed
-from txnscore.workspace import cached, store, temporary_folder
+from txnscore.workspace import cached, new_folder, store, temporary_folder
 
 SCORED = "scored"
 
+# What one alert can make a batch read of a large table of receivers.
+RECEIVER_SHELF_BYTES = 4 * 1024 * 1024
+
 _POSITION = ("msg_id", "topic_partition", "topic_offset")
 _ALERT_DETAILS = (
     "msg_id",
@@ -109,15 +113,22 @@ def start_alert_stream(
 ) -> StreamingQuery:
     """Append each alert, with its receiver's record in the history table, to an ``AppendTable``.
 
-    The history is reduced to one row per receiver once, at the start, not in every batch.
+    The history is reduced to one row per receiver once, at the start. If that is too large to
+    broadcast it is shelved by a hash of the name, and a batch reads only its own alerts' shelves.
     """
     model = load_model(spark, model_location)
     records = store(receiver_records(read_history(spark, history)))
     record = [F.zeroifnull(name).alias(name) for name in ("receiver_rows", "receiver_frauds")]
+    shelf = f"pmod(hash(name_dest), {ceil(records.byte_count / RECEIVER_SHELF_BYTES) or 1})"
+    shelved = RecallTable(new_folder(spark, "receivers"), ["name_dest"], shelf)
+    if is_large := not fits_broadcast(records):
+        shelved.remember(records.frame, batch_id=0)
 
     def enrich(alerts: DataFrame, batch_id: int) -> None:
         with cached(alerts), temporary_folder(spark, "receivers") as scratch:
-            known = narrowed_to(records, alerts, ["name_dest"], scratch)
+            known = records
+            if is_large:
+                known = store(shelved.recall(alerts, records.frame, 1, scratch), scratch)
             enriched = lookup_join(alerts, known, ["name_dest"]).select(*_ALERT_DETAILS, *record)
             AppendTable(output).append(enriched, batch_id)
 

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from txnscore.functions.features import amount_where, log_date
+from txnscore.frames import computed_once
+from txnscore.functions.features import amount_where, log_date, logging_order
 from txnscore.functions.metrics import is_alert, sums
 from txnscore.model.scoring import exceeds_threshold, score_messages, score_side_by_side
 from txnscore.operators.messages import scorable_transactions
@@ -49,21 +50,25 @@ def start_receiver_risk(
 ) -> StreamingQuery:
     """Keep each receiver's totals, its first alert and its latest score."""
     model, table = load_model(spark, model_location), receiver_risk_table(output)
-    message = "struct(logged_at, msg_id AS last_msg_id, fraud_probability AS last_probability)"
 
     def job(messages: DataFrame) -> DataStreamWriter:
-        groups = score_messages(messages, model).groupBy(*table.keys)
-        records = groups.agg(
-            *_alert_totals(),
-            F.max("fraud_probability").alias("max_probability"),
-            F.min(F.when(is_alert(), F.col("logged_at"))).alias("first_alert_at"),
-            F.max(F.expr(message)).alias("latest"),
-        )
-        return table.writer(records.select("*", "latest.*").drop("latest", "logged_at"))
+        return table.writer(receiver_risk(score_messages(messages, model)))
 
     return feed.start(spark, job, output)
 
 
+def receiver_risk(scored: DataFrame) -> DataFrame:
+    """Each receiver's record. All its parts have a fixed size, so nothing is sorted."""
+    ordered = scored.withColumn("order", computed_once(logging_order()))
+    return ordered.groupBy("name_dest").agg(
+        *_alert_totals(),
+        F.max("fraud_probability").alias("max_probability"),
+        F.min(F.when(is_alert(), F.col("logged_at"))).alias("first_alert_at"),
+        F.max_by("msg_id", "order").alias("last_msg_id"),
+        F.max_by("fraud_probability", "order").alias("last_probability"),
+    )
+
+
 def start_shadow_scoring(
     spark: SparkSession,
     feed: Feed,
