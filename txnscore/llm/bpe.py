@@ -8,11 +8,12 @@ Texts and words of any length are encoded whole. Among merges of equal rank the
 Every row gets its own result, repeated or not, and other columns pass through.
 """
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnscore.llm.execution import with_kernel_column
-from txnscore.llm.rows import text_of
+from txnscore.llm.rows import text_of, unpacked, whole_row
 from txnscore.llm.vocabulary import Vocabulary
 
 
@@ -27,6 +28,19 @@ def decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return with_kernel_column(docs, "decoded", "string", vocabulary.decoder.decode, ids)
 
 
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``encode`` and then ``decode``, in one Python worker per task instead of two."""
+    encoder, decoder = vocabulary
+
+    def both_ways(texts: pa.Array) -> pa.Array:
+        ids = encoder.encode(texts)
+        return pa.StructArray.from_arrays([ids, decoder.decode(ids)], ["ids", "decoded"])
+
+    rows, both = docs.select(whole_row()), "struct<ids array<int>, decoded string>"
+    rows = with_kernel_column(rows, "both", both, both_ways, text_of("row.text"))
+    return unpacked(rows, token_ids=F.col("both.ids"), decoded=F.col("both.decoded"))
+
+
 def with_digests(decoded: DataFrame) -> DataFrame:
     """Add ``n_tokens``, and the SHA-256 of the ids joined by spaces and of the decoded text."""
     ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")

@@ -44,8 +44,8 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and tell its number of tokens and both results' digests."""
-    docs, vocabulary = read_table(spark, data_dir, "documents"), load_vocabulary()
-    decoded = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    decoded = bpe.round_trip(docs, load_vocabulary())
     return bpe.with_digests(decoded).select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
 
 
