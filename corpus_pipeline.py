@@ -6,8 +6,12 @@ part of one stage at most. All stages but the last return the columns of ``docum
 
 Odd rows: every stage takes nulls in any column, empty and very long texts, repeated rows and empty
 tables, with the results that its operator states, and ignores all other columns.
+
+Run it as ``spark-submit corpus_pipeline.py FOLDER OUTPUT``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,8 +59,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its token ids, with digests of those and of what they decode to."""
-    vocabulary = load_vocabulary()
-    decoded = bpe.decode(bpe.encode(docs.select(*DOCUMENT_COLUMNS), vocabulary), vocabulary)
+    decoded = bpe.round_trip(docs.select(*DOCUMENT_COLUMNS), load_vocabulary())
     return bpe.with_digests(decoded).drop("text", "decoded")
 
 
@@ -76,3 +79,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in STAGES:
             docs = written(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("folder", help="holds the tables documents and labels")
+    parser.add_argument("output", help="new Parquet table")
+    options = parser.parse_args()
+    session = SparkSession.builder.appName("corpus pipeline").getOrCreate()
+    run(session, options.folder).write.parquet(options.output)
