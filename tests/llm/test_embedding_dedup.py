@@ -35,7 +35,7 @@ def test_links_and_groups_are_those_of_all_pairs(spark, request, width, threshol
         request.getfixturevalue("without_broadcasts")
     vectors = crowded_vectors(width)
     frame = vectors_frame(spark, list(enumerate(vectors.tolist())))
-    found = near_duplicate_vectors(frame, threshold, tile_rows=tile_rows)
+    found = near_duplicate_vectors(frame, threshold, tile_numbers=tile_rows * width)
     assert tuples(found) == all_pairs(vectors, threshold)
 
 

@@ -15,13 +15,14 @@ Repeated rows and null or shared ids follow ``rows.keyed``. An empty table gives
 and other columns never matter.
 """
 
-from math import ceil, log2
+from math import ceil, log
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnscore.errors import SettingsError
-from txnscore.functions.draws import DEFAULT_SEED, uniform_draw
+from txnscore.functions.draws import uniform_draw
 from txnscore.llm.execution import shuffles_released, with_kernel_column
 from txnscore.llm.kernels.subspaces import Layout, plan_layout
 from txnscore.llm.linking import compare_in_tiles, smallest_reachable
@@ -33,7 +34,12 @@ THRESHOLD = 0.95
 
 # Every block shuffles the vectors anew, so wide vectors or a low threshold call for wider blocks.
 BLOCK_DIMS = 8
-TILE_ROWS = 16384
+
+# The components of all the vectors that a task holds at once.
+TILE_NUMBERS = 2**22
+
+# Both halves of a cell hold the vectors near the cut, so each keeps about this share of the rows.
+_SHARE_AFTER_HALVING = 2 / 3
 
 # The grids are cut at the quantiles of about so many vectors. That only balances the work.
 SAMPLE_ROWS = 2000
@@ -43,7 +49,7 @@ def near_duplicate_vectors(
     embeddings: DataFrame,
     threshold: float = THRESHOLD,
     block_dims: int = BLOCK_DIMS,
-    tile_rows: int = TILE_ROWS,
+    tile_numbers: int = TILE_NUMBERS,
 ) -> DataFrame:
     """Each ``vec_id`` with ``n_links``, ``component_id`` and whether it is ``kept``.
 
@@ -66,7 +72,10 @@ def near_duplicate_vectors(
             .agg(F.min("key").alias("node"), F.count("*").alias("copies")),
             scratch,
         )
-        layout = _layout(distinct, threshold, block_dims, tile_rows)
+        width = distinct.frame.agg(F.max(F.size("vector"))).first()[0] or 1
+        tile_rows = ceil(tile_numbers / width)
+        halvings = _halvings(distinct.row_count, tile_rows)
+        layout = plan_layout(_sample(distinct), width, threshold, block_dims, halvings)
         found = _join(distinct, layout, tile_rows, scratch)
         partners = found.groupBy("node").agg(F.sum("copies").alias("partners"))
         components = smallest_reachable(found.selectExpr("node AS a", "peer AS b"))
@@ -88,13 +97,14 @@ def near_duplicate_vectors(
     )
 
 
-def _layout(distinct: Stored, threshold: float, block_dims: int, tile_rows: int) -> Layout:
-    """Cells are planned for half a tile, which leaves room for their guests."""
-    width = distinct.frame.agg(F.max(F.size("vector"))).first()[0] or 1
+def _halvings(rows: int, tile_rows: int) -> int:
+    """One more than an average cell needs to fit a tile, since cells differ in size."""
+    return max(ceil(log(tile_rows / max(rows, 1), _SHARE_AFTER_HALVING)) + 1, 0)
+
+
+def _sample(distinct: Stored) -> pa.Array:
     drawn = uniform_draw("grid", key="node") * distinct.row_count < SAMPLE_ROWS
-    sample = distinct.frame.where(drawn).select("vector").toArrow()["vector"].combine_chunks()
-    halvings = ceil(log2(max(2 * distinct.row_count / tile_rows, 1)))
-    return plan_layout(sample, width, threshold, block_dims, halvings, DEFAULT_SEED)
+    return distinct.frame.where(drawn).select("vector").toArrow()["vector"].combine_chunks()
 
 
 def _join(distinct: Stored, layout: Layout, tile_rows: int, scratch: str) -> DataFrame:

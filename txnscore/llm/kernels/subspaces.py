@@ -19,7 +19,8 @@ from txnscore.llm.kernels.arrays import lists_between, matrix, offsets_of, whole
 _UNIT = 1024
 _FINE = 2.0**22
 
-_STRIP_ROWS = 128
+_BOX_ROWS = 128
+_COLUMNS_AT_ONCE = 8192
 _PLACE = pa.struct({"bucket": pa.int64(), "guest": pa.int64()})
 
 # The two lowest bits of a guest mask are left for the side of a tile.
@@ -34,6 +35,13 @@ class Block:
     budget: float
     cuts: list[np.ndarray]
 
+    def in_range(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Which of the left points are within the budget of which of the right ones."""
+        room = (self.budget - _squares(left)) / 2
+        products = left @ right.T
+        products += room[:, None]
+        return products >= _squares(right) / 2
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -82,29 +90,27 @@ class Layout:
         number = tile["bucket"][0].as_py() % len(self.blocks)
 
         links, group = np.zeros(len(tile), np.int64), np.arange(len(tile))
-        for a, b in _pairs_in_range(grid, self.blocks[number]):
-            ours = masks[a] & masks[b] == 0
+        for a, b, pairs in _pairs_in_range(grid, self.blocks[number]):
+            pairs &= masks[a, None] & masks[b] == 0
+            pairs &= vectors[a] @ vectors[b].T / np.outer(lengths[a], lengths[b]) >= self.threshold
             for earlier in self.blocks[:number]:
-                a, b = a[ours], b[ours]
-                gaps = grid[a, earlier.axes] - grid[b, earlier.axes]
-                ours = np.einsum("ij,ij->i", gaps, gaps) > earlier.budget
-            a, b = a[ours], b[ours]
-            similar = _products(vectors, a, b) / (lengths[a] * lengths[b]) >= self.threshold
-            a, b = a[similar], b[similar]
-            np.add.at(links, a, copies[b])
-            np.add.at(links, b, copies[a])
-            if not np.array_equal(group[a], group[b]):
-                group = smallest_connected(len(tile), group[a], group[b])[group]
+                if pairs.any():
+                    pairs &= ~earlier.in_range(grid[a, earlier.axes], grid[b, earlier.axes])
+            links[a] += pairs @ copies[b]
+            links[b] += copies[a] @ pairs
+            left, right = np.nonzero(pairs & (group[a, None] != group[b]))
+            if len(left):
+                group = smallest_connected(len(tile), group[a[left]], group[b[right]])[group]
         linked = links > 0
         columns = [nodes[linked], links[linked], nodes[group[linked]]]
         return pa.record_batch(columns, names=["node", "copies", "peer"])
 
 
 def plan_layout(
-    sample: pa.Array, width: int, threshold: float, block_dims: int, halvings: int, seed: int
+    sample: pa.Array, width: int, threshold: float, block_dims: int, halvings: int
 ) -> Layout:
     """A random rotation, and grids that halve the sample ``halvings`` times in each block."""
-    gaussian = np.random.default_rng(seed).normal(size=(width, width))
+    gaussian = np.random.default_rng(width).normal(size=(width, width))
     rotation = np.rint(np.linalg.qr(gaussian).Q * _FINE)
     grid = _rotated(_scaled(matrix(sample, width)), rotation)
     # Rounding moves each coordinate of a difference by at most one.
@@ -138,22 +144,30 @@ def _rotated(vectors: np.ndarray, rotation: np.ndarray) -> np.ndarray:
     return np.rint(fine @ rotation * (_UNIT / _FINE**2)).astype(np.float32)
 
 
-def _pairs_in_range(grid: np.ndarray, block: Block) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The pairs of rows within the block's budget, found strip by strip along its last axis."""
-    order = np.argsort(grid[:, block.axes.stop - 1])
-    points = grid[order, block.axes]
-    halves, ones = np.einsum("ij,ij->i", points, points) / 2, np.ones(len(points), np.float32)
-    # The product of a left and a right row is half their squared distance.
-    left, right = np.column_stack([-points, halves, ones]), np.column_stack([points, ones, halves])
-    reach = np.searchsorted(points[:, -1], points[:, -1] + ceil(sqrt(block.budget)), side="right")
-    for start in range(0, len(points), _STRIP_ROWS):
-        strip = slice(start, start + _STRIP_ROWS)
-        close = left[strip] @ right[start : reach[strip][-1]].T <= block.budget / 2
-        a, b = np.divmod(np.flatnonzero(close), close.shape[1])
-        yield order[start + a[a < b]], order[start + b[a < b]]
-
-
-def _products(vectors: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The inner products of the pairs, by one multiplication of the rows that occur in them."""
-    in_a, in_b = (np.bincount(rows, minlength=len(vectors)) > 0 for rows in (a, b))
-    return (vectors[in_a] @ vectors[in_b].T)[in_a.cumsum()[a] - 1, in_b.cumsum()[b] - 1]
+def _squares(points: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", points, points)
+
+
+def _pairs_in_range(grid: np.ndarray, block: Block) -> Iterator[tuple[np.ndarray, ...]]:
+    """Each pair within the block's budget once, in pieces: rows, other rows, and which pair up.
+
+    The rows are halved into small boxes, and each box keeps only the later rows in range of it.
+    """
+    by_axis = np.ascontiguousarray(grid[:, block.axes].T)
+    boxes = [(np.arange(len(grid)), np.arange(0))]
+    while boxes:
+        own, later = boxes.pop()
+        inside, outside = by_axis.take(own, axis=1), by_axis.take(later, axis=1)
+        outside -= outside.clip(inside.min(axis=1)[:, None], inside.max(axis=1)[:, None])
+        later = later.compress(_squares(outside.T) <= block.budget)
+        if len(own) > _BOX_ROWS:
+            lower, upper = np.array_split(own[inside[inside.var(axis=1).argmax()].argsort()], 2)
+            boxes += (lower, np.append(upper, later)), (upper, later)
+            continue
+        for start in range(0, len(others := np.append(own, later)), _COLUMNS_AT_ONCE):
+            part = others[start : start + _COLUMNS_AT_ONCE]
+            pairs = block.in_range(inside.T, by_axis.take(part, axis=1).T)
+            if not start:
+                pairs[:, : len(own)] &= own[:, None] < own
+            rows, columns = pairs.any(axis=1), pairs.any(axis=0)
+            yield own[rows], part[columns], pairs.compress(columns, axis=1)[rows]
