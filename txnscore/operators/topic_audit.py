@@ -10,12 +10,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnscore.frames import computed_once, literal_array
-from txnscore.functions.features import log_date
+from txnscore.functions.features import SECONDS_PER_HOUR, log_date
 from txnscore.operators.messages import decode_transactions
 from txnscore.schema import FIELD_COLUMNS, FIELDS, Field
 
-_SECONDS_PER_HOUR = 3_600
-
 # An unknown key is taken for a misspelt field if, case aside, it is at most this many edits away.
 _MAX_SPELLING_EDITS = 2
 
@@ -70,7 +68,7 @@ def partition_health(messages: DataFrame, step_zero: datetime, grace_hours: int
     step. It is late if that exceeds ``grace_hours``.
     """
     seconds = F.unix_seconds("logged_at") - int(step_zero.timestamp())
-    delay = F.floor(seconds / _SECONDS_PER_HOUR) - F.col("step")
+    delay = F.floor(seconds / SECONDS_PER_HOUR) - F.col("step")
     whole_day = F.sum("message_count").over(Window.partitionBy("log_date"))
     return (
         decode_transactions(messages)
