@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import tuples, vectors_frame, with_clashes
+from txnscore.llm import top_k
 from txnscore.llm.kernels import cover_tree
 from txnscore.llm.top_k import nearest_by_inner_product
 
@@ -27,7 +28,8 @@ def all_pairs(points: np.ndarray, query_ids: np.ndarray, k: int) -> list[tuple]:
 @pytest.mark.parametrize(
     ("width", "spread", "scale"), [(3, 0.3, 4), (8, 0.02, 1024), (64, 9, 1024)]
 )
-def test_many_blocks_give_the_result_of_all_pairs(spark, width, spread, scale):
+def test_many_blocks_give_the_result_of_all_pairs(spark, monkeypatch, width, spread, scale):
+    monkeypatch.setattr(top_k, "TREES_PER_BUNDLE", 2)
     points = clustered(width, 1500, width, spread)
     data = vectors_frame(spark, list(enumerate(points.tolist())))
     found = nearest_by_inner_product(
@@ -61,7 +63,8 @@ def test_most_pairs_of_clustered_vectors_are_never_scored(monkeypatch):
     search = cover_tree.Search(cover_tree.build_tree(ids[:400], points[:400], 16), 10, True)
     search.visit(cover_tree.build_tree(ids, points, 16))
     found = sorted(tuple(row.values()) for row in search.matches().to_pylist())
-    assert found == [(query, *match) for query, _, *match in all_pairs(points, ids[:400], 10)]
+    expected = all_pairs(points, ids[:400], 10)
+    assert found == sorted((query, *match) for query, _, *match in expected)
     assert sum(scored) < 0.15 * 400 * 4000
 
 

@@ -181,16 +181,15 @@ def index_block(block: pa.Table, leaf_points: int) -> pa.Table:
 def search_cells(
     batches: Iterator[pa.RecordBatch], k: int, skip_own_id: bool
 ) -> Iterator[pa.RecordBatch]:
-    """The matches in each ``cell``, whose ``tree`` of queries, if any, comes before its data."""
+    """The matches in each ``cell``, in which every ``tree`` of queries comes before the data."""
     rows = (row for batch in batches for row in batch.to_pylist())
     for _, cell in groupby(rows, itemgetter("cell")):
-        first = next(cell)
-        if not first["is_data"]:
-            search = Search(_unpacked(first["tree"]), k, skip_own_id)
-            for row in cell:
-                search.visit(_unpacked(row["tree"]))
-            yield search.matches()
-
-
-def _unpacked(tree: bytes) -> CoverTree:
-    return CoverTree(*np.load(io.BytesIO(tree)).values())
+        searches = []
+        for row in cell:
+            tree = CoverTree(*np.load(io.BytesIO(row["tree"])).values())
+            if not row["is_data"]:
+                searches.append(Search(tree, k, skip_own_id))
+                continue
+            for search in searches:
+                search.visit(tree)
+        yield from map(Search.matches, searches)

@@ -1,8 +1,8 @@
 """Exact top-k search by inner product, with dual-tree traversal of cover trees.
 
 Queries and data are both dealt into blocks of bounded size, and each block is indexed once. A task
-takes one tree of queries through a stripe of data trees, carrying its best scores from tree to tree
-so that pruning tightens (see ``kernels.cover_tree``). It returns k rows per query, and a last step
+takes a bundle of query trees through a stripe of data trees, carrying their best scores along so
+that pruning tightens (see ``kernels.cover_tree``). It returns k rows per query, and a last step
 merges the stripes. How much is pruned depends on how clustered the vectors are; results do not.
 
 Odd rows: a row with a null id, or whose vector is null or holds a null or non-finite number, takes
@@ -28,6 +28,9 @@ SCALE = 1024
 BLOCK_ROWS = 4096
 LEAF_POINTS = 128
 
+# The data is shuffled once per bundle, so a task holds as many query trees as easily fit.
+TREES_PER_BUNDLE = 32
+
 
 def nearest_by_inner_product(
     queries: DataFrame,
@@ -48,21 +51,22 @@ def nearest_by_inner_product(
     query_trees, query_blocks = _index(queries, scale, block_rows, leaf_points)
     data_trees, data_blocks = _index(data, scale, block_rows, leaf_points)
 
-    tasks = shuffle_partitions(data)
-    stripes = min(data_blocks, ceil(tasks / query_blocks))
+    tasks, bundles = shuffle_partitions(data), ceil(query_blocks / TREES_PER_BUNDLE)
+    stripes = min(data_blocks, ceil(tasks / bundles))
+    first_cell = f"block % {bundles} * {stripes}"
     asking = query_trees.selectExpr(
-        f"explode(sequence(block * {stripes}, (block + 1) * {stripes} - 1)) AS cell",
+        f"explode(sequence({first_cell}, {first_cell} + {stripes - 1})) AS cell",
         "false AS is_data",
         "tree",
     )
     offered = data_trees.selectExpr(
-        f"explode(sequence(block % {stripes}, {query_blocks * stripes - 1}L, {stripes}L)) AS cell",
+        f"explode(sequence(block % {stripes}, {bundles * stripes - 1}L, {stripes}L)) AS cell",
         "true AS is_data",
         "tree",
     )
     cells = (
         asking.unionByName(offered)
-        .repartitionById(min(tasks, query_blocks * stripes), F.col("cell").cast("int"))
+        .repartitionById(bundles * stripes, F.col("cell").cast("int"))
         .sortWithinPartitions("cell", "is_data")
     )
     search = partial(cover_tree.search_cells, k=k, skip_own_id=skip_own_id)
