@@ -3,7 +3,7 @@
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpus import DOCUMENTS, library_ids, tuples, with_clashes
+from tests.llm.corpus import DOCUMENTS, library_ids, prose, tuples, with_clashes
 from txnscore.frames import small_frame
 from txnscore.llm.tables import read_table
 from txnscore.workspace import written
@@ -68,6 +68,20 @@ def test_every_copy_in_the_mix_is_tokenized(results):
     assert sorted(row.token_ids for row in tokenized) == expected
 
 
+def test_each_stage_takes_odd_rows_on_its_own(spark, small_dir, clean):
+    good, huge = clean[0][1], prose(1, 150_000)
+    rows = [(None, good), (1, None), (2, ""), (3, good), (3, good), (4, huge)]
+    docs = with_clashes(small_frame(spark, [(*row, None, None, None) for row in rows], DOCUMENTS))
+    accepted, distinct, trimmed, mix, tokenized = (
+        stage(spark, docs, small_dir) for _, stage in corpus_pipeline.STAGES
+    )
+    assert tuples(accepted.where(accepted.text == good), "doc_id") == [(None,), (3,), (3,)]
+    assert tuples(distinct, "doc_id", "text") == [(1, None), (3, good), (4, huge)]
+    assert tuples(trimmed, "doc_id", "text") == [(1, None), (2, ""), (3, good), (4, huge)]
+    assert set(tuples(mix, "doc_id", "text")) <= set(rows)
+    assert tuples(tokenized, "doc_id", "token_ids") == [(n, library_ids(text)) for n, text in rows]
+
+
 def test_no_documents_pass_every_stage(spark, small_dir):
     assert run_stages(spark, small_frame(spark, [], DOCUMENTS), small_dir) == [[]] * 5
 

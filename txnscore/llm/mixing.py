@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from txnscore.errors import SettingsError
 from txnscore.frames import literal_array, position_in, shuffle_partitions
 from txnscore.functions.draws import DEFAULT_SEED, uniform_draw
-from txnscore.llm.rows import unpacked, whole_row
+from txnscore.llm.rows import unpacked
 from txnscore.operators.joins import lookup_join
 from txnscore.workspace import store
 
