@@ -1,13 +1,16 @@
 """Repeated passages go from all but their first place, and nothing else does."""
 
 import random
+import re
 
 import numpy as np
 import pytest
 
+from tests.builders import physical_plan
 from tests.llm.corpus import keeps_clashes, prose, texts_frame, tuples, with_clashes
 from txnscore.llm.kernels.gear import GEAR, gear_hashes
 from txnscore.llm.substring_dedup import content_defined_chunks, remove_repeated_passages
+from txnscore.workspace import written
 
 
 def by_sliding_window(rows: list[tuple], size: int = 50) -> dict[int, list[str]]:
@@ -42,7 +45,7 @@ def test_an_insertion_changes_only_the_chunks_around_it(spark):
     assert sum(row.length for row in rows if row.key == 1) == len(text)
 
 
-def test_planted_passages_go_exactly_as_by_a_sliding_window(spark):
+def test_planted_passages_go_exactly_as_by_a_sliding_window(spark, without_broadcasts):
     chance = random.Random(4)
     lengths = [20, 49, 50, 50, 51, 51, 52, 60, 75, 300] * 12
     passages = [prose(10_000 + n, words) for n, words in enumerate(lengths)]
@@ -53,7 +56,9 @@ def test_planted_passages_go_exactly_as_by_a_sliding_window(spark):
         gaps = (f"<{doc_id}.{n} {prose(doc_id * 5 + n, n * 20)} {doc_id}.{n}>" for n in range(3))
         parts = [part for pair in zip(gaps, planted) for part in pair]
         rows.append((doc_id, chance.choice(" \n").join(parts[doc_id % 2 :])))
-    originals, found = dict(rows), remove_repeated_passages(texts_frame(spark, rows)).collect()
+    result = remove_repeated_passages(written(texts_frame(spark, rows)))
+    originals, found = dict(rows), result.collect()
+    assert re.search(r"ReusedExchange \[key\S+ text", physical_plan(result))
     assert {row.doc_id: row.text.split() for row in found} == by_sliding_window(rows)
     for row in found:
         text = originals[row.doc_id]

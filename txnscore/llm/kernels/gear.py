@@ -84,9 +84,9 @@ def excerpts(texts: pa.Array, wanted: pa.Array) -> pa.Array:
     return pa.array(found, pa.list_(pa.binary()))
 
 
-def cut_repeats(texts: pa.Array, runs: pa.Array, min_words: int) -> pa.Array:
-    """Each text without its repeated passages, and their spans in characters; null without runs."""
-    rows = zip(texts.cast(pa.binary()).to_pylist(), runs.to_pylist())
+def cut_repeats(texts: pa.Array, edges: pa.Array, min_words: int) -> pa.Array:
+    """Each text without its repeated passages, and their spans in characters; null if no edges."""
+    rows = zip(texts.cast(pa.binary()).to_pylist(), edges.to_pylist())
     return pa.array([own and _cut(text, own, min_words) for text, own in rows], _CUT)
 
 
@@ -112,23 +112,27 @@ def _last_words(
     return np.flatnonzero(lowest | (words_after == 0))
 
 
-def _cut(text: bytes, runs: list[dict], min_words: int) -> tuple[str, list[tuple[int, int]]]:
+def _cut(text: bytes, edges: list[dict], min_words: int) -> tuple[str, list[tuple[int, int]]]:
     """Only whole words go, along with the white space that follows them."""
     data = np.frombuffer(text, np.uint8)
     ends = _word_ends(data, np.array([0, len(text)]))
     visible = np.append(np.flatnonzero(~is_space(data)), len(text))
     starts = visible[np.searchsorted(visible, np.append(0, ends))]
 
-    repeated = np.zeros(len(ends), bool)
-    for run in runs:
-        lead, trail = (np.frombuffer(run[side] or b"", np.uint8) for side in ("lead", "trail"))
-        start = run["start"] - _common_length(data[: run["start"]][::-1], lead[::-1])
-        end = run["end"] + _common_length(data[run["end"] :], trail)
-        repeated[np.searchsorted(starts, start) : np.searchsorted(ends, end, side="right")] = True
+    covered = np.zeros(len(data) + 1, bool)
+    for edge in edges:
+        start, end = edge["run_start"], edge["run_end"]
+        beyond = np.frombuffer(edge["excerpt"] or b"", np.uint8)
+        if edge["leads"]:
+            start -= _common_length(data[:start][::-1], beyond[::-1])
+        else:
+            end += _common_length(data[end:], beyond)
+        covered[start:end] = True
+    repeated = np.logical_and.reduceat(covered, np.column_stack([starts[:-1], ends]).ravel())[::2]
 
     kept, spans, position, chars = [], [], 0, 0
-    edges = np.flatnonzero(np.diff(repeated, prepend=False, append=False))
-    for first, past in edges.reshape(-1, 2):
+    changes = np.flatnonzero(np.diff(repeated, prepend=False, append=False))
+    for first, past in changes.reshape(-1, 2):
         if past - first >= min_words:
             kept.append(text[position : starts[first]].decode())
             position = starts[past]

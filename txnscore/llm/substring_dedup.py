@@ -7,8 +7,8 @@
 4. Wherever at least ``min_words`` words in a row are repeated, they go.
 
 Digests are aggregated within tasks first and joined in lanes, so a passage may be in any share of
-the documents. Matching is by exact bytes. Text whose words repeat with a period of a few words has
-no cuts, and is matched only together with its surroundings.
+the documents. Matching is by exact bytes, and a document may also repeat itself. Of a few words
+that come over and over, the first dozen may stay and do not count towards the minimum.
 
 Odd rows: null, empty and short texts stay as they are, and texts of any length are chunked whole.
 Repeated rows and null or shared ids follow ``rows.keyed``. An empty table gives an empty result,
@@ -28,8 +28,8 @@ from txnscore.workspace import Stored, store, temporary_folder, written
 
 MIN_WORDS = 50
 
-# A passage is found if it holds a whole chunk. With this many radii to a passage, all but about
-# one in a hundred thousand of the shortest ones do.
+# A passage is found if it holds a whole chunk. With this many radii to a passage, all but one in
+# three thousand of the very shortest do, and each further word makes a miss rarer.
 _RADII_PER_PASSAGE = 12
 
 _CHUNKS = "digest bigint, key bigint, start int, length int, needed int, before int, after int"
@@ -43,24 +43,25 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Dat
     the original text, and ``removed_chars`` is their sum.
     """
     rows, spark = keyed(docs, "doc_id", "text"), docs.sparkSession
-    texts = rows.select("key", text_of("row.text").alias("text"))
+    texts = rows.select("key", "row.text")
     with temporary_folder(spark, "chunks") as scratch, shuffles_released(spark):
         chunks = store(content_defined_chunks(texts, min_words), scratch)
-        runs = store(_promising_runs(_later_chunks(chunks, scratch)), scratch)
-        repeats = written(_with_surroundings(runs, texts, scratch))
+        edges = store(_edges_of_runs(_later_chunks(chunks, scratch)))
 
+    # Both joins of the texts take the very same columns, so Spark shuffles them once for the two.
+    others = rows.withColumn("row", F.col("row").withField("text", F.lit("")))
     cut = with_kernel_column(
-        rows.join(repeats, "key", "left"),
+        texts.join(others, "key").join(_with_excerpts(edges, texts), "key", "left"),
         "cut",
         f"struct<text string, spans {_SPANS_TYPE}>",
         partial(gear.cut_repeats, min_words=min_words),
-        F.when(F.col("runs").isNotNull(), text_of("row.text")),
-        F.col("runs"),
+        F.when(F.col("edges").isNotNull(), text_of()),
+        F.col("edges"),
     )
     spans = F.coalesce("cut.spans", F.array().cast(_SPANS_TYPE))
     return unpacked(
         cut,
-        text=F.when(F.size(spans) > 0, F.col("cut.text")).otherwise(F.col("row.text")),
+        text=F.when(F.size(spans) > 0, F.col("cut.text")).otherwise(F.col("text")),
         removed_chars=F.aggregate(spans["length"], F.lit(0).cast("bigint"), lambda a, b: a + b),
         removed_spans=spans,
     )
@@ -70,7 +71,7 @@ def content_defined_chunks(texts: DataFrame, min_words: int = MIN_WORDS) -> Data
     """The chunks of a table of ``key`` and ``text``, fine enough for passages of this length."""
     radius = max(min_words // _RADII_PER_PASSAGE, 1)
     kernel = partial(gear.chunk_texts, radius=radius, min_words=min_words)
-    return map_batches(texts, kernel, _CHUNKS)
+    return map_batches(texts.withColumn("text", text_of()), kernel, _CHUNKS)
 
 
 def _later_chunks(chunks: Stored, scratch: str) -> DataFrame:
@@ -86,13 +87,14 @@ def _later_chunks(chunks: Stored, scratch: str) -> DataFrame:
     return matched.where("key != source OR start != source_start")
 
 
-def _promising_runs(later: DataFrame) -> DataFrame:
-    """The runs that may reach the minimum length, and the ranges around their ends' originals."""
+def _edges_of_runs(later: DataFrame) -> DataFrame:
+    """Both ends of each run that may get long enough, with the ``range`` beyond their originals."""
     in_text = Window.partitionBy("key").orderBy("start")
     # The bytes before a chunk that are not in later chunks stay the same all along a run.
     run = F.col("start") + F.col("length") - F.sum("length").over(in_text)
     lead = "struct(source, greatest(source_start - before, 0) AS start, source_start AS end)"
     trail = "struct(source, source_start + length AS start, source_start + length + after AS end)"
+    both_ends = "map(true, lead_range, false, trail_range)"
     return (
         later.withColumn("run", run)
         .groupBy("key", "run")
@@ -104,26 +106,22 @@ def _promising_runs(later: DataFrame) -> DataFrame:
             F.expr(f"max_by(if(after > 0, {trail}, NULL), start) AS trail_range"),
         )
         .where("promising")
-        .drop("run", "promising")
+        .selectExpr("key", "run_start", "run_end", f"explode({both_ends}) AS (leads, range)")
     )
 
 
-def _with_surroundings(runs: Stored, texts: DataFrame, scratch: str) -> DataFrame:
-    """Each document's ``runs``, with the text that leads up to and trails their originals."""
+def _with_excerpts(edges: Stored, texts: DataFrame) -> DataFrame:
+    """Each document's ``edges``, with the ``excerpt`` of text that lies in their range."""
     wanted = (
-        runs.frame.select(F.explode(F.array_compact(F.array("lead_range", "trail_range"))))
-        .distinct()
-        .groupBy(F.col("col.source").alias("key"))
-        .agg(F.collect_list("col").alias("range"))
+        edges.frame.where("range IS NOT NULL")
+        .groupBy(F.col("range.source").alias("key"))
+        .agg(F.collect_set("range").alias("range"))
     )
-    inputs = F.col("text"), F.col("range")
+    inputs = text_of(), F.col("range")
     found = with_kernel_column(
         texts.join(wanted, "key"), "excerpt", "array<binary>", gear.excerpts, *inputs
     )
-    excerpts = written(found.select(F.inline(F.arrays_zip("range", "excerpt"))), scratch)
-    surrounded = runs.frame
-    for side in ("lead", "trail"):
-        table = excerpts.toDF(f"{side}_range", side)
-        surrounded = laned_join(surrounded, table, [f"{side}_range"], keys_as_in=runs)
-    run = F.expr("struct(run_start AS start, run_end AS end, lead, trail)")
-    return surrounded.groupBy("key").agg(F.collect_list(run).alias("runs"))
+    excerpts = found.select(F.inline_outer(F.arrays_zip("range", "excerpt")))
+    edge = F.struct("run_start", "run_end", "leads", "excerpt")
+    filled = laned_join(edges.frame, excerpts, ["range"], keys_as_in=edges)
+    return filled.groupBy("key").agg(F.collect_list(edge).alias("edges"))
