@@ -89,8 +89,9 @@ def test_odd_rows(spark):
         (7, a, ""),
         *((8, text, text) for text in sorted([b, c])),
         (9, f"{huge} {a}", f"{huge} "),
-        (10, "echo " * 80, "echo " * 80),
-        (11, "echo " * 80, ""),
+        (10, " echo" * 80, " echo" * 12 + " "),
+        (11, " echo" * 80, " "),
+        (12, "so" + " echo" * 70 + " on", "so" + " echo" * 11 + " on"),
     ]
     docs = texts_frame(spark, [*(case[:2] for case in cases), (6, a)])
     result = remove_repeated_passages(with_clashes(docs, "removed_chars"))

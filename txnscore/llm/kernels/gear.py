@@ -20,6 +20,9 @@ GEAR = np.array([xxhash.xxh32_intdigest(bytes([byte])) & 0xFFFF for byte in rang
 # The UTF-8 lead bytes of U+3000 to U+9FFF. These scripts use no spaces, so a character is a word.
 _UNSPACED_LEADS = 0xE3, 0xE9
 
+# Only text with a short period goes without a cut for so many radii. It is cut at even steps.
+_MAX_RADII, _FORCED_RADII = 9, 3
+
 # Margins are rounded up to this many bytes, so that the copies of a passage ask for the same one.
 _MARGIN_STEP = 64
 
@@ -109,7 +112,11 @@ def _last_words(
     for step in range(1, radius + 1):
         lowest[step:] &= hashes[step:] < hashes[:-step]
         lowest[:-step] &= hashes[:-step] <= hashes[step:]
-    return np.flatnonzero(lowest | (words_after == 0))
+    cuts = np.flatnonzero(lowest | (words_after == 0))
+    lengths, step = np.diff(cuts, prepend=-1), _FORCED_RADII * radius
+    overlong = np.flatnonzero(lengths > _MAX_RADII * radius)
+    forced = (np.arange(cuts[n] - lengths[n] + step, cuts[n], step) for n in overlong)
+    return np.sort(np.concatenate([cuts, *forced]))
 
 
 def _cut(text: bytes, edges: list[dict], min_words: int) -> tuple[str, list[tuple[int, int]]]:
