@@ -69,8 +69,8 @@ def _unambiguous(text: Column, fields: Sequence[Field]) -> Column:
 
     The parser respells a number that it reads as a string, takes other words for infinity, and
     keeps an earlier value of a repeated key if it cannot read the last. So such a number is quoted,
-    such a word becomes null, and each number field is set to null before it is set. One pattern
-    lets all flat objects of well-typed values, in any order, skip this.
+    such a word becomes null, and each number field is set to null before it is set. Flat objects of
+    well-typed values, in any order, skip this.
     """
     texts = _key([field for field in fields if field.sql_type == "string"])
     numbers = _key([field for field in fields if field.sql_type != "string"])
@@ -82,7 +82,15 @@ def _unambiguous(text: Column, fields: Sequence[Field]) -> Column:
         (rf"({numbers})", "$2null,$2"),
     ):
         rewritten = F.regexp_replace(rewritten, _at_top_level(member), f"$1{replacement}")
-    return F.when(text.rlike(_well_typed_object(fields)), text).otherwise(rewritten)
+    harmless = text.rlike(_usual_object(fields)) | text.rlike(_well_typed_object(fields))
+    return F.when(harmless, text).otherwise(rewritten)
+
+
+def _usual_object(fields: Sequence[Field]) -> str:
+    """All fields in order with the plainest values. It has no choices, so it matches fastest."""
+    values = {"string": r'"\w*"', "double": r"\d+\.\d+"}
+    members = (f'"{name}": ?{values.get(sql_type, "[0-9]{1,9}")}' for _, name, sql_type in fields)
+    return rf"\A\{{{', ?'.join(members)}\}}"
 
 
 def _well_typed_object(fields: Sequence[Field]) -> str:
