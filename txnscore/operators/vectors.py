@@ -17,6 +17,9 @@ from txnscore.operators.transactions import complete
 from txnscore.schema import CATEGORY_INPUTS, NUMERIC_INPUTS
 from txnscore.workspace import Stored, store
 
+# Up to so many labels are ranked on the spot, which spares the jobs of a sort across tasks.
+_FEW_LABELS = 50_000
+
 
 class Slots(NamedTuple):
     """A fitted encoding whose type labels are a table."""
@@ -57,14 +60,22 @@ def index_categories(rows: DataFrame) -> DataFrame:
 def fit_slots(rows: DataFrame) -> Slots:
     """Fit labels on all rows, by falling count and then text, and ranges on the complete ones."""
     groups = store(summarise(rows).where("category = 'from_to' OR label IS NOT NULL"))
-    pairs = Summary(groups.frame.where("category = 'from_to'").collect())
-    counts = groups.frame.where("category = 'txn_type'")["label", "row_count", "complete_count"]
-    ranked, type_count = with_global_rank(counts, [F.desc("row_count"), "label"])
+    is_type, few = F.col("category") == "txn_type", groups.row_count <= _FEW_LABELS
+    collected = groups.frame.where(~is_type | few).collect()
+    pairs = Summary([group for group in collected if group.category == "from_to"])
+    if few:
+        places = [(*label, n) for n, label in enumerate(Summary(collected).labels("txn_type"), 1)]
+        schema = "label string, row_count bigint, complete_count bigint, rank int"
+        ranked = small_frame(rows.sparkSession, places, schema)
+    else:
+        counts = groups.frame.where(is_type).select("label", "row_count", "complete_count")
+        ranked, _ = with_global_rank(counts, [F.desc("row_count"), "label"])
     types = ranked.selectExpr(
         "label AS txn_type",
         f"int(rank) + {len(NUMERIC_INPUTS) - 1} AS type_slot",
         f"complete_count NOT IN (0, {pairs.complete_count}) AS varies",
     )
+    type_count = groups.row_count - len(pairs.groups)
     return Slots(Stored(types, type_count, groups.byte_count), pairs.encoding())
 
 
