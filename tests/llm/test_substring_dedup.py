@@ -8,8 +8,11 @@ import pytest
 
 from tests.builders import physical_plan
 from tests.llm.corpus import keeps_clashes, prose, texts_frame, tuples, with_clashes
+from txnscore.errors import SettingsError
+from txnscore.llm import queries
 from txnscore.llm.kernels.gear import GEAR, gear_hashes
 from txnscore.llm.substring_dedup import content_defined_chunks, remove_repeated_passages
+from txnscore.llm.tables import read_table
 from txnscore.workspace import written
 
 
@@ -41,8 +44,9 @@ def test_an_insertion_changes_only_the_chunks_around_it(spark):
     texts = texts_frame(spark, [(1, text), (2, shifted)]).toDF("key", "text")
     rows = content_defined_chunks(texts).collect()
     before, after = ({row.digest for row in rows if row.key == key} for key in (1, 2))
-    assert len(before) > 250 and len(before - after) <= 5
-    assert sum(row.length for row in rows if row.key == 1) == len(text)
+    assert len(before - after) <= min(5, 0.02 * len(before))
+    own = [range(row.start, row.start + row.windows) for row in rows if row.key == 1]
+    assert sorted(start for starts in own for start in starts) == list(range(3000 - 49))
 
 
 def test_planted_passages_go_exactly_as_by_a_sliding_window(spark, without_broadcasts):
@@ -68,6 +72,37 @@ def test_planted_passages_go_exactly_as_by_a_sliding_window(spark, without_broad
         assert text == row.text
 
 
+@pytest.mark.parametrize("size", [10, 17, 50])
+def test_patchwork_and_periodic_texts_go_exactly_as_by_a_sliding_window(spark, size):
+    chance = random.Random(size)
+    sources = [prose(1, 400).split(), chance.choices("ab", k=400), ["x"] * 400, [*"abc"] * 134]
+    rows = []
+    for doc_id in range(300):
+        starts = (chance.randrange(300) for _ in range(chance.randrange(6)))
+        pieces = (chance.choice(sources)[at : at + chance.randrange(size + 5)] for at in starts)
+        words = (word + chance.choice([" ", "\n", " \t"]) for piece in pieces for word in piece)
+        rows.append((doc_id, "".join(words)))
+    found = remove_repeated_passages(texts_frame(spark, rows), size).collect()
+    assert {row.doc_id: row.text.split() for row in found} == by_sliding_window(rows, size)
+
+
+def test_short_repeats_of_different_origin_do_not_add_up(spark):
+    a, b = prose(1, 45), prose(2, 45)
+    rows = [(1, f"{a} {prose(3, 30)}"), (2, f"{prose(4, 30)} {b}"), (3, f"{a} {b}")]
+    assert tuples(remove_repeated_passages(texts_frame(spark, rows)), "doc_id", "text") == rows
+
+
+def test_the_query_cuts_exactly_as_a_sliding_window(spark, medium_dir):
+    docs = tuples(read_table(spark, medium_dir, "documents").fillna(""), "doc_id", "text")
+    found = queries.passage_dedup(spark, medium_dir).fillna("").collect()
+    assert {row.doc_id: row.text.split() for row in found} == by_sliding_window(docs)
+
+
+def test_passages_too_short_to_hold_a_chunk_are_refused(spark):
+    with pytest.raises(SettingsError):
+        remove_repeated_passages(texts_frame(spark, []), min_words=9)
+
+
 @pytest.mark.parametrize("letters", ["äöüéèñ ", "".join(map(chr, range(0x4E00, 0x4F00)))])
 def test_spans_count_characters_in_other_scripts(spark, letters):
     passage = "".join(random.Random(1).choices(letters, k=600)).strip()
@@ -89,9 +124,9 @@ def test_odd_rows(spark):
         (7, a, ""),
         *((8, text, text) for text in sorted([b, c])),
         (9, f"{huge} {a}", f"{huge} "),
-        (10, " echo" * 80, " echo" * 12 + " "),
+        (10, " echo" * 80, " echo "),
         (11, " echo" * 80, " "),
-        (12, "so" + " echo" * 70 + " on", "so" + " echo" * 11 + " on"),
+        (12, "so" + " echo" * 70 + " on", "so on"),
     ]
     docs = texts_frame(spark, [*(case[:2] for case in cases), (6, a)])
     result = remove_repeated_passages(with_clashes(docs, "removed_chars"))

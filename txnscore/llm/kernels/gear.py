@@ -1,9 +1,13 @@
 """Content-defined chunks by a gear rolling hash, and the cutting out of repeated spans.
 
 The hash takes a step per byte, h = (h << 1) + GEAR[byte], so its 16 bits depend on the last 16
-bytes alone. A chunk ends at a word whose hash is the lowest within ``radius`` words on either side.
-Cuts thus depend on nearby text only, and are the same wherever a passage is shifted to. Chunks have
-more than ``radius`` words, and 2 * radius + 1 on average.
+bytes alone. In every stretch of a few words, the word with the lowest hash ends a chunk (Schleimer
+et al., SIGMOD 2003). Cuts thus depend on nearby text only, and are the same wherever a passage is
+shifted to. No chunk is longer than a stretch.
+
+A *window* is ``min_words`` words in a row, which is room for three stretches. So it always holds
+whole chunks that its own words decide. It *belongs* to the longest of those, and equal windows
+belong to equal chunks. All the windows of a chunk together are its *context*.
 """
 
 from collections.abc import Iterator
@@ -12,19 +16,20 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from txnscore.llm.kernels.arrays import is_space, owners, utf8_bytes
+from txnscore.kernels.shortcuts import ranges
+from txnscore.llm.kernels.arrays import is_space, offsets_of, owners, utf8_bytes
+from txnscore.llm.kernels.words import Words, spaced_words
 
-_WINDOW_BYTES = 16
+_HASHED_BYTES = 16
 GEAR = np.array([xxhash.xxh32_intdigest(bytes([byte])) & 0xFFFF for byte in range(256)], np.uint16)
 
-# The UTF-8 lead bytes of U+3000 to U+9FFF. These scripts use no spaces, so a character is a word.
-_UNSPACED_LEADS = 0xE3, 0xE9
-
-# Only text with a short period goes without a cut for so many radii. It is cut at even steps.
-_MAX_RADII, _FORCED_RADII = 9, 3
+# A word and its space take two bytes or more, so its hash sees at most this many words before it.
+_WORDS_SEEN = _HASHED_BYTES // 2 - 1
+_STRETCHES_PER_WINDOW = 3
+SHORTEST_WINDOW = _WORDS_SEEN + _STRETCHES_PER_WINDOW
 
-# Margins are rounded up to this many bytes, so that the copies of a passage ask for the same one.
-_MARGIN_STEP = 64
+# The UTF-8 lead bytes of U+3000 to U+9FFF. These scripts use no spaces, so a character ends a word.
+_UNSPACED_LEADS = 0xE3, 0xE9
 
 _SPAN = pa.struct({"start": pa.int64(), "length": pa.int64()})
 _CUT = pa.struct({"text": pa.string(), "spans": pa.list_(_SPAN)})
@@ -33,120 +38,125 @@ _CUT = pa.struct({"text": pa.string(), "spans": pa.list_(_SPAN)})
 def gear_hashes(data: np.ndarray) -> np.ndarray:
     """The rolling hash after each byte. Each pass doubles the number of bytes that it covers."""
     hashes, covered = GEAR[data], 1
-    while covered < _WINDOW_BYTES:
+    while covered < _HASHED_BYTES:
         hashes[covered:] += hashes[:-covered] << covered
         covered *= 2
     return hashes
 
 
-def chunk_texts(
-    batches: Iterator[pa.RecordBatch], radius: int, min_words: int
-) -> Iterator[pa.RecordBatch]:
-    """The chunks of each ``text``: their ``digest``, the row's ``key``, ``start`` and ``length``.
+def chunk_texts(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
+    """The chunks of each ``text`` that windows belong to.
 
-    A repeated passage can reach ``before`` and ``after`` bytes beyond the chunks that it holds
-    whole. ``needed`` is the fewest chunks, from this one on, that can thus span ``min_words``.
+    Each has its ``digest``, that of its ``context``, the row's ``key``, the word at which its first
+    window has its ``start``, and its number of ``windows``.
     """
+    stretch = (min_words - _WORDS_SEEN) // _STRETCHES_PER_WINDOW
     for batch in batches:
-        data, offsets = utf8_bytes(batch["text"])
-        word_ends = _word_ends(data, offsets)
-        first_word = np.searchsorted(word_ends, offsets, side="right")
-        last = _last_words(gear_hashes(data)[word_ends - 1], word_ends, offsets, first_word, radius)
-        text = np.searchsorted(first_word, last, side="right") - 1
-        ends = word_ends[last]
-        starts = np.maximum(np.append(0, ends)[:-1], offsets[text])
-
-        # If a passage held all that decides the next cut outwards, that chunk would match too.
-        outer = np.append([0, 0], last)[:-2] - radius
-        reach_start = np.maximum(word_ends[np.maximum(outer, 0)] - _WINDOW_BYTES, offsets[text])
-        reach_start = np.where(outer < first_word[text], offsets[text], reach_start)
-        reach_last = np.append(last[1:], last[-1:]) + radius + 1
-        reach_last = np.minimum(reach_last, first_word[text + 1] - 1)
-        far_enough = np.searchsorted(word_ends, reach_start, side="right") + min_words - 1
-        needed = np.searchsorted(reach_last, far_enough) - np.arange(len(last)) + 1
-
-        content, digest_of = data.tobytes(), xxhash.xxh3_64_intdigest
-        digests = [digest_of(content[a:b]) for a, b in zip(starts.tolist(), ends.tolist())]
-        small = {
-            "start": starts - offsets[text],
-            "length": ends - starts,
-            "needed": np.maximum(needed, 1),
-            "before": -((reach_start - starts) // _MARGIN_STEP) * _MARGIN_STEP,
-            "after": -((ends - word_ends[reach_last]) // _MARGIN_STEP) * _MARGIN_STEP,
-        }
+        words = _words(batch["text"])
+        cuts = _sliding_argmin(gear_hashes(words.data)[words.starts[1:] - 1], stretch)
+        longest = _sliding_argmin(-np.diff(cuts), min_words - _WORDS_SEEN - stretch)
+
+        counts = np.maximum(np.diff(words.first_of_text) - min_words + 1, 0)
+        window_starts = ranges(words.first_of_text[:-1] + counts, counts)
+        belongs_to = longest[window_starts + _WORDS_SEEN]
+        changes = np.flatnonzero(np.diff(belongs_to, prepend=-1))
+        chunk, first = belongs_to[changes], window_starts[changes]
+        windows = np.diff(changes, append=len(belongs_to))
+        text = np.searchsorted(words.first_of_text, first, side="right") - 1
         yield pa.record_batch(
-            {"digest": np.array(digests, np.uint64).view(np.int64), "key": batch["key"].take(text)}
-            | {name: values.astype(np.int32) for name, values in small.items()}
+            {
+                "digest": _digests(words, cuts[chunk] + 1, cuts[chunk + 1] + 1),
+                "context": _digests(words, first, first + windows + min_words - 1),
+                "key": batch["key"].take(text),
+                "start": (first - words.first_of_text[text]).astype(np.int32),
+                "windows": windows.astype(np.int32),
+            }
         )
 
 
-def excerpts(texts: pa.Array, wanted: pa.Array) -> pa.Array:
-    """For each text, the bytes of each of its wanted ranges (``start``, ``end``)."""
-    rows = zip(texts.cast(pa.binary()).to_pylist(), wanted.to_pylist())
-    found = [[text[part["start"] : part["end"]] for part in parts] for text, parts in rows]
-    return pa.array(found, pa.list_(pa.binary()))
+def single_windows(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
+    """The distinct windows of the listed ``chunks`` of each ``text``.
+
+    Each has its chunk's ``digest``, its own as ``window``, the ``key`` and its earliest ``start``.
+    """
+    for batch in batches:
+        words, chunks = _words(batch["text"]), batch["chunks"].flatten()
+        counts = chunks.field("windows").to_numpy()
+        chunk = owners(offsets_of(counts))
+        text = owners(offsets_of(batch["chunks"].value_lengths()))[chunk]
+        start = ranges(chunks.field("start").to_numpy() + counts, counts)
+        first = words.first_of_text[text] + start
+        window = _digests(words, first, first + min_words)
+
+        order = np.lexsort((first, window))
+        kept = order[(np.diff(window[order], prepend=0) | np.diff(text[order], prepend=-1)) != 0]
+        yield pa.record_batch(
+            {
+                "digest": chunks.field("digest").take(chunk[kept]),
+                "window": window[kept],
+                "key": batch["key"].take(text[kept]),
+                "start": start[kept].astype(np.int32),
+            }
+        )
+
 
+def cut_repeats(texts: pa.Array, suspects: pa.Array, firsts: pa.Array, min_words: int) -> pa.Array:
+    """Each text without its repeated windows, and their spans in characters; null if no suspects.
 
-def cut_repeats(texts: pa.Array, edges: pa.Array, min_words: int) -> pa.Array:
-    """Each text without its repeated passages, and their spans in characters; null if no edges."""
-    rows = zip(texts.cast(pa.binary()).to_pylist(), edges.to_pylist())
-    return pa.array([own and _cut(text, own, min_words) for text, own in rows], _CUT)
+    The windows of the suspect chunks are repeats, except those that start at one of the ``firsts``.
+    """
+    rows = zip(texts.cast(pa.binary()).to_pylist(), suspects.to_pylist(), firsts.to_pylist())
+    cut = [chunks and _cut(text, chunks, spared or [], min_words) for text, chunks, spared in rows]
+    return pa.array(cut, _CUT)
 
 
-def _word_ends(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    space = is_space(data)
-    stops = np.append(space, True)
-    stops[offsets] = True
-    stops[np.flatnonzero((data >= _UNSPACED_LEADS[0]) & (data <= _UNSPACED_LEADS[1])) + 3] = True
-    return np.flatnonzero(stops[1:] & ~space) + 1
-
-
-def _last_words(
-    hashes: np.ndarray, ends: np.ndarray, offsets: np.ndarray, first_word: np.ndarray, radius: int
-) -> np.ndarray:
-    """The words that end a chunk. No decision looks at a neighbouring text of the batch."""
-    text, word = owners(first_word), np.arange(len(ends))
-    hashes[ends - offsets[text] < _WINDOW_BYTES] = np.iinfo(hashes.dtype).max
-    words_after = first_word[text + 1] - word - 1
-    lowest = (word - first_word[text] >= radius) & (words_after > radius)
-    for step in range(1, radius + 1):
-        lowest[step:] &= hashes[step:] < hashes[:-step]
-        lowest[:-step] &= hashes[:-step] <= hashes[step:]
-    cuts = np.flatnonzero(lowest | (words_after == 0))
-    lengths, step = np.diff(cuts, prepend=-1), _FORCED_RADII * radius
-    overlong = np.flatnonzero(lengths > _MAX_RADII * radius)
-    forced = (np.arange(cuts[n] - lengths[n] + step, cuts[n], step) for n in overlong)
-    return np.sort(np.concatenate([cuts, *forced]))
-
-
-def _cut(text: bytes, edges: list[dict], min_words: int) -> tuple[str, list[tuple[int, int]]]:
+def _words(texts: pa.Array) -> Words:
+    data, offsets = utf8_bytes(texts)
+    breaks = _unspaced_ends(data)
+    offsets = offsets + np.searchsorted(breaks, offsets, side="right")
+    return spaced_words(np.insert(data, breaks, ord(" ")), offsets)
+
+
+def _unspaced_ends(data: np.ndarray) -> np.ndarray:
+    return np.flatnonzero((data >= _UNSPACED_LEADS[0]) & (data <= _UNSPACED_LEADS[1])) + 3
+
+
+def _sliding_argmin(values: np.ndarray, width: int) -> np.ndarray:
+    """For every ``width`` values in a row, the place of the first lowest one."""
+    lowest, covered = values.astype(np.int64) << 32 | np.arange(len(values)), 1
+    while step := min(covered, width - covered):
+        lowest = np.minimum(lowest[:-step], lowest[step:])
+        covered += step
+    return lowest & 0xFFFFFFFF
+
+
+def _digests(words: Words, first: np.ndarray, past: np.ndarray) -> np.ndarray:
+    content, digest_of = words.data.tobytes(), xxhash.xxh3_64_intdigest
+    spans = zip(words.starts[first].tolist(), words.starts[past].tolist())
+    return np.array([digest_of(content[a:b]) for a, b in spans], np.uint64).view(np.int64)
+
+
+def _cut(
+    text: bytes, chunks: list[dict], spared: list[int], min_words: int
+) -> tuple[str, list[tuple[int, int]]]:
     """Only whole words go, along with the white space that follows them."""
     data = np.frombuffer(text, np.uint8)
-    ends = _word_ends(data, np.array([0, len(text)]))
-    visible = np.append(np.flatnonzero(~is_space(data)), len(text))
-    starts = visible[np.searchsorted(visible, np.append(0, ends))]
-
-    covered = np.zeros(len(data) + 1, bool)
-    for edge in edges:
-        start, end = edge["run_start"], edge["run_end"]
-        beyond = np.frombuffer(edge["excerpt"] or b"", np.uint8)
-        if edge["leads"]:
-            start -= _common_length(data[:start][::-1], beyond[::-1])
-        else:
-            end += _common_length(data[end:], beyond)
-        covered[start:end] = True
-    repeated = np.logical_and.reduceat(covered, np.column_stack([starts[:-1], ends]).ravel())[::2]
+    space = is_space(data)
+    after_word = np.append(True, space)
+    after_word[_unspaced_ends(data)] = True
+    starts = np.append(np.flatnonzero(after_word[:-1] & ~space), len(text))
+
+    repeats = np.zeros(len(starts), bool)
+    for chunk in chunks:
+        repeats[chunk["start"] : chunk["start"] + chunk["windows"]] = True
+    repeats[spared] = False
+    covering = repeats.cumsum()
+    covering[min_words:] -= covering[:-min_words]
 
     kept, spans, position, chars = [], [], 0, 0
-    changes = np.flatnonzero(np.diff(repeated, prepend=False, append=False))
-    for first, past in changes.reshape(-1, 2):
-        if past - first >= min_words:
-            kept.append(text[position : starts[first]].decode())
-            position = starts[past]
-            spans.append((chars + len(kept[-1]), len(text[starts[first] : position].decode())))
-            chars = sum(spans[-1])
+    for first, past in np.flatnonzero(np.diff(covering > 0, prepend=False)).reshape(-1, 2):
+        kept.append(text[position : starts[first]].decode())
+        position = starts[past]
+        spans.append((chars + len(kept[-1]), len(text[starts[first] : position].decode())))
+        chars = sum(spans[-1])
     return "".join([*kept, text[position:].decode()]), spans
-
-
-def _common_length(a: np.ndarray, b: np.ndarray) -> int:
-    return np.append(a[: len(b)] != b[: len(a)], True).argmax()

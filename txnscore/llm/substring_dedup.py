@@ -1,14 +1,16 @@
 """Removes passages that the corpus has already had, by content-defined chunking.
 
-1. Texts are cut into chunks of a few words by a gear rolling hash (see ``kernels.gear``).
-2. Chunks are deduplicated by digest: the first, by id and then position, is the original.
-3. Neighbouring later chunks form runs. A passage rarely starts or ends at a cut, so both ends of a
-   run are extended for as long as the text equals that around the original.
-4. Wherever at least ``min_words`` words in a row are repeated, they go.
-
-Digests are aggregated within tasks first and joined in lanes, so a passage may be in any share of
-the documents. Matching is by exact bytes, and a document may also repeat itself. Of a few words
-that come over and over, the first dozen may stay and do not count towards the minimum.
+1. Texts are cut into chunks of a few words by a gear rolling hash. Every *window* of ``min_words``
+   words belongs to one chunk inside it, and equal windows to equal chunks (see ``kernels.gear``).
+2. Chunks are deduplicated by digest: the first, by id and then position, is the original. A chunk
+   that occurs only once clears all its windows.
+3. A later chunk in the same context as its original goes, and that context with it.
+4. Where the contexts differ, as at the ends of a passage, each window is checked by its own digest.
+
+So a word goes exactly if it lies in a window that came before. Common phrases never add up to a
+passage, however large the corpus. Digests are aggregated within tasks first and joined in lanes, so
+a passage may be in any share of the documents. Words match by their bytes, whatever white space
+parts them, and a document may also repeat itself.
 
 Odd rows: null, empty and short texts stay as they are, and texts of any length are chunked whole.
 Repeated rows and null or shared ids follow ``rows.keyed``. An empty table gives an empty result,
@@ -17,9 +19,10 @@ and other columns pass through.
 
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txnscore.errors import SettingsError
 from txnscore.llm.execution import map_batches, shuffles_released, with_kernel_column
 from txnscore.llm.kernels import gear
 from txnscore.llm.rows import keyed, text_of, unpacked
@@ -28,11 +31,8 @@ from txnscore.workspace import Stored, store, temporary_folder, written
 
 MIN_WORDS = 50
 
-# A passage is found if it holds a whole chunk. With this many radii to a passage, all but one in
-# three thousand of the very shortest do, and each further word makes a miss rarer.
-_RADII_PER_PASSAGE = 12
-
-_CHUNKS = "digest bigint, key bigint, start int, length int, needed int, before int, after int"
+_CHUNKS = "digest bigint, context bigint, key bigint, start int, windows int"
+_WINDOWS = "digest bigint, window bigint, key bigint, start int"
 _SPANS_TYPE = "array<struct<start bigint, length bigint>>"
 
 
@@ -46,17 +46,20 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Dat
     texts = rows.select("key", "row.text")
     with temporary_folder(spark, "chunks") as scratch, shuffles_released(spark):
         chunks = store(content_defined_chunks(texts, min_words), scratch)
-        edges = store(_edges_of_runs(_later_chunks(chunks, scratch)))
+        suspects = written(_suspect_chunks(chunks, scratch))
+    firsts = _first_windows(suspects.where("in_doubt"), texts, min_words)
+    verdicts = _listed(suspects, "start", "windows").join(firsts, "key", "left")
 
     # Both joins of the texts take the very same columns, so Spark shuffles them once for the two.
     others = rows.withColumn("row", F.col("row").withField("text", F.lit("")))
     cut = with_kernel_column(
-        texts.join(others, "key").join(_with_excerpts(edges, texts), "key", "left"),
+        texts.join(others, "key").join(verdicts, "key", "left"),
         "cut",
         f"struct<text string, spans {_SPANS_TYPE}>",
         partial(gear.cut_repeats, min_words=min_words),
-        F.when(F.col("edges").isNotNull(), text_of()),
-        F.col("edges"),
+        F.when(F.col("chunks").isNotNull(), text_of()),
+        F.col("chunks"),
+        F.col("firsts"),
     )
     spans = F.coalesce("cut.spans", F.array().cast(_SPANS_TYPE))
     return unpacked(
@@ -69,59 +72,49 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Dat
 
 def content_defined_chunks(texts: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """The chunks of a table of ``key`` and ``text``, fine enough for passages of this length."""
-    radius = max(min_words // _RADII_PER_PASSAGE, 1)
-    kernel = partial(gear.chunk_texts, radius=radius, min_words=min_words)
+    if min_words < gear.SHORTEST_WINDOW:
+        raise SettingsError(f"A passage must have at least {gear.SHORTEST_WINDOW} words")
+    kernel = partial(gear.chunk_texts, min_words=min_words)
     return map_batches(texts.withColumn("text", text_of()), kernel, _CHUNKS)
 
 
-def _later_chunks(chunks: Stored, scratch: str) -> DataFrame:
-    """Every chunk but the first of its digest, with the ``source`` and ``source_start`` of that."""
+def _suspect_chunks(chunks: Stored, scratch: str) -> DataFrame:
+    """The chunks whose windows all came before, and those whose windows are ``in_doubt``.
+
+    An original is listed if its chunk also occurs in another context, to be compared with that.
+    """
     originals = written(
-        chunks.frame.groupBy("digest", "length")
-        .agg(F.min(F.struct("key", "start")).alias("first"), F.count("*").alias("copies"))
-        .where("copies > 1")
-        .selectExpr("digest", "length", "first.key AS source", "first.start AS source_start"),
+        chunks.frame.groupBy("digest")
+        .agg(
+            F.expr("min(struct(key, start, context)) AS original"),
+            F.expr("min(context) != max(context) AS varies"),
+            F.expr("count(*) AS copies"),
+        )
+        .where("copies > 1"),
         scratch,
     )
-    matched = laned_join(chunks.frame, originals, ["digest", "length"], "inner", keys_as_in=chunks)
-    return matched.where("key != source OR start != source_start")
-
-
-def _edges_of_runs(later: DataFrame) -> DataFrame:
-    """Both ends of each run that may get long enough, with the ``range`` beyond their originals."""
-    in_text = Window.partitionBy("key").orderBy("start")
-    # The bytes before a chunk that are not in later chunks stay the same all along a run.
-    run = F.col("start") + F.col("length") - F.sum("length").over(in_text)
-    lead = "struct(source, greatest(source_start - before, 0) AS start, source_start AS end)"
-    trail = "struct(source, source_start + length AS start, source_start + length + after AS end)"
-    both_ends = "map(true, lead_range, false, trail_range)"
     return (
-        later.withColumn("run", run)
-        .groupBy("key", "run")
-        .agg(
-            F.expr("min(start) AS run_start"),
-            F.expr("max(start + length) AS run_end"),
-            F.expr("count(*) >= min_by(needed, start) AS promising"),
-            F.expr(f"min_by(if(before > 0, {lead}, NULL), start) AS lead_range"),
-            F.expr(f"max_by(if(after > 0, {trail}, NULL), start) AS trail_range"),
-        )
-        .where("promising")
-        .selectExpr("key", "run_start", "run_end", f"explode({both_ends}) AS (leads, range)")
+        laned_join(chunks.frame, originals, ["digest"], "inner", keys_as_in=chunks)
+        .withColumn("is_later", F.expr("key != original.key OR start != original.start"))
+        .withColumn("in_doubt", F.expr("if(is_later, context != original.context, varies)"))
+        .where("is_later OR in_doubt")
+        .select("key", "start", "windows", "digest", "in_doubt")
     )
 
 
-def _with_excerpts(edges: Stored, texts: DataFrame) -> DataFrame:
-    """Each document's ``edges``, with the ``excerpt`` of text that lies in their range."""
-    wanted = (
-        edges.frame.where("range IS NOT NULL")
-        .groupBy(F.col("range.source").alias("key"))
-        .agg(F.collect_set("range").alias("range"))
-    )
-    inputs = text_of(), F.col("range")
-    found = with_kernel_column(
-        texts.join(wanted, "key"), "excerpt", "array<binary>", gear.excerpts, *inputs
+def _first_windows(chunks: DataFrame, texts: DataFrame, min_words: int) -> DataFrame:
+    """Per ``key``, the starts of those windows of the chunks that did not come before."""
+    wanted = texts.join(_listed(chunks, "start", "windows", "digest"), "key")
+    kernel = partial(gear.single_windows, min_words=min_words)
+    return (
+        map_batches(wanted.withColumn("text", text_of()), kernel, _WINDOWS)
+        .groupBy("digest", "window")
+        .agg(F.min("key").alias("key"), F.min_by("start", "key").alias("start"))
+        .groupBy("key")
+        .agg(F.collect_list("start").alias("firsts"))
     )
-    excerpts = found.select(F.inline_outer(F.arrays_zip("range", "excerpt")))
-    edge = F.struct("run_start", "run_end", "leads", "excerpt")
-    filled = laned_join(edges.frame, excerpts, ["range"], keys_as_in=edges)
-    return filled.groupBy("key").agg(F.collect_list(edge).alias("edges"))
+
+
+def _listed(chunks: DataFrame, *columns: str) -> DataFrame:
+    """Each document's ``chunks``, of which it has no more than it has words."""
+    return chunks.groupBy("key").agg(F.collect_list(F.struct(*columns)).alias("chunks"))
