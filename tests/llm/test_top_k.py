@@ -9,11 +9,10 @@ from txnscore.llm.kernels import cover_tree
 from txnscore.llm.top_k import nearest_by_inner_product
 
 
-def clustered(seed: int, count: int, width: int, spread: float) -> np.ndarray:
+def clustered(seed: int, count: int, width: int, spread: float, clusters: int = 30) -> np.ndarray:
     chance = np.random.default_rng(seed)
-    centres = chance.normal(size=(30, width))
-    points = centres[chance.integers(30, size=count)] + spread * chance.normal(size=(count, width))
-    return points.astype(np.float32)
+    centres = chance.normal(size=(clusters, width))[chance.integers(clusters, size=count)]
+    return (centres + spread * chance.normal(size=(count, width))).astype(np.float32)
 
 
 def all_pairs(points: np.ndarray, query_ids: np.ndarray, k: int) -> list[tuple]:
@@ -51,14 +50,24 @@ def test_every_node_covers_its_points_and_its_children_divide_them():
         assert not len(children) or np.array_equal(tree.points_of(children), own)
 
 
-def test_most_pairs_of_clustered_vectors_are_never_scored(monkeypatch):
+@pytest.fixture
+def count_scored(monkeypatch):
+    """Starts a list of how many pairs each step of a search in this process scores."""
     scored, products = [], cover_tree._inner_products
 
     def counting(left: np.ndarray, right: np.ndarray) -> np.ndarray:
         scored.append(len(left) * len(right))
         return products(left, right)
 
-    monkeypatch.setattr(cover_tree, "_inner_products", counting)
+    def start() -> list[int]:
+        monkeypatch.setattr(cover_tree, "_inner_products", counting)
+        return scored
+
+    return start
+
+
+def test_most_pairs_of_clustered_vectors_are_never_scored(count_scored):
+    scored = count_scored()
     points, ids = np.floor(clustered(2, 4000, 16, 0.03) * 1024).astype(np.int64), np.arange(4000)
     search = cover_tree.Search(cover_tree.build_tree(ids[:400], points[:400], 16), 10, True)
     search.visit(cover_tree.build_tree(ids, points, 16))
@@ -68,6 +77,19 @@ def test_most_pairs_of_clustered_vectors_are_never_scored(monkeypatch):
     assert sum(scored) < 0.15 * 400 * 4000
 
 
+def test_pruning_holds_with_more_clusters_than_a_block_has_rows(spark, count_scored):
+    points = clustered(3, 12_000, 32, 0.01, clusters=300)
+    data = vectors_frame(spark, list(enumerate(points.tolist())))
+    asking, offered = (
+        top_k._index(rows, 1024, 200, 4)[0].selectExpr("0 AS cell", f"{is_data} AS is_data", "tree")
+        for rows, is_data in [(data.where("vec_id < 1500"), False), (data, True)]
+    )
+    trees = [*asking.toArrow().to_batches(), *offered.toArrow().to_batches()]
+    scored = count_scored()
+    assert sum(map(len, cover_tree.search_cells(trees, 10, True))) == 1500 * 10
+    assert sum(scored) / (1500 * 12_000) < 0.15
+
+
 def test_ties_among_a_third_of_equal_vectors_go_to_the_smaller_ids(spark):
     rows = [(n, [1.0, 1.0] if n % 3 == 0 else [-1.0, n / 1000]) for n in range(900)]
     data = vectors_frame(spark, rows)

@@ -60,6 +60,17 @@ def matrix(vectors: pa.Array, width: int | None = None) -> np.ndarray:
     return rows
 
 
+def rebatched(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of ``size``; only the last may be smaller."""
+    held = []
+    for batch in batches:
+        rows = pa.concat_batches([*held, batch])
+        pieces = [rows.slice(start, size) for start in range(0, len(rows), size)]
+        yield from pieces[:-1]
+        held = pieces[-1:]
+    yield from held
+
+
 def whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """Rows sorted by ``bucket`` and ``tile``, in batches that cut no tile, with tile offsets."""
     held = []

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 from txnscore.kernels.shortcuts import ranges
-from txnscore.llm.kernels.arrays import matrix, offsets_of
+from txnscore.llm.kernels.arrays import matrix, offsets_of, rebatched
 
 # Each level covers its parent's points with balls that are smaller by this factor.
 _BASE = 1.3
@@ -169,13 +169,20 @@ def _inner_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return (left.astype(object) @ right.astype(object).T).clip(-_LARGEST, _LARGEST).astype(np.int64)
 
 
-def index_block(block: pa.Table, leaf_points: int) -> pa.Table:
-    """One row with the ``tree`` of a ``block`` of rows (``vec_id``, ``vector``), as bytes."""
-    points = matrix(block["vector"].combine_chunks())
-    narrowest = np.min_scalar_type(min(points.min(initial=0), ~points.max(initial=0)))
-    packed = io.BytesIO()
-    np.savez(packed, *build_tree(block["vec_id"].to_numpy(), points.astype(narrowest), leaf_points))
-    return pa.table({"block": block["block"][:1], "tree": [packed.getvalue()]})
+def index_blocks(
+    batches: Iterator[pa.RecordBatch], block_rows: int, leaf_points: int, tasks: int
+) -> Iterator[pa.RecordBatch]:
+    """The ``tree``, as bytes, of each ``block`` of one ``task``'s rows (``vec_id``, ``vector``).
+
+    The tasks take turns in numbering their blocks.
+    """
+    for turn, rows in enumerate(rebatched(batches, block_rows)):
+        ids, points = rows["vec_id"].to_numpy(), matrix(rows["vector"])
+        narrowest = np.min_scalar_type(min(points.min(initial=0), ~points.max(initial=0)))
+        packed = io.BytesIO()
+        np.savez(packed, *build_tree(ids, points.astype(narrowest), leaf_points))
+        block = turn * tasks + rows["task"][0].as_py()
+        yield pa.record_batch({"block": [block], "tree": [packed.getvalue()]})
 
 
 def search_cells(

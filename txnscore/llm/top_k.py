@@ -1,9 +1,10 @@
 """Exact top-k search by inner product, with dual-tree traversal of cover trees.
 
-Queries and data are both dealt into blocks of bounded size, and each block is indexed once. A task
-takes a bundle of query trees through a stripe of data trees, carrying their best scores along so
-that pruning tightens (see ``kernels.cover_tree``). It returns k rows per query, and a last step
-merges the stripes. How much is pruned depends on how clustered the vectors are; results do not.
+Queries and data are both sorted by direction and cut into blocks of bounded size, so that a cluster
+stays together however large the table is. Each block is indexed once. A task takes a bundle of
+query trees through a stripe of data trees, carrying their best scores along so that pruning
+tightens (see ``kernels.cover_tree``). It returns k rows per query, and a last step merges the
+stripes. How much is pruned depends on how clustered the vectors are; results do not.
 
 Odd rows: a row with a null id, or whose vector is null or holds a null or non-finite number, takes
 no part. A shorter vector counts as padded with zeros. Rows that share an id count once, with the
@@ -14,7 +15,6 @@ queries or data the result is empty, and other columns never matter.
 from functools import partial
 from math import ceil
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,6 +31,9 @@ LEAF_POINTS = 128
 # The data is shuffled once per bundle, so a task holds as many query trees as easily fit.
 TREES_PER_BUNDLE = 32
 
+# The signs of as many components as one number holds. Vectors that point alike share most of them.
+_DIRECTION = "aggregate(slice(vector, 1, 63), 0L, (signs, x) -> signs * 2 + int(x > 0))"
+
 
 def nearest_by_inner_product(
     queries: DataFrame,
@@ -83,17 +86,19 @@ def _index(
 ) -> tuple[DataFrame, int]:
     """One tree per block, and the number of blocks."""
     blocks = max(ceil(vectors.count() / block_rows), 1)
+    tasks = min(blocks, shuffle_partitions(vectors))
     fixed_point = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale))
-
-    def index_block(block: pa.Table) -> pa.Table:
-        return cover_tree.index_block(block, leaf_points)
-
-    trees = (
+    in_order = (
         vectors.where(F.col("vec_id").isNotNull() & is_finite_vector("embedding"))
         .groupBy(F.col("vec_id").cast("bigint").alias("vec_id"))
         .agg(F.max(fixed_point).alias("vector"))
-        .withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)))
-        .groupBy("block")
-        .applyInArrow(index_block, "block bigint, tree binary")
+        .withColumn("direction", F.expr(_DIRECTION))
+        # The id spreads a large group of equal vectors over tasks.
+        .repartitionByRange(tasks, "direction", "vec_id")
+        .sortWithinPartitions("direction", "vec_id")
+        .select("vec_id", "vector", F.spark_partition_id().alias("task"))
+    )
+    kernel = partial(
+        cover_tree.index_blocks, block_rows=block_rows, leaf_points=leaf_points, tasks=tasks
     )
-    return trees, blocks
+    return map_batches(in_order, kernel, "block bigint, tree binary"), blocks
