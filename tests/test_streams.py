@@ -297,6 +297,17 @@ def test_a_lookup_opens_only_its_own_shelves(spark, tmp_path):
     assert all("shelf=1/" in file for file in found.inputFiles() if "/table/" in file)
 
 
+def test_a_shelf_is_read_from_few_folders_although_batches_repeat(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stream_tables, "SNAPSHOT_EVERY", 3)
+    table, scratch = RecallTable(str(tmp_path / "table"), ["id"], "id"), str(tmp_path / "scratch")
+    for batch_id in [0, 1, 2, 2, 3, 3, 4, 5, 6, 7]:
+        rows = spark.range(2).withColumn("batch", F.lit(batch_id))
+        found = table.with_earlier(rows, batch_id, scratch)
+        expected = [(key, n, n == batch_id) for key in range(2) for n in range(batch_id + 1)]
+        assert sorted(found.collect()) == expected
+    assert len({Path(file).parent for file in found.inputFiles() if "/shelf=0/" in file}) == 3
+
+
 def test_readers_see_only_marked_batches_and_few_folders(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(stream_tables, "SNAPSHOT_EVERY", 3)
     table = AppendTable(str(tmp_path))

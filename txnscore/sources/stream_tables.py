@@ -7,6 +7,7 @@ none for a moment. A table has one writer, and belongs to that one's recorded pr
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,12 +22,19 @@ from txnscore.workspace import store
 # Every so many batches, one takes in those before it, which bounds the folders that a reader opens.
 SNAPSHOT_EVERY = 50
 
+# On a shelf, the block that holds every batch which has taken in those before it.
+_CLOSED = "closed"
+
 
 def table_writer(rows: DataFrame, path: str) -> DataStreamWriter:
     """Spark's own exactly-once Parquet sink, for a stream with one output that only appends."""
     return rows.writeStream.format("parquet").option("path", path)
 
 
+def _closes_a_block(batch_id: int) -> bool:
+    return (batch_id + 1) % SNAPSHOT_EVERY == 0
+
+
 @dataclass(frozen=True)
 class _BatchedTable:
     path: str
@@ -60,7 +68,7 @@ class AppendTable(_BatchedTable):
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add one batch's rows."""
-        if self._closes_a_block(batch_id):
+        if _closes_a_block(batch_id):
             block = self._batches(rows.sparkSession, range(batch_id - SNAPSHOT_EVERY + 1, batch_id))
             rows = block.drop("batch_id").unionByName(rows, allowMissingColumns=True)
         self._write(rows, batch_id)
@@ -70,14 +78,10 @@ class AppendTable(_BatchedTable):
         batch_ids = self.batch_ids(spark)
         if schema_if_new and not batch_ids:
             return small_frame(spark, [], schema_if_new)
-        blocks = list(filter(self._closes_a_block, batch_ids))
+        blocks = list(filter(_closes_a_block, batch_ids))
         later = [batch_id for batch_id in batch_ids if batch_id > max(blocks[-1:], default=-1)]
         return self._batches(spark, blocks + later).drop("batch_id")
 
-    @staticmethod
-    def _closes_a_block(batch_id: int) -> bool:
-        return (batch_id + 1) % SNAPSHOT_EVERY == 0
-
 
 @dataclass(frozen=True)
 class KeyedTable(_BatchedTable):
@@ -123,10 +127,12 @@ class KeyedTable(_BatchedTable):
 
 @dataclass(frozen=True)
 class RecallTable:
-    """Rows that later batches look up by key. They are written once and never rewritten.
+    """Rows that later batches look up by key.
 
     Unlike a state store this pins no key to one task. Rows lie on *shelves*, which are folders that
     the SQL expression ``shelf`` derives from the keys, and a lookup opens only those it needs.
+    The batch that closes a block takes in the block's small files, which are then no longer read.
+    So a row is written twice at most.
     """
 
     path: str
@@ -135,21 +141,20 @@ class RecallTable:
 
     def remember(self, rows: DataFrame, batch_id: int) -> None:
         """Add one batch's rows, in the place of any that an earlier attempt at it has left."""
-        placed = rows.withColumns({"shelf": F.expr(self.shelf), "batch_id": F.lit(batch_id)})
-        writer = placed.hint("rebalance", "shelf").write.partitionBy("shelf", "batch_id")
+        block = str(batch_id // SNAPSHOT_EVERY)
+        if _closes_a_block(batch_id):
+            rows, block = rows.unionByName(self._read(["*"], [block], rows, batch_id)), _CLOSED
+        place = {"shelf": F.expr(self.shelf), "block": F.lit(block), "batch_id": F.lit(batch_id)}
+        writer = rows.withColumns(place).hint("rebalance", "shelf").write.partitionBy(*place)
         writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.path)
 
     def recall(self, wanted: DataFrame, like: DataFrame, before: int, scratch: str) -> DataFrame:
         """The wanted keys' rows from ``before`` a batch, with the columns of ``like``."""
-        spark, folders = wanted.sparkSession, []
-        if before:
-            keys = store(wanted.select(*self.keys).distinct(), scratch)
-            shelves = keys.frame.selectExpr(self.shelf).distinct().collect()
-            folders = [f"{self.path}/shelf={shelf}" for (shelf,) in shelves]
-        if not (filled := [folder for folder in folders if filesystem.exists(spark, folder)]):
+        if not before:
             return like.limit(0)
-        reader = spark.read.schema(like.schema).option("basePath", self.path)
-        earlier = reader.parquet(*filled).where(F.col("batch_id") < before)
+        keys = store(wanted.select(*self.keys).distinct(), scratch)
+        shelves = [shelf for (shelf,) in keys.frame.selectExpr(self.shelf).distinct().collect()]
+        earlier = self._read(shelves, [_CLOSED, before // SNAPSHOT_EVERY], like, before)
         return lookup_join(earlier, keys, self.keys, "inner").select(like.columns)
 
     def with_earlier(self, rows: DataFrame, batch_id: int, scratch: str) -> DataFrame:
@@ -157,3 +162,11 @@ class RecallTable:
         earlier = self.recall(rows, rows, batch_id, scratch).withColumn("is_new", F.lit(False))
         self.remember(rows, batch_id)
         return rows.withColumn("is_new", F.lit(True)).unionByName(earlier)
+
+    def _read(self, shelves: Sequence, blocks: Sequence, like: DataFrame, before: int) -> DataFrame:
+        spark, places = like.sparkSession, product(shelves, blocks)
+        folders = (f"{self.path}/shelf={shelf}/block={block}" for shelf, block in places)
+        if not (filled := [folder for folder in folders if filesystem.exists(spark, folder)]):
+            return like.limit(0)
+        reader = spark.read.schema(like.schema).option("basePath", self.path)
+        return reader.parquet(*filled).where(F.col("batch_id") < before).select(like.columns)
