@@ -17,8 +17,8 @@ from txnscore.operators.transactions import complete
 from txnscore.schema import CATEGORY_INPUTS, NUMERIC_INPUTS
 from txnscore.workspace import Stored, store
 
-# Up to so many labels are ranked on the spot, which spares the jobs of a sort across tasks.
-_FEW_LABELS = 50_000
+# Labels of up to this measured size are ranked on the spot, which spares a sort across tasks.
+_FEW_LABEL_BYTES = 4 * 1024 * 1024
 
 
 class Slots(NamedTuple):
@@ -60,7 +60,7 @@ def index_categories(rows: DataFrame) -> DataFrame:
 def fit_slots(rows: DataFrame) -> Slots:
     """Fit labels on all rows, by falling count and then text, and ranges on the complete ones."""
     groups = store(summarise(rows).where("category = 'from_to' OR label IS NOT NULL"))
-    is_type, few = F.col("category") == "txn_type", groups.row_count <= _FEW_LABELS
+    is_type, few = F.col("category") == "txn_type", groups.byte_count <= _FEW_LABEL_BYTES
     collected = groups.frame.where(~is_type | few).collect()
     pairs = Summary([group for group in collected if group.category == "from_to"])
     if few:
