@@ -39,6 +39,7 @@ DECODED = {
     },
     f'{{"memo": "{"x" * 100_000}", "type": 2.0e0}}': {"txn_type": "2.0e0"},
     '{"step": 1, "type": "cut of': {},
+    '{"step": 1.5, "amount": "+INF", "type": 1.50, "nameOrig": "cut of': {},
     '[{"step": 1}]': {},
     "42": {},
     "": {},

@@ -33,13 +33,18 @@ def to_message(fields: Sequence[Field], extra: Sequence[str | Column] = ()) -> C
 
 
 def from_message(payload: Column, fields: Sequence[Field]) -> Column:
-    """The ``fields`` of a JSON payload as one column each. Unreadable values become null.
+    """The ``fields`` of any JSON payload as one column each. Unreadable values become null."""
+    return from_own_message(_unambiguous(payload.cast("string"), fields), fields)
+
+
+def from_own_message(payload: Column, fields: Sequence[Field]) -> Column:
+    """The same for a payload that Spark cannot misread, such as one from ``to_message``.
 
     The columns come from a generator rather than a projection. Otherwise the optimizer copies the
     parse into every pushed-down filter, and each payload is parsed once per field tested.
     """
     schema = ", ".join(f"{field.wire_name} {field.sql_type}" for field in fields)
-    parsed = F.from_json(_unambiguous(payload.cast("string"), fields), schema)
+    parsed = F.from_json(payload.cast("string"), schema)
     return F.inline_outer(F.array(parsed)).alias(*(field.column for field in fields))
 
 
@@ -70,7 +75,7 @@ def _unambiguous(text: Column, fields: Sequence[Field]) -> Column:
     The parser respells a number that it reads as a string, takes other words for infinity, and
     keeps an earlier value of a repeated key if it cannot read the last. So such a number is quoted,
     such a word becomes null, and each number field is set to null before it is set. Flat objects of
-    well-typed values, in any order, skip this.
+    well-typed values, in any order, skip this, and so do payloads in which no object ends.
     """
     texts = _key([field for field in fields if field.sql_type == "string"])
     numbers = _key([field for field in fields if field.sql_type != "string"])
@@ -83,7 +88,7 @@ def _unambiguous(text: Column, fields: Sequence[Field]) -> Column:
     ):
         rewritten = F.regexp_replace(rewritten, _at_top_level(member), f"$1{replacement}")
     harmless = text.rlike(_usual_object(fields)) | text.rlike(_well_typed_object(fields))
-    return F.when(harmless, text).otherwise(rewritten)
+    return F.when(harmless | ~text.contains("}"), text).otherwise(rewritten)
 
 
 def _usual_object(fields: Sequence[Field]) -> str:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnscore.functions.json_text import from_message, to_message
+from txnscore.functions.json_text import from_message, from_own_message, to_message
 from txnscore.operators.transactions import scorable, with_features
 from txnscore.schema import FIELDS, RESULT_FIELDS, Field
 
@@ -36,4 +36,4 @@ def encode_results(scored: DataFrame, extra: Sequence[str | Column] = ()) -> Dat
 def decode_results(messages: DataFrame, **extra_types: str) -> DataFrame:
     """The fields of scored messages. Each keyword names an extra key and its SQL type."""
     extra = [Field(name, name, sql_type) for name, sql_type in extra_types.items()]
-    return messages.select(from_message(F.col("payload"), [*extra, *RESULT_FIELDS]))
+    return messages.select(from_own_message(F.col("payload"), [*extra, *RESULT_FIELDS]))
