@@ -4,7 +4,9 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import smallest_linked, tuples, vectors_frame, with_clashes
+from txnscore.llm import embedding_dedup
 from txnscore.llm.embedding_dedup import near_duplicate_vectors
+from txnscore.llm.linking import compare_in_tiles
 
 
 def crowded_vectors(width: int) -> np.ndarray:
@@ -39,6 +41,36 @@ def test_links_and_groups_are_those_of_all_pairs(spark, request, width, threshol
     assert tuples(found) == all_pairs(vectors, threshold)
 
 
+@pytest.mark.parametrize("tile_rows", [16384, 128])
+def test_cliques_keep_their_links_to_each_other_and_to_their_fringes(spark, tile_rows):
+    chance, width = np.random.default_rng(5), 16
+    # Neighbouring crowds lie about the threshold's angle apart, so only some of their pairs link.
+    angles = np.repeat([0, 0.32, 0.66], [500, 200, 100])[:, None]
+    centres = np.cos(angles) * np.eye(width)[0] + np.sin(angles) * np.eye(width)[1]
+    spread = chance.choice([0.002, 0.04], (len(centres), 1), p=[0.7, 0.3])
+    vectors = (centres + spread * chance.normal(size=centres.shape)).astype(np.float32)
+    vectors = chance.permutation(np.concatenate([vectors, vectors[::9]]))
+    frame = vectors_frame(spark, list(enumerate(vectors.tolist())))
+    found = near_duplicate_vectors(frame, tile_numbers=tile_rows * width)
+    assert tuples(found) == all_pairs(vectors, 0.95)
+
+
+def test_a_table_of_nothing_but_near_copies_compares_no_pair(spark, monkeypatch):
+    compared = []
+
+    def counting(*arguments):
+        found = compare_in_tiles(*arguments)
+        compared.append(found.count())
+        return found
+
+    monkeypatch.setattr(embedding_dedup, "compare_in_tiles", counting)
+    vectors = 1 + 0.01 * np.random.default_rng(0).normal(size=(5000, 16))
+    frame = vectors_frame(spark, list(enumerate(vectors.tolist())))
+    found = near_duplicate_vectors(frame, tile_numbers=1024 * 16)
+    assert tuples(found) == [(n, 4999, 0, n == 0) for n in range(5000)]
+    assert compared == [0]
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [0.0, 0.0], [None, 1.0], [float("nan")], [float("inf")]]
     rows = [

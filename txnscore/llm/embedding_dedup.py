@@ -6,8 +6,9 @@ proportional share of that budget. So each block is range-joined on a grid under
 union of the candidates is verified in double precision (see ``kernels.subspaces``).
 
 Equal vectors are compared once. Crowded cells are cut into tiles, and a tile returns counts and
-spanning links, never its pairs. A group of n vectors that are close but not equal still costs n^2
-comparisons, spread over tasks.
+spanning links, never its pairs. Where near copies make up a percent of the table or more, those
+within half the threshold's angle of their centre are a *clique*: all its pairs are certain to link,
+so they are counted without being compared. Its members are still joined with every other vector.
 
 Odd rows: a vector that is null, empty, zero or holds a null or non-finite number links with
 nothing. A shorter vector counts as padded with zeros. A cosine equal to the threshold links.
@@ -41,9 +42,12 @@ TILE_NUMBERS = 2**22
 # Both halves of a cell hold the vectors near the cut, so each keeps about this share of the rows.
 _SHARE_AFTER_HALVING = 2 / 3
 
-# The grids are cut at the quantiles of about so many vectors. That only balances the work.
+# About so many vectors decide the grids' cuts and the cliques' centres, but never a result.
 SAMPLE_ROWS = 2000
 
+_LOCATION_TYPE = "struct<clique bigint, places array<struct<bucket bigint, guest bigint>>>"
+_PARTNERS = "node bigint, copies bigint, peer bigint"
+
 
 def near_duplicate_vectors(
     embeddings: DataFrame,
@@ -108,10 +112,18 @@ def _sample(distinct: Stored) -> pa.Array:
 
 
 def _join(distinct: Stored, layout: Layout, tile_rows: int, scratch: str) -> DataFrame:
-    places_type = "array<struct<bucket bigint, guest bigint>>"
+    """Rows of a ``node``, the ``copies`` of some of its partners, and a connected ``peer``."""
     vectors = distinct.frame.drop("digest")
-    placed = written(
-        with_kernel_column(vectors, "places", places_type, layout.places, F.col("vector")), scratch
-    ).select(*vectors.columns, F.inline("places"))
-    schema = "node bigint, copies bigint, peer bigint"
-    return written(compare_in_tiles(placed, tile_rows, layout.join_tiles, schema), scratch)
+    located = with_kernel_column(vectors, "at", _LOCATION_TYPE, layout.locate, F.col("vector"))
+    located = written(located.select(*vectors.columns, "at.*"), scratch)
+    placed = located.select(*vectors.columns, "clique", F.inline("places"))
+    compared = compare_in_tiles(placed, tile_rows, layout.join_tiles, _PARTNERS, F.col("clique"))
+    return written(compared.unionByName(_within_cliques(located, scratch)), scratch)
+
+
+def _within_cliques(located: DataFrame, scratch: str) -> DataFrame:
+    members = located.where("clique > 0").select("clique", "node", "copies")
+    totals = members.groupBy("clique").agg(F.expr("sum(copies) total"), F.expr("min(node) peer"))
+    return lookup_join(members, store(totals, scratch), ["clique"]).selectExpr(
+        "node", "total - copies AS copies", "peer"
+    )

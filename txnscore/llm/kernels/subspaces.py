@@ -26,6 +26,12 @@ _PLACE = pa.struct({"bucket": pa.int64(), "guest": pa.int64()})
 # The two lowest bits of a guest mask are left for the side of a tile.
 _FIRST_AXIS_BIT = 4
 
+# So many close vectors of the sample get a centre, which also bounds the number of centres.
+_CLIQUE_SAMPLE_ROWS = 20
+
+# Far above the rounding error of a cosine, so that no pair of a clique is a borderline case.
+_CLIQUE_MARGIN = 1e-9
+
 
 @dataclass(frozen=True)
 class Block:
@@ -45,19 +51,33 @@ class Block:
 
 @dataclass(frozen=True)
 class Layout:
-    """How vectors are rotated and split. Its size depends on the dimension alone."""
+    """How vectors are rotated and split. Its size does not grow with the table."""
 
     threshold: float
     rotation: np.ndarray
     blocks: list[Block]
+    centres: np.ndarray
+
+    def locate(self, vectors: pa.Array) -> pa.StructArray:
+        """Each vector's ``clique`` and its ``places`` in the grids."""
+        scaled = _scaled(matrix(vectors, len(self.rotation)))
+        columns = self._cliques(_units(scaled)), self._places(_rotated(scaled, self.rotation))
+        return pa.StructArray.from_arrays(columns, ["clique", "places"])
+
+    def _cliques(self, units: np.ndarray) -> np.ndarray:
+        """The number, from 1, of the first centre within half the threshold's angle; else 0.
+
+        By the triangle inequality, all vectors that near one centre are linked with each other.
+        """
+        near = units @ self.centres.T >= sqrt((1 + self.threshold) / 2) + _CLIQUE_MARGIN
+        return np.column_stack([~near.any(axis=1), near]).argmax(axis=1)
 
-    def places(self, vectors: pa.Array) -> pa.ListArray:
+    def _places(self, grid: np.ndarray) -> pa.ListArray:
         """Each vector's cells: per block its own, and those above that its range reaches.
 
         ``guest`` has a bit for each axis on which the cell is not the vector's own. A pair in range
         meets in exactly one cell where their masks share no bit: that of their larger coordinates.
         """
-        grid = _rotated(_scaled(matrix(vectors, len(self.rotation))), self.rotation)
         found = []
         for number, block in enumerate(self.blocks):
             row = np.arange(len(grid))
@@ -90,7 +110,7 @@ class Layout:
         number = tile["bucket"][0].as_py() % len(self.blocks)
 
         links, group = np.zeros(len(tile), np.int64), np.arange(len(tile))
-        for a, b, pairs in _pairs_in_range(grid, self.blocks[number]):
+        for a, b, pairs in _pairs_in_range(grid, tile["clique"].to_numpy(), self.blocks[number]):
             pairs &= masks[a, None] & masks[b] == 0
             pairs &= vectors[a] @ vectors[b].T / np.outer(lengths[a], lengths[b]) >= self.threshold
             for earlier in self.blocks[:number]:
@@ -109,10 +129,11 @@ class Layout:
 def plan_layout(
     sample: pa.Array, width: int, threshold: float, block_dims: int, halvings: int
 ) -> Layout:
-    """A random rotation, and grids that halve the sample ``halvings`` times in each block."""
+    """A random rotation, grids that halve the sample ``halvings`` times, and clique centres."""
     gaussian = np.random.default_rng(width).normal(size=(width, width))
     rotation = np.rint(np.linalg.qr(gaussian).Q * _FINE)
-    grid = _rotated(_scaled(matrix(sample, width)), rotation)
+    scaled = _scaled(matrix(sample, width))
+    grid = _rotated(scaled, rotation)
     # Rounding moves each coordinate of a difference by at most one.
     distance = sqrt(2 - 2 * threshold) * _UNIT + sqrt(width) + 1
     blocks = []
@@ -121,7 +142,18 @@ def plan_layout(
         splits = np.bincount(np.arange(halvings) % len(axes))
         cuts = [_cuts(grid[:, axis], 2**count, sqrt(budget)) for axis, count in zip(axes, splits)]
         blocks.append(Block(slice(axes[0], axes[-1] + 1), budget, cuts))
-    return Layout(threshold, rotation, blocks)
+    return Layout(threshold, rotation, blocks, _centres(_units(scaled), threshold))
+
+
+def _centres(units: np.ndarray, threshold: float) -> np.ndarray:
+    """The median directions of the sample's crowds, the largest first."""
+    close, centres = units @ units.T >= threshold, []
+    while (neighbours := close.sum(axis=1)).max(initial=0) >= _CLIQUE_SAMPLE_ROWS:
+        crowd = np.flatnonzero(close[neighbours.argmax()])
+        close[:, crowd] = False
+        if (median := np.median(units[crowd], axis=0)).any():
+            centres.append(median)
+    return _units(_scaled(np.reshape(centres, (-1, units.shape[1]))))
 
 
 def _cuts(values: np.ndarray, intervals: int, reach: float) -> np.ndarray:
@@ -139,6 +171,10 @@ def _scaled(vectors: np.ndarray) -> np.ndarray:
     return np.ldexp(vectors.astype(np.float64), -exponents)
 
 
+def _units(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
 def _rotated(vectors: np.ndarray, rotation: np.ndarray) -> np.ndarray:
     fine = np.rint(vectors * (_FINE / np.linalg.norm(vectors, axis=1, keepdims=True)))
     return np.rint(fine @ rotation * (_UNIT / _FINE**2)).astype(np.float32)
@@ -148,26 +184,34 @@ def _squares(points: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", points, points)
 
 
-def _pairs_in_range(grid: np.ndarray, block: Block) -> Iterator[tuple[np.ndarray, ...]]:
+def _pairs_in_range(
+    grid: np.ndarray, cliques: np.ndarray, block: Block
+) -> Iterator[tuple[np.ndarray, ...]]:
     """Each pair within the block's budget once, in pieces: rows, other rows, and which pair up.
 
     The rows are halved into small boxes, and each box keeps only the later rows in range of it.
+    Two rows of one clique are never paired.
     """
     by_axis = np.ascontiguousarray(grid[:, block.axes].T)
-    boxes = [(np.arange(len(grid)), np.arange(0))]
+    rows = np.arange(len(grid))
+    boxes = [(rows[cliques == clique], rows[cliques < clique]) for clique in np.unique(cliques)]
     while boxes:
         own, later = boxes.pop()
         inside, outside = by_axis.take(own, axis=1), by_axis.take(later, axis=1)
         outside -= outside.clip(inside.min(axis=1)[:, None], inside.max(axis=1)[:, None])
         later = later.compress(_squares(outside.T) <= block.budget)
+        in_clique = cliques[own[0]] > 0
+        if in_clique and not len(later):
+            continue
         if len(own) > _BOX_ROWS:
             lower, upper = np.array_split(own[inside[inside.var(axis=1).argmax()].argsort()], 2)
-            boxes += (lower, np.append(upper, later)), (upper, later)
+            boxes += (lower, later if in_clique else np.append(upper, later)), (upper, later)
             continue
-        for start in range(0, len(others := np.append(own, later)), _COLUMNS_AT_ONCE):
+        others = later if in_clique else np.append(own, later)
+        for start in range(0, len(others), _COLUMNS_AT_ONCE):
             part = others[start : start + _COLUMNS_AT_ONCE]
             pairs = block.in_range(inside.T, by_axis.take(part, axis=1).T)
-            if not start:
+            if not (start or in_clique):
                 pairs[:, : len(own)] &= own[:, None] < own
             rows, columns = pairs.any(axis=1), pairs.any(axis=0)
             yield own[rows], part[columns], pairs.compress(columns, axis=1)[rows]

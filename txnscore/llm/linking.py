@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnscore.frames import shuffle_partitions
@@ -18,6 +18,7 @@ def compare_in_tiles(
     tile_rows: int,
     kernel: Callable[..., Iterator[pa.RecordBatch]],
     schema: str,
+    clique: Column | None = None,
 ) -> DataFrame:
     """Join the rows (``bucket``, ``node``, ...) of each bucket with each other, inside ``kernel``.
 
@@ -25,17 +26,23 @@ def compare_in_tiles(
     of up to ``tile_rows`` rows is one tile. A more crowded one is dealt into lanes of half that
     size, and each lane and each pair of lanes is a tile of its own. ``side`` is 1 or 2 in a tile of
     two lanes and otherwise 0, so two rows meet in exactly one tile where their sides share no bit.
+
+    Rows with the same positive ``clique`` need not meet. A bucket's largest clique gets lanes that
+    are paired only with those of the other rows, so its cost is linear in its size.
     """
-    crowded = store(
-        placed.groupBy("bucket")
-        .agg(F.ceil(2 * F.count("*") / tile_rows).alias("lanes"))
-        .where("lanes > 2")
-    )
-    lanes = F.coalesce("lanes", F.lit(1))
-    own, other = F.pmod(F.xxhash64("node"), lanes), F.col("other")
+    clique = F.lit(0) if clique is None else clique
+    crowded = store(_crowded_buckets(placed.select("bucket", clique.alias("clique")), tile_rows))
+    open_lanes, lanes = (F.coalesce(name, F.lit(1)) for name in ("open_lanes", "lanes"))
+    in_clique = clique == F.col("largest_clique")
+    first_lane = F.when(in_clique, open_lanes).otherwise(0)
+    choices = F.when(in_clique, lanes - open_lanes).otherwise(open_lanes)
+    partners = F.when(in_clique, open_lanes).otherwise(lanes)
+    own, other = F.col("own"), F.col("other")
     tiles = (
         lookup_join(placed, crowded, ["bucket"])
-        .withColumn("other", F.explode(F.sequence(F.lit(0), lanes - 1)))
+        .where(partners > 0)
+        .withColumn("own", first_lane + F.pmod(F.xxhash64("node"), choices))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
         .select(
             *placed.columns,
             (F.least(own, other) * lanes + F.greatest(own, other)).alias("tile"),
@@ -52,3 +59,22 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     members = connected_components(links).withColumnRenamed("account", "node")
     names = store(members.groupBy("component").agg(F.min("node").alias("component_id")))
     return lookup_join(members, names, ["component"]).select("node", "component_id")
+
+
+def _crowded_buckets(placed: DataFrame, tile_rows: int) -> DataFrame:
+    """Each bucket's ``lanes``: the ``open_lanes`` first, then those of its ``largest_clique``."""
+    members = F.when(F.col("clique") > 0, F.col("count"))
+    open_lanes = F.ceil(2 * (F.col("rows") - F.col("members")) / tile_rows)
+    lanes = open_lanes + F.ceil(2 * F.col("members") / tile_rows)
+    return (
+        placed.groupBy("bucket", "clique")
+        .count()
+        .groupBy("bucket")
+        .agg(
+            F.sum("count").alias("rows"),
+            F.coalesce(F.max(members), F.lit(0)).alias("members"),
+            F.max_by("clique", members).alias("largest_clique"),
+        )
+        .where(F.col("rows") > tile_rows)
+        .select("bucket", "largest_clique", open_lanes.alias("open_lanes"), lanes.alias("lanes"))
+    )
