@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
 import pyarrow as pa
@@ -99,3 +100,19 @@ def test_the_query_writes_fingerprints_in_hexadecimal(spark, small_dir):
     docs = tuples(read_table(spark, small_dir, "documents"), "doc_id", "text")
     expected = [(doc_id, f"{bits:016x}", first) for doc_id, bits, first in all_pairs(docs)]
     assert tuples(queries.simhash_groups(spark, small_dir)) == expected
+
+
+@pytest.mark.parametrize("tile_rows", [300, 4096])
+def test_a_crowd_of_distinct_near_copies_loses_no_link(spark, tile_rows):
+    template = prose(1, 300)
+    texts = texts_frame(spark, [(n, f"{template} {prose(10 + n, 40)}") for n in range(1500)])
+    found = near_duplicate_groups(texts, tile_rows=tile_rows).collect()
+    bits = {row.doc_id: row.fingerprint % 2**64 for row in found}
+    distinct = set(bits.values())
+    buckets = Counter((mask, one & mask) for one in distinct for mask in block_masks(4, len(bits)))
+    assert max(buckets.values()) > 300
+
+    links = [(a, b) for a, b in combinations(bits, 2) if (bits[a] ^ bits[b]).bit_count() <= 4]
+    expected = smallest_linked(list(bits), links)
+    assert 1 < len(set(expected.values())) < len(distinct)
+    assert {row.doc_id: row.component_id for row in found} == expected

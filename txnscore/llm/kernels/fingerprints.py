@@ -1,6 +1,7 @@
 """SimHash fingerprints of texts, and the Hamming check of those that share a tile."""
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,9 @@ _SHINGLE_SEED = 42
 _SHINGLES_AT_ONCE = 1 << 18
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(np.float64)
 
+_SMALL_TILE_ROWS = 128
+_Pairs = Iterator[tuple[np.ndarray, np.ndarray]]
+
 
 def simhashes(texts: pa.Array, shingle_words: int) -> pa.Array:
     """Each text's 64 bits: those that are set in over half of its shingles' hashes."""
@@ -37,18 +41,38 @@ def simhashes(texts: pa.Array, shingle_words: int) -> pa.Array:
 
 
 def close_links(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
-    """Links ``a``-``b``, at most one a row, that connect all close fingerprints of each tile.
-
-    All tiles of a batch advance together: pass n compares each row with the nth after it.
-    """
+    """Links ``a``-``b``, at most one a row, that connect the close fingerprints of each tile."""
     for rows, offsets in whole_tiles(batches):
         nodes, bits = rows["node"].to_numpy(), rows["fingerprint"].to_numpy().view(np.uint64)
-        group = left = np.arange(len(rows))
-        rows_after = offsets[1:][owners(offsets)] - left - 1
-        for step in range(1, rows_after.max() + 1):
-            left = left[rows_after[left] >= step]
-            close = left[np.bitwise_count(bits[left] ^ bits[left + step]) <= max_distance]
-            if not np.array_equal(group[close], group[close + step]):
-                group = smallest_connected(len(rows), group[close], group[close + step])[group]
+        group = np.arange(len(rows))
+        for a, b in chain(
+            _close_in_small_tiles(bits, offsets, max_distance),
+            _close_in_large_tiles(bits, rows["side"].to_numpy(), offsets, max_distance),
+        ):
+            if not np.array_equal(group[a], group[b]):
+                group = smallest_connected(len(rows), group[a], group[b])[group]
         linked = nodes != nodes[group]
         yield pa.record_batch({"a": nodes[linked], "b": nodes[group[linked]]})
+
+
+def _close_in_small_tiles(bits: np.ndarray, offsets: np.ndarray, max_distance: int) -> _Pairs:
+    """All small tiles advance together: pass n compares each row with the nth after it."""
+    tile, left = owners(offsets), np.arange(len(bits))
+    rows_after = (offsets[tile + 1] - left - 1) * (np.diff(offsets) <= _SMALL_TILE_ROWS)[tile]
+    for step in range(1, rows_after.max() + 1):
+        left = left[rows_after[left] >= step]
+        close = left[np.bitwise_count(bits[left] ^ bits[left + step]) <= max_distance]
+        yield close, close + step
+
+
+def _close_in_large_tiles(
+    bits: np.ndarray, sides: np.ndarray, offsets: np.ndarray, max_distance: int
+) -> _Pairs:
+    """Some rows at a time meet the tile's other side or, if it has only one, all later rows."""
+    for tile in np.flatnonzero(np.diff(offsets) > _SMALL_TILE_ROWS):
+        rows = np.arange(offsets[tile], offsets[tile + 1])
+        left, right = rows[sides[rows] != 2], rows[sides[rows] != 1]
+        for start in range(0, len(left), _SMALL_TILE_ROWS):
+            a, b = left[start : start + _SMALL_TILE_ROWS], right[0 if sides[rows[0]] else start :]
+            close = np.flatnonzero(np.bitwise_count(bits[a, None] ^ bits[b]) <= max_distance)
+            yield a[close // len(b)], b[close % len(b)]
